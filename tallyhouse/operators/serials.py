@@ -1,0 +1,17 @@
+"""Unique numbers for new rows, without a shuffle."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_ROW_BITS = 33
+
+
+def distinct_numbers(rows: DataFrame) -> tuple[Column, int]:
+    """An expression that gives every row its own number from 0 up, and a bound above all of them.
+
+    Partitions take turns, so the numbers have few gaps. The rows must be cached or checkpointed,
+    which fixes their partitions.
+    """
+    partitions = rows.rdd.getNumPartitions()
+    place = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    return place * partitions + F.spark_partition_id(), rows.count() * partitions
