@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import empty_as_null, matches
+from tallyhouse.functions.text import empty_as_null, matches, replace
 from tallyhouse.schemas import struct_type
 
 INTEGER_PATTERN = r"[+-]?\d+"
@@ -35,7 +35,7 @@ def parse_time(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real date written YYYY-MM-DD or YYYY/MM/DD."""
-    return F.when(matches(text, DATE_PATTERN), F.translate(text, "/", "-").try_cast("date"))
+    return F.when(matches(text, DATE_PATTERN), replace(text, "/", "-").try_cast("date"))
 
 
 _PARSERS = {
@@ -64,7 +64,7 @@ def csv_fields(line: Column, delimiter: str = ",") -> Column:
     closed = F.concat(line, F.lit(delimiter))
 
     def unquoted(text: Column) -> Column:
-        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        inner = replace(F.substring(text, 2, F.length(text) - 2), '""', '"')
         return F.when(text.startswith('"'), inner).otherwise(text)
 
     quoted_fields = F.transform(F.regexp_extract_all(closed, F.lit(field), 1), unquoted)

@@ -18,6 +18,11 @@ def empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def replace(text: Column, old: str, new: str) -> Column:
+    """The text with every occurrence of a constant replaced."""
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, a final line break included, matches a regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -16,7 +16,6 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
 _EPOCH = "1970-01-01"
-_FIRST_MIDNIGHT = "0000-01-01"
 
 
 def utc_now() -> datetime:
@@ -31,20 +30,34 @@ def time_literal(moment: datetime | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def whole_units(duration: Column, unit: timedelta | Column) -> Column:
+def interval_text(duration: timedelta) -> str:
+    """A duration as Spark's windows, watermarks and triggers take it."""
+    return f"{duration // MILLISECOND} milliseconds"
+
+
+def whole_units(duration: Column, unit: timedelta) -> Column:
     """How many whole units fit into a duration, rounded towards zero."""
     return F.call_function("div", duration, F.lit(unit))
 
 
-def period_start(time: Column, length: timedelta | Column) -> Column:
-    """The start of the period that holds a time. Lengths that divide a day align with midnight."""
-    origin = time_literal(_FIRST_MIDNIGHT)
-    return origin + F.lit(length) * whole_units(time - origin, length)
+def period_start(time: Column | str, length: timedelta) -> Column:
+    """The start of the period that holds a time. Lengths that divide a day align with midnight.
+
+    This is a tumbling window, so Spark allows one per `select` or `groupBy` and leaves out the
+    rows whose time is null.
+    """
+    return F.window(time, interval_text(length))["start"]
+
+
+def hour_start(time: Column | str) -> Column:
+    """The start of a time's clock hour, named `hour_start`; see `period_start`."""
+    return period_start(time, HOUR).alias("hour_start")
 
 
-def hour_start(time: Column) -> Column:
-    """The start of a time's clock hour."""
-    return period_start(time, HOUR)
+def whole_seconds(time: Column) -> Column:
+    """A time without its fraction of a second."""
+    parts = (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)
+    return F.make_timestamp_ntz(*[part(time) for part in parts])
 
 
 def from_millis(millis: Column) -> Column:
@@ -62,11 +75,6 @@ def from_instant(instant: Column) -> Column:
     return time_literal(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
-def interval_text(duration: timedelta) -> str:
-    """A duration as Spark's windows, watermarks and triggers take it."""
-    return f"{duration // MILLISECOND} milliseconds"
-
-
 def time_text(time: Column) -> Column:
     """A time as YYYY-MM-DD HH:MM:SS."""
     return F.substring_index(time.cast("string"), ".", 1)

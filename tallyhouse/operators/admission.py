@@ -1,124 +1,134 @@
 """First come, first served under a limit.
 
 A claim is granted if it fits beside the claims granted before it. Refused claims use up nothing,
-so this is not a running sum: each decision depends on all earlier ones. A short Python loop makes
-the decisions, one Arrow batch at a time, over slices that Spark has sorted.
+so this is not a running sum: each decision depends on all earlier ones. Spark partitions and sorts
+the claims, and a short Python loop decides them one Arrow batch at a time.
 
-A key that spans several slices needs each slice's opening total. Most follow from sums alone,
-because everything in a slice fits or nothing does. The other slices are scanned on trial, all at
-once, until every opening total equals the closing total before it.
+A busy key is cut into slices that are decided side by side, so each needs its opening total. Most
+of those follow from sums alone, because everything in a slice fits or nothing does. The other
+slices are decided on trial, all at once, until each opens where the one before it closes.
 """
 
 from collections import defaultdict
+from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import SLICE, sliced
+from tallyhouse.operators.skew import SLICE, busy_keys, sliced
 
-Piece = tuple[int, object]
+# The total in cents with which a key enters a slice, by (slice, key).
+Openings = dict[tuple[int, int], int]
 
 
-def with_granted_before(
-    rows: DataFrame, key: str, order: str, claim: Column, limit: Column, slices: int | None = None
-) -> DataFrame:
+def with_granted_before(rows: DataFrame, key: str, order: str, claim: Column, limit: Column) -> DataFrame:
     """Add `granted_before`, the sum of the key's granted claims ahead of each row in `order`.
 
-    Claims and limits have two decimals and may be negative. A key has one limit. A row with a null
-    claim or limit claims nothing.
+    The key is an integer that is never null, and has one limit. Claims and limits have two decimals
+    and may be negative. A row with a null claim or limit claims nothing.
     """
-    cents = {
-        "_claim": F.when(limit.isNotNull() & (claim != 0), (claim * 100).cast("bigint")),
-        "_limit": (limit * 100).cast("bigint"),
-    }
-    placed = sliced(rows.withColumns(cents), [key], [order], slices)
-    scanned = _scan(placed, key, order, _opening_totals(placed, key, order))
+    claims = rows.withColumns({"_claim": _cents(F.when(limit.isNotNull(), claim)), "_limit": _cents(limit)})
+    is_busy = busy_keys(rows, [key])
+    ordinary = claims if is_busy is None else claims.where(~is_busy)
+    decided = _decide(ordinary.repartition(key).withColumn(SLICE, F.lit(0)), key, order, {})
+    if is_busy is not None:
+        slices = sliced(claims.where(is_busy), [key], [order])
+        decided = decided.unionByName(_decide(slices, key, order, _opening_totals(slices, key, order)))
     granted_before = (F.col("_before") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
-    return scanned.select(*rows.columns, granted_before.alias("granted_before"))
+    return decided.select(*rows.columns, granted_before.alias("granted_before"))
 
 
-def _scan(placed: DataFrame, key: str, order: str, openings: dict[Piece, int]) -> DataFrame:
-    """Add `_before` in cents. A piece, which is one key's rows in one slice, opens at 0 by default."""
+def _cents(amount: Column) -> Column:
+    return F.coalesce((amount * 100).cast("bigint"), F.lit(0))
+
+
+def _exact_sum(cents: Column) -> Column:
+    return F.sum(cents.cast("decimal(20,0)"))
+
+
+def _decide(claims: DataFrame, key: str, order: str, openings: Openings) -> DataFrame:
+    """Add `_before`, the granted total in cents ahead of each claim. Keys open at 0 by default."""
     needed = (SLICE, key, "_claim", "_limit")
 
-    def decide(batches):
+    def scan(batches):
         import pyarrow
 
         piece, total = None, 0
         for batch in batches:
             before = []
-            for slice_no, row_key, claim, limit in zip(*(batch[name].to_pylist() for name in needed)):
+            columns = [batch[name].to_numpy().tolist() for name in needed]
+            for slice_no, row_key, claim, limit in zip(*columns):
                 if (slice_no, row_key) != piece:
                     piece = slice_no, row_key
                     total = openings.get(piece, 0)
                 before.append(total)
-                if claim is not None and total + claim <= limit:
+                if total + claim <= limit:
                     total += claim
             yield batch.append_column("_before", pyarrow.array(before, pyarrow.decimal128(28, 0)))
 
-    schema = placed.withColumn("_before", F.lit(None).cast("decimal(28,0)")).schema
-    return placed.sortWithinPartitions(SLICE, key, order).mapInArrow(decide, schema)
-
-
-def _opening_totals(placed: DataFrame, key: str, order: str) -> dict[Piece, int]:
-    """The opening total of every piece whose key spans several slices: at most two per slice."""
-    if placed.rdd.getNumPartitions() <= 1:
-        return {}
-    summaries = (
-        placed.groupBy(SLICE, F.col(key).alias("key"))
-        .agg(
-            F.max("_limit").alias("limit"),
-            F.min("_claim").alias("smallest"),
-            _exact_sum(F.col("_claim")).alias("claimed"),
-            _exact_sum(F.greatest("_claim", F.lit(0))).alias("peak"),
-        )
-        .withColumn("pieces", F.count("*").over(Window.partitionBy("key")))
-        .where(F.col("pieces") > 1)
-        .collect()
-    )
-    summaries.sort(key=lambda summary: summary[SLICE])
-    trials: dict[Piece, dict[int, int]] = defaultdict(dict)
-    while True:
-        openings, doubtful = _carry_totals(summaries, trials)
-        if not doubtful:
-            return openings
-        for piece, granted in _granted(placed, key, order, doubtful).items():
-            trials[piece][doubtful[piece]] = doubtful[piece] + granted
+    schema = claims.withColumn("_before", F.lit(None).cast("decimal(28,0)")).schema
+    return claims.sortWithinPartitions(key, order).mapInArrow(scan, schema)
 
 
-def _carry_totals(
-    summaries: list[Row], trials: dict[Piece, dict[int, int]]
-) -> tuple[dict[Piece, int], dict[Piece, int]]:
-    """Opening totals of all pieces, and of those among them whose closing total is only a guess.
+@dataclass
+class _Piece:
+    """What is known about one key's claims in one slice, in cents."""
 
-    A key's first doubtful piece has a true opening total, so every round of trials settles it.
-    """
-    openings, doubtful, totals = {}, {}, defaultdict(int)
-    for summary in summaries:
-        piece = summary[SLICE], summary.key
-        opening = openings[piece] = totals[summary.key]
-        if summary.smallest is None or opening + summary.smallest > summary.limit:
-            closing = opening
-        elif opening + int(summary.peak) <= summary.limit:
-            closing = opening + int(summary.claimed)
-        elif opening in trials[piece]:
-            closing = trials[piece][opening]
-        else:
-            doubtful[piece] = opening
-            closing = next(reversed(trials[piece].values()), summary.limit)
-        totals[summary.key] = closing
-    return openings, doubtful
-
-
-def _granted(placed: DataFrame, key: str, order: str, openings: dict[Piece, int]) -> dict[Piece, int]:
-    """What the given pieces grant when they open at the given totals."""
-    slice_numbers, keys = zip(*openings)
-    chosen = placed.where(F.col(SLICE).isin(set(slice_numbers)) & F.col(key).isin(set(keys)))
-    granted = F.when(F.col("_before") + F.col("_claim") <= F.col("_limit"), F.col("_claim")).otherwise(0)
-    sums = _scan(chosen, key, order, openings).groupBy(SLICE, key).agg(_exact_sum(granted)).collect()
-    return {row[:2]: int(row[2]) for row in sums if row[:2] in openings}
+    slice_no: int
+    key: int
+    limit: int
+    smallest: int
+    claimed: int
+    positive_part: int
+    closing_by_opening: dict[int, int] = field(default_factory=dict)
 
+    def closing(self, opening: int) -> int | None:
+        """The total after the piece, if it can be told without deciding its claims again."""
+        if opening + self.smallest > self.limit:
+            return opening
+        if opening + self.positive_part <= self.limit:
+            return opening + self.claimed
+        return self.closing_by_opening.get(opening)
 
-def _exact_sum(cents: Column) -> Column:
-    return F.sum(cents.cast("decimal(20,0)"))
+    def likely_closing(self) -> int:
+        """A piece that runs into the limit ends near it, almost regardless of how it opened."""
+        return next(reversed(self.closing_by_opening.values()), self.limit)
+
+
+def _opening_totals(slices: DataFrame, key: str, order: str) -> Openings:
+    """The true opening total of every piece. There are at most as many as slices plus busy keys.
+
+    A key's first doubtful piece has a true opening total, so every trial settles at least that one.
+    """
+    claim = F.col("_claim")
+    summaries = slices.groupBy(SLICE, key).agg(
+        F.max("_limit"),
+        F.coalesce(F.min(F.nullifzero(claim)), F.lit(0)),
+        _exact_sum(claim),
+        _exact_sum(F.greatest(claim, F.lit(0))),
+    )
+    pieces = [_Piece(*map(int, summary)) for summary in sorted(summaries.collect())]
+    claims = slices.where(claim != 0).select(SLICE, key, order, claim, "_limit")
+    while True:
+        openings, doubtful, totals = {}, {}, defaultdict(int)
+        for piece in pieces:
+            openings[piece.slice_no, piece.key] = totals[piece.key]
+            closing = piece.closing(totals[piece.key])
+            if closing is None:
+                doubtful[piece.slice_no, piece.key] = piece
+            totals[piece.key] = piece.likely_closing() if closing is None else closing
+        if not doubtful:
+            return openings
+        on_trial = claims.where(F.col(SLICE).isin({slice_no for slice_no, _ in doubtful}))
+        for place, granted in _granted(on_trial, key, order, openings).items():
+            if place in doubtful:
+                doubtful[place].closing_by_opening[openings[place]] = openings[place] + granted
+
+
+def _granted(claims: DataFrame, key: str, order: str, openings: Openings) -> dict[tuple[int, int], int]:
+    """What each piece grants when it opens at the given total."""
+    claim = F.col("_claim")
+    granted = F.when(F.col("_before") + claim <= F.col("_limit"), claim).otherwise(0)
+    sums = _decide(claims, key, order, openings).groupBy(SLICE, key).agg(_exact_sum(granted))
+    return {(slice_no, piece_key): int(total) for slice_no, piece_key, total in sums.collect()}

@@ -36,10 +36,13 @@ def k_means(rows: DataFrame, features: Sequence[str], start: Column, tolerance:
     centres, _ = _means(rows, features, labels, F.lit(False))
     while centres:
         distances = {label: _squared_distance(features, centre) for label, centre in centres.items()}
-        options = [F.struct(far.alias("far"), F.lit(label).alias("label")) for label, far in distances.items()]
+        options = [
+            F.struct(distance.alias("distance"), F.lit(label).alias("label"))
+            for label, distance in distances.items()
+        ]
         nearest = F.array_min(F.array(*options))
-        own = F.coalesce(*[F.when(labels == label, far) for label, far in distances.items()])
-        centres, misplaced = _means(rows, features, nearest["label"], own > nearest["far"] + _MARGIN)
+        own = F.coalesce(*[F.when(labels == label, distance) for label, distance in distances.items()])
+        centres, misplaced = _means(rows, features, nearest["label"], own > nearest["distance"] + _MARGIN)
         if misplaced <= tolerance:
             break
         labels = nearest["label"]

@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins. No step gathers a node's neighbours in one place."""
+"""Graph algorithms as repeated joins. No step gathers a node's neighbours in one place."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import cached, checkpoint, materialize
 
-LINKS_PER_LANE = 500_000
+LINKS_PER_LANE = 50_000
 
 
 def page_rank(
@@ -21,22 +21,14 @@ def page_rank(
     """
     links = materialize(edges.groupBy(F.col("source").alias("node"), "target").count())
     nodes = materialize(_degrees(links, links_per_lane))
-    is_dead_end = F.col("lanes") == 0
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
-    size = max(size, 1)
-    shares = lookup(links, nodes, ["node"]).select(
-        "node",
-        F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
-        "target",
-        (damping * F.col("count") / F.col("edges_out")).alias("share"),
-    )
+    size = max(nodes.count(), 1)
 
-    # A score is `base`, which all nodes get alike, plus what the node `received` over links.
-    base, stranded = 1 / size, dead_ends / size
-    scores = idle = nodes.select("node", "lanes", F.lit(0.0).alias("received"))
-    with cached(shares.repartition("node", "lane")) as shares:
+    # A score is what the node `received` over links plus `base`, its even part of all the rest.
+    scores = silent = nodes.select("node", "lanes", F.lit(0.0).alias("received"))
+    base = 1 / size
+    with cached(_shares(links, nodes, damping).repartition("node", "lane")) as shares:
         for _ in range(iterations):
-            sent = scores.where(~is_dead_end).select(
+            sent = scores.where(F.col("lanes") > 0).select(
                 "node",
                 F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
                 (F.col("received") + base).alias("score"),
@@ -44,13 +36,14 @@ def page_rank(
             passed = shares.join(sent.hint("shuffle_hash"), ["node", "lane"]).select(
                 F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
             )
-            gathered = idle.unionByName(passed, allowMissingColumns=True).groupBy("node")
-            gathered = gathered.agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
-            seen = Observation()
-            at_dead_ends = F.sum(F.when(is_dead_end, F.col("received"))).alias("received")
-            scores = checkpoint(gathered.observe(seen, at_dead_ends))
-            base = (1 - damping + damping * stranded) / size
-            stranded = base * dead_ends + (seen.get["received"] if dead_ends else 0.0)
+            total = Observation()
+            scores = checkpoint(
+                silent.unionByName(passed, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
+                .observe(total, F.sum("received").alias("received"))
+            )
+            base = (1 - (total.get["received"] or 0.0)) / size
     ranked = nodes.join(scores, "node")
     return ranked.select("node", (F.col("received") + base).alias("score"), "edges_out", "edges_in")
 
@@ -65,6 +58,16 @@ def _degrees(links: DataFrame, links_per_lane: int) -> DataFrame:
     )
 
 
+def _shares(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Every link with its lane and the share of the node's score that it passes on."""
+    return lookup(links, nodes, ["node"]).select(
+        "node",
+        F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
+        "target",
+        (damping * F.col("count") / F.col("edges_out")).alias("share"),
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for undirected rows of (source, target); a component is its least node.
 
@@ -75,11 +78,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    links = materialize(oriented.distinct())
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if links.where("moved").isEmpty():
-            break
+    links, moved = materialize(oriented.distinct()), True
+    while moved:
+        progress = Observation()
+        links = materialize(_small_star(_large_star(links)).observe(progress, F.bool_or("moved").alias("any")))
+        moved = progress.get["any"]
     leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(centres)

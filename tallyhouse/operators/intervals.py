@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Running, numbered, running
+from tallyhouse.workspace import checkpoint
 
 
 def _levels(size: Column) -> Column:
@@ -13,10 +14,11 @@ def _levels(size: Column) -> Column:
 
 
 def _block(step: Column) -> Column:
+    """The number of the block of 2^_level steps that holds a step."""
     return F.call_function("shiftright", step, F.col("_level"))
 
 
-def strongest_claims(claims: DataFrame, key: str, slices: int | None = None) -> DataFrame:
+def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
     """Turn overlapping claims on a key into a timeline of (key, time, claim).
 
     A row of (key, start, end, claim) holds from `start` until before a later `end`, or for ever if
@@ -24,11 +26,13 @@ def strongest_claims(claims: DataFrame, key: str, slices: int | None = None) ->
     key's next, `claim` is the greatest one that holds, or null.
 
     A key's starts and ends are numbered as steps. Each claim is written on the O(log n) aligned
-    blocks of steps that cover it, and each step asks the O(log n) blocks that contain it.
+    blocks of steps that cover it, and each step asks the O(log n) blocks that contain it, so even a
+    key with n overlapping claims needs no n^2 pairs.
     """
-    ends = claims.select(key, "claim", F.explode(F.array("start", "end")).alias("time"))
-    steps = numbered(ends, [key], ["time", "claim"], "_step", slices)
+    ends = checkpoint(claims).select(key, "claim", F.explode(F.array("start", "end")).alias("time"))
+    steps = numbered(ends, [key], ["time", "claim"], "_step")
 
+    # On every level, a claim takes the first and the last block that lie wholly within its steps.
     first_block, last_block = _block(F.col("_from") - 1) + 1, _block(F.col("_to")) - 1
     blocks = (
         steps.groupBy(key, "claim")
@@ -45,10 +49,11 @@ def strongest_claims(claims: DataFrame, key: str, slices: int | None = None) ->
         .withColumn("_block", _block(F.col("_step")))
     )
     answers = lookup(questions, blocks, [key, "_level", "_block"], "left")
+    # Of several steps at one time, the last shows the state after all of them.
     return answers.groupBy(key, "time").agg(F.max(F.struct("_step", "claim"))["claim"].alias("claim"))
 
 
-def as_of(events: DataFrame, timeline: DataFrame, key: str, slices: int | None = None) -> DataFrame:
+def as_of(events: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
     """Give each event the `claim` of the timeline's last row at or before its `time`.
 
     Each side has at most one row per key and time.
@@ -57,5 +62,5 @@ def as_of(events: DataFrame, timeline: DataFrame, key: str, slices: int | None =
     changes = timeline.withColumn("_event", F.lit(False))
     together = events.withColumn("_event", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     newest = {"_newest": Running(F.max, F.when(~is_event, F.struct("time", "claim")))}
-    filled = running(together, [key], ["time", "_event"], newest, slices)
+    filled = running(checkpoint(together), [key], ["time", "_event"], newest)
     return filled.where(is_event).select(*events.columns, "_newest.claim")

@@ -1,26 +1,31 @@
-"""Equi-joins that stay parallel when one key holds a large share of the rows."""
+"""Equi-joins that stay parallel when one key holds a large share of the rows.
+
+Spark broadcasts a side that it measures as small. Otherwise adaptive execution splits the hot
+partitions, but only of a join that reads both sides straight from a shuffle, and a side that was
+just grouped by the same keys does not. Joining on the keys' hash as well gives it that shuffle,
+and the integer also sorts faster than long text keys do.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_key"
+_HASH = "_key_hash"
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be skewed, with another table. Null keys never match.
 
-    Spark broadcasts `other` if it measures small. Otherwise adaptive execution splits the hot
-    partitions, but only of a join that reads both sides straight from a shuffle, which a side
-    that was just grouped by the same keys does not have. Packing the keys gives it one.
+    The result has the columns of `rows`, in their order, and then the further ones of `other`.
     """
-    packed = F.struct(*keys)
-    other = other.dropna(subset=list(keys)).withColumn(_KEY, packed).drop(*keys)
-    return rows.withColumn(_KEY, packed).join(other, _KEY, how).drop(_KEY)
+    key_hash = F.hash(*keys).alias(_HASH)
+    joined = rows.select("*", key_hash).join(other.select("*", key_hash), [_HASH, *keys], how)
+    added = [name for name in joined.columns if name not in (_HASH, *rows.columns)]
+    return joined.select(*rows.columns, *added)
 
 
 def without_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in another table. Nulls are equal here."""
-    packed = F.struct(*keys).alias(_KEY)
-    return rows.select("*", packed).join(other.select(packed), _KEY, "left_anti").drop(_KEY)
+    packed = F.struct(*keys).alias("_key")
+    return lookup(rows.select("*", packed), other.select(packed), ["_key"], "left_anti").drop("_key")

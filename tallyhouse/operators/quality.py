@@ -1,6 +1,6 @@
 """Checks that data must pass before it is stored."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ def first_broken(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(broken, name) for name, broken in rules.items()])
 
 
-def any_null(*columns: str) -> Column:
+def any_null(first: str, *others: str) -> Column:
     """Whether at least one of the columns is null."""
-    return F.array_contains(F.array(*map(F.isnull, columns)), True)
+    return F.isnull(first) | any_null(*others) if others else F.isnull(first)
 
 
 def check_schema(rows: DataFrame, expected: Schema) -> dict[str, str]:
@@ -34,35 +34,35 @@ def check_schema(rows: DataFrame, expected: Schema) -> dict[str, str]:
     return {field.name: status(field.name, field.dataType) for field in DataType.fromDDL(ddl(expected))}
 
 
+def _row_per_finding(rows: DataFrame, findings: Iterable[Column]) -> DataFrame:
+    """Compute structs of aggregates in one pass over the rows and give each its own row."""
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
 def length_violations(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Per text column, how many values it has, how many exceed its limit, and the longest."""
 
-    def finding(name: str, limit: int) -> Column:
+    def finding(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.lit(limit).alias("max_length"),
+            F.lit(limits[name]).alias("max_length"),
             F.count(name).alias("checked"),
-            F.count_if(F.length(name) > limit).alias("violations"),
+            F.count_if(F.length(name) > limits[name]).alias("violations"),
             F.max(F.length(name)).alias("longest"),
         )
 
-    findings = F.array(*[finding(name, limit) for name, limit in limits.items()])
-    return rows.agg(findings.alias("findings")).select(F.inline("findings"))
+    return _row_per_finding(rows, map(finding, limits))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, the number of rows, of non-null values and of different non-null values."""
-    names = F.lit(rows.columns)
-    cells = F.array(*[F.col(name).cast("string") for name in rows.columns])
-    counted = rows.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value").count()
-    # Columns are also reported when there are no rows.
-    blanks = rows.sparkSession.range(0, len(rows.columns), 1, 1).select("id", F.lit(None), F.lit(0))
-    return (
-        counted.union(blanks)
-        .groupBy(F.get(names, F.col("place").cast("int")).alias("column_name"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.col("count"))).alias("filled_count"),
-            F.count("value").alias("distinct_count"),
+
+    def finding(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("filled_count"),
+            F.count_distinct(name).alias("distinct_count"),
         )
-    )
+
+    return _row_per_finding(rows, map(finding, rows.columns))

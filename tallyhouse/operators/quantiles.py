@@ -1,4 +1,9 @@
-"""Exact quantiles per group, without sorting a group or holding it in memory."""
+"""Exact quantiles per group, without sorting a group or holding it in memory.
+
+A search is a row (keys, _name, _rank, _size, _low, _high): the wanted value is number `_rank` of
+the `_size` values from `_low` to `_high`. Each pass counts that range into a histogram and goes on
+with the one bin that holds the rank. Only histograms are shuffled.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +14,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
 
 BINS = 2**14
+# The first pass does not know the range yet, so its bins grow with the values, by about 3% each.
+_BINS_PER_DOUBLING = 24
 
 
 def exact_quantiles(
@@ -16,27 +23,34 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    aggregates: Sequence[Column] = (),
+    sums: Sequence[str] = (),
     bins: int = BINS,
 ) -> DataFrame:
-    """Per group the value at position ceil(n * percent / 100), plus any further aggregates.
+    """Per group, the sums of some columns and the values at positions ceil(n * percent / 100).
 
-    Keys and the integer values must not be null. Each pass counts the values in the range that
-    holds the wanted position into a histogram and continues with one bin, so a few passes find
-    the value and only histograms are shuffled.
+    Keys and the integer values must not be null. Two passes settle groups of up to about half a
+    million rows, and every further pass narrows the search by a factor of `bins`.
     """
-    groups = materialize(rows.groupBy(*keys).agg(*_extent(value), *aggregates))
+    magnitude = F.ceil(F.log2(F.abs(F.col(value).cast("double")) + 1) * _BINS_PER_DOUBLING)
+    totals = [F.sum(name).alias(name) for name in sums]
+    first_bin = (F.signum(value) * magnitude).alias("_bin")
+    histogram = rows.groupBy(*keys, first_bin).agg(*_extent(value), *totals)
+
+    whole_group = Window.partitionBy(*keys)
     wanted = [
-        F.struct(F.lit(name).alias("_name"), _div(F.col("_size") * percent + 99, F.lit(100)).alias("_rank"))
+        F.struct(F.lit(name).alias("_name"), _div(F.col("_rows") * percent + 99, F.lit(100)).alias("_rank"))
         for name, percent in percents.items()
     ]
-    searches = groups.select(*keys, "_size", "_low", "_high", F.inline(F.array(*wanted)))
-    values = rows.select(*keys, value)
+    searches = materialize(
+        histogram.withColumns({name: F.sum(name).over(whole_group) for name in sums})
+        .withColumn("_rows", F.sum("_size").over(whole_group))
+        .select(*keys, *sums, "_size", "_low", "_high", F.inline(F.array(*wanted)))
+        .transform(_bin_with_rank, keys)
+    )
     while not searches.where(_bin_width(bins) > 1).isEmpty():
-        searches = materialize(_narrow(values, searches, keys, value, bins))
-    found = _narrow(values, searches, keys, value, bins).groupBy(*keys)
-    quantiles = found.agg(*[F.max(F.when(F.col("_name") == n, F.col("_low"))).alias(n) for n in percents])
-    return groups.drop("_size", "_low", "_high").join(quantiles, list(keys))
+        searches = materialize(_narrow(rows, searches, keys, value, bins))
+    found = [F.max(F.when(F.col("_name") == name, F.col("_low"))).alias(name) for name in percents]
+    return _narrow(rows, searches, keys, value, bins).groupBy(*keys, *sums).agg(*found)
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -48,17 +62,24 @@ def _extent(value: str) -> list[Column]:
 
 
 def _bin_width(bins: int) -> Column:
-    """A width that gives at most `bins` filled bins; 1 ends the search."""
-    return F.when(F.col("_size") <= bins, 1).otherwise(_div(F.col("_high") - F.col("_low"), F.lit(bins)) + 1)
+    """A width that gives at most `bins` filled bins; a pass with width 1 ends the search."""
+    even_width = _div(F.col("_high") - F.col("_low"), F.lit(bins)) + 1
+    return F.when(F.col("_size") <= bins, 1).otherwise(even_width)
 
 
-def _narrow(values: DataFrame, searches: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
+def _bin_with_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each search's bins the one that holds its rank, with the rank counted within that bin."""
+    below = F.sum("_size").over(Window.partitionBy(*keys, "_name").orderBy("_low")) - F.col("_size")
+    ranked = histogram.withColumn("_rank", F.col("_rank") - below)
+    return ranked.where(F.col("_rank").between(1, F.col("_size")))
+
+
+def _narrow(rows: DataFrame, searches: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
+    search = searches.drop("_size", "_low", "_high").columns
     histogram = (
-        lookup(values, searches, keys)
+        lookup(rows.select(*keys, value), searches, keys)
         .where(F.col(value).between(F.col("_low"), F.col("_high")))
-        .groupBy(*keys, "_name", "_rank", _div(F.col(value) - F.col("_low"), _bin_width(bins)).alias("_bin"))
+        .groupBy(*search, _div(F.col(value) - F.col("_low"), _bin_width(bins)).alias("_bin"))
         .agg(*_extent(value))
     )
-    below = F.sum("_size").over(Window.partitionBy(*keys, "_name").orderBy("_bin")) - F.col("_size")
-    ranked = histogram.withColumn("_rank", F.col("_rank") - below)
-    return ranked.where(F.col("_rank").between(1, F.col("_size"))).drop("_bin")
+    return _bin_with_rank(histogram.drop("_bin"), keys)

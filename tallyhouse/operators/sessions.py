@@ -11,61 +11,64 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import period_start
-from tallyhouse.operators.ordered import Running, running
+from tallyhouse.operators.skew import busy_keys
 
-SLICE_LENGTH = timedelta(minutes=5)
+# A busy key's visits are divided among the tasks in periods of this length.
+BUSY_PERIOD = timedelta(minutes=2)
 
 
 def _span_aggregates(sums: Sequence[str]) -> list[Column]:
-    return [F.min("start").alias("start"), F.max("end").alias("end"), *[F.sum(s).alias(s) for s in sums]]
+    totals = [F.sum(name).alias(name) for name in sums]
+    return [F.min("start").alias("start"), F.max("end").alias("end"), *totals]
 
 
 def _session_number(continues: Column, window: WindowSpec) -> Column:
+    """Counts up from 1 at every row that does not continue the row before it."""
     opens = F.when(continues, 0).otherwise(1)
-    return F.sum(opens).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    return F.sum(opens).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def stays(
-    visits: DataFrame,
-    key: str,
-    place: str,
-    max_gap: timedelta | None,
-    min_events: int = 1,
-    slice_length: timedelta = SLICE_LENGTH,
+    visits: DataFrame, key: str, place: str, max_gap: timedelta | None, min_events: int = 1
 ) -> DataFrame:
     """A key's unbroken stretches in one place, as (key, place, start, end, events).
 
     `visits` has the same columns and is read in order of start, then place. A stay ends at a visit
     to another place or after a pause of more than `max_gap`, if there is one.
 
-    Stays are first found within short slices of time. Only the first and last stay of a slice can
-    reach into another, so only those two meet the rest of their key.
+    The visits of a busy key are first joined into pieces within short periods. Only the first and
+    the last piece of a period can reach into another, so only those two meet the rest of their key.
     """
-    window = Window.partitionBy(key, "_slice").orderBy("start", place)
+    window = Window.partitionBy(key, "_period").orderBy("start", place)
     continues = F.lag(place).over(window) == F.col(place)
     if max_gap is not None:
         continues &= F.col("start") - F.lag("end").over(window) <= F.lit(max_gap)
-    aggregates = _span_aggregates(["events"])
-
-    pieces = (
-        visits.groupBy(key, place, "start")
-        .agg(*aggregates[1:])
-        .withColumn("_slice", period_start(F.col("start"), slice_length))
-        .withColumns({"_continues": continues, "_last": F.lead("start").over(window).isNull()})
-        .withColumn("_piece", _session_number(F.col("_continues"), window))
-        .groupBy(key, "_slice", "_piece", place)
-        .agg(*aggregates, F.bool_or("_last").alias("_last"))
-    )
-    first, long_enough = F.col("_piece") == 1, F.col("events") >= min_events
-    at_edge = first | F.col("_last")
+    long_enough = F.col("events") >= min_events
+
+    spans = visits.withColumns({"_period": F.lit(None).cast("timestamp_ntz"), "_may_join": F.lit(True)})
+    is_busy = busy_keys(visits, [key])
+    if is_busy is not None:
+        is_first = F.col("_piece") == 1
+        is_inner = ~is_first & ~F.col("_last")
+        pieces = (
+            visits.where(is_busy)
+            .groupBy(key, place, "start")
+            .agg(F.max("end").alias("end"), F.sum("events").alias("events"))
+            .withColumn("_period", period_start("start", BUSY_PERIOD))
+            .withColumns({"_continues": continues, "_last": F.lead("start").over(window).isNull()})
+            .withColumn("_piece", _session_number(F.col("_continues"), window))
+            .groupBy(key, "_period", "_piece", place)
+            .agg(*_span_aggregates(["events"]), F.bool_or("_last").alias("_last"))
+            .where(~is_inner | long_enough)
+            .withColumns({"_period": F.when(is_inner, F.col("_period")), "_may_join": is_first})
+        )
+        spans = spans.where(~is_busy).unionByName(pieces.select(spans.columns))
     return (
-        pieces.where(at_edge | long_enough)
-        .withColumn("_slice", F.when(~at_edge, F.col("_slice")))
-        .withColumn("_stay", _session_number(first & continues, window))
-        .groupBy(key, "_slice", "_stay", place)
-        .agg(*aggregates)
+        spans.withColumn("_stay", _session_number(F.col("_may_join") & continues, window))
+        .groupBy(key, "_period", "_stay", place)
+        .agg(*_span_aggregates(["events"]))
         .where(long_enough)
-        .drop("_slice", "_stay")
+        .drop("_period", "_stay")
     )
 
 
@@ -76,7 +79,7 @@ def bursts(events: DataFrame, key: str, time: str, max_gap: timedelta, sums: Seq
     the events. Their number per key depends on the time covered, not on the traffic.
     """
     spans = events.withColumns({"start": F.col(time), "end": F.col(time)})
-    period = period_start(F.col(time), max_gap).alias("_period")
+    period = period_start(time, max_gap).alias("_period")
     return spans.groupBy(key, period).agg(*_span_aggregates(sums)).drop("_period")
 
 
@@ -91,7 +94,6 @@ def join_spans(spans: DataFrame, key: str, max_gap: timedelta, sums: Sequence[st
 
 def silences(events: DataFrame, key: str, time: str, max_gap: timedelta) -> DataFrame:
     """The pauses of more than `max_gap` between a key's neighbouring events, as (key, start, end)."""
-    last_heard = {"_heard": Running(F.max, F.col("end"), "before")}
-    spans = running(bursts(events, key, time, max_gap), [key], ["start"], last_heard)
-    pauses = spans.where(F.col("start") - F.col("_heard") > F.lit(max_gap))
-    return pauses.select(key, F.col("_heard").alias("start"), F.col("start").alias("end"))
+    last_heard = F.lag("end").over(Window.partitionBy(key).orderBy("start"))
+    pauses = bursts(events, key, time, max_gap).select(key, last_heard, "start").toDF(key, "start", "end")
+    return pauses.where(F.col("end") - F.col("start") > F.lit(max_gap))

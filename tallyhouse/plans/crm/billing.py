@@ -21,7 +21,8 @@ from tallyhouse.workspace import materialize, new_folder
 
 def running_balances(changes: DataFrame, log: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each account's cost per hour with usage and its sum so far. Hours without a rate add 0 WAK."""
-    customers = number_owners(changes, "owner_name", "email").join(latest_devices(changes), "account_id", "left")
+    owners = number_owners(changes, "owner_name", "email")
+    customers = owners.join(latest_devices(changes), "account_id", "left")
     cost = F.coalesce("total_cost_wak", F.lit(0.0))
     # An account has one number and a number has one row per hour, so the window is short and
     # shares the join's partitioning.
@@ -44,26 +45,29 @@ def running_balances(changes: DataFrame, log: DataFrame, ticks: DataFrame) -> Da
     )
 
 
-def usage_by_holder(changes: DataFrame, log: DataFrame, slices: int | None = None) -> DataFrame:
+def usage_by_holder(changes: DataFrame, log: DataFrame) -> DataFrame:
     """Daily records and cost per number and the account that owned it when each record happened.
 
     A record's exact time matters only between the first and last handover of its number on its
     day. All others move to the start of the day or to that last handover and are added up, which
     leaves about one row per number and day for the as-of join.
     """
-    timeline = materialize(number_timeline(changes, slices))
+    timeline = materialize(number_timeline(changes))
     handovers = timeline.groupBy("msisdn", F.col("time").cast("date").alias("event_date")).agg(
         F.min("time").alias("first"), F.max("time").alias("last")
     )
     happened = F.col("event_time")
-    time = F.when(happened >= F.col("first"), F.least(period_start(happened, MILLISECOND), "last"))
+    # Commit times are whole milliseconds, so a finer time would not change the holder.
+    from_first_handover = F.least(period_start(happened, MILLISECOND), "last")
+    midnight = F.col("event_date").cast("timestamp_ntz")
+    time = F.when(happened >= F.col("first"), from_first_handover).otherwise(midnight)
     usage = (
         lookup(billable(log).select("*", event_date()), handovers, ["msisdn", "event_date"], "left")
-        .groupBy("msisdn", "event_date", time.otherwise(F.col("event_date").cast("timestamp_ntz")).alias("time"))
+        .groupBy("msisdn", "event_date", time.alias("time"))
         .agg(*usage_totals())
     )
     return (
-        as_of(usage, timeline, "msisdn", slices)
+        as_of(usage, timeline, "msisdn")
         .groupBy("msisdn", F.col("claim.account_id").alias("account_id"), "event_date")
         .agg(
             F.sum(F.col("data_records") + F.col("calls")).alias("records"),

@@ -21,13 +21,13 @@ def _account_changes(changes: DataFrame, *fields: str) -> DataFrame:
     return changes_of(changes, "accounts").select("account_id", "lsn", exists, time, *fields).distinct()
 
 
-def account_versions(changes: DataFrame, slices: int | None = None) -> DataFrame:
+def account_versions(changes: DataFrame) -> DataFrame:
     """Every version of every account, valid from its commit until that of the account's next change."""
     measures = {
         "version": Running(F.sum, F.col("exists").cast("int")),
         "next": Running(F.min, F.struct("lsn", "time"), "after"),
     }
-    scanned = running(_account_changes(changes, *ACCOUNT_FIELDS), ["account_id"], ["lsn"], measures, slices)
+    scanned = running(_account_changes(changes, *ACCOUNT_FIELDS), ["account_id"], ["lsn"], measures)
     return scanned.where(F.col("exists")).select(
         "account_id",
         "version",
@@ -39,7 +39,7 @@ def account_versions(changes: DataFrame, slices: int | None = None) -> DataFrame
     )
 
 
-def number_timeline(changes: DataFrame, slices: int | None = None) -> DataFrame:
+def number_timeline(changes: DataFrame) -> DataFrame:
     """(msisdn, time, claim): from `time` on, the number belongs to `claim.account_id` or to nobody.
 
     Commit times may run against the log order. A change is in force from its commit until the
@@ -47,7 +47,7 @@ def number_timeline(changes: DataFrame, slices: int | None = None) -> DataFrame:
     once, the one whose change in force is latest in the log owns it.
     """
     superseded = {"end": Running(F.min, F.col("time"), "after")}
-    states = running(_account_changes(changes, "phone_number"), ["account_id"], ["lsn"], superseded, slices)
+    states = running(_account_changes(changes, "phone_number"), ["account_id"], ["lsn"], superseded)
     in_force = F.col("end").isNull() | (F.col("time") < F.col("end"))
     claims = states.where(F.col("exists") & F.col("phone_number").isNotNull() & in_force).select(
         F.col("phone_number").alias("msisdn"),
@@ -55,7 +55,7 @@ def number_timeline(changes: DataFrame, slices: int | None = None) -> DataFrame:
         "end",
         F.struct("lsn", "account_id").alias("claim"),
     )
-    return strongest_claims(claims, "msisdn", slices)
+    return strongest_claims(claims, "msisdn")
 
 
 def crm_account_history(

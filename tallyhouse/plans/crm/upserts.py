@@ -25,23 +25,25 @@ DEVICE = {"device_id": "bigint", "account_id": "bigint", **DEVICE_VALUES}
 
 
 def _newest_accounts(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*ACCOUNT_VALUES, "lsn", "written"), F.struct("written", "lsn"))
-    grouped = rows.groupBy("account_id").agg(newest.alias("row"), F.bool_or("in_snapshot").alias("in_snapshot"))
+    grouped = rows.groupBy("account_id").agg(
+        F.max_by(F.struct(*ACCOUNT_VALUES, "lsn", "written"), F.struct("written", "lsn")).alias("row"),
+        F.bool_or("in_snapshot").alias("in_snapshot"),
+    )
     return grouped.select("account_id", "row.*", "in_snapshot")
 
 
 def upsert_accounts(changes: DataFrame, out: str) -> DataFrame:
-    """Merge snapshot reads and writes into `<out>/accounts` and return that table.
+    """Store the snapshot reads in `<out>/accounts`, merge the writes into them and return that table.
 
     A write beats the snapshot and every earlier write, so loads may come in any order and again.
     `outcome` tells whether an account was kept from the snapshot, updated or inserted.
     """
-    op, written = F.col("op"), F.col("written")
-    rows = changes_of(changes, "accounts").where(op.isin("r", "c", "u"))
-    rows = rows.withColumns({"written": op != "r", "in_snapshot": op == "r"}).select(*ACCOUNT_SCHEMA)
+    op, written, in_snapshot = F.col("op"), F.col("written"), F.col("in_snapshot")
+    rows = changes_of(changes, "accounts").withColumns({"written": op.isin("c", "u"), "in_snapshot": op == "r"})
     table = MergedTable(changes.sparkSession, f"{out}/accounts", ACCOUNT_SCHEMA, by_id_range("account_id"))
-    table.merge(rows, _newest_accounts)
-    outcome = F.when(~written, "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
+    table.merge(rows.where(in_snapshot), _newest_accounts)
+    table.merge(rows.where(written), _newest_accounts)
+    outcome = F.when(~written, "kept").when(in_snapshot, "updated").otherwise("inserted")
     return table.read().select("account_id", *ACCOUNT_VALUES, outcome.alias("outcome"))
 
 

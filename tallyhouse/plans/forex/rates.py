@@ -25,7 +25,7 @@ def quote_sums(ticks: DataFrame) -> DataFrame:
     prices = {pair: F.when(F.col("pair_name") == pair.upper(), price) for pair in PAIRS}
     return (
         ticks.where(F.col("pair_name").isin([pair.upper() for pair in PAIRS]))
-        .groupBy(hour_start(F.col("tick_ts")).alias("hour_start"))
+        .groupBy(hour_start("tick_ts"))
         .agg(
             *[F.count(prices[pair]).alias(f"{pair}_ticks") for pair in PAIRS],
             *[F.sum(prices[pair]).alias(f"{pair}_sum") for pair in PAIRS],

@@ -1,6 +1,7 @@
 """Take in people, expenses and requests: store what is accepted and set the rest aside."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ def register_people(addresses: DataFrame, source: str, out: str) -> DataFrame:
     """Add the valid, unknown values of the column `email` to `<out>/people`; returns the registry."""
     spark, email = addresses.sparkSession, F.col("email")
     registry = LogTable(spark, f"{out}/people", PERSON_SCHEMA)
-    newcomers = registry.absent(addresses.select(email).where(is_email(email)), ["email"])
-    people = newcomers.withColumns({"display_name": display_name(email), "first_seen_in": F.lit(source)})
-    invalid = addresses.where(~is_email(email))
-    run_together(spark, [lambda: registry.append(people), lambda: quarantine(invalid, out, f"{source}_addresses")])
+    people = addresses.where(is_email(email)).withColumns(
+        {"display_name": display_name(email), "first_seen_in": F.lit(source)}
+    )
+    register = partial(registry.append_absent, people, ["email"])
+    set_aside = partial(quarantine, addresses.where(~is_email(email)), out, f"{source}_addresses")
+    run_together(spark, [register, set_aside])
     return registry.read()
 
 
@@ -45,8 +48,8 @@ def ledger_expense_intake(
     out = out or new_folder(spark, "expense_intake")
     judged = judge_expenses(read_table(spark, tables, "expenses"), today)
     table = LogTable(spark, f"{out}/accepted_expenses", TABLES["expenses"])
-    table.append_absent(accepted(judged), ["expense_id"])
-    quarantine(rejected(judged), out, "expenses")
+    save = partial(table.append_absent, accepted(judged), ["expense_id"])
+    run_together(spark, [save, partial(quarantine, rejected(judged), out, "expenses")])
     return judged
 
 
@@ -55,6 +58,6 @@ def ledger_request_admission(spark: SparkSession, tables: str, out: str | None =
     out = out or new_folder(spark, "request_admission")
     requests, expenses = read_table(spark, tables, "payment_requests"), read_table(spark, tables, "expenses")
     judged = checkpoint(judge_requests(requests, expenses))
-    PreparedTable(spark, f"{out}/accepted_requests").replace(accepted(judged))
-    quarantine(rejected(judged), out, "payment_requests")
+    store = partial(PreparedTable(spark, f"{out}/accepted_requests").replace, accepted(judged))
+    run_together(spark, [store, partial(quarantine, rejected(judged), out, "payment_requests")])
     return judged.select("request_id", "expense_id", "status", "accepted_total")

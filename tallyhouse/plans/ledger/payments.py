@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import numbered
-from tallyhouse.operators.serials import distinct_numbers
 from tallyhouse.plans.ledger.rules import DEFAULT_TODAY, accepted, description, judge_payments, rejected
 from tallyhouse.schemas import TABLES
 from tallyhouse.sinks.files import quarantine
@@ -74,7 +73,8 @@ def _not_yet_booked(bookings: DataFrame, booked: DataFrame) -> DataFrame:
     if booked.isEmpty():
         return bookings
     rows = checkpoint(bookings.withColumn("row", F.monotonically_increasing_id()))
-    copies = lookup(numbered(rows, _BOOKING, ["row"], "copy"), booked.groupBy(_BOOKING).count(), _BOOKING, "left")
+    stored_copies = booked.groupBy(_BOOKING).count()
+    copies = lookup(numbered(rows, _BOOKING, ["row"], "copy"), stored_copies, _BOOKING, "left")
     return copies.where(F.col("copy") > F.coalesce("count", F.lit(0))).select(bookings.columns)
 
 
@@ -96,6 +96,5 @@ def ledger_payment_expenses(
     bookings = payment_bookings(payments, requests, expenses, today)
     new = checkpoint(_not_yet_booked(bookings, stored.where(F.col("origin") == "payment")))
     lowest_id = stored.agg(F.least(F.min("expense_id"), F.lit(0))).first()[0]
-    number, _ = distinct_numbers(new)
-    table.append(new.withColumn("expense_id", lowest_id - 1 - number))
+    table.append(new.withColumn("expense_id", lowest_id - 1 - F.monotonically_increasing_id()))
     return table.read().drop("expense_id")

@@ -55,7 +55,7 @@ def judge_expenses(expenses: DataFrame, today: date, check_addresses: bool = Tru
     return expenses.withColumns({"description": description(), "status": _status(rules)})
 
 
-def judge_requests(requests: DataFrame, expenses: DataFrame, slices: int | None = None) -> DataFrame:
+def judge_requests(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """Admit each expense's requests in order of their ids while they fit into its amount.
 
     A request must also be complete, not fall due before the expense and not be addressed to the
@@ -72,7 +72,7 @@ def judge_requests(requests: DataFrame, expenses: DataFrame, slices: int | None
     }
     joined = lookup(requests, owners.withColumn("known", F.lit(True)), ["expense_id"], "left")
     claim = F.when(first_broken(faults | improper).isNull(), F.col("amount"))
-    scanned = with_granted_before(joined, "expense_id", "request_id", claim, F.col("limit"), slices)
+    scanned = with_granted_before(joined, "expense_id", "request_id", claim, F.col("limit"))
 
     before = F.col("granted_before")
     after = (before + F.col("amount")).cast(TOTAL)

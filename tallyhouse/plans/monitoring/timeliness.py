@@ -12,13 +12,16 @@ from tallyhouse.operators.sessions import silences
 from tallyhouse.plans.usage.records import FEEDS
 from tallyhouse.sources.tables import read_table
 
+LONGEST_SILENCE = timedelta(minutes=15)
+LATENCY_TARGET = timedelta(seconds=60)
+
 
 def _usage_times(spark: SparkSession, tables: str) -> DataFrame:
     feeds = [read_table(spark, tables, f.name).select(F.lit(f.name), f.time, "created_at") for f in FEEDS]
     return reduce(DataFrame.union, feeds).toDF("feed", "time", "created_at")
 
 
-def feed_gap_alerts(spark: SparkSession, tables: str, max_gap: timedelta = timedelta(minutes=15)) -> DataFrame:
+def feed_gap_alerts(spark: SparkSession, tables: str, max_gap: timedelta = LONGEST_SILENCE) -> DataFrame:
     """One alert for every time that a usage feed or currency pair was silent for over `max_gap`."""
     ticks = read_table(spark, tables, "forex_raw").select(F.concat(F.lit("forex:"), "pair_name"), "tick_ts")
     events = _usage_times(spark, tables).select("feed", "time").union(ticks).dropna()
@@ -27,16 +30,10 @@ def feed_gap_alerts(spark: SparkSession, tables: str, max_gap: timedelta = timed
     return gaps.withColumnsRenamed({"start": "gap_start", "end": "gap_end"})
 
 
-def usage_latency_report(spark: SparkSession, tables: str, target: timedelta = timedelta(seconds=60)) -> DataFrame:
+def usage_latency_report(spark: SparkSession, tables: str, target: timedelta = LATENCY_TARGET) -> DataFrame:
     """How long usage records took to arrive, per feed and hour of arrival, with exact percentiles."""
-    arrival = F.col("created_at")
-    delay = whole_units(arrival - F.col("time"), MICROSECOND).alias("delay")
-    delays = _usage_times(spark, tables).dropna().select("feed", hour_start(arrival).alias("hour_start"), delay)
-    keys, percents = ["feed", "hour_start"], {"median_delay_us": 50, "p95_delay_us": 95}
-    counts = [
-        F.count("*").alias("records"),
-        F.count_if(F.col("delay") >= target // MICROSECOND).alias("missed_target"),
-        F.max("delay").alias("max_delay_us"),
-    ]
-    hours = exact_quantiles(delays, keys, "delay", percents, counts)
-    return hours.select(*keys, "records", "missed_target", *percents, "max_delay_us")
+    delay = whole_units(F.col("created_at") - F.col("time"), MICROSECOND).alias("delay")
+    delays = _usage_times(spark, tables).dropna().select("feed", hour_start("created_at"), delay)
+    counts = {"records": F.lit(1), "missed_target": (F.col("delay") >= target // MICROSECOND).cast("int")}
+    percents = {"median_delay_us": 50, "p95_delay_us": 95, "max_delay_us": 100}
+    return exact_quantiles(delays.withColumns(counts), ["feed", "hour_start"], "delay", percents, list(counts))

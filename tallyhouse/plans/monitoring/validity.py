@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import first_broken, length_violations
 from tallyhouse.plans.usage.decoding import billing_rules, decode_messages
-from tallyhouse.plans.usage.records import FEED_NAMES
+from tallyhouse.plans.usage.records import BILLING_FEEDS
 from tallyhouse.schemas import LENGTH_LIMITS, MESSAGE_ID, REJECTED_MESSAGE
 from tallyhouse.sinks.files import quarantine
 from tallyhouse.sinks.log_table import LogTable
@@ -38,8 +38,8 @@ def landing_file_audit(spark: SparkSession, tables: str, out: str | None = None)
 
 def message_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep every usage message that cannot be billed, once, with the reason and its original body."""
-    messages = read_table(spark, tables, "topic_messages").where(F.col("topic").isin(FEED_NAMES))
-    rejected = decode_messages(messages, billing_rules).dropna(subset="reason").select(*REJECTED_MESSAGE)
+    messages = read_table(spark, tables, "topic_messages")
+    rejected = decode_messages(messages, BILLING_FEEDS, billing_rules).dropna(subset="reason")
     table = LogTable(spark, f"{out or new_folder(spark, 'bad_messages')}/quarantine", REJECTED_MESSAGE)
     table.append_absent(rejected, MESSAGE_ID)
     return table.read()

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import single_quoted, strip
+from tallyhouse.functions.text import replace, single_quoted, strip
 from tallyhouse.sinks.files import write_lines
 from tallyhouse.sources.files import read_lines
 from tallyhouse.workspace import cached, checkpoint, run_together
@@ -30,8 +30,8 @@ def report_items(line: Column) -> dict[str, Column]:
     """Each report's item for a line: null for headers and for lines that are too short."""
     fields = F.when(~line.startswith(HEADER_START), F.split(line, ","))
     user, gender, age, address, joined = (strip(F.get(fields, place)) for place in range(5))
-    joined = F.translate(joined, "/", "-")
-    formatted = F.concat_ws(";", user, F.lower(gender), age, F.translate(address, "-", ","), joined)
+    joined = replace(joined, "/", "-")
+    formatted = F.concat_ws(";", user, F.lower(gender), age, replace(address, "-", ","), joined)
     return {
         "formatted": F.when(joined.isNotNull(), formatted),
         "gender": gender,

@@ -39,7 +39,7 @@ def rounded_daily_costs(log: DataFrame, wak_per_zar: float) -> DataFrame:
 
 def hourly_costs(log: DataFrame, ticks: DataFrame) -> DataFrame:
     """Cost per subscriber and hour in ZAR, and in WAK if that very hour has a rate."""
-    hours = billable(log).groupBy("msisdn", hour_start(F.col("event_time")).alias("hour_start"))
+    hours = billable(log).groupBy("msisdn", hour_start("event_time"))
     calls, data = call_cost(F.col("total_seconds")), data_cost(F.col("total_bytes"))
     converted = in_wak(calls + data, F.col("zar_per_wak"))
     return with_rate(hours.agg(*usage_totals()), quote_sums(ticks)).select(

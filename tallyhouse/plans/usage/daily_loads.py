@@ -27,11 +27,12 @@ TOTALS_SCHEMA = {
 def load_totals(records: DataFrame) -> DataFrame:
     """What each day's arrivals add to each subscriber's days."""
     arrival_day = F.col("created_at").cast("date")
+    is_late = F.col("last_load") > F.col("event_date")
     return (
         billable(DATA.in_common_shape(records))
         .groupBy("msisdn", event_date(), arrival_day.alias("last_load"))
         .agg(F.count("*").alias("records"), F.sum("amount").alias("total_bytes"), F.lit(1).alias("loads"))
-        .withColumn("late_records", F.when(F.col("last_load") > F.col("event_date"), F.col("records")).otherwise(0))
+        .withColumn("late_records", F.when(is_late, F.col("records")).otherwise(0))
     )
 
 
@@ -54,8 +55,9 @@ def usage_late_row_refresh(
     first = None if done is None else date.fromordinal(done) + timedelta(days=1)
     arrivals = read_table(spark, tables, DATA.name).where(within_days(F.col("created_at"), first, through))
     pending = materialize(load_totals(arrivals).sortWithinPartitions("last_load"))
-    calendar = pending.groupBy("last_load").agg(F.collect_set(table.partitioning.name))
+    calendar = pending.groupBy("last_load").agg(table.partitioning.names())
     for day, changed_days in sorted(calendar.collect()):
-        table.merge(pending.where(F.col("last_load") == day), _add_up, Load(SOURCE, day.toordinal()), changed_days)
-        report("load_merged", day=day, changed_days=sorted(changed_days))
+        merged = _add_up(table.read(changed_days).unionByName(pending.where(F.col("last_load") == day)))
+        table.replace(changed_days, merged, Load(SOURCE, day.toordinal()))
+        report("load_merged", day=day, changed_days=changed_days)
     return table.read()

@@ -1,10 +1,11 @@
 """From landed CSV lines and JSON messages to typed usage records.
 
-Decoding adds a struct `record` with the fields of both feeds and a `reason`, which is null for
-rows that pass the chosen rules. No input makes it fail.
+Both formats first become a struct `text` with every field as it was written. Decoding turns that
+into a typed struct `record` and adds a `reason`, which is null for rows that pass the chosen rules.
+No input makes it fail.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import csv_fields, evaluated_once, json_object, parse_as
-from tallyhouse.operators.quality import any_null, first_broken
-from tallyhouse.plans.usage.records import DATA, FEEDS, VOICE, Feed
-from tallyhouse.schemas import LENGTH_LIMITS
+from tallyhouse.operators.quality import any_null
+from tallyhouse.plans.usage.records import FEEDS, Feed
+from tallyhouse.schemas import LENGTH_LIMITS, Schema
 
 HEADER_START = "msisdn,"
-ALL_FIELDS = {**DATA.fields, **VOICE.fields}
 
 # Gives the reason to reject a record of a feed, from the columns `text` and `record`.
 Rules = Callable[[Feed], Column]
@@ -25,15 +25,14 @@ Rules = Callable[[Feed], Column]
 
 def billing_rules(feed: Feed) -> Column:
     """A record must have a subscriber, a type, its amounts and a time."""
-    needed = ["msisdn", feed.usage_type, *feed.amounts, feed.time]
-    return first_broken({"bad_field": any_null(*[f"record.{name}" for name in needed])})
+    return F.when(any_null(*[f"record.{name}" for name in feed.for_billing().fields]), "bad_field")
 
 
 def event_rules(feed: Feed) -> Column:
     """A record must have a subscriber and a time. Numbers may be missing but not malformed."""
     numbers = [name for name, kind in feed.fields.items() if kind == "bigint"]
-    malformed = [(F.col(f"text.{name}") != "") & F.col(f"record.{name}").isNull() for name in numbers]
-    return first_broken({"bad_field": reduce(or_, malformed, any_null("record.msisdn", f"record.{feed.time}"))})
+    malformed = [(F.col(f"text.{name}") != "") & F.isnull(f"record.{name}") for name in numbers]
+    return F.when(reduce(or_, malformed, any_null("record.msisdn", f"record.{feed.time}")), "bad_field")
 
 
 def table_rules(feed: Feed) -> Column:
@@ -43,55 +42,68 @@ def table_rules(feed: Feed) -> Column:
     return F.coalesce(event_rules(feed), *too_long)
 
 
-def _per_feed(value: Callable[[Feed], Column]) -> Column:
-    return F.when(F.col("feed") == DATA.name, value(DATA)).when(F.col("feed") == VOICE.name, value(VOICE))
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Landed lines, less headers and empty ones, with their fields in the struct `text`.
+    """Rows of (feed, line), less headers and empty lines, with their fields in the struct `text`.
 
     `text` is null if a line does not have exactly its feed's fields.
     """
     line, fields = F.col("line"), F.col("fields")
 
     def named(feed: Feed) -> Column:
-        values = {name: fields[place] for place, name in enumerate(feed.fields)}
-        text = F.struct(*[values.get(name, F.lit("")).alias(name) for name in ALL_FIELDS])
+        values = {name: F.get(fields, place) for place, name in enumerate(feed.fields)}
+        text = F.struct(*[values.get(name, F.lit("")).alias(name) for name in _all_fields(FEEDS)])
         return F.when(F.size(fields) == len(feed.fields), text)
 
     return (
         lines.where((line != "") & ~line.startswith(HEADER_START))
         .withColumn("fields", evaluated_once(csv_fields(line)))
-        .withColumn("text", _per_feed(named))
+        .withColumn("text", _per_feed(FEEDS, named))
         .drop("fields")
     )
 
 
 def encode_lines(lines: DataFrame) -> DataFrame:
     """Add to landed lines their fields, unchecked, as the JSON object `msg_value`, or a `reason`."""
-    body = _per_feed(lambda feed: F.to_json(F.struct(*[f"text.{name}" for name in feed.fields])))
-    added = {"msg_value": body, "reason": F.when(F.col("text").isNull(), "wrong_field_count")}
+    body = _per_feed(FEEDS, lambda feed: F.to_json(F.struct(*[f"text.{name}" for name in feed.fields])))
+    added = {"msg_value": body, "reason": F.when(F.isnull("text"), "wrong_field_count")}
     return split_lines(lines).withColumns(added).drop("text")
 
 
-def _judged(rows: DataFrame, unreadable: str, rules: Rules) -> DataFrame:
-    record = F.struct(*[parse_as(F.col(f"text.{name}"), kind).alias(name) for name, kind in ALL_FIELDS.items()])
-    reason = F.when(F.col("text").isNull(), unreadable).otherwise(_per_feed(rules))
-    return rows.withColumn("record", evaluated_once(record)).withColumn("reason", reason).drop("text")
-
-
 def decode_lines(lines: DataFrame, rules: Rules) -> DataFrame:
-    """Decode rows of (feed, line)."""
-    return _judged(split_lines(lines), "wrong_field_count", rules)
+    """Decode rows of (feed, line). The line itself stays only where it was rejected."""
+    return _judged(split_lines(lines), "line", "wrong_field_count", FEEDS, rules)
 
 
-def decode_messages(messages: DataFrame, rules: Rules) -> DataFrame:
-    """Decode rows of (topic, msg_value). Older senders write their JSON with single quotes."""
-    text = evaluated_once(json_object(F.col("msg_value"), ALL_FIELDS, single_quotes=True))
-    return _judged(messages.withColumns({"feed": F.col("topic"), "text": text}), "undecodable", rules)
+def decode_messages(messages: DataFrame, feeds: Sequence[Feed], rules: Rules) -> DataFrame:
+    """Decode the feeds' rows of (topic, msg_value). The body itself stays only where it was rejected.
+
+    Older senders write their JSON with single quotes.
+    """
+    text = evaluated_once(json_object(F.col("msg_value"), _all_fields(feeds), single_quotes=True))
+    chosen = messages.where(F.col("topic").isin([feed.name for feed in feeds]))
+    texts = chosen.withColumns({"feed": F.col("topic"), "text": text})
+    return _judged(texts, "msg_value", "undecodable", feeds, rules)
 
 
 def accepted(decoded: DataFrame, feed: Feed, *further: str) -> DataFrame:
     """One feed's good records with that feed's own columns, and any further ones."""
-    good = decoded.where((F.col("feed") == feed.name) & F.col("reason").isNull())
+    good = decoded.where((F.col("feed") == feed.name) & F.isnull("reason"))
     return good.select(*[f"record.{name}" for name in feed.fields], *further)
+
+
+def _all_fields(feeds: Sequence[Feed]) -> Schema:
+    return {name: kind for feed in feeds for name, kind in feed.fields.items()}
+
+
+def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds])
+
+
+def _judged(rows: DataFrame, source: str, unreadable: str, feeds: Sequence[Feed], rules: Rules) -> DataFrame:
+    values = [parse_as(F.col(f"text.{name}"), kind).alias(name) for name, kind in _all_fields(feeds).items()]
+    return (
+        rows.withColumn("record", evaluated_once(F.struct(*values)))
+        .withColumn("reason", F.when(F.isnull("text"), unreadable).otherwise(_per_feed(feeds, rules)))
+        .withColumn(source, F.when(F.isnotnull("reason"), F.col(source)))
+        .drop("text")
+    )

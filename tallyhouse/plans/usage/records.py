@@ -10,7 +10,10 @@ from tallyhouse.sources.tables import read_table
 
 
 class Feed(NamedTuple):
-    """One kind of usage record. Its table, topic and landing folder all go by `name`."""
+    """One kind of usage record. Its table, topic and landing folder all go by `name`.
+
+    `time`, `usage_type` and `amounts` name the fields that say when, what and how much was used.
+    """
 
     name: str
     category: str
@@ -25,6 +28,11 @@ class Feed(NamedTuple):
         first, *others = (F.coalesce(F.col(name).cast("bigint"), F.lit(0)) for name in self.amounts)
         return sum(others, first)
 
+    def for_billing(self) -> "Feed":
+        """The same feed with only the fields that a record needs to be billed."""
+        needed = ("msisdn", self.usage_type, *self.amounts, self.time)
+        return self._replace(fields={name: self.fields[name] for name in needed})
+
     def in_common_shape(self, records: DataFrame) -> DataFrame:
         """Records with the columns event_time, usage_type, feed, category, measure and amount."""
         renamed = records.withColumnsRenamed({self.time: "event_time", self.usage_type: "usage_type"})
@@ -32,9 +40,26 @@ class Feed(NamedTuple):
         return renamed.withColumns({**labels, "amount": self.amount()})
 
 
-DATA = Feed("cdr_data", "data", "bytes", DATA_RECORD, "event_datetime", "data_type", ("up_bytes", "down_bytes"))
-VOICE = Feed("cdr_voice", "call", "seconds", VOICE_RECORD, "start_time", "call_type", ("call_duration_sec",))
+DATA = Feed(
+    name="cdr_data",
+    category="data",
+    measure="bytes",
+    fields=DATA_RECORD,
+    time="event_datetime",
+    usage_type="data_type",
+    amounts=("up_bytes", "down_bytes"),
+)
+VOICE = Feed(
+    name="cdr_voice",
+    category="call",
+    measure="seconds",
+    fields=VOICE_RECORD,
+    time="start_time",
+    usage_type="call_type",
+    amounts=("call_duration_sec",),
+)
 FEEDS = (DATA, VOICE)
+BILLING_FEEDS = tuple(feed.for_billing() for feed in FEEDS)
 FEED_NAMES = [feed.name for feed in FEEDS]
 
 
@@ -57,7 +82,7 @@ def read_usage(spark: SparkSession, tables: str) -> DataFrame:
 
 def billable(log: DataFrame) -> DataFrame:
     """The records that have a subscriber and a time."""
-    return log.where(F.col("msisdn").isNotNull() & F.col("event_time").isNotNull())
+    return log.where(F.isnotnull("msisdn") & F.isnotnull("event_time"))
 
 
 def event_date() -> Column:
@@ -78,7 +103,7 @@ def usage_totals() -> list[Column]:
 
 def subscriber_totals(log: DataFrame) -> DataFrame:
     """`usage_totals` for every subscriber, records without a time included."""
-    return log.where(F.col("msisdn").isNotNull()).groupBy("msisdn").agg(*usage_totals())
+    return log.where(F.isnotnull("msisdn")).groupBy("msisdn").agg(*usage_totals())
 
 
 def usage_unified_log(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ def usage_rollup(log: DataFrame) -> DataFrame:
     hours = (
         billable(log)
         .withColumn("quarter", F.minute(time) - F.minute(time) % step)
-        .groupBy(*keys, hour_start(time).alias("hour"))
+        .groupBy(*keys, hour_start(time))
         .agg(
             *[F.count(amount).alias(f"events_{start}") for start, amount in amounts.items()],
             *[F.sum(amount.otherwise(0)).alias(f"total_{start}") for start, amount in amounts.items()],
@@ -38,7 +38,7 @@ def usage_rollup(log: DataFrame) -> DataFrame:
         quarters = range(start, start + size, step)
         return F.struct(
             F.lit(size).alias("size_min"),
-            (F.col("hour") + start * MINUTE).alias("bucket_start"),
+            (F.col("hour_start") + start * MINUTE).alias("bucket_start"),
             *[sum(F.col(f"{name}_{q}") for q in quarters).alias(name) for name in ("events", "total")],
         )
 
@@ -67,9 +67,9 @@ def statements(log: DataFrame, start: datetime | None = None, end: datetime | No
     if end:
         records = records.where(time <= time_literal(end))
     entries = (
-        records.groupBy("msisdn", "category", "usage_type", "measure", hour_start(time).alias("hour"))
+        records.groupBy("msisdn", "category", "usage_type", "measure", hour_start(time))
         .agg(F.sum("amount").alias("total"))
-        .withColumn("start_time", time_text(F.col("hour")))
+        .withColumn("start_time", time_text(F.col("hour_start")))
     )
     entry = F.struct("category", "usage_type", "start_time", "total", "measure")
     return entries.groupBy("msisdn").agg(

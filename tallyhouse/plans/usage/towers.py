@@ -20,7 +20,8 @@ def tower_visits(log: DataFrame) -> DataFrame:
     """The records that place a subscriber on a tower, as spans of one event."""
     time = F.col("event_time")
     located = billable(log).where(F.col("tower_id").isNotNull())
-    return located.select("msisdn", "tower_id", time.alias("start"), time.alias("end"), F.lit(1).alias("events"))
+    span = [time.alias("start"), time.alias("end"), F.lit(1).alias("events")]
+    return located.select("msisdn", "tower_id", *span)
 
 
 def as_sessions(found: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def as_sessions(found: DataFrame) -> DataFrame:
     return found.select("msisdn", "tower_id", *names).withColumnsRenamed(names)
 
 
-def sessions(log: DataFrame, max_gap: timedelta | None, min_interactions: int = MIN_INTERACTIONS) -> DataFrame:
+def sessions(log: DataFrame, max_gap: timedelta | None, min_interactions: int) -> DataFrame:
     """Consecutive interactions with one tower, none more than `max_gap` after the one before."""
     return as_sessions(stays(tower_visits(log), "msisdn", "tower_id", max_gap, min_interactions))
 
@@ -45,7 +46,8 @@ def tower_sessions(
     """Rebuild the prepared table of closely spaced data records on one tower; newest come first."""
     log = DATA.in_common_shape(read_table(spark, tables, DATA.name))
     table = PreparedTable(spark, out or new_folder(spark, "tower_sessions"))
-    return table.replace(sessions(log, max_gap, min_interactions), run_time).orderBy(F.desc("session_start"))
+    stored = table.replace(sessions(log, max_gap, min_interactions), run_time)
+    return stored.orderBy(F.desc("session_start"))
 
 
 def tower_runs(spark: SparkSession, tables: str, min_interactions: int = MIN_INTERACTIONS) -> DataFrame:
@@ -59,7 +61,7 @@ def tower_sessions_hourly(
     """Rebuild the prepared table of tower runs per subscriber, tower and the hour they start in."""
     hourly = (
         tower_runs(spark, tables)
-        .groupBy("msisdn", "tower_id", hour_start(F.col("session_start")).alias("hour_start"))
+        .groupBy("msisdn", "tower_id", hour_start("session_start"))
         .agg(
             F.count("*").alias("sessions"),
             F.sum("interaction_count").alias("interactions"),

@@ -3,10 +3,14 @@
 import json
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
 
+# `monotonically_increasing_id` sets this many numbers aside for every partition.
+_IDS_PER_PARTITION = 2**33
+
 
 class Load(NamedTuple):
     """One delivery of rows. A source numbers its loads in rising order and repeats them unchanged."""
@@ -21,25 +25,39 @@ class Load(NamedTuple):
 
 
 class Journal:
-    """Numbered JSON entries of which only the newest counts. It has one writer at a time."""
+    """Numbered JSON entries under `<folder>/_journal`, of which only the newest counts.
+
+    It has one writer at a time and any number of readers.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, f"{folder}/_journal"
+        self.spark = spark
+        self.folder = f"{folder}/_journal"
+        self._newest: dict = {}
 
     def latest(self) -> dict:
-        """The newest entry, or an empty one."""
-        name = filesystem.last_name(self.spark, f"{self.folder}/*.json")
-        return json.loads(filesystem.read_small_file(self.spark, f"{self.folder}/{name}")) if name else {}
+        """The newest entry, or an empty one. A writer that stays up lists the folder only once."""
+        if not self._newest or filesystem.exists(self.spark, self._path_after(self._newest)):
+            if name := filesystem.last_name(self.spark, f"{self.folder}/*.json"):
+                self._newest = json.loads(filesystem.read_small_file(self.spark, f"{self.folder}/{name}"))
+        return self._newest
 
     def append(self, previous: dict, **changes: object) -> None:
         """Add the entry that follows `previous`. Fails if another writer has added it already."""
         entry = {**previous, **changes, "entry": previous.get("entry", 0) + 1}
-        path = f"{self.folder}/{entry['entry']:012}.json"
-        filesystem.create_small_file(self.spark, path, json.dumps(entry))
+        filesystem.create_small_file(self.spark, self._path_after(previous), json.dumps(entry))
+        self._newest = entry
 
-    def reserve(self, count: int) -> int:
-        """The first of `count` consecutive numbers that this journal never hands out again."""
+    def new_ids(self, rows: DataFrame) -> Column:
+        """An expression that gives each of the rows a positive number above all handed out before.
+
+        The numbers have gaps and need no shuffle. The rows' partitions and order must be fixed, as
+        those of a micro-batch are, so that a repeated task numbers them in the same way.
+        """
         previous = self.latest()
-        first = previous.get("next_number", 0)
-        self.append(previous, next_number=first + count)
-        return first
+        first = previous.get("next_id", 1)
+        self.append(previous, next_id=first + rows.rdd.getNumPartitions() * _IDS_PER_PARTITION)
+        return F.monotonically_increasing_id() + first
+
+    def _path_after(self, entry: dict) -> str:
+        return f"{self.folder}/{entry.get('entry', 0) + 1:012}.json"

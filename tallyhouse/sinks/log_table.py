@@ -10,7 +10,7 @@ from tallyhouse import filesystem
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.schemas import Schema, ddl
 from tallyhouse.sinks.journal import Load
-from tallyhouse.sinks.partitioning import Partitioning
+from tallyhouse.sinks.partitioning import PART, Partitioning, undivided
 from tallyhouse.sources.tables import no_rows
 
 
@@ -20,52 +20,48 @@ class LogTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning | None = None
     ):
-        self.spark, self.path, self.schema, self.partitioning = spark, path, schema, partitioning
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partitioning = partitioning or undivided()
 
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
-        return [name.removeprefix("part=") for name in filesystem.names(self.spark, f"{self.path}/part=*")]
+        return [name.partition("=")[2] for name in filesystem.names(self.spark, self._folder("*"))]
 
     def read(self, partitions: Collection[str] | None = None, without: Load | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the named ones, maybe leaving out one load."""
         chosen = [name for name in self.partitions() if partitions is None or name in partitions]
         if not chosen:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl({**self.schema, "part": "string", "load": "string"}))
-        rows = reader.option("basePath", self.path).parquet(*[f"{self.path}/part={name}" for name in chosen])
-        return (rows.where(F.col("load") != without.label) if without else rows).select(*self.schema)
+        reader = self.spark.read.schema(ddl({**self.schema, PART: "string", "load": "string"}))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, chosen))
+        if without:
+            rows = rows.where(F.col("load") != without.label)
+        return rows.select(*self.schema)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add rows. A load that is appended again takes the place of its earlier attempt."""
-        rows = rows.select([F.col(name).cast(kind) for name, kind in self.schema.items()])
-        if self.partitioning:
-            rows = rows.withColumn("part", self.partitioning.name).hint("rebalance", "part")
-        else:
-            rows = rows.withColumn("part", F.lit("all"))
-        (
-            rows.withColumn("load", F.lit(load.label if load else uuid4().hex))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=["part", "load"])
-        )
-
-    def absent(self, rows: DataFrame, keys: Sequence[str], without: Load | None = None) -> DataFrame:
-        """One row for each key that the table lacks. Nulls are equal here.
+    def read_around(self, rows: DataFrame, without: Load | None = None) -> DataFrame:
+        """The stored rows within the range that some other rows cover in the partitioning column."""
+        column = self.partitioning.column
+        if column is None or not self.partitions():
+            return self.read(without=without)
+        extremes = [extreme(column).cast("string") for extreme in (F.min, F.max)]
+        touched, *ends = rows.agg(self.partitioning.names(), *extremes).first()
+        low, high = (F.lit(end).cast(self.schema[column]) for end in ends)
+        return self.read(touched, without).where(F.col(column).between(low, high))
 
-        Rows with one key must agree in the partitioning column: only the stored rows within the
-        new rows' range of that column are read.
-        """
-        return without_matches(rows.dropDuplicates(list(keys)), self._near(rows, without), keys)
+    def append(self, rows: DataFrame, load: Load | None = None) -> list[str]:
+        """Add rows and return their partitions. A load that comes again replaces its earlier attempt."""
+        label = load.label if load else uuid4().hex
+        return self.partitioning.write(rows, self.schema, self.path, load=F.lit(label))
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is unknown. Doing so again, also after a failure, is harmless."""
-        self.append(self.absent(rows, keys))
+        """Add the rows whose key is unknown, each once. Rows that have the same key must be copies.
 
-    def _near(self, rows: DataFrame, without: Load | None) -> DataFrame:
-        if not (self.partitioning and self.partitions()):
-            return self.read(without=without)
-        column, name = self.partitioning
-        touched, *ends = rows.agg(
-            F.collect_set(name), F.min(column).cast("string"), F.max(column).cast("string")
-        ).first()
-        low, high = (F.lit(end).cast(self.schema[column]) for end in ends)
-        return self.read(touched, without).where(F.col(column).between(low, high))
+        Nulls are equal here. Doing this again, also after a failure, is harmless.
+        """
+        distinct = rows.select(*self.schema).distinct()
+        self.append(without_matches(distinct, self.read_around(rows), keys))
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{PART}={partition}"

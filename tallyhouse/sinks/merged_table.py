@@ -6,18 +6,22 @@ partitions it touches into their next folder, and one journal entry then switche
 and marks the load as done.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.schemas import Schema, ddl
 from tallyhouse.sinks.journal import Journal, Load
-from tallyhouse.sinks.partitioning import Partitioning
+from tallyhouse.sinks.partitioning import PART, Partitioning
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.workspace import cached
 
+# Reduces rows to one per key. It must give the same result when it is applied to its own output.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class MergedTable:
     """A keyed table under `path`. What `read` returns stays valid for `copies - 1` more loads."""
@@ -27,8 +31,11 @@ class MergedTable:
     ):
         if copies < 2:
             raise ValueError("a partition needs a second folder to be replaced safely")
-        self.spark, self.path, self.schema = spark, path, schema
-        self.partitioning, self.copies = partitioning, copies
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partitioning = partitioning
+        self.copies = copies
         self.journal = Journal(spark, path)
 
     def partitions(self) -> list[str]:
@@ -50,63 +57,48 @@ class MergedTable:
         chosen = live.keys() if partitions is None else live.keys() & set(partitions)
         if not chosen:
             return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/part={name}/copy={live[name]}" for name in sorted(chosen)]
+        folders = [f"{self.path}/{PART}={name}/copy={live[name]}" for name in sorted(chosen)]
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        load: Load | None = None,
-        partitions: Collection[str] | None = None,
-    ) -> None:
-        """Fold rows into the table; `combine` reduces stored and new rows to one row per key.
-
-        Give a `load` if folding the same rows in twice would change the result. `partitions`
-        saves a pass over the rows when the caller knows exactly which ones they fall into.
-        """
-        if not self.has(load):
-            touched = self.partitioning.names_in(rows) if partitions is None else partitions
-            together = self.read(touched).unionByName(rows, allowMissingColumns=True)
-            self._commit(combine(together), touched, (), load)
+    def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
+        """Fold rows into the table. Give a `load` if folding them in twice would change the result."""
+        self._update(combine(rows), lambda stored, new: combine(stored.unionByName(new)), load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, which have distinct keys, in place of the stored rows with those keys."""
-        with cached(rows):
-            touched = self.partitioning.names_in(rows)
-            others = without_matches(self.read(touched), rows, keys)
-            self._commit(others.unionByName(rows.select(*self.schema)), touched, (), None)
+        self._update(rows, lambda stored, new: without_matches(stored, new, keys).unionByName(new), None)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None) -> None:
         """Put rows in place of the named partitions and of those that the rows fall into."""
-        if not self.has(load):
-            with cached(rows):
-                self._commit(rows, self.partitioning.names_in(rows), partitions, load)
-
-    def _commit(
-        self, rows: DataFrame, filled: Collection[str], dropped: Collection[str], load: Load | None
-    ) -> None:
-        if not (filled or dropped or load):
+        if self.has(load):
             return
         previous = self.journal.latest()
         last_copy = previous.get("last_copy", {})
-        targets = {name: (last_copy.get(name, -1) + 1) % self.copies for name in filled}
-        if targets:
-            self._write(rows, targets)
-        kept = {name: copy for name, copy in previous.get("live", {}).items() if name not in dropped}
+        next_copy = {name: (copy + 1) % self.copies for name, copy in last_copy.items()}
+        filled = self.partitioning.write(rows, self.schema, self.path, copy=_copy_of_partition(next_copy))
+
+        written = {name: next_copy.get(name, 0) for name in filled}
+        kept = {name: copy for name, copy in previous.get("live", {}).items() if name not in partitions}
         loads = previous.get("loads", {}) | ({load.source: load.number} if load else {})
-        self.journal.append(previous, live=kept | targets, last_copy=last_copy | targets, loads=loads)
-
-    def _write(self, rows: DataFrame, targets: dict[str, int]) -> None:
-        choices = [
-            F.when(F.col("part").isin([name for name in targets if targets[name] == copy]), copy)
-            for copy in set(targets.values())
-        ]
-        columns = [F.col(name).cast(kind) for name, kind in self.schema.items()]
-        (
-            rows.select(*columns, self.partitioning.name.alias("part"))
-            .hint("rebalance", "part")
-            .withColumn("copy", F.coalesce(*choices))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=["part", "copy"])
-        )
+        self.journal.append(previous, live=kept | written, last_copy=last_copy | written, loads=loads)
+
+    def _update(
+        self, rows: DataFrame, reconcile: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None
+    ) -> None:
+        """Rewrite the partitions that the rows fall into as `reconcile(stored rows, new rows)`."""
+        rows = rows.select(*self.schema)
+        if not self.partitions():
+            self.replace((), rows, load)
+        elif not self.has(load):
+            with cached(rows):
+                touched = self.partitioning.names_in(rows)
+                self.replace(touched, reconcile(self.read(touched), rows), load)
+
+
+def _copy_of_partition(copies: Mapping[str, int]) -> Column:
+    """The folder number that a mapping gives a row's partition, or else 0."""
+    names = defaultdict(list)
+    for name, copy in copies.items():
+        names[copy].append(name)
+    choices = [F.when(F.col(PART).isin(names[copy]), copy) for copy in names if copy]
+    return F.coalesce(*choices, F.lit(0))

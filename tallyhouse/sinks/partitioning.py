@@ -2,33 +2,72 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import Schema
+
+PART = "part"
 IDS_PER_RANGE = 2**20
 MAX_RANGES = 4096
+# Up to this many tasks share the writing of a partition. Spark adds more for a large one.
+_WRITERS_PER_PARTITION = 8
+
+
+def _names(value: Column) -> Column:
+    return F.sort_array(F.collect_set(value)).cast("array<string>").alias("names")
 
 
 class Partitioning(NamedTuple):
-    """The name of a row's partition, derived from one column that is never null.
+    """The `value` that names a row's partition, derived from one `column` that is never null.
 
     The names are few, bounded by the calendar or by MAX_RANGES, so they can be listed.
     """
 
-    column: str
-    name: Column
+    column: str | None
+    value: Column
+
+    def names(self) -> Column:
+        """The aggregate that lists the partitions of a group of rows."""
+        return _names(self.value)
 
     def names_in(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows fall into."""
-        return sorted(rows.agg(F.collect_set(self.name)).first()[0])
+        return rows.agg(self.names()).first()["names"]
+
+    def write(self, rows: DataFrame, schema: Schema, path: str, **subfolder: Column) -> list[str]:
+        """Write rows to `<path>/part=<name>/<subfolder>=<value>` and return the partitions they filled.
+
+        Only the subfolders that get rows are replaced. A value may refer to the column PART.
+        """
+        columns = [F.col(name).cast(kind) for name, kind in schema.items()]
+        # Sums of doubles may differ when a task is repeated, so they must not decide where a row goes.
+        exact_columns = [name for name, kind in schema.items() if kind != "double"]
+        filled = Observation()
+        (
+            rows.select(*columns, self.value.alias(PART))
+            .withColumn("_writer", F.pmod(F.hash(*exact_columns), F.lit(_WRITERS_PER_PARTITION)))
+            .hint("rebalance", PART, "_writer")
+            .drop("_writer")
+            .withColumns(subfolder)
+            .observe(filled, _names(F.col(PART)))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(path, mode="overwrite", partitionBy=[PART, *subfolder])
+        )
+        return list(filled.get["names"])
+
+
+def undivided() -> Partitioning:
+    """A single partition, for tables that are always read as a whole."""
+    return Partitioning(None, F.lit(0))
 
 
 def by_day(column: str) -> Partitioning:
     """One partition per day of a date or time column, named YYYY-MM-DD."""
-    return Partitioning(column, F.col(column).cast("date").cast("string"))
+    return Partitioning(column, F.col(column).cast("date"))
 
 
 def by_id_range(column: str) -> Partitioning:
     """One partition per range of serial ids, so that partitions are added as the table grows."""
     id_range = F.call_function("div", F.col(column), F.lit(IDS_PER_RANGE))
-    return Partitioning(column, F.pmod(id_range, F.lit(MAX_RANGES)).cast("string"))
+    return Partitioning(column, F.pmod(id_range, F.lit(MAX_RANGES)))

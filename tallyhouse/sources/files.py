@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import require
+from tallyhouse.functions.text import replace
 from tallyhouse.schemas import Schema, ddl, struct_type
 
 
@@ -58,7 +59,7 @@ def delivered_name() -> Column:
     """
 
     def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.url_decode(replace(text, "+", "%2B"))
 
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
     return F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(F.col("_metadata.file_name")))

@@ -72,7 +72,8 @@ def crm_changes_to_topics(
     """Publish the change log, by default to `<out>/topics`, and return the topics' decoded changes."""
     out = out or new_folder(spark, "crm_topics")
     topics = open_topics(broker or f"{out}/topics")
-    run_stream(encode_changes(stream_table(spark, tables, "crm_changes", pace.batch_size)), out, topics.publish, pace)
+    changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
+    run_stream(encode_changes(changes), out, topics.publish, pace)
     return flatten_changes(decode_changes(topics.read(spark, CRM_TOPICS)))
 
 
@@ -94,18 +95,22 @@ def crm_change_replication(
     older change that arrives after the delete cannot bring it back.
     """
     out = out or new_folder(spark, "crm_replica")
+    replicas = {name: _replica(spark, out, name) for name in SOURCE_TABLES}
     newest = partial(latest, keys=["row_key"], order=["lsn"])
 
     def apply(batch: DataFrame, load: Load) -> None:
-        def merge(table: str) -> None:
-            _replica(spark, out, table).merge(batch.where(F.col("source_table") == table), newest, load)
+        def merge(name: str) -> None:
+            rows = batch.where(F.col("source_table") == name).select("*", "after.*").select(*REPLICA_SCHEMA)
+            replicas[name].merge(rows, newest, load)
 
-        run_together(spark, [partial(merge, table) for table in SOURCE_TABLES])
+        run_together(spark, [partial(merge, name) for name in replicas])
 
     if broker:
         changes = decode_changes(open_topics(broker).subscribe(spark, CRM_TOPICS, pace.batch_size))
     else:
         changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
-    run_stream(changes.select("source_table", "row_key", "lsn", "op", "account_id", "after.*"), out, apply, pace)
-    copies = [read_replica(spark, out, name).select(F.lit(name).alias("source_table"), "*") for name in SOURCE_TABLES]
+    run_stream(changes.drop("before", "ts_ms"), out, apply, pace)
+    copies = [
+        read_replica(spark, out, name).select(F.lit(name).alias("source_table"), "*") for name in replicas
+    ]
     return reduce(DataFrame.unionByName, copies)

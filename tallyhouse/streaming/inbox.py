@@ -1,12 +1,13 @@
-"""What every consumer does with a batch of decoded messages before its own work."""
+"""What every consumer does with a batch besides its own work: drop repeats and set rejects aside."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import without_matches
 from tallyhouse.reporting import report
 from tallyhouse.schemas import MESSAGE_ID, TABLES, Schema
 from tallyhouse.sinks.journal import Load
@@ -17,29 +18,30 @@ from tallyhouse.workspace import cached
 SEEN_SCHEMA = {name: TABLES["topic_messages"][name] for name in (*MESSAGE_ID, "broker_ts")}
 
 
-def without_good_bodies(decoded: DataFrame) -> DataFrame:
-    """Messages with their decoded `record`; the original body stays only where it was rejected."""
-    body = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
-    return decoded.select(*SEEN_SCHEMA, F.col("topic").alias("feed"), "record", "reason", body)
-
-
 @contextmanager
-def first_deliveries(messages: DataFrame, load: Load, folder: str) -> Iterator[DataFrame]:
-    """The messages of a batch that no other load has delivered, each once.
+def first_deliveries(
+    messages: DataFrame, decode: Callable[[DataFrame], DataFrame], load: Load, folder: str
+) -> Iterator[DataFrame]:
+    """The messages of a batch that no other load has delivered, each once, decoded and cached.
 
-    Their ids are remembered for good. A message keeps its broker time when it comes again, so a
-    batch is compared only with the ids from its own stretch of time.
+    Their ids are remembered for good in `<folder>/seen_messages`. A message keeps its broker time
+    when it comes again, so a batch is compared only with the ids from its own stretch of time.
     """
     seen = LogTable(messages.sparkSession, f"{folder}/seen_messages", SEEN_SCHEMA, by_day("broker_ts"))
-    with cached(seen.absent(messages, MESSAGE_ID, without=load)) as fresh:
+    # Decoding comes first because a decoded message is much smaller to shuffle than its body.
+    decoded = decode(messages.select(*SEEN_SCHEMA, "msg_value")).distinct()
+    with cached(without_matches(decoded, seen.read_around(messages, without=load), MESSAGE_ID)) as fresh:
         yield fresh
         seen.append(fresh, load)
 
 
 def set_aside(judged: DataFrame, load: Load, folder: str, schema: Schema) -> None:
     """Add the rows that have a `reason` to `<folder>/quarantine` and log the batch's counts."""
-    rows, skipped = judged.agg(F.count("*"), F.count("reason")).first()
-    if skipped:
-        LogTable(judged.sparkSession, f"{folder}/quarantine", schema).append(judged.dropna(subset="reason"), load)
-    level = logging.WARNING if skipped else logging.INFO
-    report("records_processed", level, stage=folder, batch=load.number, processed=rows - skipped, skipped=skipped)
+    counts = Observation()
+    counted = judged.observe(
+        counts, F.count_if(F.isnull("reason")).alias("processed"), F.count("reason").alias("skipped")
+    )
+    quarantine = LogTable(judged.sparkSession, f"{folder}/quarantine", schema)
+    quarantine.append(counted.where(F.isnotnull("reason")), load)
+    level = logging.WARNING if counts.get["skipped"] else logging.INFO
+    report("records_processed", level, stage=folder, batch=load.number, **counts.get)

@@ -19,7 +19,11 @@ COUNTS_SCHEMA = {"window_start": "timestamp_ntz", "gender": "string", "profiles"
 
 
 def stream_profile_gender_counts(
-    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = CATCH_UP, length: timedelta = MINUTE
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    pace: Pace = CATCH_UP,
+    length: timedelta = MINUTE,
 ) -> DataFrame:
     """Keep the number of profiles per gender in fixed windows of the time their files landed."""
     out = out or new_folder(spark, "profile_counts")
@@ -27,7 +31,7 @@ def stream_profile_gender_counts(
     profiles = (
         stream_table(spark, tables, "landing_lines", pace.batch_size)
         .where(F.col("feed") == "profiles")
-        .select(period_start(F.col("landed_at"), length), report_items(F.col("line"))["gender"], F.lit(1))
+        .select(period_start("landed_at", length), report_items(F.col("line"))["gender"], F.lit(1))
         .toDF(*COUNTS_SCHEMA)
         .dropna(subset="gender")
     )

@@ -18,7 +18,6 @@ from tallyhouse import filesystem
 from tallyhouse.functions.times import interval_text
 from tallyhouse.reporting import report
 from tallyhouse.sinks.journal import Load
-from tallyhouse.workspace import cached
 
 _POLL_SECONDS = 0.5
 
@@ -40,7 +39,7 @@ CATCH_UP = Pace()
 
 
 def each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, Load], None]) -> DataStreamWriter:
-    """A stage that hands every micro-batch, cached, to `handle`.
+    """A stage that hands every micro-batch to `handle`.
 
     After a failure Spark delivers the last batch again as the same load, so `handle` must write
     in a way that can be repeated.
@@ -48,9 +47,8 @@ def each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, Load
     checkpoint = f"{folder}/_checkpoint"
 
     def process(batch: DataFrame, number: int) -> None:
-        stream_id = json.loads(filesystem.read_small_file(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
-        with cached(batch):
-            handle(batch, Load(stream_id, number))
+        metadata = json.loads(filesystem.read_small_file(batch.sparkSession, f"{checkpoint}/metadata"))
+        handle(batch, Load(metadata["id"], number))
         report("batch_stored", folder=folder, batch=number)
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

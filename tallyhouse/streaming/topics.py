@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
 from tallyhouse.functions.times import from_instant, time_literal, utc_now
-from tallyhouse.operators.serials import distinct_numbers
 from tallyhouse.schemas import TABLES, ddl
 from tallyhouse.sinks.journal import Journal, Load
 from tallyhouse.sources.tables import no_rows, stream_parquet, table_path
@@ -29,9 +28,12 @@ class FolderTopics:
     path: str
     partitions: int = 64
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str], batch_size: int | None = None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], batch_size: int | None = None
+    ) -> DataFrame:
         """A stream of the topics' messages from the earliest on."""
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, batch_size).where(F.col("topic").isin(*topics))
+        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, batch_size)
+        return messages.where(F.col("topic").isin(*topics))
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """All messages that the topics hold now."""
@@ -41,13 +43,12 @@ class FolderTopics:
         return messages.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame, load: Load) -> None:
-        """Publish the messages of a cached batch, once, with offsets above all earlier ones.
+        """Publish the messages of a micro-batch, once, with offsets above all earlier ones.
 
         They are written out of sight and then moved into each topic that does not have the load.
         """
         spark = messages.sparkSession
-        number, span = distinct_numbers(messages)
-        offset = Journal(spark, self.path).reserve(span) + number
+        offset = Journal(spark, self.path).new_ids(messages)
         partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "msg_value")), F.lit(self.partitions))
         placed = {"partition_no": partition, "msg_offset": offset, "broker_ts": time_literal(utc_now())}
         draft = f"{self.path}/_drafts/{uuid4().hex}"
@@ -65,7 +66,9 @@ class KafkaTopics:
 
     servers: str
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str], batch_size: int | None = None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], batch_size: int | None = None
+    ) -> DataFrame:
         """A stream of the topics' messages from the earliest on."""
         limit = {"maxOffsetsPerTrigger": batch_size} if batch_size else {}
         return from_kafka(spark.readStream.load(format="kafka", **self._options(topics), **limit))
@@ -107,7 +110,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink from messages."""
     header = F.struct(F.lit("origin").alias("key"), F.col("origin").cast("binary").alias("value"))
-    return messages.select("topic", "msg_key", "msg_value", F.array(header)).toDF("topic", "key", "value", "headers")
+    rows = messages.select("topic", "msg_key", "msg_value", F.array(header))
+    return rows.toDF("topic", "key", "value", "headers")
 
 
 def open_topics(address: str) -> Topics:

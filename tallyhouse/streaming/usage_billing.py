@@ -1,6 +1,6 @@
 """Streams that billing relies on: every call once, and daily costs at the hour's exchange rate."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,13 @@ from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 from tallyhouse.workspace import new_folder, run_together
 
 CALL = ("msisdn", "start_time", "tower_id", "call_type", "dest_nr", "call_duration_sec")
-HOURLY_KEYS = {"msisdn": "string", "hour_start": "timestamp_ntz", "category": "string", "usage_type": "string"}
+CALL_SCHEMA = {name: TABLES[VOICE.name][name] for name in CALL}
+HOURLY_KEYS = {
+    "msisdn": "string",
+    "hour_start": "timestamp_ntz",
+    "category": "string",
+    "usage_type": "string",
+}
 HOURLY_SCHEMA = {**HOURLY_KEYS, "records": "bigint", "amount": "bigint"}
 DAILY_SCHEMA = {
     "msisdn": "string",
@@ -33,21 +39,26 @@ DAILY_SCHEMA = {
 }
 
 
-def stream_usage_dedup(spark: SparkSession, tables: str, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_usage_dedup(
+    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Store every call once, however long after its first arrival a sender delivers it again."""
     out = out or new_folder(spark, "distinct_calls")
-    table = LogTable(spark, f"{out}/calls", {name: TABLES[VOICE.name][name] for name in CALL}, by_day(VOICE.time))
+    table = LogTable(spark, f"{out}/calls", CALL_SCHEMA, by_day(VOICE.time))
     calls = stream_table(spark, tables, VOICE.name, pace.batch_size).dropna(subset=["msisdn", VOICE.time])
     run_stream(calls.select(*CALL), out, lambda batch, _: table.append_absent(batch, CALL), pace)
     return table.read()
 
 
 def daily_wak_costs(hourly_usage: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Price hourly amounts at their hour's rate and add them up per day."""
+    """Price hourly amounts at their hour's rate and add them up per day.
+
+    Both inputs may hold several partial sums for one hour.
+    """
     zar = usage_cost(F.col("category"), F.col("amount"))
     wak = in_wak(zar, F.col("zar_per_wak"))
     return (
-        with_rate(hourly_usage, quotes)
+        with_rate(hourly_usage, totals(quotes, ["hour_start"]))
         .groupBy("msisdn", F.col("hour_start").cast("date").alias("event_date"), "category", "usage_type")
         .agg(
             F.sum(zar).alias("cost_zar"),
@@ -62,32 +73,26 @@ def stream_daily_cost_wak(
 ) -> DataFrame:
     """Keep daily costs per subscriber and type in ZAR and WAK from the usage and tick streams.
 
-    A late tick changes its hour's rate. Usage and quotes are therefore kept per hour, and every
-    day that gets a record or a tick is priced again from those.
+    A late tick changes its hour's rate. Every batch therefore logs its usage and quotes per hour,
+    and each day that gets a record or a tick is priced again from those logs.
     """
     out = out or new_folder(spark, "daily_cost")
-    days = by_day("hour_start")
-    usage = MergedTable(spark, f"{out}/hourly_usage", HOURLY_SCHEMA, days)
-    quotes = MergedTable(spark, f"{out}/hourly_quotes", QUOTE_SUMS, days)
+    usage = LogTable(spark, f"{out}/hourly_usage", HOURLY_SCHEMA, by_day("hour_start"))
+    quotes = LogTable(spark, f"{out}/hourly_quotes", QUOTE_SUMS, by_day("hour_start"))
     costs = MergedTable(spark, f"{out}/daily_cost", DAILY_SCHEMA, by_day("event_date"))
 
     def reprice(batch: DataFrame, load: Load) -> None:
-        records = batch.dropna(subset="msisdn").select(*HOURLY_SCHEMA)
-        touched, *_ = run_together(
-            spark,
-            [
-                partial(days.names_in, batch),
-                partial(usage.merge, records, partial(totals, keys=list(HOURLY_KEYS)), load),
-                partial(quotes.merge, quote_sums(batch), partial(totals, keys=["hour_start"]), load),
-            ],
-        )
-        costs.replace(touched, daily_wak_costs(usage.read(touched), quotes.read(touched)), load)
+        hourly = totals(batch.dropna(subset="msisdn").select(*HOURLY_SCHEMA), list(HOURLY_KEYS))
+        appends = [partial(usage.append, hourly, load), partial(quotes.append, quote_sums(batch), load)]
+        usage_days, quote_days = run_together(spark, appends)
+        days = {*usage_days, *quote_days}
+        costs.replace(days, daily_wak_costs(usage.read(days), quotes.read(days)), load)
 
-    data, voice, ticks = (stream_table(spark, tables, name, pace.batch_size) for name in (*FEED_NAMES, "forex_raw"))
-    hourly = {"hour_start": hour_start(F.col("event_time")), "records": F.lit(1)}
-    streams = [
-        billable(usage_log(data, voice)).withColumns(hourly).select(*HOURLY_SCHEMA),
-        ticks.select(hour_start(F.col("tick_ts")).alias("hour_start"), "tick_ts", "pair_name", "bid_price", "ask_price"),
-    ]
-    run_stream(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams), out, reprice, pace)
+    stream = partial(stream_table, spark, tables, files_per_batch=pace.batch_size)
+    records = billable(usage_log(*map(stream, FEED_NAMES))).select(
+        "msisdn", hour_start("event_time"), "category", "usage_type", F.lit(1).alias("records"), "amount"
+    )
+    ticks = stream("forex_raw").select("tick_ts", "pair_name", "bid_price", "ask_price")
+    # One query reads all three streams, so the daily costs have a single writer.
+    run_stream(records.unionByName(ticks, allowMissingColumns=True), out, reprice, pace)
     return costs.read()

@@ -1,5 +1,6 @@
 """Usage record files from the landing folder: into raw tables, onto topics, and on to daily totals."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,54 +17,69 @@ from tallyhouse.plans.usage.decoding import (
     encode_lines,
     table_rules,
 )
-from tallyhouse.plans.usage.records import FEED_NAMES, FEEDS, all_records, event_date, usage_log
+from tallyhouse.plans.usage.records import (
+    BILLING_FEEDS,
+    FEED_NAMES,
+    FEEDS,
+    Feed,
+    all_records,
+    event_date,
+    usage_log,
+)
 from tallyhouse.schemas import REJECTED_LINE, REJECTED_MESSAGE
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.landing import watch_landing
-from tallyhouse.streaming.inbox import set_aside, without_good_bodies
+from tallyhouse.streaming.inbox import set_aside
 from tallyhouse.streaming.runner import CATCH_UP, Pace, each_batch, run_stages, run_stream
 from tallyhouse.streaming.topics import Topics, open_topics
-from tallyhouse.workspace import run_together
+from tallyhouse.workspace import cached, run_together
 
 SUMMARY_KEYS = {"msisdn": "string", "event_date": "date", "category": "string", "usage_type": "string"}
 SUMMARY_SCHEMA = {**SUMMARY_KEYS, "records": "bigint", "total": "bigint", "cost_zar": "double"}
 
 
+def record_table(spark: SparkSession, folder: str, feed: Feed) -> LogTable:
+    """A feed's persisted records, stamped with the time of storing as `created_at`."""
+    schema = {**feed.fields, "created_at": "timestamp_ntz"}
+    return LogTable(spark, f"{folder}/{feed.name}", schema, by_day(feed.time))
+
+
 def persist_landed_records(
     spark: SparkSession, landing: str, out: str, pace: Pace = CATCH_UP, line_end: str | None = None
 ) -> DataFrame:
     """Append the valid lines of landed files to `<out>/cdr_data` and `<out>/cdr_voice`.
 
-    Rows are stamped with the time of storing as `created_at`, and other lines are quarantined with
-    their file's name. Returns the records of both tables.
+    Other lines are quarantined with their file's name. Returns the records of both tables.
     """
-    tables = [
-        LogTable(spark, f"{out}/{feed.name}", {**feed.fields, "created_at": "timestamp_ntz"}, by_day(feed.time))
-        for feed in FEEDS
-    ]
+    tables = [record_table(spark, out, feed) for feed in FEEDS]
 
     def store(lines: DataFrame, load: Load) -> None:
-        stamped = lines.withColumn("created_at", time_literal(utc_now()))
-        records = [accepted(stamped, feed, "created_at") for feed in FEEDS]
-        appends = [partial(table.append, rows, load) for table, rows in zip(tables, records)]
-        run_together(spark, [*appends, partial(set_aside, lines, load, out, REJECTED_LINE)])
+        with cached(decode_lines(lines, table_rules)) as decoded:
+            stamped = decoded.withColumn("created_at", time_literal(utc_now()))
+            records = [accepted(stamped, feed, "created_at") for feed in FEEDS]
+            appends = [partial(table.append, rows, load) for table, rows in zip(tables, records)]
+            run_together(spark, [*appends, partial(set_aside, decoded, load, out, REJECTED_LINE)])
 
-    decoded = decode_lines(watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end), table_rules)
-    run_stream(decoded.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), out, store, pace)
+    run_stream(watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end), out, store, pace)
     return all_records(*(table.read() for table in tables))
 
 
 def _publishing_stage(lines: DataFrame, topics: Topics, folder: str) -> DataStreamWriter:
     def publish(batch: DataFrame, load: Load) -> None:
-        good = batch.where(F.col("reason").isNull()).withColumnsRenamed({"feed": "topic", "file_name": "origin"})
-        messages = good.withColumn("msg_key", F.lit(None).cast("string"))
-        steps = [partial(topics.publish, messages, load), partial(set_aside, batch, load, folder, REJECTED_LINE)]
-        run_together(batch.sparkSession, steps)
+        encoded = encode_lines(batch)
+        messages = encoded.where(F.isnull("reason")).select(
+            F.col("feed").alias("topic"),
+            F.lit(None).cast("string").alias("msg_key"),
+            "msg_value",
+            F.col("file_name").alias("origin"),
+        )
+        send = partial(topics.publish, messages, load)
+        run_together(batch.sparkSession, [send, partial(set_aside, encoded, load, folder, REJECTED_LINE)])
 
-    return each_batch(encode_lines(lines), folder, publish)
+    return each_batch(lines, folder, publish)
 
 
 def publish_landed_records(
@@ -89,6 +105,16 @@ def daily_usage_store(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/daily_usage", SUMMARY_SCHEMA, by_day("event_date"))
 
 
+def look_up_daily_usage(
+    spark: SparkSession, folder: str, msisdn: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """One subscriber's daily totals from the usage chain's store. Only the range's days are opened."""
+    store = daily_usage_store(spark, folder)
+    first, last = str(start or date.min), str(end or date.max)
+    days = store.read([day for day in store.partitions() if first <= day <= last])
+    return days.where(F.col("msisdn") == msisdn).orderBy(F.desc("event_date"), "category", "usage_type")
+
+
 def _priced_totals(rows: DataFrame) -> DataFrame:
     sums = rows.groupBy(*SUMMARY_KEYS).agg(F.sum("records").alias("records"), F.sum("total").alias("total"))
     return sums.withColumn("cost_zar", usage_cost(F.col("category"), F.col("total")))
@@ -96,12 +122,14 @@ def _priced_totals(rows: DataFrame) -> DataFrame:
 
 def _summary_stage(messages: DataFrame, store: MergedTable, folder: str) -> DataStreamWriter:
     def add(batch: DataFrame, load: Load) -> None:
-        log = usage_log(*(accepted(batch, feed) for feed in FEEDS))
-        counted = log.withColumns({"event_date": event_date(), "records": F.lit(1), "total": F.col("amount")})
-        merge = partial(store.merge, counted.select(*SUMMARY_KEYS, "records", "total"), _priced_totals, load)
-        run_together(batch.sparkSession, [merge, partial(set_aside, batch, load, folder, REJECTED_MESSAGE)])
+        with cached(decode_messages(batch, BILLING_FEEDS, billing_rules)) as decoded:
+            log = usage_log(*(accepted(decoded, feed) for feed in BILLING_FEEDS))
+            counted = log.select("*", event_date(), F.lit(1).alias("records"), F.col("amount").alias("total"))
+            merge = partial(store.merge, counted, _priced_totals, load)
+            reject = partial(set_aside, decoded, load, folder, REJECTED_MESSAGE)
+            run_together(batch.sparkSession, [merge, reject])
 
-    return each_batch(without_good_bodies(decode_messages(messages, billing_rules)), folder, add)
+    return each_batch(messages, folder, add)
 
 
 def run_usage_chain(
@@ -115,6 +143,7 @@ def run_usage_chain(
     """Run landed files to topics and topics to daily totals, and return the stored totals.
 
     The stages have their own checkpoint and quarantine, under `<out>/publish` and `<out>/summarise`.
+    `look_up_daily_usage` reads single subscribers from the totals.
     """
     topics, store = open_topics(broker or f"{out}/topics"), daily_usage_store(spark, out)
     lines = watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end)

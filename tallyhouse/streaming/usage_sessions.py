@@ -1,10 +1,11 @@
 """Sessions kept up to date from the data records, however late those come.
 
-Sessions are stored by the day on which they end. A record can only change sessions that end at
-most one gap before it, so a batch rewrites the days from there on and no earlier ones.
+Sessions are stored by the day on which they end. A record cannot change sessions that ended well
+before it, so a batch rewrites the days from its earliest record on and no earlier ones.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import new_folder, run_together
 
 _SPAN = {"start": "timestamp_ntz", "end": "timestamp_ntz"}
 ACTIVITY_SUMS = ("records", "total_bytes")
 ACTIVITY_SCHEMA = {"msisdn": "string", **_SPAN, **dict.fromkeys(ACTIVITY_SUMS, "bigint")}
 STAY_SCHEMA = {"msisdn": "string", "tower_id": "bigint", **_SPAN, "events": "bigint"}
+SIGHTING_SCHEMA = {"msisdn": "string", "tower_id": "bigint", "event_time": "timestamp_ntz"}
 
 
 def _data_records(spark: SparkSession, tables: str, pace: Pace) -> DataFrame:
@@ -60,28 +62,35 @@ def stream_activity_sessions(
     return table.read().withColumnsRenamed({"start": "session_start", "end": "last_event"})
 
 
-def corrected_stays(stored: DataFrame, old_visits: DataFrame, new_visits: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Stored stays, short ones included, after new visits have extended, merged or split them.
+def corrected_stays(
+    stored: DataFrame, old_visits: DataFrame, new_visits: DataFrame, max_gap: timedelta, min_events: int
+) -> DataFrame:
+    """Stored stays after new visits have extended, merged or split them.
 
-    Each subscriber is worked out again from a cut one gap before their earliest new visit. At most
-    one stay reaches across that cut, and its part before the cut re-enters as a single span, so
-    the work does not grow with the length of a stay.
+    Each subscriber is worked out again from a cut `min_events` gaps before their earliest new visit.
+    A stay that was too short to be stored cannot reach from before the cut to a new visit. At most
+    one stored stay crosses the cut, and its part before the cut re-enters as a single span, so the
+    work does not grow with the length of a stay.
     """
-    cut = F.col("cut")
-    cuts = new_visits.groupBy("msisdn").agg((F.min("start") - max_gap).alias("cut"))
+    start, cut = F.col("start"), F.col("cut")
+    cuts = new_visits.groupBy("msisdn").agg((F.min(start) - max_gap * min_events).alias("cut"))
     marked = lookup(stored, cuts, ["msisdn"], "left")
-    reopened = F.coalesce(F.col("end") >= cut, F.lit(False))
-    revisited = lookup(old_visits, cuts, ["msisdn"]).where(F.col("start") >= cut)
-    heads = (
-        marked.where(reopened)
-        .unionByName(revisited.withColumn("events", -F.col("events")))
-        .groupBy("msisdn", cut)
-        .agg(F.min(F.struct("start", "tower_id")).alias("first"), F.sum("events").alias("events"))
-        .where(F.col("events") > 0)
-        .select("msisdn", "first.*", (cut - MICROSECOND).alias("end"), "events")
+    untouched = marked.where(cut.isNull() | (F.col("end") < cut)).drop("cut")
+    crossing = marked.where((start < cut) & (cut <= F.col("end")))
+    revisited = lookup(old_visits, cuts, ["msisdn"]).where(start >= cut).drop("cut")
+
+    place = ["msisdn", "tower_id"]
+    after_cut = (
+        lookup(revisited, crossing.select(*place, F.col("end").alias("stay_end")), place)
+        .where(start <= F.col("stay_end"))
+        .groupBy("msisdn")
+        .agg(F.sum("events").alias("events_after_cut"))
+    )
+    heads = crossing.join(after_cut, "msisdn").withColumns(
+        {"end": cut - MICROSECOND, "events": F.col("events") - F.col("events_after_cut")}
     )
-    visits = heads.unionByName(revisited.drop("cut")).unionByName(new_visits)
-    return marked.where(~reopened).drop("cut").unionByName(stays(visits, "msisdn", "tower_id", max_gap))
+    visits = heads.select(*STAY_SCHEMA).unionByName(revisited).unionByName(new_visits)
+    return untouched.unionByName(stays(visits, "msisdn", "tower_id", max_gap, min_events))
 
 
 def stream_tower_sessions(
@@ -92,16 +101,22 @@ def stream_tower_sessions(
     max_gap: timedelta = SESSION_GAP,
     min_interactions: int = MIN_INTERACTIONS,
 ) -> DataFrame:
-    """Keep the tower sessions current. The visits are kept too, as a late one can split a session."""
-    out = out or new_folder(spark, "tower_stays")
-    table = MergedTable(spark, f"{out}/tower_stays", STAY_SCHEMA, by_day("end"))
-    visits = LogTable(spark, f"{out}/tower_visits", STAY_SCHEMA, by_day("end"))
+    """Keep the tower sessions current.
 
-    def correct(batch: DataFrame, load: Load) -> None:
-        days = _days_from(visits, batch, F.col("start") - max_gap)
-        corrected = corrected_stays(table.read(days), visits.read(days, without=load), batch, max_gap)
-        table.replace(days, corrected, load)
-        visits.append(batch, load)
+    Every record's subscriber, tower and time are kept too, since a late one can split a session.
+    """
+    if min_interactions < 1:
+        raise ValueError("a session has at least one interaction")
+    out = out or new_folder(spark, "live_tower_sessions")
+    table = MergedTable(spark, f"{out}/tower_sessions", STAY_SCHEMA, by_day("end"))
+    sightings = LogTable(spark, f"{out}/tower_sightings", SIGHTING_SCHEMA, by_day("event_time"))
 
-    run_stream(tower_visits(_data_records(spark, tables, pace)), out, correct, pace)
-    return as_sessions(table.read().where(F.col("events") >= min_interactions))
+    def correct(batch: DataFrame, load: Load) -> None:
+        days = _days_from(sightings, batch, F.col("event_time") - max_gap * min_interactions)
+        old, new = tower_visits(sightings.read(days, without=load)), tower_visits(batch)
+        corrected = corrected_stays(table.read(days), old, new, max_gap, min_interactions)
+        replace = partial(table.replace, days, corrected, load)
+        run_together(spark, [replace, partial(sightings.append, batch, load)])
+
+    run_stream(_data_records(spark, tables, pace).select(*SIGHTING_SCHEMA).dropna(), out, correct, pace)
+    return as_sessions(table.read())

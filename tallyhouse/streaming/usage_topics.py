@@ -1,6 +1,5 @@
 """Consumers of the usage topics. Without a `broker` they read the raw table `topic_messages`."""
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import usage_cost
 from tallyhouse.operators.reduce import latest, totals
-from tallyhouse.plans.usage.decoding import Rules, accepted, billing_rules, decode_messages, event_rules
-from tallyhouse.plans.usage.records import DATA, FEEDS, VOICE, Feed, all_records
+from tallyhouse.plans.usage.decoding import accepted, billing_rules, decode_messages, event_rules
+from tallyhouse.plans.usage.records import BILLING_FEEDS, DATA, FEED_NAMES, FEEDS, VOICE, Feed, all_records
 from tallyhouse.reporting import report
 from tallyhouse.schemas import REJECTED_MESSAGE
 from tallyhouse.sinks.files import write_json
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.merged_table import MergedTable
-from tallyhouse.sinks.partitioning import Partitioning, by_day
-from tallyhouse.streaming.inbox import first_deliveries, set_aside, without_good_bodies
+from tallyhouse.sinks.partitioning import by_day, undivided
+from tallyhouse.streaming.inbox import first_deliveries, set_aside
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 from tallyhouse.streaming.topics import subscribe
-from tallyhouse.workspace import new_folder, run_together
+from tallyhouse.workspace import cached, new_folder, run_together
 
 MESSAGE_ORDER = {"broker_ts": "timestamp_ntz", "partition_no": "bigint", "msg_offset": "bigint"}
 TOTAL_NAMES = {
@@ -37,11 +36,9 @@ METRICS_SCHEMA = {
 }
 
 
-def _decoded(
-    spark: SparkSession, tables: str, broker: str | None, pace: Pace, feeds: Sequence[Feed], rules: Rules
-) -> DataFrame:
-    messages = subscribe(spark, tables, broker, [feed.name for feed in feeds], pace.batch_size)
-    return without_good_bodies(decode_messages(messages, rules))
+def event_table(spark: SparkSession, folder: str, feed: Feed) -> MergedTable:
+    """A feed's records by subscriber and time, each with the position of the message it came in."""
+    return MergedTable(spark, f"{folder}/{feed.name}", {**feed.fields, **MESSAGE_ORDER}, by_day(feed.time))
 
 
 def cdr_topics_upsert(
@@ -49,19 +46,18 @@ def cdr_topics_upsert(
 ) -> DataFrame:
     """Keep an event table per usage topic in which a subscriber's newest message for a time wins."""
     out = out or new_folder(spark, "usage_events")
-    stored = [MergedTable(spark, f"{out}/{f.name}", {**f.fields, **MESSAGE_ORDER}, by_day(f.time)) for f in FEEDS]
+    stored = [event_table(spark, out, feed) for feed in FEEDS]
 
-    def newest(feed: Feed) -> Callable[[DataFrame], DataFrame]:
-        return partial(latest, keys=["msisdn", feed.time], order=list(MESSAGE_ORDER))
+    def upsert(decoded: DataFrame, feed: Feed, table: MergedTable, load: Load) -> None:
+        newest = partial(latest, keys=["msisdn", feed.time], order=list(MESSAGE_ORDER))
+        table.merge(accepted(decoded, feed, *MESSAGE_ORDER), newest, load)
 
-    def upsert(batch: DataFrame, load: Load) -> None:
-        merges = [
-            partial(table.merge, accepted(batch, feed, *MESSAGE_ORDER), newest(feed), load)
-            for feed, table in zip(FEEDS, stored)
-        ]
-        run_together(spark, [*merges, partial(set_aside, batch, load, out, REJECTED_MESSAGE)])
+    def route(batch: DataFrame, load: Load) -> None:
+        with cached(decode_messages(batch, FEEDS, event_rules)) as decoded:
+            upserts = [partial(upsert, decoded, feed, table, load) for feed, table in zip(FEEDS, stored)]
+            run_together(spark, [*upserts, partial(set_aside, decoded, load, out, REJECTED_MESSAGE)])
 
-    run_stream(_decoded(spark, tables, broker, pace, FEEDS, event_rules), out, upsert, pace)
+    run_stream(subscribe(spark, tables, broker, FEED_NAMES, pace.batch_size), out, route, pace)
     return all_records(*(table.read() for table in stored)).withColumnRenamed("feed", "topic")
 
 
@@ -77,22 +73,26 @@ def daily_summary_table(spark: SparkSession, folder: str, feed: Feed) -> MergedT
     return MergedTable(spark, f"{folder}/{SUMMARY_TABLES[feed.name]}", schema, by_day("event_date"))
 
 
-def _keep_daily_summary(decoded: DataFrame, feed: Feed, out: str, wak_per_zar: float, pace: Pace) -> DataFrame:
-    spark = decoded.sparkSession
+def keep_daily_summary(messages: DataFrame, feed: Feed, out: str, wak_per_zar: float, pace: Pace) -> DataFrame:
+    """Add every usable message of a stream, once, into the feed's `daily_summary_table`."""
+    spark = messages.sparkSession
     table = daily_summary_table(spark, out, feed)
-    keys, amounts = ["msisdn", "event_date", feed.usage_type], [TOTAL_NAMES[name] for name in feed.amounts]
-    cost = usage_cost(F.lit(feed.category), sum(F.col(name).cast("double") for name in amounts)) * wak_per_zar
+    decode = partial(decode_messages, feeds=[feed.for_billing()], rules=billing_rules)
+    keys = ["msisdn", "event_date", feed.usage_type]
+    amounts = [TOTAL_NAMES[name] for name in feed.amounts]
+    cost = usage_cost(F.lit(feed.category), sum(F.col(name).cast("double") for name in amounts))
 
     def priced_totals(rows: DataFrame) -> DataFrame:
-        return totals(rows.select(*keys, *amounts), keys).withColumn("total_cost_wak", cost)
+        return totals(rows.select(*keys, *amounts), keys).withColumn("total_cost_wak", cost * wak_per_zar)
 
     def add(batch: DataFrame, load: Load) -> None:
-        with first_deliveries(batch, load, out) as fresh:
-            records = accepted(fresh, feed).withColumn("event_date", F.col(feed.time).cast("date"))
-            merge = partial(table.merge, records.withColumnsRenamed(TOTAL_NAMES), priced_totals, load)
+        with first_deliveries(batch, decode, load, out) as fresh:
+            records = accepted(fresh, feed.for_billing()).withColumnsRenamed(TOTAL_NAMES)
+            dated = records.withColumn("event_date", F.col(feed.time).cast("date"))
+            merge = partial(table.merge, dated, priced_totals, load)
             run_together(spark, [merge, partial(set_aside, fresh, load, out, REJECTED_MESSAGE)])
 
-    run_stream(decoded, out, add, pace)
+    run_stream(messages, out, add, pace)
     return table.read()
 
 
@@ -105,8 +105,8 @@ def stream_daily_data_summary(
     wak_per_zar: float = 1.0,
 ) -> DataFrame:
     """Keep daily bytes and cost per subscriber and data type, counting every message once."""
-    decoded = _decoded(spark, tables, broker, pace, [DATA], billing_rules)
-    return _keep_daily_summary(decoded, DATA, out or new_folder(spark, "data_summary"), wak_per_zar, pace)
+    messages = subscribe(spark, tables, broker, [DATA.name], pace.batch_size)
+    return keep_daily_summary(messages, DATA, out or new_folder(spark, "data_summary"), wak_per_zar, pace)
 
 
 def stream_daily_voice_summary(
@@ -118,19 +118,19 @@ def stream_daily_voice_summary(
     wak_per_zar: float = 1.0,
 ) -> DataFrame:
     """Keep daily call time and cost per subscriber and call type, counting every message once."""
-    decoded = _decoded(spark, tables, broker, pace, [VOICE], billing_rules)
-    return _keep_daily_summary(decoded, VOICE, out or new_folder(spark, "voice_summary"), wak_per_zar, pace)
+    messages = subscribe(spark, tables, broker, [VOICE.name], pace.batch_size)
+    return keep_daily_summary(messages, VOICE, out or new_folder(spark, "voice_summary"), wak_per_zar, pace)
 
 
 def _message_metrics(fresh: DataFrame) -> DataFrame:
-    good = F.col("reason").isNull()
-    time = F.coalesce(*[F.when(F.col("topic") == feed.name, F.col(f"record.{feed.time}")) for feed in FEEDS])
+    good = F.isnull("reason")
+    times = [F.when(F.col("topic") == feed.name, F.col(f"record.{feed.time}")) for feed in FEEDS]
     return fresh.select(
         "topic",
         F.lit(1).alias("messages"),
         good.cast("int").alias("processed"),
         (~good).cast("int").alias("skipped"),
-        F.when(good, time).alias("last_event_time"),
+        F.when(good, F.coalesce(*times)).alias("last_event_time"),
         F.when(good, F.col("broker_ts")).alias("last_broker_ts"),
     )
 
@@ -148,16 +148,18 @@ def consumer_metrics(
     After every batch the totals so far are logged and written as JSON to `<out>/metrics`.
     """
     out = out or new_folder(spark, "consumer_metrics")
-    table = MergedTable(spark, f"{out}/topic_totals", METRICS_SCHEMA, Partitioning("topic", F.col("topic")))
+    table = MergedTable(spark, f"{out}/topic_totals", METRICS_SCHEMA, undivided())
+    decode = partial(decode_messages, feeds=BILLING_FEEDS, rules=billing_rules)
 
     def count(batch: DataFrame, load: Load) -> None:
         deliveries = batch.select("topic", F.lit(1).alias("deliveries"))
-        with first_deliveries(batch, load, out) as fresh:
+        with first_deliveries(batch, decode, load, out) as fresh:
             rows = deliveries.unionByName(_message_metrics(fresh), allowMissingColumns=True)
             table.merge(rows, _combined_metrics, load)
         per_topic = table.read()
         write_json(per_topic, f"{out}/metrics/batch={load.number}")
-        report("consumer_metrics", batch=load.number, topics=[row.asDict() for row in per_topic.take(len(FEEDS))])
+        topics = [row.asDict() for row in per_topic.take(len(FEEDS))]
+        report("consumer_metrics", batch=load.number, topics=topics)
 
-    run_stream(_decoded(spark, tables, broker, pace, FEEDS, billing_rules), out, count, pace)
+    run_stream(subscribe(spark, tables, broker, FEED_NAMES, pace.batch_size), out, count, pace)
     return table.read()

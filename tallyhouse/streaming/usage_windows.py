@@ -16,9 +16,9 @@ from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
-from tallyhouse.sources.tables import stream_table
+from tallyhouse.sources.tables import ALL_FILES, stream_table
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
-from tallyhouse.workspace import new_folder, run_together
+from tallyhouse.workspace import cached, new_folder, run_together
 
 QUARTER_HOUR = timedelta(minutes=15)
 ALLOWED_LATENESS = timedelta(minutes=10)
@@ -38,7 +38,12 @@ ON_TIME_SCHEMA = {
     "late_records": "bigint",
 }
 CLOSED_SCHEMA = {"window_start": "timestamp_ntz", "call_type": "string", "calls": "bigint"}
-ARRIVALS_SCHEMA = {"window_start": "timestamp_ntz", "uncounted": "bigint", "newest": "timestamp_ntz"}
+ARRIVALS_SCHEMA = {
+    "window_start": "timestamp_ntz",
+    "arrived": "bigint",
+    "newest": "timestamp_ntz",
+    "calls": "bigint",
+}
 UPDATE_SCHEMA = {
     "hour_start": "timestamp_ntz",
     "emitted_at": "timestamp_ntz",
@@ -75,7 +80,7 @@ def stream_sliding_tower_load(
         table.merge(rows, partial(totals, keys=["tower_id", "window_start", "window_end"]), load)
 
     records = stream_table(spark, tables, DATA.name, pace.batch_size).dropna(subset=["tower_id", DATA.time])
-    pane = period_start(F.col(DATA.time), slide).alias("pane")
+    pane = period_start(DATA.time, slide).alias("pane")
     loads = records.select("tower_id", pane, F.lit(1).alias("records"), DATA.amount().alias("total_bytes"))
     run_stream(loads, out, add, pace)
     return table.read()
@@ -98,19 +103,20 @@ def stream_late_usage(
     out = out or new_folder(spark, "late_usage")
     table = MergedTable(spark, f"{out}/usage_windows", ON_TIME_SCHEMA, by_day("window_start"))
     side_output = LogTable(spark, f"{out}/late_records", TABLES[DATA.name])
-    window_start = period_start(F.col(DATA.time), length)
-    late = F.col("created_at") > window_start + (length + lateness)
+    late = F.col("created_at") > F.col("window_start") + (length + lateness)
 
     def add(batch: DataFrame, load: Load) -> None:
-        rows = batch.select(
-            window_start.alias("window_start"),
+        judged = batch.withColumn("window_start", period_start(DATA.time, length)).withColumn("late", late)
+        is_late = F.col("late")
+        rows = judged.select(
+            "window_start",
             "data_type",
-            (~late).cast("int").alias("records"),
-            F.when(late, 0).otherwise(DATA.amount()).alias("total_bytes"),
-            late.cast("int").alias("late_records"),
+            (~is_late).cast("int").alias("records"),
+            F.when(is_late, 0).otherwise(DATA.amount()).alias("total_bytes"),
+            is_late.cast("int").alias("late_records"),
         )
         merge = partial(table.merge, rows, partial(totals, keys=["window_start", "data_type"]), load)
-        run_together(spark, [merge, partial(side_output.append, batch.where(late), load)])
+        run_together(spark, [merge, partial(side_output.append, judged.where(is_late), load)])
 
     records = stream_table(spark, tables, DATA.name, pace.batch_size)
     run_stream(records.dropna(subset=[DATA.time, "created_at"]), out, add, pace)
@@ -134,14 +140,16 @@ def stream_closed_windows(
     closed = LogTable(spark, f"{out}/closed_windows", CLOSED_SCHEMA)
 
     def store(batch: DataFrame, load: Load) -> None:
-        tally = batch.groupBy("window_start").agg(
-            F.sum(F.coalesce("uncounted", -F.col("calls"))).alias("uncounted"), F.max("newest").alias("newest")
-        )
-        emit = partial(closed.append, batch.dropna(subset="calls"), load)
-        run_together(spark, [emit, partial(_arrivals(spark, out).append, tally, load)])
+        sums = [F.sum(name).alias(name) for name in ("calls", "arrived")]
+        grouped = batch.groupBy("window_start", "call_type").agg(*sums, F.max("newest").alias("newest"))
+        with cached(grouped) as tally:
+            emit = partial(closed.append, tally.dropna(subset="calls"), load)
+            run_together(spark, [emit, partial(_arrivals(spark, out).append, tally, load)])
 
     time = F.col("start_time")
-    calls = stream_table(spark, tables, "cdr_voice", pace.batch_size).dropna(subset=["start_time", "created_at"])
+    # The files of a backlog need not be listed in order of arrival, so it is read as one batch.
+    records = stream_table(spark, tables, "cdr_voice", pace.batch_size or ALL_FILES)
+    calls = records.dropna(subset=["start_time", "created_at"])
     counts = (
         calls.select(as_instant(time).alias("instant"), "call_type")
         .withWatermark("instant", interval_text(lateness))
@@ -149,7 +157,7 @@ def stream_closed_windows(
         .agg(F.count("*").alias("calls"))
         .select(from_instant(F.col("window.start")).alias("window_start"), "call_type", "calls")
     )
-    arrived = calls.select(period_start(time, length), F.lit(1), time).toDF(*ARRIVALS_SCHEMA)
+    arrived = calls.select(period_start(time, length), F.lit(1), time).toDF("window_start", "arrived", "newest")
     run_stream(counts.unionByName(arrived, allowMissingColumns=True), out, store, pace)
     dropped = dropped_calls(spark, out, length + lateness)
     report("late_calls_dropped", logging.WARNING if dropped else logging.INFO, dropped=dropped)
@@ -160,11 +168,14 @@ def _arrivals(spark: SparkSession, folder: str) -> LogTable:
     return LogTable(spark, f"{folder}/arrivals", ARRIVALS_SCHEMA)
 
 
-def dropped_calls(spark: SparkSession, folder: str, open_for: timedelta = QUARTER_HOUR + ALLOWED_LATENESS) -> int:
+def dropped_calls(
+    spark: SparkSession, folder: str, open_for: timedelta = QUARTER_HOUR + ALLOWED_LATENESS
+) -> int:
     """How many calls the closed windows of a caught-up stream have received but not counted."""
     windows = _arrivals(spark, folder).read()
     is_closed = F.col("window_start") + open_for <= windows.agg(F.max("newest")).scalar()
-    return windows.where(is_closed).agg(F.sum("uncounted")).first()[0] or 0
+    arrived, counted = windows.where(is_closed).agg(F.sum("arrived"), F.sum("calls")).first()
+    return (arrived or 0) - (counted or 0)
 
 
 def _numbered_updates(rows: DataFrame) -> DataFrame:
@@ -195,12 +206,16 @@ def stream_early_results(
     """
     out = out or new_folder(spark, "call_updates")
     table = MergedTable(spark, f"{out}/call_updates", UPDATE_SCHEMA, by_day("hour_start"))
-    calls = stream_table(spark, tables, "cdr_voice", pace.batch_size).dropna(subset=["start_time", "created_at"])
-    arrivals = calls.select(
-        hour_start(F.col("start_time")).alias("hour_start"),
-        (period_start(F.col("created_at"), slot) + slot).alias("emitted_at"),
-        F.lit(1).alias("new_calls"),
-        F.coalesce("call_duration_sec", F.lit(0)).alias("new_seconds"),
+    calls = stream_table(spark, tables, "cdr_voice", pace.batch_size)
+    arrivals = (
+        calls.dropna(subset=["start_time", "created_at"])
+        .withColumn("emitted_at", period_start("created_at", slot) + slot)
+        .select(
+            hour_start("start_time"),
+            "emitted_at",
+            F.lit(1).alias("new_calls"),
+            F.coalesce("call_duration_sec", F.lit(0)).alias("new_seconds"),
+        )
     )
     run_stream(arrivals, out, lambda batch, load: table.merge(batch, _numbered_updates, load), pace)
     return table.read().drop("new_calls", "new_seconds")
