@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import empty_as_null, matches, replace
+from tallyhouse.functions.text import empty_as_null, matches, replace, strip
 from tallyhouse.schemas import struct_type
 
 INTEGER_PATTERN = r"[+-]?\d+"
@@ -51,25 +51,29 @@ def parse_as(text: Column, kind: str) -> Column:
     return _PARSERS[kind](text)
 
 
-def csv_fields(line: Column, delimiter: str = ",") -> Column:
-    """The untrimmed fields of one CSV line, or null if its double quotes do not pair up.
+def csv_fields(line: Column, delimiter: str = ",", trim: bool = False) -> Column:
+    """The fields of one CSV line, or null if a quoted field is not closed where it ends.
 
-    `from_csv` pads and cuts a line to its schema, which hides the number of fields that the
-    jobs validate.
+    With `trim`, white space may stand around the quotes and is removed from both ends of each field.
+    `from_csv` is of no use here: it pads and cuts a line to its schema, which hides the number of
+    fields that the jobs validate.
     """
     if len(delimiter) != 1:
         raise ValueError("the delimiter must be one character")
     separator = rf"\x{{{ord(delimiter):x}}}"
-    field = rf'("(?:[^"]++|"")*+"|(?!")[^{separator}]*+){separator}'
-    closed = F.concat(line, F.lit(delimiter))
+    padding = rf"[\s&&[^{separator}]]*+" if trim else ""
+    quoted, bare = r'"(?:[^"]++|"")*+"', rf'(?!")[^{separator}]*+'
+    field = f"{padding}({quoted}|{bare}){padding}{separator}"
+    terminated = F.concat(line, F.lit(delimiter))
 
     def unquoted(text: Column) -> Column:
         inner = replace(F.substring(text, 2, F.length(text) - 2), '""', '"')
         return F.when(text.startswith('"'), inner).otherwise(text)
 
-    quoted_fields = F.transform(F.regexp_extract_all(closed, F.lit(field), 1), unquoted)
-    plain = ~line.contains('"')
-    return F.when(plain, F.split(line, separator)).when(matches(closed, f"(?:{field})++"), quoted_fields)
+    parsed = F.transform(F.regexp_extract_all(terminated, F.lit(field), 1), unquoted)
+    well_formed = matches(terminated, f"(?:{field})++")
+    fields = F.when(~line.contains('"'), F.split(line, separator)).when(well_formed, parsed)
+    return F.transform(fields, strip) if trim else fields
 
 
 def json_object(text: Column, fields: Iterable[str], single_quotes: bool = False) -> Column:

@@ -81,7 +81,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, moved = materialize(oriented.distinct()), True
     while moved:
         progress = Observation()
-        links = materialize(_small_star(_large_star(links)).observe(progress, F.bool_or("moved").alias("any")))
+        shortened = _small_star(_large_star(links))
+        links = materialize(shortened.observe(progress, F.bool_or("moved").alias("any")))
         moved = progress.get["any"]
     leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()

@@ -19,7 +19,9 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
 
     The result has the columns of `rows`, in their order, and then the further ones of `other`.
     """
-    key_hash = F.hash(*keys).alias(_HASH)
+    # Equal numbers of different types have different hashes, so both sides hash the same types.
+    types = dict(rows.dtypes)
+    key_hash = F.hash(*[F.col(key).try_cast(types[key]) for key in keys]).alias(_HASH)
     joined = rows.select("*", key_hash).join(other.select("*", key_hash), [_HASH, *keys], how)
     added = [name for name in joined.columns if name not in (_HASH, *rows.columns)]
     return joined.select(*rows.columns, *added)

@@ -26,7 +26,8 @@ owners AS (
 CUSTOMER_PROFILES = f"""{_TABLES}
 SELECT a.row_key AS account_id, a.owner_name, a.email, a.phone_number,
        h.street_address, h.city, h.state, h.postal_code, h.country,
-       coalesce(device_count, 0) AS device_count, d.row_key AS device_id, d.device_name, d.device_type, d.device_os
+       coalesce(device_count, 0) AS device_count, d.row_key AS device_id, d.device_name, d.device_type,
+       d.device_os
 FROM accounts a LEFT JOIN addresses h ON h.row_key = a.row_key LEFT JOIN devices d ON d.account_id = a.row_key
 """
 
@@ -46,7 +47,8 @@ FROM ({SUBSCRIBER_TOTALS}) LEFT JOIN owners ON phone_number = msisdn
 
 STATE_REVENUE = f"""{_TABLES}
 SELECT h.state, event_date, count(DISTINCT msisdn) AS subscribers,
-       sum(if(category = 'call', zar, 0)) AS call_revenue_zar, sum(if(category = 'data', zar, 0)) AS data_revenue_zar
+       sum(if(category = 'call', zar, 0)) AS call_revenue_zar,
+       sum(if(category = 'data', zar, 0)) AS data_revenue_zar
 FROM {BILLED} LEFT JOIN owners o ON o.phone_number = msisdn LEFT JOIN addresses h ON h.row_key = o.row_key
 GROUP BY ALL
 """
@@ -67,9 +69,11 @@ FROM records LEFT JOIN holders USING (record_no) GROUP BY ALL
 """
 
 ACCOUNT_VERSIONS = f"""
-SELECT row_key AS account_id, count(*) FILTER (op <> 'd') OVER w AS version, lsn, owner_name, email, phone_number,
+SELECT row_key AS account_id, count(*) FILTER (op <> 'd') OVER w AS version, lsn, owner_name, email,
+       phone_number,
        epoch_ms(ts_ms) AS valid_from, epoch_ms(lead(ts_ms) OVER w) AS valid_to, valid_to IS NULL AS is_current
-FROM {CHANGES} WHERE source_table = 'accounts' WINDOW w AS (PARTITION BY row_key ORDER BY lsn) QUALIFY op <> 'd'
+FROM {CHANGES} WHERE source_table = 'accounts' WINDOW w AS (PARTITION BY row_key ORDER BY lsn)
+QUALIFY op <> 'd'
 """
 
 UPSERTED_ACCOUNTS = f"""
@@ -83,6 +87,7 @@ QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY op = 'r', lsn DESC) = 1
 UPSERTED_DEVICES = f"""
 SELECT row_key AS device_id, first(account_id ORDER BY lsn) AS account_id,
        last(device_name ORDER BY lsn) AS device_name, last(device_type ORDER BY lsn) AS device_type,
-       last(device_os ORDER BY lsn) AS device_os, last(modified_ts ORDER BY lsn) AS modified_ts, count(*) AS writes
+       last(device_os ORDER BY lsn) AS device_os, last(modified_ts ORDER BY lsn) AS modified_ts,
+       count(*) AS writes
 FROM {CHANGES} WHERE source_table = 'devices' AND op <> 'd' GROUP BY ALL
 """

@@ -13,9 +13,10 @@ DELETE = "d"
 
 def changes_of(changes: DataFrame, table: str) -> DataFrame:
     """One table's changes with its key under its own name and the new image as columns."""
+    key = F.col("row_key").alias(SOURCE_TABLES[table])
     owner = ["account_id"] if table == "devices" else []
     chosen = changes.where(F.col("source_table") == table)
-    return chosen.select(F.col("row_key").alias(SOURCE_TABLES[table]), *owner, "lsn", "op", "ts_ms", "after.*")
+    return chosen.select(key, *owner, "lsn", "op", "ts_ms", "after.*")
 
 
 def current_rows(changes: DataFrame, table: str, *columns: str) -> DataFrame:

@@ -39,7 +39,8 @@ def upsert_accounts(changes: DataFrame, out: str) -> DataFrame:
     `outcome` tells whether an account was kept from the snapshot, updated or inserted.
     """
     op, written, in_snapshot = F.col("op"), F.col("written"), F.col("in_snapshot")
-    rows = changes_of(changes, "accounts").withColumns({"written": op.isin("c", "u"), "in_snapshot": op == "r"})
+    kinds = {"written": op.isin("c", "u"), "in_snapshot": op == "r"}
+    rows = changes_of(changes, "accounts").withColumns(kinds)
     table = MergedTable(changes.sparkSession, f"{out}/accounts", ACCOUNT_SCHEMA, by_id_range("account_id"))
     table.merge(rows.where(in_snapshot), _newest_accounts)
     table.merge(rows.where(written), _newest_accounts)

@@ -15,14 +15,17 @@ WITH bars AS (
     SELECT pair_name, timeframe, time_bucket(to_minutes(size), tick_ts) AS bar_time,
            first(price ORDER BY tick_ts, tick_id) AS open_price, max(price) AS high_price,
            min(price) AS low_price, last(price ORDER BY tick_ts, tick_id) AS close_price,
-           count(*) AS tick_count, count(*) FILTER (ingested_at < TIMESTAMP '2024-01-05 19:10:00') AS old_ticks
+           count(*) AS tick_count,
+           count(*) FILTER (ingested_at < TIMESTAMP '2024-01-05 19:10:00') AS old_ticks
     FROM (SELECT *, CAST((bid_price + ask_price) * 0.5 AS DECIMAL(18,6)) AS price,
                  unnest(['M1', 'M30', 'H1']) AS timeframe, unnest([1, 30, 60]) AS size FROM forex_raw)
     GROUP BY ALL
 )
 """
 _SERIES = "PARTITION BY pair_name, timeframe ORDER BY bar_time"
-_WINDOWS = f"WINDOW so_far AS ({_SERIES}), w8 AS ({_SERIES} ROWS 7 PRECEDING), w21 AS ({_SERIES} ROWS 20 PRECEDING)"
+_WINDOWS = f"""
+WINDOW so_far AS ({_SERIES}), w8 AS ({_SERIES} ROWS 7 PRECEDING), w21 AS ({_SERIES} ROWS 20 PRECEDING)
+"""
 
 BARS = f"{_BARS} SELECT * EXCLUDE (old_ticks) FROM bars"
 
@@ -34,7 +37,8 @@ FROM bars WHERE tick_count > old_ticks
 INDICATORS = f"""{_BARS},
 ranges AS (
     SELECT * EXCLUDE (tick_count, old_ticks), lag(open_price) OVER ({_SERIES}) AS previous,
-           greatest(high_price - low_price, abs(high_price - previous), abs(low_price - previous)) AS true_range
+           greatest(high_price - low_price, abs(high_price - previous), abs(low_price - previous))
+               AS true_range
     FROM bars
 )
 SELECT * EXCLUDE (previous, true_range),
@@ -44,10 +48,11 @@ SELECT * EXCLUDE (previous, true_range),
 FROM ranges {_WINDOWS}
 """
 
+_AVERAGED = {"ema": "open_price::DECIMAL(28,6)", "atr": "high_price::DECIMAL(28,6) - low_price"}
 _ROUNDED_MEANS = ", ".join(
-    f"CAST(round(sum(({value}) * 1000000) OVER w{n} / count(*) OVER w{n})::BIGINT * 0.000001 AS DECIMAL(18,6))"
+    f"(round(sum(({value}) * 1000000) OVER w{n} / count(*) OVER w{n})::BIGINT * 0.000001)::DECIMAL(18,6)"
     f" AS {name}_{n}"
-    for name, value in (("ema", "open_price::DECIMAL(28,6)"), ("atr", "high_price::DECIMAL(28,6) - low_price"))
+    for name, value in _AVERAGED.items()
     for n in (8, 21)
 )
 SIMPLE_INDICATORS = f"""{_BARS}

@@ -70,7 +70,8 @@ FROM payment_requests LEFT JOIN (
 """
 
 ALL_EXPENSES = f"""
-SELECT 'submitted' AS origin, expense_id AS source_id, person, {_DESCRIPTION}, amount, expense_date FROM expenses
+SELECT 'submitted' AS origin, expense_id AS source_id, person, {_DESCRIPTION}, amount, expense_date
+FROM expenses
 UNION ALL
 SELECT 'payment', request_id, payer, {_DESCRIPTION}, r.amount, payment_date
 FROM payments JOIN payment_requests r USING (request_id, payer) JOIN expenses USING (expense_id)
@@ -79,7 +80,8 @@ WHERE payment_date <= {_TODAY}
 
 EXPENSE_TOTALS = """
 SELECT expense_id, e.amount, count(request_id) AS requests,
-       coalesce(sum(r.amount), 0)::DECIMAL(28,2) AS requested, (e.amount - requested)::DECIMAL(28,2) AS available,
+       coalesce(sum(r.amount), 0)::DECIMAL(28,2) AS requested,
+       (e.amount - requested)::DECIMAL(28,2) AS available,
        coalesce(sum(r.amount) FILTER (is_paid), 0)::DECIMAL(28,2) AS received,
        (e.amount - received)::DECIMAL(28,2) AS nett, (nett = 0) IS TRUE AS fully_repaid
 FROM expenses e LEFT JOIN payment_requests r USING (expense_id) GROUP BY expense_id, e.amount
@@ -131,7 +133,9 @@ FROM entries WHERE person IS NOT NULL GROUP BY person
 POSITIONS = f"""
 WITH RECURSIVE kept AS (FROM expenses WHERE person || amount IS NOT NULL AND expense_date <= {_TODAY}),
 {_ADMISSION},
-asked AS (FROM ({PAID_REQUESTS}) WHERE request_id IN (SELECT request_id FROM judged WHERE status = 'accepted')),
+asked AS (
+    FROM ({PAID_REQUESTS}) WHERE request_id IN (SELECT request_id FROM judged WHERE status = 'accepted')
+),
 {_ENTRIES}
 SELECT person, {_SUM.format("side = 'own'")} AS spent, {_SUM.format("side = 'sent' AND is_paid")} AS received,
        {_SUM.format("side = 'sent' AND NOT is_paid")} AS owed_to_me,
@@ -143,7 +147,8 @@ FROM entries GROUP BY person
 
 DEBT_GROUPS = """
 WITH RECURSIVE debts AS (
-    SELECT payer, person FROM payment_requests JOIN expenses USING (expense_id) WHERE NOT is_paid AND payer <> person
+    SELECT payer, person FROM payment_requests JOIN expenses USING (expense_id)
+    WHERE NOT is_paid AND payer <> person
 ),
 links(a, b) AS MATERIALIZED (SELECT payer, person FROM debts UNION SELECT person, payer FROM debts),
 reach(person, origin) AS (

@@ -76,7 +76,8 @@ def judge_requests(requests: DataFrame, expenses: DataFrame) -> DataFrame:
 
     before = F.col("granted_before")
     after = (before + F.col("amount")).cast(TOTAL)
-    judged = scanned.withColumn("status", _status(faults | {"over_amount": after > F.col("limit")} | improper))
+    rules = faults | {"over_amount": after > F.col("limit")} | improper
+    judged = scanned.withColumn("status", _status(rules))
     accepted_total = F.when(F.col("status") == ACCEPTED, after).otherwise(before)
     return judged.select(*requests.columns, "status", accepted_total.alias("accepted_total"))
 

@@ -54,12 +54,18 @@ def ledger_settlement_run(
     expenses = judge_expenses(raw_expenses, today, check_addresses=False)
     requests = materialize(judge_requests(raw_requests, accepted(expenses)))
     payments = judge_payments(read_table(spark, tables, "payments"), accepted(requests), today)
+    paid_requests = mark_paid(accepted(requests), accepted(payments))
 
-    books = {"expenses": accepted(expenses), "requests": mark_paid(accepted(requests), accepted(payments))}
-    judged = {"expenses": expenses, "payment_requests": requests, "payments": payments}
-    store = [partial(PreparedTable(spark, f"{out}/settled_{name}").replace, rows) for name, rows in books.items()]
-    set_aside = [partial(quarantine, rejected(rows), out, name) for name, rows in judged.items()]
-    stored_expenses, stored_requests, *_ = run_together(spark, store + set_aside)
+    stored_expenses, stored_requests, *_ = run_together(
+        spark,
+        [
+            partial(PreparedTable(spark, f"{out}/settled_expenses").replace, accepted(expenses)),
+            partial(PreparedTable(spark, f"{out}/settled_requests").replace, paid_requests),
+            partial(quarantine, rejected(expenses), out, "expenses"),
+            partial(quarantine, rejected(requests), out, "payment_requests"),
+            partial(quarantine, rejected(payments), out, "payments"),
+        ],
+    )
     return PreparedTable(spark, f"{out}/positions").replace(positions(stored_expenses, stored_requests))
 
 

@@ -47,20 +47,24 @@ def with_expense(requests: DataFrame, expenses: DataFrame) -> DataFrame:
 def person_balances(expenses: DataFrame, requests: DataFrame) -> DataFrame:
     """Per person, their expenses and the requests they sent and received, in all and unpaid."""
     parties = F.create_map(F.lit("sent"), F.col("person"), F.lit("received"), F.col("payer"))
-    sides = with_expense(requests, expenses).select(F.explode(parties).alias("role", "person"), "amount", "is_paid")
+    sides = with_expense(requests, expenses).select(
+        F.explode(parties).alias("role", "person"), "amount", "is_paid"
+    )
     own = expenses.select(F.lit("expense").alias("role"), "person", "amount")
-    amounts = {role: F.when(F.col("role") == role, F.col("amount")) for role in ("expense", "sent", "received")}
+    spent, sent, received = (
+        F.when(F.col("role") == role, F.col("amount")) for role in ("expense", "sent", "received")
+    )
     unpaid = ~F.col("is_paid")
     return (
         sides.unionByName(own, allowMissingColumns=True)
         .dropna(subset="person")
         .groupBy("person")
         .agg(
-            total(amounts["expense"]).alias("expense_total"),
-            total(amounts["sent"]).alias("sent_total"),
-            total(F.when(unpaid, amounts["sent"])).alias("sent_unpaid"),
-            total(amounts["received"]).alias("received_total"),
-            total(F.when(unpaid, amounts["received"])).alias("received_unpaid"),
+            total(spent).alias("expense_total"),
+            total(sent).alias("sent_total"),
+            total(F.when(unpaid, sent)).alias("sent_unpaid"),
+            total(received).alias("received_total"),
+            total(F.when(unpaid, received)).alias("received_unpaid"),
         )
     )
 

@@ -54,7 +54,8 @@ WITH hours AS (
     FROM {USAGE} WHERE event_time IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
 )
 SELECT feed, hour_start, len(delays) AS records, len([d FOR d IN delays IF d >= 60000000]) AS missed_target,
-       delays[ceil(records * 0.5)::BIGINT] AS median_delay_us, delays[ceil(records * 0.95)::BIGINT] AS p95_delay_us,
+       delays[ceil(records * 0.5)::BIGINT] AS median_delay_us,
+       delays[ceil(records * 0.95)::BIGINT] AS p95_delay_us,
        delays[-1] AS max_delay_us
 FROM hours
 """

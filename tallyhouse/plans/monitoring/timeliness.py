@@ -36,4 +36,5 @@ def usage_latency_report(spark: SparkSession, tables: str, target: timedelta = L
     delays = _usage_times(spark, tables).dropna().select("feed", hour_start("created_at"), delay)
     counts = {"records": F.lit(1), "missed_target": (F.col("delay") >= target // MICROSECOND).cast("int")}
     percents = {"median_delay_us": 50, "p95_delay_us": 95, "max_delay_us": 100}
-    return exact_quantiles(delays.withColumns(counts), ["feed", "hour_start"], "delay", percents, list(counts))
+    keys = ["feed", "hour_start"]
+    return exact_quantiles(delays.withColumns(counts), keys, "delay", percents, sums=list(counts))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import replace
 from tallyhouse.operators.quality import first_broken, length_violations
 from tallyhouse.plans.usage.decoding import billing_rules, decode_messages
 from tallyhouse.plans.usage.records import BILLING_FEEDS
@@ -22,7 +23,7 @@ def landing_file_audit(spark: SparkSession, tables: str, out: str | None = None)
     """Count every landed file's lines by kind, and set aside those with too few fields."""
     line = F.col("line")
     needed = F.coalesce(*[F.when(F.col("feed") == feed, count) for feed, count in FIELDS_NEEDED.items()])
-    fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    fields = F.octet_length(line) - F.octet_length(replace(line, ",", "")) + 1
     dropped = {"header": F.col("line_no") == 1, "comment": line.startswith("#"), "short": fields < needed}
     kind = F.col("kind")
     lines = (

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import evaluated_once
 from tallyhouse.functions.text import replace, single_quoted, strip
 from tallyhouse.sinks.files import write_lines
 from tallyhouse.sources.files import read_lines
@@ -43,7 +44,8 @@ def report_items(line: Column) -> dict[str, Column]:
 def marketing_lines(lines: DataFrame) -> DataFrame:
     """Headers and complete profiles as `User;gender;Age;City,ST,Zip;YYYY-MM-DD`."""
     line = F.col("line")
-    rewritten = F.when(line.startswith(HEADER_START), MARKETING_HEADER).otherwise(report_items(line)["formatted"])
+    header = F.when(line.startswith(HEADER_START), MARKETING_HEADER)
+    rewritten = evaluated_once(header.otherwise(report_items(line)["formatted"]))
     return lines.select(rewritten.alias("line")).dropna()
 
 

@@ -30,6 +30,7 @@ WHERE gender <> '' AND s.address IS NOT NULL GROUP BY ALL
 """
 
 FIRST_ORDERS = """
-SELECT (row_number() OVER (ORDER BY order_no, user_id, store_id, date_purchased, product_list))::INT AS row_no, *
+SELECT (row_number() OVER (ORDER BY order_no, user_id, store_id, date_purchased, product_list))::INT
+           AS row_no, *
 FROM shop_orders QUALIFY row_no <= 3
 """

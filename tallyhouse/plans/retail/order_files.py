@@ -29,7 +29,7 @@ def parse_order_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     )
     return (
         lines.withColumn("line", F.regexp_replace(line, r"\A\x{FEFF}", ""))
-        .withColumn("fields", evaluated_once(F.transform(csv_fields(line, delimiter), strip)))
+        .withColumn("fields", evaluated_once(csv_fields(line, delimiter, trim=True)))
         .select(
             "file_name",
             order_no.alias("order_no"),

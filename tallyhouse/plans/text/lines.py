@@ -47,6 +47,10 @@ def transform_text_files(
 
 def word_counts(texts: DataFrame, column: str) -> DataFrame:
     """How often each word occurs in a text column. Case matters."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if texts.rdd.getNumPartitions() < cores:
+        # Splitting text costs far more than moving it, so an input of few blocks is dealt to all cores.
+        texts = texts.select(column).repartition(cores)
     found = texts.select(F.explode(words(F.col(column))).alias("word"))
     return found.groupBy("word").agg(F.count("*").alias("occurrences"))
 

@@ -33,7 +33,8 @@ FROM {USAGE} WHERE msisdn IS NOT NULL GROUP BY ALL
 
 DAILY_COSTS = f"""
 SELECT msisdn, event_date, category, usage_type, sum(up)::BIGINT AS total_up_bytes,
-       sum(down)::BIGINT AS total_down_bytes, sum(duration)::BIGINT AS total_duration_sec, sum(zar) AS cost_zar
+       sum(down)::BIGINT AS total_down_bytes, sum(duration)::BIGINT AS total_duration_sec,
+       sum(zar) AS cost_zar
 FROM {BILLED} GROUP BY ALL
 """
 
@@ -70,14 +71,16 @@ FROM {BILLED} WHERE category = 'data' AND created_at IS NOT NULL GROUP BY ALL
 
 _CALL_COUNTS = """
 count(*) AS total_calls, count(*) FILTER (call_type = 'voice') AS voice_calls,
-count(*) FILTER (call_type = 'video') AS video_calls, sum(call_duration_sec)::BIGINT AS total_duration_seconds,
+count(*) FILTER (call_type = 'video') AS video_calls,
+sum(call_duration_sec)::BIGINT AS total_duration_seconds,
 avg(call_duration_sec) AS avg_duration_seconds
 """
 
 DAILY_CALLS = f"""
 SELECT msisdn, start_time::DATE AS call_date, {_CALL_COUNTS},
        min(call_duration_sec) AS min_duration_seconds, max(call_duration_sec) AS max_duration_seconds
-FROM cdr_voice WHERE msisdn IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL ORDER BY msisdn, call_date DESC
+FROM cdr_voice WHERE msisdn IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL
+ORDER BY msisdn, call_date DESC
 """
 
 CALL_SUMMARIES = f"""
@@ -139,7 +142,9 @@ WITH quoted AS (
            if(json_valid(msg_value), msg_value, replace(msg_value, '''', '"')) AS body
     FROM topic_messages WHERE topic IN ('cdr_data', 'cdr_voice') GROUP BY ALL
 ),
-objects AS (SELECT *, if(json_valid(body) AND regexp_matches(body, '^\\s*[{{]'), body, NULL) AS j FROM quoted),
+objects AS (
+    SELECT *, if(json_valid(body) AND regexp_matches(body, '^\\s*[{{]'), body, NULL) AS j FROM quoted
+),
 fields AS (
     SELECT *, concat(j->>'msisdn') AS msisdn_text, concat(j->>'tower_id') AS tower_text,
            concat(j->>if(is_data, 'data_type', 'call_type')) AS type_text,

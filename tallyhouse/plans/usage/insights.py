@@ -36,12 +36,14 @@ def approx_tower_subscribers(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_call_duration_quantiles(spark: SparkSession, tables: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the median and the upper percentiles of call duration per day and call type."""
-    estimates = F.percentile_approx("call_duration_sec", list(DURATION_QUANTILES.values()), round(1 / rank_error))
+    accuracy = round(1 / rank_error)
+    estimates = F.percentile_approx("call_duration_sec", list(DURATION_QUANTILES.values()), accuracy)
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(DURATION_QUANTILES)]
     return (
         read_table(spark, tables, "cdr_voice")
         .dropna(subset=["start_time", "call_duration_sec"])
         .groupBy(F.col("start_time").cast("date").alias("call_date"), "call_type")
-        .agg(F.count("*").alias("calls"), *[estimates[i].alias(name) for i, name in enumerate(DURATION_QUANTILES)])
+        .agg(F.count("*").alias("calls"), *quantiles)
     )
 
 
@@ -66,7 +68,8 @@ def subscriber_usage_segments(spark: SparkSession, tables: str, segments: int =
     """
     usage = subscriber_totals(read_usage(spark, tables))
     ranked = checkpoint(numbered(usage, [], ["total_bytes", "msisdn"], "rank"))
-    features = {f"scaled_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in usage.drop("msisdn").columns}
+    measures = usage.drop("msisdn").columns
+    features = {f"scaled_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in measures}
     scaled = standardized(ranked, features)
     by_volume = F.floor((F.col("rank") - 1) * segments / max(ranked.count(), 1)).cast("int")
     return scaled.select(*usage.columns, k_means(scaled, list(features), by_volume).alias("segment"))

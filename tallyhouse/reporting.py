@@ -2,10 +2,13 @@
 
 import json
 import logging
+from datetime import UTC, datetime
 
 LOGGER = logging.getLogger("tallyhouse")
 
 
 def report(event: str, level: int = logging.INFO, **facts: object) -> None:
-    """Log an event with its facts."""
-    LOGGER.log(level, json.dumps({"event": event, **facts}, default=str))
+    """Log an event with its time, level and facts."""
+    time = datetime.now(UTC).isoformat(timespec="milliseconds")
+    entry = {"event": event, "time": time, "level": logging.getLevelName(level), **facts}
+    LOGGER.log(level, json.dumps(entry, default=str))

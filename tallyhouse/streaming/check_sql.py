@@ -20,8 +20,10 @@ QUALIFY row_number() OVER (
 """
 
 DAILY_DATA_SUMMARY = f"""
-SELECT msisdn, event_time::DATE AS event_date, usage_type AS data_type, sum(up_bytes)::BIGINT AS total_up_bytes,
-       sum(down_bytes)::BIGINT AS total_down_bytes, (sum(up_bytes) + sum(down_bytes)) * 49e-9 AS total_cost_wak
+SELECT msisdn, event_time::DATE AS event_date, usage_type AS data_type,
+       sum(up_bytes)::BIGINT AS total_up_bytes,
+       sum(down_bytes)::BIGINT AS total_down_bytes,
+       (sum(up_bytes) + sum(down_bytes)) * 49e-9 AS total_cost_wak
 FROM {USAGE_MESSAGES} WHERE is_data AND {BILLABLE_RECORD} GROUP BY ALL
 """
 
@@ -32,7 +34,8 @@ FROM {USAGE_MESSAGES} WHERE NOT is_data AND {BILLABLE_RECORD} GROUP BY ALL
 """
 
 CONSUMER_METRICS = f"""
-SELECT topic, sum(deliveries)::BIGINT AS deliveries, count(*) AS messages, count(*) FILTER (good) AS processed,
+SELECT topic, sum(deliveries)::BIGINT AS deliveries, count(*) AS messages,
+       count(*) FILTER (good) AS processed,
        count(*) FILTER (NOT good) AS skipped, max(event_time) FILTER (good) AS last_event_time,
        max(broker_ts) FILTER (good) AS last_broker_ts
 FROM (SELECT *, {BILLABLE_RECORD} AS good FROM {USAGE_MESSAGES}) GROUP BY ALL
@@ -48,7 +51,8 @@ ticks AS (
            TRY_CAST(if(regexp_full_match(j->>'timestamp', '{TIME_FORM}'), j->>'timestamp', NULL) AS TIMESTAMP)
                AS tick_ts,
            j->>'pair_name' AS pair_name, TRY_CAST(j->>'bid_price' AS DECIMAL(10,4)) AS bid_price,
-           TRY_CAST(j->>'ask_price' AS DECIMAL(10,4)) AS ask_price, TRY_CAST(j->>'spread' AS DECIMAL(10,4)) AS spread
+           TRY_CAST(j->>'ask_price' AS DECIMAL(10,4)) AS ask_price,
+           TRY_CAST(j->>'spread' AS DECIMAL(10,4)) AS spread
     FROM bodies
 )
 FROM ticks WHERE COLUMNS(*) IS NOT NULL AND length(pair_name) <= 10
@@ -56,7 +60,8 @@ FROM ticks WHERE COLUMNS(*) IS NOT NULL AND length(pair_name) <= 10
 
 TICK_MESSAGES = """
 SELECT tick_id, to_json(pair_name || strftime(tick_ts, '-%Y-%m-%d %H:%M'))::VARCHAR AS msg_key,
-       concat('{"timestamp":"', strftime(tick_ts, '%Y-%m-%d %H:%M:%S.%f'), '","pair_name":', to_json(pair_name),
+       concat('{"timestamp":"',
+              strftime(tick_ts, '%Y-%m-%d %H:%M:%S.%f'), '","pair_name":', to_json(pair_name),
               ',"bid_price":', bid_price, ',"ask_price":', ask_price, ',"spread":', spread, '}') AS msg_value
 FROM forex_raw
 """
@@ -70,15 +75,18 @@ WHERE source_table IN ('accounts', 'addresses', 'devices')
 
 PROFILE_WINDOWS = r"""
 SELECT date_trunc('minute', landed_at) AS window_start,
-       regexp_replace(string_split(line, ',')[2], '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS gender, count(*) AS profiles
-FROM landing_lines WHERE feed = 'profiles' AND NOT starts_with(line, 'User,') AND contains(line, ',') GROUP BY ALL
+       regexp_replace(string_split(line, ',')[2], '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS gender,
+       count(*) AS profiles
+FROM landing_lines WHERE feed = 'profiles' AND NOT starts_with(line, 'User,') AND contains(line, ',')
+GROUP BY ALL
 """
 
 TOWER_LOAD = f"""
 SELECT tower_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS records,
        sum(amount)::BIGINT AS total_bytes
 FROM (
-    SELECT *, time_bucket(INTERVAL 15 MINUTE, event_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT *, time_bucket(INTERVAL 15 MINUTE, event_time) - to_minutes(unnest([0, 15, 30, 45]))
+               AS window_start
     FROM {USAGE} WHERE category = 'data' AND tower_id IS NOT NULL AND event_time IS NOT NULL
 )
 GROUP BY ALL

@@ -73,7 +73,9 @@ def daily_summary_table(spark: SparkSession, folder: str, feed: Feed) -> MergedT
     return MergedTable(spark, f"{folder}/{SUMMARY_TABLES[feed.name]}", schema, by_day("event_date"))
 
 
-def keep_daily_summary(messages: DataFrame, feed: Feed, out: str, wak_per_zar: float, pace: Pace) -> DataFrame:
+def keep_daily_summary(
+    messages: DataFrame, feed: Feed, out: str, wak_per_zar: float, pace: Pace
+) -> DataFrame:
     """Add every usable message of a stream, once, into the feed's `daily_summary_table`."""
     spark = messages.sparkSession
     table = daily_summary_table(spark, out, feed)

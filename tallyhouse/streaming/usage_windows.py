@@ -157,7 +157,9 @@ def stream_closed_windows(
         .agg(F.count("*").alias("calls"))
         .select(from_instant(F.col("window.start")).alias("window_start"), "call_type", "calls")
     )
-    arrived = calls.select(period_start(time, length), F.lit(1), time).toDF("window_start", "arrived", "newest")
+    arrived = calls.select(
+        period_start(time, length).alias("window_start"), F.lit(1).alias("arrived"), time.alias("newest")
+    )
     run_stream(counts.unionByName(arrived, allowMissingColumns=True), out, store, pace)
     dropped = dropped_calls(spark, out, length + lateness)
     report("late_calls_dropped", logging.WARNING if dropped else logging.INFO, dropped=dropped)
