@@ -1,7 +1,9 @@
 """Comparing results with each other and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,12 +12,12 @@ from pyspark.sql import DataFrame
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(None if isinstance(value, float) else value) for value in row]
         return exact, [value for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
 def _equal(left: object, right: object) -> bool:
@@ -26,7 +28,7 @@ def _equal(left: object, right: object) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order. Doubles agree to ten digits."""
-    actual, expected = (_in_order(r.collect() if isinstance(r, DataFrame) else r) for r in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_equal, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -48,3 +50,15 @@ def assert_matches_sql(actual: DataFrame, tables: str, sql: str) -> None:
     columns = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_rows(actual, connection.execute(sql).fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, with every operator's details."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def job_name(value: object) -> str:
+    """A short test id for parameters that are jobs or their SQL."""
+    return getattr(value, "__name__", "")
