@@ -90,6 +90,7 @@ AREAS = {
     "customers": (
         current.crm_customer_profile,
         upserts.crm_account_upsert,
+        upserts.crm_address_upsert,
         upserts.crm_device_upsert,
         history.crm_account_history,
         billing.crm_running_balance,
@@ -108,6 +109,7 @@ AREAS = {
         indicators.forex_atr_close,
         forex.forex_tick_publish,
         forex.forex_tick_ingest,
+        forex.forex_end_to_end,
         forex.stream_forex_bars,
     ),
     "ledger": (

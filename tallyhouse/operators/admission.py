@@ -31,10 +31,11 @@ def with_granted_before(rows: DataFrame, key: str, order: str, claim: Column, li
     claims = rows.withColumns({"_claim": _cents(F.when(limit.isNotNull(), claim)), "_limit": _cents(limit)})
     is_busy = busy_keys(rows, [key])
     ordinary = claims if is_busy is None else claims.where(~is_busy)
-    decided = _decide(ordinary.repartition(key).withColumn(SLICE, F.lit(0)), key, order, {})
+    whole_keys = ordinary.repartition(key).sortWithinPartitions(key, order).withColumn(SLICE, F.lit(0))
+    decided = _decide(whole_keys, key, {})
     if is_busy is not None:
         slices = sliced(claims.where(is_busy), [key], [order])
-        decided = decided.unionByName(_decide(slices, key, order, _opening_totals(slices, key, order)))
+        decided = decided.unionByName(_decide(slices, key, _opening_totals(slices, key)))
     granted_before = (F.col("_before") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
     return decided.select(*rows.columns, granted_before.alias("granted_before"))
 
@@ -47,8 +48,8 @@ def _exact_sum(cents: Column) -> Column:
     return F.sum(cents.cast("decimal(20,0)"))
 
 
-def _decide(claims: DataFrame, key: str, order: str, openings: Openings) -> DataFrame:
-    """Add `_before`, the granted total in cents ahead of each claim. Keys open at 0 by default."""
+def _decide(claims: DataFrame, key: str, openings: Openings) -> DataFrame:
+    """Add to sorted claims `_before`, the cents granted ahead of each. Keys open at 0 by default."""
     needed = (SLICE, key, "_claim", "_limit")
 
     def scan(batches):
@@ -68,7 +69,7 @@ def _decide(claims: DataFrame, key: str, order: str, openings: Openings) -> Data
             yield batch.append_column("_before", pyarrow.array(before, pyarrow.decimal128(28, 0)))
 
     schema = claims.withColumn("_before", F.lit(None).cast("decimal(28,0)")).schema
-    return claims.sortWithinPartitions(key, order).mapInArrow(scan, schema)
+    return claims.mapInArrow(scan, schema)
 
 
 @dataclass
@@ -96,7 +97,7 @@ class _Piece:
         return next(reversed(self.closing_by_opening.values()), self.limit)
 
 
-def _opening_totals(slices: DataFrame, key: str, order: str) -> Openings:
+def _opening_totals(slices: DataFrame, key: str) -> Openings:
     """The true opening total of every piece. There are at most as many as slices plus busy keys.
 
     A key's first doubtful piece has a true opening total, so every trial settles at least that one.
@@ -109,7 +110,7 @@ def _opening_totals(slices: DataFrame, key: str, order: str) -> Openings:
         _exact_sum(F.greatest(claim, F.lit(0))),
     )
     pieces = [_Piece(*map(int, summary)) for summary in sorted(summaries.collect())]
-    claims = slices.where(claim != 0).select(SLICE, key, order, claim, "_limit")
+    claims = slices.where(claim != 0).select(SLICE, key, claim, "_limit")
     while True:
         openings, doubtful, totals = {}, {}, defaultdict(int)
         for piece in pieces:
@@ -121,14 +122,14 @@ def _opening_totals(slices: DataFrame, key: str, order: str) -> Openings:
         if not doubtful:
             return openings
         on_trial = claims.where(F.col(SLICE).isin({slice_no for slice_no, _ in doubtful}))
-        for place, granted in _granted(on_trial, key, order, openings).items():
+        for place, granted in _granted(on_trial, key, openings).items():
             if place in doubtful:
                 doubtful[place].closing_by_opening[openings[place]] = openings[place] + granted
 
 
-def _granted(claims: DataFrame, key: str, order: str, openings: Openings) -> dict[tuple[int, int], int]:
+def _granted(claims: DataFrame, key: str, openings: Openings) -> dict[tuple[int, int], int]:
     """What each piece grants when it opens at the given total."""
     claim = F.col("_claim")
     granted = F.when(F.col("_before") + claim <= F.col("_limit"), claim).otherwise(0)
-    sums = _decide(claims, key, order, openings).groupBy(SLICE, key).agg(_exact_sum(granted))
+    sums = _decide(claims, key, openings).groupBy(SLICE, key).agg(_exact_sum(granted))
     return {(slice_no, piece_key): int(total) for slice_no, piece_key, total in sums.collect()}

@@ -48,7 +48,8 @@ def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
         .select(key, "time", "_step", _levels(F.col("_step")).alias("_level"))
         .withColumn("_block", _block(F.col("_step")))
     )
-    answers = lookup(questions, blocks, [key, "_level", "_block"], "left")
+    # Spark's size estimate ignores the exploded rows, so it must not decide on a broadcast.
+    answers = lookup(questions, blocks.hint("merge"), [key, "_level", "_block"], "left")
     # Of several steps at one time, the last shows the state after all of them.
     return answers.groupBy(key, "time").agg(F.max(F.struct("_step", "claim"))["claim"].alias("claim"))
 

@@ -14,7 +14,7 @@ from tallyhouse.functions.times import period_start
 from tallyhouse.operators.skew import busy_keys
 
 # A busy key's visits are divided among the tasks in periods of this length.
-BUSY_PERIOD = timedelta(minutes=2)
+BUSY_PERIOD = timedelta(seconds=30)
 
 
 def _span_aggregates(sums: Sequence[str]) -> list[Column]:

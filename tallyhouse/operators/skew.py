@@ -19,6 +19,8 @@ DEFAULT_BUSY_ROWS = 20_000
 # Any key outside this many of the busiest holds less than a 10,000th of the rows.
 MAX_BUSY_KEYS = 10_000
 _SAMPLES_PER_BUSY_KEY = 50
+# A short slice has up to 2^15 rows.
+_SHORT_SLICE_BITS = 15
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -44,10 +46,14 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([row.key_hash for row in busiest]) if busiest else None
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Rows cut into about equal ranges of (keys, order), one per partition, numbered in SLICE.
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], short: bool = False) -> DataFrame:
+    """Rows cut into about equal ranges of (keys, order), with rising numbers in the column SLICE.
 
-    Spark draws the ranges from a sample, so they are checkpointed before anything relies on them.
+    A slice is a whole partition or, if `short`, a stretch of one: many short slices spread more evenly
+    when they are shuffled again. Spark draws the ranges from a sample, so they are checkpointed before
+    anything relies on them.
     """
-    ranges = rows.repartitionByRange(*keys, *map(F.asc_nulls_last, order))
-    return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
+    ordering = [*keys, *map(F.asc_nulls_last, order)]
+    stretch = F.shiftright(F.monotonically_increasing_id(), _SHORT_SLICE_BITS)
+    ranges = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+    return checkpoint(ranges.withColumn(SLICE, stretch if short else F.spark_partition_id()))

@@ -76,13 +76,17 @@ FROM {CHANGES} WHERE source_table = 'accounts' WINDOW w AS (PARTITION BY row_key
 QUALIFY op <> 'd'
 """
 
-UPSERTED_ACCOUNTS = f"""
-SELECT row_key AS account_id, owner_name, email, phone_number, modified_ts,
+_UPSERTED = f"""
+SELECT row_key AS account_id, {{columns}}, modified_ts,
        CASE WHEN op = 'r' THEN 'kept' WHEN bool_or(op = 'r') OVER (PARTITION BY row_key) THEN 'updated'
             ELSE 'inserted' END AS outcome
-FROM {CHANGES} WHERE source_table = 'accounts' AND op IN ('r', 'c', 'u')
+FROM {CHANGES} WHERE source_table = '{{table}}' AND op IN ('r', 'c', 'u')
 QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY op = 'r', lsn DESC) = 1
 """
+UPSERTED_ACCOUNTS = _UPSERTED.format(table="accounts", columns="owner_name, email, phone_number")
+UPSERTED_ADDRESSES = _UPSERTED.format(
+    table="addresses", columns="street_address, city, state, postal_code, country"
+)
 
 UPSERTED_DEVICES = f"""
 SELECT row_key AS device_id, first(account_id ORDER BY lsn) AS account_id,

@@ -1,35 +1,44 @@
-"""Stored accounts and devices that writes are merged into. Deletes are ignored here."""
+"""Stored accounts, addresses and devices that writes are merged into. Deletes are ignored here."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.crm.current import DELETE, changes_of
-from tallyhouse.schemas import ACCOUNT_FIELDS, CRM_IMAGE, DEVICE_FIELDS
+from tallyhouse.schemas import CRM_FIELDS, CRM_IMAGE
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_id_range
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import new_folder
 
-ACCOUNT_VALUES = {name: CRM_IMAGE[name] for name in (*ACCOUNT_FIELDS, "modified_ts")}
-DEVICE_VALUES = {name: CRM_IMAGE[name] for name in (*DEVICE_FIELDS, "modified_ts")}
-ACCOUNT_SCHEMA = {
-    "account_id": "bigint",
-    **ACCOUNT_VALUES,
-    "lsn": "bigint",
-    "written": "boolean",
-    "in_snapshot": "boolean",
+# The columns that a write overwrites, per table.
+VALUES = {
+    table: {name: CRM_IMAGE[name] for name in (*fields, "modified_ts")}
+    for table, fields in CRM_FIELDS.items()
 }
-DEVICE = {"device_id": "bigint", "account_id": "bigint", **DEVICE_VALUES}
+DEVICE = {"device_id": "bigint", "account_id": "bigint", **VALUES["devices"]}
+_PROVENANCE = {"lsn": "bigint", "written": "boolean", "in_snapshot": "boolean"}
 
 
-def _newest_accounts(rows: DataFrame) -> DataFrame:
-    grouped = rows.groupBy("account_id").agg(
-        F.max_by(F.struct(*ACCOUNT_VALUES, "lsn", "written"), F.struct("written", "lsn")).alias("row"),
-        F.bool_or("in_snapshot").alias("in_snapshot"),
-    )
-    return grouped.select("account_id", "row.*", "in_snapshot")
+def _upsert_by_account(changes: DataFrame, name: str, out: str) -> DataFrame:
+    values, op = VALUES[name], F.col("op")
+    written, in_snapshot = F.col("written"), F.col("in_snapshot")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        grouped = rows.groupBy("account_id").agg(
+            F.max_by(F.struct(*values, "lsn", written), F.struct(written, "lsn")).alias("row"),
+            F.bool_or(in_snapshot).alias("in_snapshot"),
+        )
+        return grouped.select("account_id", "row.*", in_snapshot)
+
+    schema = {"account_id": "bigint", **values, **_PROVENANCE}
+    table = MergedTable(changes.sparkSession, f"{out}/{name}", schema, by_id_range("account_id"))
+    rows = changes_of(changes, name).withColumns({"written": op.isin("c", "u"), "in_snapshot": op == "r"})
+    table.merge(rows.where(in_snapshot), newest)
+    table.merge(rows.where(written), newest)
+    outcome = F.when(~written, "kept").when(in_snapshot, "updated").otherwise("inserted")
+    return table.read().select("account_id", *values, outcome.alias("outcome"))
 
 
 def upsert_accounts(changes: DataFrame, out: str) -> DataFrame:
@@ -38,14 +47,12 @@ def upsert_accounts(changes: DataFrame, out: str) -> DataFrame:
     A write beats the snapshot and every earlier write, so loads may come in any order and again.
     `outcome` tells whether an account was kept from the snapshot, updated or inserted.
     """
-    op, written, in_snapshot = F.col("op"), F.col("written"), F.col("in_snapshot")
-    kinds = {"written": op.isin("c", "u"), "in_snapshot": op == "r"}
-    rows = changes_of(changes, "accounts").withColumns(kinds)
-    table = MergedTable(changes.sparkSession, f"{out}/accounts", ACCOUNT_SCHEMA, by_id_range("account_id"))
-    table.merge(rows.where(in_snapshot), _newest_accounts)
-    table.merge(rows.where(written), _newest_accounts)
-    outcome = F.when(~written, "kept").when(in_snapshot, "updated").otherwise("inserted")
-    return table.read().select("account_id", *ACCOUNT_VALUES, outcome.alias("outcome"))
+    return _upsert_by_account(changes, "accounts", out)
+
+
+def upsert_addresses(changes: DataFrame, out: str) -> DataFrame:
+    """Keep each account's address in `<out>/addresses` in the same way as `upsert_accounts`."""
+    return _upsert_by_account(changes, "addresses", out)
 
 
 def upsert_devices(changes: DataFrame, out: str) -> DataFrame:
@@ -64,7 +71,7 @@ def upsert_devices(changes: DataFrame, out: str) -> DataFrame:
         .groupBy("device_id")
         .agg(
             F.min_by("account_id", "lsn").alias("account_id"),
-            F.max_by(F.struct(*DEVICE_VALUES), "lsn").alias("last"),
+            F.max_by(F.struct(*VALUES["devices"]), "lsn").alias("last"),
             F.count("*").alias("writes"),
         )
     )
@@ -77,6 +84,11 @@ def crm_account_upsert(spark: SparkSession, tables: str, out: str | None = None)
     return upsert_accounts(read_table(spark, tables, "crm_changes"), out or new_folder(spark, "accounts"))
 
 
+def crm_address_upsert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Upsert the change log's address writes into the stored addresses."""
+    return upsert_addresses(read_table(spark, tables, "crm_changes"), out or new_folder(spark, "addresses"))
+
+
 def crm_device_upsert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Upsert the change log's device writes into the stored devices."""
     return upsert_devices(read_table(spark, tables, "crm_changes"), out or new_folder(spark, "devices"))

@@ -1,7 +1,7 @@
 """The lists and totals that people see, over the expenses and requests as they are stored.
 
 Grand totals are aggregated and joined back, since a window per person would give one task all the
-rows of a busy treasurer.
+rows of a busy treasurer. Each list covers everyone unless it is given a `person`.
 """
 
 from datetime import date
@@ -69,29 +69,37 @@ def person_balances(expenses: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _only(rows: DataFrame, column: str, person: str | None) -> DataFrame:
+    """One person's rows, or everyone's. Catalyst carries the filter through the joins to the scans."""
+    return rows if person is None else rows.where(F.col(column) == person)
+
+
 def ledger_expense_totals(spark: SparkSession, tables: str) -> DataFrame:
     """For every expense, how much is requested, available, received and outstanding."""
     figures = ["amount", "requests", "requested", "available", "received", "nett", "fully_repaid"]
     return with_request_totals(*read_books(spark, tables)).select("expense_id", *figures)
 
 
-def ledger_open_expenses(spark: SparkSession, tables: str) -> DataFrame:
+def ledger_open_expenses(spark: SparkSession, tables: str, person: str | None = None) -> DataFrame:
     """Everyone's expenses that are not fully repaid; the grand total covers the repaid ones too."""
     expenses, requests = read_books(spark, tables)
     expenses = expenses.dropna(subset=["person", "amount"])
     grand_totals = expenses.groupBy("person").agg(total(F.col("amount")).alias("grand_total"))
     still_open = with_request_totals(expenses, requests).where(~F.col("fully_repaid"))
     figures = ["amount", "requested", "received", "nett", "grand_total"]
-    listed = lookup(still_open, grand_totals, ["person"])
+    listed = _only(lookup(still_open, grand_totals, ["person"]), "person", person)
     return listed.select("expense_id", "person", "expense_date", description(), *figures)
 
 
-def ledger_requests_sent(spark: SparkSession, tables: str, today: date = DEFAULT_TODAY) -> DataFrame:
+def ledger_requests_sent(
+    spark: SparkSession, tables: str, today: date = DEFAULT_TODAY, person: str | None = None
+) -> DataFrame:
     """Everyone's requests to others, paid or not, with the days left and their grand total."""
     expenses, requests = read_books(spark, tables)
     per_expense = with_request_totals(expenses, requests)
     grand_totals = per_expense.groupBy("person").agg(total(F.col("requested")).alias("grand_total"))
-    return lookup(with_expense(requests, expenses), grand_totals, ["person"]).select(
+    sent = lookup(with_expense(requests, expenses), grand_totals, ["person"])
+    return _only(sent, "person", person).select(
         "request_id",
         "person",
         display_name(F.col("payer")).alias("payer_name"),
@@ -102,14 +110,16 @@ def ledger_requests_sent(spark: SparkSession, tables: str, today: date = DEFAULT
     )
 
 
-def ledger_requests_received(spark: SparkSession, tables: str, today: date = DEFAULT_TODAY) -> DataFrame:
+def ledger_requests_received(
+    spark: SparkSession, tables: str, today: date = DEFAULT_TODAY, person: str | None = None
+) -> DataFrame:
     """Everyone's requests from others, with the days left, their grand total and its unpaid part."""
     expenses, requests = read_books(spark, tables)
     received, amount = with_expense(requests, expenses), F.col("amount")
     totals = received.groupBy("payer").agg(
         total(amount).alias("grand_total"), total(F.when(~F.col("is_paid"), amount)).alias("unpaid_total")
     )
-    return lookup(received, totals, ["payer"]).select(
+    return _only(lookup(received, totals, ["payer"]), "payer", person).select(
         "request_id",
         "payer",
         display_name(F.col("payer")).alias("payer_name"),
@@ -138,6 +148,6 @@ def ledger_requests_by_urgency(spark: SparkSession, tables: str, today: date = D
     return numbered(dated, ["expense_id"], ["days_left", "request_id"], "list_position")
 
 
-def ledger_person_balances(spark: SparkSession, tables: str) -> DataFrame:
+def ledger_person_balances(spark: SparkSession, tables: str, person: str | None = None) -> DataFrame:
     """What every person spent, is owed and owes."""
-    return person_balances(*read_books(spark, tables))
+    return _only(person_balances(*read_books(spark, tables)), "person", person)

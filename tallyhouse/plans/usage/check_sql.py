@@ -78,7 +78,8 @@ avg(call_duration_sec) AS avg_duration_seconds
 
 DAILY_CALLS = f"""
 SELECT msisdn, start_time::DATE AS call_date, {_CALL_COUNTS},
-       min(call_duration_sec) AS min_duration_seconds, max(call_duration_sec) AS max_duration_seconds
+       min(call_duration_sec)::INT AS min_duration_seconds,
+       max(call_duration_sec)::INT AS max_duration_seconds
 FROM cdr_voice WHERE msisdn IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL
 ORDER BY msisdn, call_date DESC
 """

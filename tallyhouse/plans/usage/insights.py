@@ -37,7 +37,8 @@ def approx_tower_subscribers(spark: SparkSession, tables: str) -> DataFrame:
 def approx_call_duration_quantiles(spark: SparkSession, tables: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the median and the upper percentiles of call duration per day and call type."""
     accuracy = round(1 / rank_error)
-    estimates = F.percentile_approx("call_duration_sec", list(DURATION_QUANTILES.values()), accuracy)
+    shares = list(DURATION_QUANTILES.values())
+    estimates = F.percentile_approx("call_duration_sec", shares, accuracy).try_cast("array<int>")
     quantiles = [estimates[place].alias(name) for place, name in enumerate(DURATION_QUANTILES)]
     return (
         read_table(spark, tables, "cdr_voice")
@@ -78,22 +79,32 @@ def subscriber_usage_segments(spark: SparkSession, tables: str, segments: int =
 def hourly_traffic_forecast(
     spark: SparkSession, tables: str, day: date = date(2024, 1, 7), training_days: int = 6
 ) -> DataFrame:
-    """Forecast a day's records per category and hour as that hour's mean over the days before."""
+    """Forecast a day's records per category and hour from the same hour of the days before.
+
+    The forecast is the mean of those days without the busiest and the quietest, so that a single
+    surge or outage does not carry over into it. Fewer than three days are all used.
+    """
     if training_days < 1:
         raise ValueError("a forecast needs at least one training day")
     time = F.col("event_time")
-    is_history = time.cast("date") < day
     counts = (
         read_usage(spark, tables)
         .where(within_days(time, day - timedelta(days=training_days), day))
-        .groupBy("category", F.hour(time).alias("hour"))
-        .agg(F.count_if(is_history).alias("history"), F.count_if(~is_history).alias("actual_records"))
+        .select("category", F.datediff(F.lit(day), time).alias("days_before"), F.hour(time).alias("hour"))
+        .withColumn("records", F.lit(1))
     )
     categories = F.explode(F.lit([feed.category for feed in FEEDS]))
-    silent_hours = spark.range(0, 24, 1, 1).select(categories, "id", F.lit(0), F.lit(0))
-    return totals(counts.union(silent_hours), ["category", "hour"]).select(
-        "category",
-        (F.lit(day).cast("timestamp_ntz") + F.col("hour") * HOUR).alias("hour_start"),
-        "actual_records",
-        (F.col("history") / training_days).alias("forecast_records"),
+    every_hour = spark.range(24 * (training_days + 1), numPartitions=1).select(
+        categories, F.floor(F.col("id") / 24), F.col("id") % 24, F.lit(0)
+    )
+
+    history = F.when(F.col("days_before") > 0, F.col("records"))
+    trimmed_mean = (F.sum(history) - F.max(history) - F.min(history)) / (training_days - 2)
+    return (
+        totals(counts.union(every_hour), ["category", "days_before", "hour"])
+        .groupBy("category", (F.lit(day).cast("timestamp_ntz") + F.col("hour") * HOUR).alias("hour_start"))
+        .agg(
+            F.min_by("records", "days_before").alias("actual_records"),
+            (trimmed_mean if training_days > 2 else F.avg(history)).alias("forecast_records"),
+        )
     )

@@ -46,8 +46,8 @@ def call_days(calls: DataFrame, start: date | None = None, end: date | None = No
             F.count_if(F.col("call_type") == "video").alias("video_calls"),
             F.count(duration).alias("timed_calls"),
             F.sum(duration).alias("total_duration_seconds"),
-            F.min(duration).alias("min_duration_seconds"),
-            F.max(duration).alias("max_duration_seconds"),
+            F.min(duration).try_cast("int").alias("min_duration_seconds"),
+            F.max(duration).try_cast("int").alias("max_duration_seconds"),
             F.min(time).alias("first_call"),
             F.max(time).alias("last_call"),
         )

@@ -26,6 +26,7 @@ VOICE_RECORD = {
 ACCOUNT_FIELDS = ("owner_name", "email", "phone_number")
 ADDRESS_FIELDS = ("street_address", "city", "state", "postal_code", "country")
 DEVICE_FIELDS = ("device_name", "device_type", "device_os")
+CRM_FIELDS = {"accounts": ACCOUNT_FIELDS, "addresses": ADDRESS_FIELDS, "devices": DEVICE_FIELDS}
 CRM_TEXT_FIELDS = ACCOUNT_FIELDS + ADDRESS_FIELDS + DEVICE_FIELDS
 CRM_IMAGE = {**dict.fromkeys(CRM_TEXT_FIELDS, "string"), "modified_ts": "timestamp_ntz"}
 
@@ -62,7 +63,7 @@ def struct_type(schema: Schema) -> str:
 
 TABLES: dict[str, Schema] = {
     "cdr_data": {**DATA_RECORD, "created_at": "timestamp_ntz"},
-    "cdr_voice": {**VOICE_RECORD, "call_duration_sec": "int", "created_at": "timestamp_ntz"},
+    "cdr_voice": {**VOICE_RECORD, "created_at": "timestamp_ntz"},
     "topic_messages": {
         "topic": "string",
         "partition_no": "bigint",

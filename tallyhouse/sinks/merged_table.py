@@ -54,11 +54,8 @@ class MergedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the named ones."""
         live = self.journal.latest().get("live", {})
-        chosen = live.keys() if partitions is None else live.keys() & set(partitions)
-        if not chosen:
-            return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/{PART}={name}/copy={live[name]}" for name in sorted(chosen)]
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+        chosen = {name: copy for name, copy in live.items() if partitions is None or name in partitions}
+        return _read_copies(self.spark, self.path, self.schema, chosen)
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
         """Fold rows into the table. Give a `load` if folding them in twice would change the result."""
@@ -80,7 +77,9 @@ class MergedTable:
         written = {name: next_copy.get(name, 0) for name in filled}
         kept = {name: copy for name, copy in previous.get("live", {}).items() if name not in partitions}
         loads = previous.get("loads", {}) | ({load.source: load.number} if load else {})
-        self.journal.append(previous, live=kept | written, last_copy=last_copy | written, loads=loads)
+        self.journal.append(
+            previous, live=kept | written, last_copy=last_copy | written, loads=loads, schema=self.schema
+        )
 
     def _update(
         self, rows: DataFrame, reconcile: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None
@@ -95,6 +94,19 @@ class MergedTable:
                 self.replace(touched, reconcile(self.read(touched), rows), load)
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the MergedTable under a path, for readers that do not know its columns."""
+    entry = Journal(spark, path).latest()
+    if not entry:
+        raise FileNotFoundError(f"no finished load under {path}")
+    return _read_copies(spark, path, entry["schema"], entry["live"])
+
+
+def _read_copies(spark: SparkSession, path: str, schema: Schema, copies: Mapping[str, int]) -> DataFrame:
+    folders = [f"{path}/{PART}={name}/copy={copy}" for name, copy in sorted(copies.items())]
+    return spark.read.schema(ddl(schema)).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def _copy_of_partition(copies: Mapping[str, int]) -> Column:
     """The folder number that a mapping gives a row's partition, or else 0."""
     names = defaultdict(list)

@@ -7,6 +7,8 @@ from tallyhouse.filesystem import require
 from tallyhouse.functions.text import replace
 from tallyhouse.schemas import Schema, ddl, struct_type
 
+_NAME_FOLDER = "file_name="
+
 
 def object_path(location: str, name: str) -> str:
     """The path of an object in a storage location, such as `s3a://bucket` or a folder."""
@@ -57,12 +59,15 @@ def delivered_name() -> Column:
 
     A large file may be delivered in parts, as a folder called `file_name=<name>`.
     """
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # Paths are URIs, and Spark escapes the value in a partition folder's name once more.
+    folder_value = _unescaped(F.substr(folder, F.lit(len(_NAME_FOLDER) + 1)))
+    in_parts = F.when(folder.startswith(_NAME_FOLDER), folder_value)
+    return _unescaped(F.coalesce(in_parts, "_metadata.file_name"))
 
-    def decoded(text: Column) -> Column:
-        return F.url_decode(replace(text, "+", "%2B"))
 
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(F.col("_metadata.file_name")))
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(replace(text, "+", "%2B"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

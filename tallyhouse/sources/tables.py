@@ -20,7 +20,8 @@ def table_path(tables: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A raw table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(filesystem.require(spark, table_path(tables, name)))
+    path = filesystem.require(spark, table_path(tables, name))
+    return spark.read.schema(ddl(TABLES[name])).parquet(path).select(*TABLES[name])
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

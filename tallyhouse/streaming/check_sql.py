@@ -128,7 +128,7 @@ FROM slots WINDOW w AS (PARTITION BY hour_start ORDER BY emitted_at)
 """
 
 DISTINCT_CALLS = """
-SELECT DISTINCT msisdn, start_time, tower_id, call_type, dest_nr, call_duration_sec
+SELECT DISTINCT msisdn, start_time, tower_id, call_type, dest_nr, call_duration_sec::INT AS call_duration_sec
 FROM cdr_voice WHERE msisdn IS NOT NULL AND start_time IS NOT NULL
 """
 

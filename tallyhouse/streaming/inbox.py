@@ -4,12 +4,13 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.reporting import report
 from tallyhouse.schemas import MESSAGE_ID, TABLES, Schema
+from tallyhouse.sinks.files import quarantine
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.partitioning import by_day
@@ -36,10 +37,14 @@ def first_deliveries(
 
 
 def set_aside(judged: DataFrame, load: Load, folder: str, schema: Schema) -> None:
-    """Add the rows that have a `reason` to `<folder>/quarantine` and log the batch's counts."""
-    processed, skipped = judged.agg(F.count_if(F.isnull("reason")), F.count("reason")).first()
-    if skipped:
-        quarantine = LogTable(judged.sparkSession, f"{folder}/quarantine", schema)
-        quarantine.append(judged.where(F.isnotnull("reason")), load)
-    level = logging.WARNING if skipped else logging.INFO
-    report("records_processed", level, stage=folder, batch=load.number, processed=processed, skipped=skipped)
+    """Write the rows that have a `reason` to `<folder>/quarantine` and log the batch's counts.
+
+    This reads the whole batch once, so call it first: it then fills the cache for the other steps.
+    """
+    counts = Observation()
+    counted = judged.observe(
+        counts, F.count_if(F.isnull("reason")).alias("processed"), F.count("reason").alias("skipped")
+    )
+    quarantine(counted.where(F.isnotnull("reason")).select(*schema), folder, f"load={load.label}")
+    level = logging.WARNING if counts.get["skipped"] else logging.INFO
+    report("records_processed", level, stage=folder, batch=load.number, **counts.get)

@@ -47,7 +47,7 @@ def stream_usage_dedup(
     table = LogTable(spark, f"{out}/calls", CALL_SCHEMA, by_day(VOICE.time))
     calls = stream_table(spark, tables, VOICE.name, pace.batch_size).dropna(subset=["msisdn", VOICE.time])
     run_stream(calls.select(*CALL), out, lambda batch, _: table.append_absent(batch, CALL), pace)
-    return table.read()
+    return table.read().withColumn("call_duration_sec", F.col("call_duration_sec").try_cast("int"))
 
 
 def daily_wak_costs(hourly_usage: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ from tallyhouse.plans.usage.records import (
     event_date,
     usage_log,
 )
-from tallyhouse.schemas import REJECTED_LINE, REJECTED_MESSAGE
+from tallyhouse.schemas import REJECTED_LINE, REJECTED_MESSAGE, TABLES
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.landing import watch_landing
+from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.inbox import set_aside
 from tallyhouse.streaming.runner import CATCH_UP, Pace, each_batch, run_stages, run_stream
 from tallyhouse.streaming.topics import Topics, open_topics
@@ -42,26 +43,26 @@ SUMMARY_SCHEMA = {**SUMMARY_KEYS, "records": "bigint", "total": "bigint", "cost_
 
 
 def record_table(spark: SparkSession, folder: str, feed: Feed) -> LogTable:
-    """A feed's persisted records, stamped with the time of storing as `created_at`."""
-    schema = {**feed.fields, "created_at": "timestamp_ntz"}
-    return LogTable(spark, f"{folder}/{feed.name}", schema, by_day(feed.time))
+    """A feed's raw table, whose records are stamped with the time of storing as `created_at`."""
+    return LogTable(spark, table_path(folder, feed.name), TABLES[feed.name], by_day(feed.time))
 
 
 def persist_landed_records(
     spark: SparkSession, landing: str, out: str, pace: Pace = CATCH_UP, line_end: str | None = None
 ) -> DataFrame:
-    """Append the valid lines of landed files to `<out>/cdr_data` and `<out>/cdr_voice`.
+    """Append the valid lines of landed files to the raw data and voice tables in `out`.
 
-    Other lines are quarantined with their file's name. Returns the records of both tables.
+    Other lines are quarantined with their file's name. Returns the records of both tables, which
+    the batch jobs read when they are given `out` as their `tables`.
     """
     tables = [record_table(spark, out, feed) for feed in FEEDS]
 
     def store(lines: DataFrame, load: Load) -> None:
         with cached(decode_lines(lines, table_rules)) as decoded:
+            set_aside(decoded, load, out, REJECTED_LINE)
             stamped = decoded.withColumn("created_at", time_literal(utc_now()))
             records = [accepted(stamped, feed, "created_at") for feed in FEEDS]
-            appends = [partial(table.append, rows, load) for table, rows in zip(tables, records)]
-            run_together(spark, [*appends, partial(set_aside, decoded, load, out, REJECTED_LINE)])
+            run_together(spark, [partial(table.append, rows, load) for table, rows in zip(tables, records)])
 
     run_stream(watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end), out, store, pace)
     return all_records(*(table.read() for table in tables))
@@ -123,11 +124,10 @@ def _priced_totals(rows: DataFrame) -> DataFrame:
 def _summary_stage(messages: DataFrame, store: MergedTable, folder: str) -> DataStreamWriter:
     def add(batch: DataFrame, load: Load) -> None:
         with cached(decode_messages(batch, BILLING_FEEDS, billing_rules)) as decoded:
+            set_aside(decoded, load, folder, REJECTED_MESSAGE)
             log = usage_log(*(accepted(decoded, feed) for feed in BILLING_FEEDS))
             counted = log.select("*", event_date(), F.lit(1).alias("records"), F.col("amount").alias("total"))
-            merge = partial(store.merge, counted, _priced_totals, load)
-            reject = partial(set_aside, decoded, load, folder, REJECTED_MESSAGE)
-            run_together(batch.sparkSession, [merge, reject])
+            store.merge(counted, _priced_totals, load)
 
     return each_batch(messages, folder, add)
 

@@ -46,19 +46,19 @@ def cdr_topics_upsert(
 ) -> DataFrame:
     """Keep an event table per usage topic in which a subscriber's newest message for a time wins."""
     out = out or new_folder(spark, "usage_events")
-    stored = [event_table(spark, out, feed) for feed in FEEDS]
+    stored = {feed.name: event_table(spark, out, feed) for feed in FEEDS}
 
-    def upsert(decoded: DataFrame, feed: Feed, table: MergedTable, load: Load) -> None:
+    def upsert(decoded: DataFrame, feed: Feed, load: Load) -> None:
         newest = partial(latest, keys=["msisdn", feed.time], order=list(MESSAGE_ORDER))
-        table.merge(accepted(decoded, feed, *MESSAGE_ORDER), newest, load)
+        stored[feed.name].merge(accepted(decoded, feed, *MESSAGE_ORDER), newest, load)
 
     def route(batch: DataFrame, load: Load) -> None:
         with cached(decode_messages(batch, FEEDS, event_rules)) as decoded:
-            upserts = [partial(upsert, decoded, feed, table, load) for feed, table in zip(FEEDS, stored)]
-            run_together(spark, [*upserts, partial(set_aside, decoded, load, out, REJECTED_MESSAGE)])
+            set_aside(decoded, load, out, REJECTED_MESSAGE)
+            run_together(spark, [partial(upsert, decoded, feed, load) for feed in FEEDS])
 
     run_stream(subscribe(spark, tables, broker, FEED_NAMES, pace.batch_size), out, route, pace)
-    return all_records(*(table.read() for table in stored)).withColumnRenamed("feed", "topic")
+    return all_records(*(table.read() for table in stored.values())).withColumnRenamed("feed", "topic")
 
 
 def daily_summary_table(spark: SparkSession, folder: str, feed: Feed) -> MergedTable:
@@ -77,8 +77,7 @@ def keep_daily_summary(
     messages: DataFrame, feed: Feed, out: str, wak_per_zar: float, pace: Pace
 ) -> DataFrame:
     """Add every usable message of a stream, once, into the feed's `daily_summary_table`."""
-    spark = messages.sparkSession
-    table = daily_summary_table(spark, out, feed)
+    table = daily_summary_table(messages.sparkSession, out, feed)
     decode = partial(decode_messages, feeds=[feed.for_billing()], rules=billing_rules)
     keys = ["msisdn", "event_date", feed.usage_type]
     amounts = [TOTAL_NAMES[name] for name in feed.amounts]
@@ -89,10 +88,9 @@ def keep_daily_summary(
 
     def add(batch: DataFrame, load: Load) -> None:
         with first_deliveries(batch, decode, load, out) as fresh:
+            set_aside(fresh, load, out, REJECTED_MESSAGE)
             records = accepted(fresh, feed.for_billing()).withColumnsRenamed(TOTAL_NAMES)
-            dated = records.withColumn("event_date", F.col(feed.time).cast("date"))
-            merge = partial(table.merge, dated, priced_totals, load)
-            run_together(spark, [merge, partial(set_aside, fresh, load, out, REJECTED_MESSAGE)])
+            table.merge(records.withColumn("event_date", F.col(feed.time).cast("date")), priced_totals, load)
 
     run_stream(messages, out, add, pace)
     return table.read()

@@ -38,7 +38,7 @@ def connect(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table in a folder."""
     connection = duckdb.connect()
     for path in Path(tables).glob("*.parquet"):
-        files = f"{path}/*.parquet" if path.is_dir() else path
+        files = f"{path}/**/*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 

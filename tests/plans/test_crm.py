@@ -28,6 +28,7 @@ def account_change(lsn, account, minutes, number):
     [
         (current.crm_customer_profile, check_sql.CUSTOMER_PROFILES),
         (upserts.crm_account_upsert, check_sql.UPSERTED_ACCOUNTS),
+        (upserts.crm_address_upsert, check_sql.UPSERTED_ADDRESSES),
         (upserts.crm_device_upsert, check_sql.UPSERTED_DEVICES),
         (history.crm_account_history, check_sql.ACCOUNT_VERSIONS),
         (billing.crm_running_balance, check_sql.RUNNING_BALANCES),

@@ -95,3 +95,12 @@ def test_the_forecast_fills_silent_hours_and_does_not_see_its_own_day(spark, tab
     rows = insights.hourly_traffic_forecast(spark, tables.path, date(2024, 1, 4), training_days=2).collect()
     assert len(rows) == 48
     assert [row for row in rows if row[2:] != (0, 0.0)] == [("call", at(60, day=4), 2, 1.5)]
+
+
+def test_the_forecast_ignores_one_surge_and_one_outage(spark, tables):
+    calls_per_day = {1: 2, 2: 900, 3: 4, 4: 0, 5: 3, 6: 3}
+    tables.add("cdr_data", [])
+    for day, calls in calls_per_day.items():
+        tables.add("cdr_voice", [{"start_time": at(day=day)}] * calls)
+    forecast = insights.hourly_traffic_forecast(spark, tables.path)
+    assert_rows(forecast.where("forecast_records > 0"), [("call", at(day=7), 0, 3.0)])

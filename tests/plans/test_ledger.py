@@ -9,7 +9,7 @@ from tallyhouse.plans.ledger import check_sql, intake, payments, settlement, sta
 from tallyhouse.plans.ledger.rules import DEFAULT_TODAY
 from tallyhouse.sinks.prepared_table import PreparedTable
 from tests.build import data_files
-from tests.compare import assert_matches_sql, assert_rows, job_name
+from tests.compare import assert_matches_sql, assert_rows, job_name, plan_of
 
 ANN, BEN, CAT = (f"{name}@example.com" for name in ("ann", "ben", "cat"))
 SPENT, DUE, TOMORROW = date(2024, 6, 1), date(2024, 6, 10), DEFAULT_TODAY + timedelta(days=1)
@@ -67,6 +67,15 @@ def test_result_of_a_first_and_a_second_run(spark, rough, out, job, sql):
         assert_matches_sql(job(spark, rough, out), rough, sql)
 
 
+def test_lists_for_one_person(spark, books):
+    assert_rows(statements.ledger_open_expenses(spark, books, BEN).select("description"), [("Taxi",)])
+    assert statements.ledger_requests_sent(spark, books, person=BEN).isEmpty()
+    assert_rows(statements.ledger_person_balances(spark, books, BEN), [(BEN, 50, 0, 0, 100, 100)])
+    received = statements.ledger_requests_received(spark, books, person=BEN)
+    assert_rows(received, [(1, BEN, "Ben", ANN, "Unspecified", -5, 100, False, 100, 100)])
+    assert plan_of(received).count(f"EqualTo(payer,{BEN})") == 2
+
+
 def test_a_rejected_request_uses_up_nothing(spark, books, out):
     judged = intake.ledger_request_admission(spark, books, out).drop("expense_id")
     expected = [

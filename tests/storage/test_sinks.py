@@ -11,7 +11,7 @@ from tallyhouse.operators.reduce import totals
 from tallyhouse.schemas import ddl
 from tallyhouse.sinks.journal import Journal, Load
 from tallyhouse.sinks.log_table import LogTable
-from tallyhouse.sinks.merged_table import MergedTable
+from tallyhouse.sinks.merged_table import MergedTable, read_merged
 from tallyhouse.sinks.partitioning import IDS_PER_RANGE, by_day, by_id_range
 from tallyhouse.sinks.prepared_table import PreparedTable
 from tallyhouse.sinks.shards import DailyShards
@@ -51,10 +51,10 @@ def test_a_merge_rewrites_only_its_own_partitions(merged, rows, out):
     assert monday and data_files(f"{out}/part={MONDAY}") == monday
 
 
-def test_a_load_is_merged_once_per_source(spark, merged, rows, out):
+def test_a_load_is_merged_once_per_source(spark, rows, out):
     for load in (Load("a", 0), Load("a", 0), Load("a", 1), Load("a", 0), Load("b", 0)):
         MergedTable(spark, out, SCHEMA, by_day("day")).merge(rows((MONDAY, 1, 1)), add_up, load)
-    assert_rows(merged.read(), [(MONDAY, 1, 3)])
+    assert_rows(read_merged(spark, out), [(MONDAY, 1, 3)])
 
 
 def test_readers_keep_their_state_and_old_folders_are_reused(merged, rows, out):

@@ -8,6 +8,7 @@ from threading import Event
 
 import pytest
 
+from tallyhouse.plans.usage.costs import daily_usage_cost
 from tallyhouse.plans.usage.records import VOICE
 from tallyhouse.streaming import usage_files
 from tallyhouse.streaming.runner import Pace
@@ -65,6 +66,13 @@ def test_valid_lines_are_persisted_once_and_the_others_quarantined(spark, landin
     )
 
 
+def test_batch_jobs_read_the_persisted_tables(spark, landing, out):
+    land_calls(landing)
+    usage_files.persist_landed_records(spark, str(landing), out)
+    costs = daily_usage_cost(spark, out).select("usage_type", "cost_zar")
+    assert_rows(costs, [("video", 49.0), ("text", 5 * 49e-9), ("voice", 3.0)])
+
+
 def test_lines_are_published_once_and_unchecked(spark, landing, out, crash):
     run = partial(usage_files.publish_landed_records, spark, str(landing), out)
     bodies = [row.msg_value for row in run().collect()]

@@ -6,6 +6,7 @@ from datetime import UTC
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.crm.check_sql import CURRENT_ROWS
+from tallyhouse.plans.forex.check_sql import INDICATORS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import crm, forex, usage_topics
 from tallyhouse.streaming.runner import Pace
@@ -54,6 +55,12 @@ def test_ticks_survive_the_round_trip_and_a_key_has_one_partition(spark, rough,
     assert keys.agg(F.count_distinct("partition_no").alias("partitions")).where("partitions > 1").isEmpty()
 
 
+def test_the_currency_chain_leaves_a_raw_table_and_its_indicators(spark, rough, out):
+    layer = forex.forex_end_to_end(spark, rough, out)
+    assert not layer.isEmpty()
+    assert_matches_sql(layer, out, INDICATORS)
+
+
 def test_replication_can_follow_the_published_changes(spark, rough, tmp_path):
     broker = str(tmp_path / "broker")
     crm.crm_changes_to_topics(spark, rough, broker=broker)
