@@ -45,11 +45,10 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     store, location = _locate(spark, target)
-    if store.exists(location):
-        raise FileExistsError(target)
     store.mkdirs(location.getParent())
-    if not store.rename(_locate(spark, source)[1], location):
-        raise OSError(f"could not move {source} to {target}")
+    if store.exists(location) or not store.rename(_locate(spark, source)[1], location):
+        error = FileExistsError if store.exists(location) else OSError
+        raise error(f"could not move {source} to {target}")
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

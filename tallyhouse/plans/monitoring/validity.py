@@ -13,7 +13,7 @@ from tallyhouse.schemas import LENGTH_LIMITS, MESSAGE_ID, REJECTED_MESSAGE
 from tallyhouse.sinks.files import quarantine
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import new_folder, spread
 
 FIELDS_NEEDED = {"cdr_data": 8, "cdr_voice": 6, "profiles": 5, "order_names": 2}
 LINE_KINDS = ("header", "comment", "short", "kept")
@@ -39,7 +39,7 @@ def landing_file_audit(spark: SparkSession, tables: str, out: str | None = None)
 
 def message_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep every usage message that cannot be billed, once, with the reason and its original body."""
-    messages = read_table(spark, tables, "topic_messages")
+    messages = spread(read_table(spark, tables, "topic_messages"))
     rejected = decode_messages(messages, BILLING_FEEDS, billing_rules).dropna(subset="reason")
     table = LogTable(spark, f"{out or new_folder(spark, 'bad_messages')}/quarantine", REJECTED_MESSAGE)
     table.append_absent(rejected, MESSAGE_ID)

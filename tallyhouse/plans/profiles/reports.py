@@ -18,7 +18,7 @@ from tallyhouse.workspace import cached, checkpoint, run_together
 
 HEADER_START = "User,"
 MARKETING_HEADER = "User;Gender;Age;Address;Date joined"
-# The folder that each report is delivered in.
+# The subfolder of `out` that each report is delivered in.
 OUTPUTS = {
     "formatted": "marketing_format",
     "gender": "gender_totals",
@@ -77,10 +77,10 @@ def _share_line(counts: DataFrame) -> DataFrame:
 
 def _write_report(name: str, lines: DataFrame, counts: DataFrame, out: str) -> None:
     if name == "formatted":
-        write_lines(marketing_lines(lines), out)
+        write_lines(marketing_lines(lines), out, OUTPUTS[name])
     else:
         as_text = _share_line if name == "gender" else _count_lines
-        write_lines(as_text(counts.where(F.col("report") == name)), out)
+        write_lines(as_text(counts.where(F.col("report") == name)), out, OUTPUTS[name])
 
 
 def _count_report(spark: SparkSession, name: str, path: str, out: str) -> DataFrame:
@@ -92,8 +92,8 @@ def _count_report(spark: SparkSession, name: str, path: str, out: str) -> DataFr
 
 def write_marketing_file(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Rewrite profile files in the format that marketing uses and return the written lines."""
-    write_lines(marketing_lines(read_lines(spark, path)), out)
-    return read_lines(spark, out).select("line")
+    written = write_lines(marketing_lines(read_lines(spark, path)), out, OUTPUTS["formatted"])
+    return read_lines(spark, written).select("line")
 
 
 def write_gender_split(spark: SparkSession, path: str, out: str) -> DataFrame:
@@ -120,6 +120,5 @@ def write_profile_reports(
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(OUTPUTS)}")
     with cached(read_lines(spark, path).select("line")) as lines:
         counts = checkpoint(item_counts(lines, reports))
-        writes = [partial(_write_report, name, lines, counts, f"{out}/{OUTPUTS[name]}") for name in reports]
-        run_together(spark, writes)
+        run_together(spark, [partial(_write_report, name, lines, counts, out) for name in reports])
     return counts

@@ -16,31 +16,31 @@ def _orders_of_day(spark: SparkSession, path: str, day: date) -> DataFrame:
     return read_parquet(spark, path, TABLES["shop_orders"]).where(F.col("date_purchased") == day)
 
 
-def _deliver(result: DataFrame, out: str, delimiter: str) -> DataFrame:
-    write_csv(result, out, delimiter)
-    return read_csv(result.sparkSession, out, dict(result.dtypes), delimiter)
+def _deliver(result: DataFrame, out: str, name: str, delimiter: str = ",") -> DataFrame:
+    path = write_csv(result, out, name, delimiter)
+    return read_csv(result.sparkSession, path, dict(result.dtypes), delimiter)
 
 
 def report_daily_gender_purchases(
     spark: SparkSession, users: str, orders: str, out: str, delimiter: str = ",", input_delimiter: str = ","
 ) -> DataFrame:
-    """Count purchases per day and gender from two CSV extracts and deliver them as CSV."""
+    """Count purchases per day and gender from two CSV extracts, as CSV in `<out>/gender_purchases`."""
     counts = purchases_by_gender(
         read_csv(spark, users, TABLES["shop_users"], input_delimiter),
         read_csv(spark, orders, TABLES["shop_orders"], input_delimiter),
     )
-    return _deliver(counts, out, delimiter)
+    return _deliver(counts, out, "gender_purchases", delimiter)
 
 
 def report_user_purchases(
     spark: SparkSession, users: str, orders: str, out: str, delimiter: str = ",", input_delimiter: str = ","
 ) -> DataFrame:
-    """Count every user's purchases from two CSV extracts and deliver them as CSV."""
+    """Count every user's purchases from two CSV extracts, as CSV in `<out>/user_purchases`."""
     counts = purchases_by_user(
         read_csv(spark, users, TABLES["shop_users"], input_delimiter),
         read_csv(spark, orders, TABLES["shop_orders"], input_delimiter),
     )
-    return _deliver(counts, out, delimiter)
+    return _deliver(counts, out, "user_purchases", delimiter)
 
 
 def report_day_gender_purchases(
@@ -52,12 +52,15 @@ def report_day_gender_purchases(
     orders_object: str,
     out: str,
 ) -> DataFrame:
-    """Count one day's purchases per gender from a user CSV and a Parquet history in object storage."""
+    """Count one day's purchases per gender from a user CSV and a Parquet history in object storage.
+
+    The counts are delivered as CSV in `<out>/gender_purchases_YYYYMMDD`.
+    """
     counts = purchases_by_gender(
         read_csv(spark, object_path(users_location, users_object), TABLES["shop_users"]),
         _orders_of_day(spark, object_path(orders_location, orders_object), day),
     )
-    return _deliver(counts, out, ",")
+    return _deliver(counts, out, f"gender_purchases_{day:%Y%m%d}")
 
 
 def load_day_store_sales(

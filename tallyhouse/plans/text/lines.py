@@ -10,7 +10,7 @@ from tallyhouse.functions.text import strip, words
 from tallyhouse.sinks.files import write_lines
 from tallyhouse.sources.files import read_lines
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import run_together
+from tallyhouse.workspace import run_together, spread
 
 # Turns a line into the array of its output lines, which may be empty.
 LineFunction = Callable[[Column], Column]
@@ -38,8 +38,8 @@ def transform_text_files(
     lines = read_lines(spark, path)
 
     def run(name: str, function: LineFunction) -> DataFrame:
-        write_lines(lines.select(F.explode(function(F.col("line"))).alias("line")), f"{out}/{name}")
-        return read_lines(spark, f"{out}/{name}").select(F.lit(name).alias("transform_name"), "line")
+        written = write_lines(lines.select(F.explode(function(F.col("line"))).alias("line")), out, name)
+        return read_lines(spark, written).select(F.lit(name).alias("transform_name"), "line")
 
     outputs = run_together(spark, [partial(run, name, function) for name, function in functions.items()])
     return reduce(DataFrame.unionByName, outputs)
@@ -47,11 +47,7 @@ def transform_text_files(
 
 def word_counts(texts: DataFrame, column: str) -> DataFrame:
     """How often each word occurs in a text column. Case matters."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    if texts.rdd.getNumPartitions() < cores:
-        # Splitting text costs far more than moving it, so an input of few blocks is dealt to all cores.
-        texts = texts.select(column).repartition(cores)
-    found = texts.select(F.explode(words(F.col(column))).alias("word"))
+    found = spread(texts.select(column)).select(F.explode(words(F.col(column))).alias("word"))
     return found.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 

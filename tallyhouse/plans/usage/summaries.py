@@ -93,7 +93,7 @@ def usage_statement(
     start_time: str | None = None,
     end_time: str | None = None,
 ) -> DataFrame:
-    """Write a JSON statement for one or all subscribers and return the written entries.
+    """Write a JSON statement for one or all subscribers to `<out>/statements` and return their entries.
 
     The optional ends of the time range are written YYYYMMDDHHMMSS.
     """
@@ -102,5 +102,5 @@ def usage_statement(
     if msisdn is not None:
         log = log.where(F.col("msisdn") == msisdn)
     documents = statements(log, _range_end(start_time), _range_end(end_time))
-    write_json(documents, out)
-    return spark.read.json(out, schema=documents.schema).select("msisdn", F.inline("usage"))
+    written = write_json(documents, out, "statements")
+    return spark.read.json(written, schema=documents.schema).select("msisdn", F.inline("usage"))

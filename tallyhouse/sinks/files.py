@@ -1,31 +1,45 @@
-"""Results delivered as a folder of files. Each writer replaces the earlier output at its path."""
+"""Results delivered as files in `<folder>/<name>`.
+
+Each writer replaces the earlier result of that name, leaves the rest of the folder alone, and
+returns the path that it wrote.
+"""
 
 from pyspark.sql import DataFrame
 
+# CSV with quoted line breaks cannot be split, so its files are kept small enough for one task each.
+CSV_ROWS_PER_FILE = 250_000
+
 
-def write_csv(rows: DataFrame, path: str, delimiter: str = ",") -> None:
+def write_csv(rows: DataFrame, folder: str, name: str, delimiter: str = ",") -> str:
     """Write CSV files with a header, keeping the white space in values."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
+    return _replace(
+        rows,
+        f"{folder}/{name}",
+        "csv",
         sep=delimiter,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=CSV_ROWS_PER_FILE,
     )
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, folder: str, name: str) -> str:
     """Write the column `line` as text files."""
-    lines.select("line").write.mode("overwrite").text(path)
+    return _replace(lines.select("line"), f"{folder}/{name}", "text")
 
 
-def write_json(rows: DataFrame, path: str) -> None:
+def write_json(rows: DataFrame, folder: str, name: str) -> str:
     """Write one JSON document per row and line, with null fields spelled out."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return _replace(rows, f"{folder}/{name}", "json", ignoreNullFields=False)
 
 
-def quarantine(rows: DataFrame, folder: str, name: str) -> None:
+def quarantine(rows: DataFrame, folder: str, name: str) -> str:
     """Set rejected rows aside as the Parquet table `<folder>/quarantine/<name>`."""
-    rows.write.parquet(f"{folder}/quarantine/{name}", mode="overwrite")
+    return _replace(rows, f"{folder}/quarantine/{name}", "parquet")
+
+
+def _replace(rows: DataFrame, path: str, file_format: str, **options: str | int | bool) -> str:
+    rows.write.save(path, file_format, mode="overwrite", **options)
+    return path

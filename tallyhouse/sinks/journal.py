@@ -1,6 +1,7 @@
 """Small durable notes about what has been written, kept beside the data."""
 
 import json
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +26,7 @@ class Load(NamedTuple):
 
 
 class Journal:
-    """Numbered JSON entries under `<folder>/_journal`, of which only the newest counts.
-
-    It has one writer at a time and any number of readers.
-    """
+    """Numbered JSON entries under `<folder>/_journal`, of which only the newest counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,10 +52,14 @@ class Journal:
         The numbers have gaps and need no shuffle. The rows' partitions and order must be fixed, as
         those of a micro-batch are, so that a repeated task numbers them in the same way.
         """
-        previous = self.latest()
-        first = previous.get("next_id", 1)
-        self.append(previous, next_id=first + rows.rdd.getNumPartitions() * _IDS_PER_PARTITION)
-        return F.monotonically_increasing_id() + first
+        span = rows.rdd.getNumPartitions() * _IDS_PER_PARTITION
+        while True:
+            previous = self.latest()
+            first = previous.get("next_id", 1)
+            # Several streams may draw from one journal; the one that loses a race draws again.
+            with suppress(FileExistsError):
+                self.append(previous, next_id=first + span)
+                return F.monotonically_increasing_id() + first
 
     def _path_after(self, entry: dict) -> str:
         return f"{self.folder}/{entry.get('entry', 0) + 1:012}.json"

@@ -29,9 +29,9 @@ def first_deliveries(
     when it comes again, so a batch is compared only with the ids from its own stretch of time.
     """
     seen = LogTable(messages.sparkSession, f"{folder}/seen_messages", SEEN_SCHEMA, by_day("broker_ts"))
-    # Decoding comes first because a decoded message is much smaller to shuffle than its body.
-    decoded = decode(messages.select(*SEEN_SCHEMA, "msg_value")).distinct()
-    with cached(without_matches(decoded, seen.read_around(messages, without=load), MESSAGE_ID)) as fresh:
+    distinct = messages.select(*SEEN_SCHEMA, "msg_value").distinct()
+    unseen = without_matches(distinct, seen.read_around(messages, without=load), MESSAGE_ID)
+    with cached(decode(unseen)) as fresh:
         yield fresh
         seen.append(fresh, load)
 

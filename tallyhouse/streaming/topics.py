@@ -6,7 +6,6 @@ which says what the message was made from and travels as a header.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +50,9 @@ class FolderTopics:
         offset = Journal(spark, self.path).new_ids(messages)
         partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "msg_value")), F.lit(self.partitions))
         placed = {"partition_no": partition, "msg_offset": offset, "broker_ts": time_literal(utc_now())}
-        draft = f"{self.path}/_drafts/{uuid4().hex}"
+        draft = f"{self.path}/_drafts/{load.source}"
         rows = messages.withColumns(placed).select(*MESSAGE_SCHEMA, F.col("topic").alias("to"))
-        rows.write.parquet(draft, partitionBy="to")
+        rows.write.parquet(draft, mode="overwrite", partitionBy="to")
         for name in filesystem.names(spark, f"{draft}/to=*"):
             target = f"{self.path}/{name.removeprefix('to=')}/{load.label}"
             if not filesystem.exists(spark, target):

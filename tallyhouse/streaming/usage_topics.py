@@ -18,7 +18,7 @@ from tallyhouse.sinks.partitioning import by_day, undivided
 from tallyhouse.streaming.inbox import first_deliveries, set_aside
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 from tallyhouse.streaming.topics import subscribe
-from tallyhouse.workspace import cached, new_folder, run_together
+from tallyhouse.workspace import cached, new_folder, run_together, spread
 
 MESSAGE_ORDER = {"broker_ts": "timestamp_ntz", "partition_no": "bigint", "msg_offset": "bigint"}
 TOTAL_NAMES = {
@@ -53,7 +53,7 @@ def cdr_topics_upsert(
         stored[feed.name].merge(accepted(decoded, feed, *MESSAGE_ORDER), newest, load)
 
     def route(batch: DataFrame, load: Load) -> None:
-        with cached(decode_messages(batch, FEEDS, event_rules)) as decoded:
+        with cached(decode_messages(spread(batch), FEEDS, event_rules)) as decoded:
             set_aside(decoded, load, out, REJECTED_MESSAGE)
             run_together(spark, [partial(upsert, decoded, feed, load) for feed in FEEDS])
 
@@ -157,7 +157,7 @@ def consumer_metrics(
             rows = deliveries.unionByName(_message_metrics(fresh), allowMissingColumns=True)
             table.merge(rows, _combined_metrics, load)
         per_topic = table.read()
-        write_json(per_topic, f"{out}/metrics/batch={load.number}")
+        write_json(per_topic, f"{out}/metrics", f"batch={load.number}")
         topics = [row.asDict() for row in per_topic.take(len(FEEDS))]
         report("consumer_metrics", batch=load.number, topics=topics)
 

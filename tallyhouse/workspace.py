@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate results, and how they run independent steps side by side.
+"""Where jobs keep intermediate results, and how they keep all cores busy.
 
 Everything that must outlive an executor goes to the shared folder that the cluster names in
 `spark.checkpoint.dir`.
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_SPREAD = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unnamed."""
@@ -62,6 +64,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan of few blocks over more tasks, ahead of work that costs far more than moving a row.
+
+    A scan with more partitions than there are cores is left as it is.
+    """
+    partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(partitions * _MAX_SPREAD, cores)) if 0 < partitions <= cores else rows
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps at once. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor() as pool:

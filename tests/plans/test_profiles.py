@@ -35,27 +35,29 @@ def path(tmp_path):
     return write_text(tmp_path / "profiles.csv", *PROFILES)
 
 
-def test_the_marketing_file_replaces_earlier_output(spark, path, out):
+def test_the_marketing_file_replaces_its_earlier_output_and_nothing_else(spark, path, tmp_path):
     for _ in range(2):
-        written = reports.write_marketing_file(spark, path, out)
-    assert read_text(out) == FORMATTED
+        written = reports.write_marketing_file(spark, path, str(tmp_path))
+    assert (tmp_path / "profiles.csv").exists()
+    assert read_text(tmp_path / "marketing_format") == FORMATTED
     assert_rows(written, [(line,) for line in FORMATTED])
 
 
 def test_gender_shares_round_halves_to_even(spark, path, out):
     eighths = [(gender, 1, Decimal("0.12")) for gender in ("", "MALE", "it's")]
     assert_rows(reports.write_gender_split(spark, path, out), [("Female", 5, Decimal("0.62")), *eighths])
-    assert read_text(out) == [r"('gender', {'': 0.12, 'Female': 0.62, 'MALE': 0.12, 'it\'s': 0.12})"]
+    (line,) = read_text(f"{out}/gender_totals")
+    assert line == r"('gender', {'': 0.12, 'Female': 0.62, 'MALE': 0.12, 'it\'s': 0.12})"
 
 
 def test_join_dates_are_counted_in_one_spelling(spark, path, out):
     assert_rows(reports.write_join_date_counts(spark, path, out), [("2020-08-31", 2)])
-    assert read_text(out) == ["('2020-08-31', 2)"]
+    assert read_text(f"{out}/customer_totals") == ["('2020-08-31', 2)"]
 
 
 def test_the_state_is_the_second_piece_of_the_address(spark, path, out):
     assert_rows(reports.write_state_counts(spark, path, out), [("OH", 2), ("Hill", 1)])
-    assert read_text(out) == ["('Hill', 1)", "('OH', 2)"]
+    assert read_text(f"{out}/state_totals") == ["('Hill', 1)", "('OH', 2)"]
 
 
 def test_all_reports_in_one_run(spark, path, out):

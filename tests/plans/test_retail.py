@@ -66,8 +66,9 @@ def test_result(spark, rough, job, sql):
 
 def test_purchases_per_day_and_gender_are_delivered_as_csv(spark, extracts, out):
     reports.report_daily_gender_purchases(spark, extracts.users, extracts.orders_csv, out, delimiter="|")
-    header = "date_purchased|gender|total_purchases"
-    assert read_text(out) == ["1999-12-31|male|2", "2000-01-02|female|2", "2000-01-02|male|2", header]
+    *lines, header = read_text(f"{out}/gender_purchases")
+    assert header == "date_purchased|gender|total_purchases"
+    assert lines == ["1999-12-31|male|2", "2000-01-02|female|2", "2000-01-02|male|2"]
 
 
 def test_a_users_purchases_multiply_repeated_rows(spark, extracts, out):

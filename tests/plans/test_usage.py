@@ -66,7 +66,7 @@ def test_a_statement_for_one_number_and_an_inclusive_range(spark, tables, out):
     tables.add("cdr_data", [download(at(59)), download(at(60)), download(at(61), msisdn="002")])
     tables.add("cdr_voice", [call(at(120), 89), call(at(120, seconds=1))])
     summaries.usage_statement(spark, tables.path, out, "001", "20240101010000", "20240101020000")
-    (document,) = map(json.loads, read_text(out))
+    (document,) = map(json.loads, read_text(f"{out}/statements"))
     assert list(document) == ["msisdn", "start_time", "end_time", "usage"]
     assert [list(entry.values()) for entry in document["usage"]] == [
         ["call", "voice", "2024-01-01 02:00:00", 89, "seconds"],

@@ -29,8 +29,8 @@ def test_csv_with_other_column_names_is_refused(spark, tmp_path):
 def test_csv_round_trip_keeps_awkward_text(spark, out):
     names = [" padded ", 'a "quote", a comma', "two\nlines", "back\\slash\\", "#hash", "é😀", None]
     rows = [(number, name, None) for number, name in enumerate(names)]
-    write_csv(frame(spark, rows, "id bigint, name string, day date"), out)
-    assert_rows(read_csv(spark, out, SCHEMA), rows)
+    path = write_csv(frame(spark, rows, "id bigint, name string, day date"), out, "names")
+    assert_rows(read_csv(spark, path, SCHEMA), rows)
 
 
 def test_documents_may_hold_numbers_as_text(spark, tmp_path):
