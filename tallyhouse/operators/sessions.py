@@ -84,7 +84,10 @@ def bursts(events: DataFrame, key: str, time: str, max_gap: timedelta, sums: Seq
 
 
 def join_spans(spans: DataFrame, key: str, max_gap: timedelta, sums: Sequence[str] = ()) -> DataFrame:
-    """Join a key's bursts or sessions wherever they overlap or lie at most `max_gap` apart."""
+    """Join a key's bursts or sessions wherever they overlap or lie at most `max_gap` apart.
+
+    A key has about one span per `max_gap` of time at most, so even the busiest fits into one window.
+    """
     window = Window.partitionBy(key).orderBy("start", "end")
     reached = F.max("end").over(window.rowsBetween(Window.unboundedPreceding, -1))
     session = _session_number(F.col("start") - reached <= F.lit(max_gap), window)
@@ -93,7 +96,10 @@ def join_spans(spans: DataFrame, key: str, max_gap: timedelta, sums: Sequence[st
 
 
 def silences(events: DataFrame, key: str, time: str, max_gap: timedelta) -> DataFrame:
-    """The pauses of more than `max_gap` between a key's neighbouring events, as (key, start, end)."""
+    """The pauses of more than `max_gap` between a key's neighbouring events, as (key, start, end).
+
+    The window sees only a key's bursts, so it stays short however many events the key has.
+    """
     last_heard = F.lag("end").over(Window.partitionBy(key).orderBy("start"))
     pauses = bursts(events, key, time, max_gap).select(key, last_heard, "start").toDF(key, "start", "end")
     return pauses.where(F.col("end") - F.col("start") > F.lit(max_gap))

@@ -14,9 +14,9 @@ from tallyhouse.plans.crm.history import number_timeline
 from tallyhouse.plans.usage.costs import hourly_costs
 from tallyhouse.plans.usage.records import billable, event_date, read_usage, subscriber_totals, usage_totals
 from tallyhouse.schemas import DEVICE_FIELDS
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import materialize, new_folder
+from tallyhouse.workspace import materialize
 
 
 def running_balances(changes: DataFrame, log: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def crm_running_balance(
 ) -> DataFrame:
     """Rebuild the prepared table of hourly running balances in WAK, with owner and device."""
     changes, ticks = read_table(spark, tables, "crm_changes"), read_table(spark, tables, "forex_raw")
-    table = PreparedTable(spark, out or new_folder(spark, "running_balance"))
-    return table.replace(running_balances(changes, read_usage(spark, tables), ticks), run_time)
+    balances = running_balances(changes, read_usage(spark, tables), ticks)
+    return rebuild(balances, out, "running_balances", run_time)
 
 
 def usage_by_owner(spark: SparkSession, tables: str) -> DataFrame:

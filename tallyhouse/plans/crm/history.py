@@ -10,9 +10,8 @@ from tallyhouse.operators.intervals import strongest_claims
 from tallyhouse.operators.ordered import Running, running
 from tallyhouse.plans.crm.current import DELETE, changes_of
 from tallyhouse.schemas import ACCOUNT_FIELDS
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import new_folder
 
 
 def _account_changes(changes: DataFrame, *fields: str) -> DataFrame:
@@ -62,5 +61,5 @@ def crm_account_history(
     spark: SparkSession, tables: str, out: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Rebuild the table of account versions and the time during which each was valid."""
-    table = PreparedTable(spark, out or new_folder(spark, "account_history"))
-    return table.replace(account_versions(read_table(spark, tables, "crm_changes")), run_time)
+    versions = account_versions(read_table(spark, tables, "crm_changes"))
+    return rebuild(versions, out, "account_history", run_time)

@@ -11,9 +11,9 @@ from tallyhouse.plans.ledger.rules import DEFAULT_TODAY, accepted, judge_expense
 from tallyhouse.schemas import TABLES
 from tallyhouse.sinks.files import quarantine
 from tallyhouse.sinks.log_table import LogTable
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import checkpoint, new_folder, run_together
+from tallyhouse.workspace import materialize, new_folder, run_together
 
 PERSON_SCHEMA = {"email": "string", "display_name": "string", "first_seen_in": "string"}
 ADDRESS_COLUMNS = {"expenses": "person", "payment_requests": "payer", "payments": "payer"}
@@ -57,7 +57,7 @@ def ledger_request_admission(spark: SparkSession, tables: str, out: str | None =
     """Judge the payment requests in order of submission and store the accepted ones."""
     out = out or new_folder(spark, "request_admission")
     requests, expenses = read_table(spark, tables, "payment_requests"), read_table(spark, tables, "expenses")
-    judged = checkpoint(judge_requests(requests, expenses))
-    store = partial(PreparedTable(spark, f"{out}/accepted_requests").replace, accepted(judged))
+    judged = materialize(judge_requests(requests, expenses))
+    store = partial(rebuild, accepted(judged), out, "accepted_requests")
     run_together(spark, [store, partial(quarantine, rejected(judged), out, "payment_requests")])
     return judged.select("request_id", "expense_id", "status", "accepted_total")

@@ -20,7 +20,7 @@ from tallyhouse.plans.ledger.rules import (
 )
 from tallyhouse.plans.ledger.statements import person_balances, read_books, with_expense
 from tallyhouse.sinks.files import quarantine
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import materialize, new_folder, run_together
 
@@ -59,14 +59,14 @@ def ledger_settlement_run(
     stored_expenses, stored_requests, *_ = run_together(
         spark,
         [
-            partial(PreparedTable(spark, f"{out}/settled_expenses").replace, accepted(expenses)),
-            partial(PreparedTable(spark, f"{out}/settled_requests").replace, paid_requests),
-            partial(quarantine, rejected(expenses), out, "expenses"),
-            partial(quarantine, rejected(requests), out, "payment_requests"),
-            partial(quarantine, rejected(payments), out, "payments"),
+            partial(rebuild, accepted(expenses), out, "settled_expenses"),
+            partial(rebuild, paid_requests, out, "settled_requests"),
+            partial(quarantine, rejected(expenses), out, "unsettled_expenses"),
+            partial(quarantine, rejected(requests), out, "unsettled_requests"),
+            partial(quarantine, rejected(payments), out, "unsettled_payments"),
         ],
     )
-    return PreparedTable(spark, f"{out}/positions").replace(positions(stored_expenses, stored_requests))
+    return rebuild(positions(stored_expenses, stored_requests), out, "positions")
 
 
 def ledger_debt_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,9 +39,10 @@ def landing_file_audit(spark: SparkSession, tables: str, out: str | None = None)
 
 def message_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep every usage message that cannot be billed, once, with the reason and its original body."""
+    out = out or new_folder(spark, "bad_messages")
     messages = spread(read_table(spark, tables, "topic_messages"))
     rejected = decode_messages(messages, BILLING_FEEDS, billing_rules).dropna(subset="reason")
-    table = LogTable(spark, f"{out or new_folder(spark, 'bad_messages')}/quarantine", REJECTED_MESSAGE)
+    table = LogTable(spark, f"{out}/quarantine/usage_messages", REJECTED_MESSAGE)
     table.append_absent(rejected, MESSAGE_ID)
     return table.read()
 

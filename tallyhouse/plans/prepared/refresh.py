@@ -10,28 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_now
-from tallyhouse.plans.crm.billing import crm_running_balance
-from tallyhouse.plans.forex.indicators import forex_indicator_layer
-from tallyhouse.plans.usage.summaries import usage_rollup_15_30_60
-from tallyhouse.plans.usage.towers import tower_sessions
+from tallyhouse.plans.crm.billing import running_balances
+from tallyhouse.plans.forex.indicators import indicators
+from tallyhouse.plans.usage.records import usage_log
+from tallyhouse.plans.usage.summaries import usage_rollup
+from tallyhouse.plans.usage.towers import data_sessions
 from tallyhouse.reporting import report
 from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import checkpoint, new_folder, run_together
 
 
 class Layer(NamedTuple):
-    """The job that builds a layer, and the columns that say whom and when a row is about."""
+    """How a layer is built from raw tables, and the columns that say whom and when a row is about."""
 
-    build: Callable[[SparkSession, str, str, datetime], DataFrame]
+    inputs: Sequence[str]
+    build: Callable[..., DataFrame]
     subject: str
     time: str
 
 
 LAYERS = {
-    "cdr_data_1": Layer(usage_rollup_15_30_60, "msisdn", "bucket_start"),
-    "cdr_data_2": Layer(tower_sessions, "msisdn", "session_start"),
-    "crm_data_1": Layer(crm_running_balance, "account_id", "hour_start"),
-    "forex_data_1": Layer(forex_indicator_layer, "pair_name", "bar_time"),
+    "cdr_data_1": Layer(
+        inputs=["cdr_data", "cdr_voice"],
+        build=lambda data, voice: usage_rollup(usage_log(data, voice)),
+        subject="msisdn",
+        time="bucket_start",
+    ),
+    "cdr_data_2": Layer(inputs=["cdr_data"], build=data_sessions, subject="msisdn", time="session_start"),
+    "crm_data_1": Layer(
+        inputs=["crm_changes", "cdr_data", "cdr_voice", "forex_raw"],
+        build=lambda changes, data, voice, ticks: running_balances(changes, usage_log(data, voice), ticks),
+        subject="account_id",
+        time="hour_start",
+    ),
+    "forex_data_1": Layer(inputs=["forex_raw"], build=indicators, subject="pair_name", time="bar_time"),
 }
 
 
@@ -54,22 +67,25 @@ def prepared_layers_refresh(
     schema: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Rebuild the named layers as `<out>/<layer>` and describe what is stored.
+    """Rebuild the named layers as `<out>/prepared_layers/<layer>` and describe what is stored.
 
     With `schema`, each is also published as the catalog table `<schema>.<layer>`. A layer that
     fails keeps its earlier table and does not stop the others; its error is raised at the end.
     """
     if not layers or set(layers) - set(LAYERS):
         raise ValueError(f"cannot build {list(layers)}; choose from {list(LAYERS)}")
-    out, run_time = out or new_folder(spark, "prepared_layers"), run_time or utc_now()
+    folder = f"{out or new_folder(spark, 'refresh')}/prepared_layers"
+    run_time = run_time or utc_now()
     if schema:
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({schema}) LOCATION {out}", schema=schema, out=out)
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {path}", name=schema, path=folder)
 
     def refresh(name: str) -> DataFrame:
+        layer, table = LAYERS[name], PreparedTable(spark, f"{folder}/{name}")
         try:
-            stored = LAYERS[name].build(spark, tables, f"{out}/{name}", run_time)
+            inputs = [read_table(spark, tables, raw) for raw in layer.inputs]
+            stored = table.replace(layer.build(*inputs), run_time)
             if schema:
-                PreparedTable(spark, f"{out}/{name}").register(f"{schema}.{name}")
+                table.register(f"{schema}.{name}")
         except Exception as error:
             report("layer_failed", logging.ERROR, layer=name, error=error)
             raise

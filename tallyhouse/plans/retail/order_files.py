@@ -10,7 +10,6 @@ from tallyhouse.functions.text import empty_as_null, strip
 from tallyhouse.operators.quality import first_broken
 from tallyhouse.reporting import report
 from tallyhouse.sources.files import read_lines
-from tallyhouse.workspace import checkpoint
 
 HEADER = ["Order", "User"]
 
@@ -41,7 +40,7 @@ def parse_order_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
 
 def load_order_files(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """Read order files as (file_name, order_no, user_name) and report their malformed lines."""
-    lines = checkpoint(parse_order_lines(read_lines(spark, path), delimiter))
+    lines = parse_order_lines(read_lines(spark, path), delimiter)
     malformed = lines.where(F.col("skipped") == "malformed").count()
     report("order_files_read", logging.WARNING if malformed else logging.INFO, path=path, malformed=malformed)
     return lines.where(F.col("skipped").isNull()).drop("skipped")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.retail.sales import purchases_by_gender, purchases_by_user, store_sales
 from tallyhouse.schemas import TABLES
 from tallyhouse.sinks.files import write_csv
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.sources.files import object_path, read_csv, read_documents, read_parquet
 
 
@@ -72,4 +72,4 @@ def load_day_store_sales(
         _orders_of_day(spark, orders, day),
         read_documents(spark, stores, TABLES["shop_stores"]),
     )
-    return PreparedTable(spark, f"{out}/sales_aggregated").replace(sales)
+    return rebuild(sales, out, "sales_aggregated")

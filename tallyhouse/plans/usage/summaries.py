@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import MINUTE, hour_start, time_literal, time_text
 from tallyhouse.plans.usage.records import billable, read_usage
 from tallyhouse.sinks.files import write_json
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.workspace import new_folder
 
 ROLLUP_MINUTES = (15, 30, 60)
@@ -51,8 +51,7 @@ def usage_rollup_15_30_60(
     spark: SparkSession, tables: str, out: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Rebuild the prepared table of usage per quarter of an hour, half hour and hour."""
-    table = PreparedTable(spark, out or new_folder(spark, "usage_rollup"))
-    return table.replace(usage_rollup(read_usage(spark, tables)), run_time)
+    return rebuild(usage_rollup(read_usage(spark, tables)), out, "usage_rollup", run_time)
 
 
 def statements(log: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import hour_start
 from tallyhouse.operators.sessions import stays
 from tallyhouse.plans.usage.records import DATA, billable, read_usage
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import new_folder
 
 SESSION_GAP = timedelta(minutes=10)
 MIN_INTERACTIONS = 3
@@ -35,6 +34,13 @@ def sessions(log: DataFrame, max_gap: timedelta | None, min_interactions: int) -
     return as_sessions(stays(tower_visits(log), "msisdn", "tower_id", max_gap, min_interactions))
 
 
+def data_sessions(
+    records: DataFrame, max_gap: timedelta = SESSION_GAP, min_interactions: int = MIN_INTERACTIONS
+) -> DataFrame:
+    """The `sessions` of raw data records."""
+    return sessions(DATA.in_common_shape(records), max_gap, min_interactions)
+
+
 def tower_sessions(
     spark: SparkSession,
     tables: str,
@@ -44,10 +50,8 @@ def tower_sessions(
     min_interactions: int = MIN_INTERACTIONS,
 ) -> DataFrame:
     """Rebuild the prepared table of closely spaced data records on one tower; newest come first."""
-    log = DATA.in_common_shape(read_table(spark, tables, DATA.name))
-    table = PreparedTable(spark, out or new_folder(spark, "tower_sessions"))
-    stored = table.replace(sessions(log, max_gap, min_interactions), run_time)
-    return stored.orderBy(F.desc("session_start"))
+    found = data_sessions(read_table(spark, tables, DATA.name), max_gap, min_interactions)
+    return rebuild(found, out, "tower_sessions", run_time).orderBy(F.desc("session_start"))
 
 
 def tower_runs(spark: SparkSession, tables: str, min_interactions: int = MIN_INTERACTIONS) -> DataFrame:
@@ -69,4 +73,4 @@ def tower_sessions_hourly(
             F.max("session_end").alias("session_end"),
         )
     )
-    return PreparedTable(spark, out or new_folder(spark, "hourly_sessions")).replace(hourly, run_time)
+    return rebuild(hourly, out, "hourly_tower_sessions", run_time)

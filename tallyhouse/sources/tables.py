@@ -32,9 +32,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader whose batches are bounded by a number of files, or else by size."""
+    # By default Spark ignores a new file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def stream_parquet(

@@ -14,9 +14,9 @@ from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_id_range
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
 from tallyhouse.streaming.topics import open_topics
-from tallyhouse.workspace import new_folder, run_together
+from tallyhouse.workspace import run_together
 
 TOPIC_PREFIX = "crm.crm_system."
 CRM_TOPICS = [TOPIC_PREFIX + table for table in SOURCE_TABLES]
@@ -70,15 +70,15 @@ def crm_changes_to_topics(
     spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Publish the change log, by default to `<out>/topics`, and return the topics' decoded changes."""
-    out = out or new_folder(spark, "crm_topics")
-    topics = open_topics(broker or f"{out}/topics")
+    stage = Stage(spark, "crm_topics", out)
+    topics = open_topics(broker or f"{stage.out}/topics")
     changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
-    run_stream(encode_changes(changes), out, topics.publish, pace)
+    stage.run(encode_changes(changes), topics.publish, pace)
     return flatten_changes(decode_changes(topics.read(spark, CRM_TOPICS)))
 
 
 def _replica(spark: SparkSession, folder: str, table: str) -> MergedTable:
-    return MergedTable(spark, f"{folder}/{table}", REPLICA_SCHEMA, by_id_range("row_key"))
+    return MergedTable(spark, f"{folder}/replica/{table}", REPLICA_SCHEMA, by_id_range("row_key"))
 
 
 def read_replica(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -94,8 +94,8 @@ def crm_change_replication(
     Snapshot reads are changes like any other. A deleted row stays behind as a marker, so that an
     older change that arrives after the delete cannot bring it back.
     """
-    out = out or new_folder(spark, "crm_replica")
-    replicas = {name: _replica(spark, out, name) for name in SOURCE_TABLES}
+    stage = Stage(spark, "crm_replica", out)
+    replicas = {name: _replica(spark, stage.out, name) for name in SOURCE_TABLES}
     newest = partial(latest, keys=["row_key"], order=["lsn"])
 
     def apply(batch: DataFrame, load: Load) -> None:
@@ -109,8 +109,9 @@ def crm_change_replication(
         changes = decode_changes(open_topics(broker).subscribe(spark, CRM_TOPICS, pace.batch_size))
     else:
         changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
-    run_stream(changes.drop("before", "ts_ms"), out, apply, pace)
+    stage.run(changes.drop("before", "ts_ms"), apply, pace)
     copies = [
-        read_replica(spark, out, name).select(F.lit(name).alias("source_table"), "*") for name in replicas
+        read_replica(spark, stage.out, name).select(F.lit(name).alias("source_table"), "*")
+        for name in replicas
     ]
     return reduce(DataFrame.unionByName, copies)

@@ -14,6 +14,7 @@ from tallyhouse.sinks.files import quarantine
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.partitioning import by_day
+from tallyhouse.streaming.runner import Stage
 from tallyhouse.workspace import cached
 
 SEEN_SCHEMA = {name: TABLES["topic_messages"][name] for name in (*MESSAGE_ID, "broker_ts")}
@@ -21,14 +22,14 @@ SEEN_SCHEMA = {name: TABLES["topic_messages"][name] for name in (*MESSAGE_ID, "b
 
 @contextmanager
 def first_deliveries(
-    messages: DataFrame, decode: Callable[[DataFrame], DataFrame], load: Load, folder: str
+    messages: DataFrame, decode: Callable[[DataFrame], DataFrame], load: Load, stage: Stage
 ) -> Iterator[DataFrame]:
     """The messages of a batch that no other load has delivered, each once, decoded and cached.
 
-    Their ids are remembered for good in `<folder>/seen_messages`. A message keeps its broker time
-    when it comes again, so a batch is compared only with the ids from its own stretch of time.
+    The stage remembers their ids for good. A message keeps its broker time when it comes again, so a
+    batch is compared only with the ids from its own stretch of time.
     """
-    seen = LogTable(messages.sparkSession, f"{folder}/seen_messages", SEEN_SCHEMA, by_day("broker_ts"))
+    seen = LogTable(stage.spark, f"{stage.state}/seen_messages", SEEN_SCHEMA, by_day("broker_ts"))
     distinct = messages.select(*SEEN_SCHEMA, "msg_value").distinct()
     unseen = without_matches(distinct, seen.read_around(messages, without=load), MESSAGE_ID)
     with cached(decode(unseen)) as fresh:
@@ -36,8 +37,8 @@ def first_deliveries(
         seen.append(fresh, load)
 
 
-def set_aside(judged: DataFrame, load: Load, folder: str, schema: Schema) -> None:
-    """Write the rows that have a `reason` to `<folder>/quarantine` and log the batch's counts.
+def set_aside(judged: DataFrame, load: Load, stage: Stage, schema: Schema) -> None:
+    """Write the rows that have a `reason` to `<out>/quarantine/<stage>` and log the batch's counts.
 
     This reads the whole batch once, so call it first: it then fills the cache for the other steps.
     """
@@ -45,6 +46,7 @@ def set_aside(judged: DataFrame, load: Load, folder: str, schema: Schema) -> Non
     counted = judged.observe(
         counts, F.count_if(F.isnull("reason")).alias("processed"), F.count("reason").alias("skipped")
     )
-    quarantine(counted.where(F.isnotnull("reason")).select(*schema), folder, f"load={load.label}")
+    rejected = counted.where(F.isnotnull("reason")).select(*schema)
+    quarantine(rejected, stage.out, f"{stage.name}/load={load.label}")
     level = logging.WARNING if counts.get["skipped"] else logging.INFO
-    report("records_processed", level, stage=folder, batch=load.number, **counts.get)
+    report("records_processed", level, stage=stage.name, batch=load.number, **counts.get)

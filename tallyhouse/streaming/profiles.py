@@ -12,8 +12,7 @@ from tallyhouse.plans.profiles.reports import report_items
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
-from tallyhouse.workspace import new_folder
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
 
 COUNTS_SCHEMA = {"window_start": "timestamp_ntz", "gender": "string", "profiles": "bigint"}
 
@@ -26,8 +25,8 @@ def stream_profile_gender_counts(
     length: timedelta = MINUTE,
 ) -> DataFrame:
     """Keep the number of profiles per gender in fixed windows of the time their files landed."""
-    out = out or new_folder(spark, "profile_counts")
-    table = MergedTable(spark, f"{out}/gender_counts", COUNTS_SCHEMA, by_day("window_start"))
+    stage = Stage(spark, "profile_counts", out)
+    table = MergedTable(spark, f"{stage.out}/gender_counts", COUNTS_SCHEMA, by_day("window_start"))
     profiles = (
         stream_table(spark, tables, "landing_lines", pace.batch_size)
         .where(F.col("feed") == "profiles")
@@ -36,5 +35,5 @@ def stream_profile_gender_counts(
         .dropna(subset="gender")
     )
     add_up = partial(totals, keys=["window_start", "gender"])
-    run_stream(profiles, out, lambda batch, load: table.merge(batch, add_up, load), pace)
+    stage.run(profiles, lambda batch, load: table.merge(batch, add_up, load), pace)
     return table.read()

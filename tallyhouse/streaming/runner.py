@@ -11,13 +11,18 @@ from dataclasses import dataclass
 from datetime import timedelta
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import filesystem
 from tallyhouse.functions.times import interval_text
 from tallyhouse.reporting import report
 from tallyhouse.sinks.journal import Load
+from tallyhouse.workspace import new_folder
+
+# Stores a micro-batch. After a failure Spark delivers the last batch again as the same load, so a
+# handler must write in a way that can be repeated.
+Handler = Callable[[DataFrame, Load], object]
 
 _POLL_SECONDS = 0.5
 
@@ -27,7 +32,7 @@ class Pace:
     """How a stream runs. By default it works off what has arrived and then returns.
 
     With an `interval` it keeps looking for input that often until `stop` is set. `batch_size`
-    limits a batch to that many files, or to that many messages when they come from a broker.
+    limits a batch to that many files, or to that many messages when they come from Kafka.
     """
 
     batch_size: int | None = None
@@ -38,47 +43,51 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, Load], None]) -> DataStreamWriter:
-    """A stage that hands every micro-batch to `handle`.
+class Stage:
+    """One streaming query. Its name keeps its state apart from other stages in the same `out`."""
 
-    After a failure Spark delivers the last batch again as the same load, so `handle` must write
-    in a way that can be repeated.
-    """
-    checkpoint = f"{folder}/_checkpoint"
+    def __init__(self, spark: SparkSession, name: str, out: str | None):
+        self.spark = spark
+        self.name = name
+        self.out = out or new_folder(spark, name)
+        self.state = f"{self.out}/_streams/{name}"
+
+    def writer(self, stream: DataFrame, handle: Handler) -> DataStreamWriter:
+        """A writer for `run_stages` that hands every micro-batch to `handle`."""
+        checkpoint = f"{self.state}/checkpoint"
 
-    def process(batch: DataFrame, number: int) -> None:
-        metadata = json.loads(filesystem.read_small_file(batch.sparkSession, f"{checkpoint}/metadata"))
-        handle(batch, Load(metadata["id"], number))
-        report("batch_stored", folder=folder, batch=number)
+        def process(batch: DataFrame, number: int) -> None:
+            query_id = json.loads(filesystem.read_small_file(self.spark, f"{checkpoint}/metadata"))["id"]
+            handle(batch, Load(query_id, number))
+            report("batch_stored", stage=self.name, batch=number)
 
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
+    def run(self, stream: DataFrame, handle: Handler, pace: Pace) -> None:
+        """Run this stage on its own."""
+        run_stages([self.writer(stream, handle)], pace)
 
-def run_stages(stages: Sequence[DataStreamWriter], pace: Pace) -> None:
+
+def run_stages(writers: Sequence[DataStreamWriter], pace: Pace) -> None:
     """Run stages that may feed each other, listed upstream first.
 
     Before returning, each works off all that has arrived, so a shutdown leaves nothing in between.
     """
     if pace.interval is not None:
-        _run_until_stopped(stages, pace.interval, pace.stop or Event())
-    for stage in stages:
-        query = stage.trigger(availableNow=True).start()
+        _run_until_stopped(writers, pace.interval, pace.stop or Event())
+    for writer in writers:
+        query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
-def run_stream(stream: DataFrame, folder: str, handle: Callable[[DataFrame, Load], None], pace: Pace) -> None:
-    """Run a single `each_batch` stage."""
-    run_stages([each_batch(stream, folder, handle)], pace)
-
-
-def _run_until_stopped(stages: Sequence[DataStreamWriter], interval: timedelta, stop: Event) -> None:
+def _run_until_stopped(writers: Sequence[DataStreamWriter], interval: timedelta, stop: Event) -> None:
     queries = []
     try:
-        for stage in stages:
-            queries.append(stage.trigger(processingTime=interval_text(interval)).start())
+        for writer in writers:
+            queries.append(writer.trigger(processingTime=interval_text(interval)).start())
         while all(query.isActive for query in queries) and not stop.is_set():
             stop.wait(_POLL_SECONDS)
         for query in queries:

@@ -16,8 +16,8 @@ from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
-from tallyhouse.workspace import new_folder, run_together
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
+from tallyhouse.workspace import run_together
 
 CALL = ("msisdn", "start_time", "tower_id", "call_type", "dest_nr", "call_duration_sec")
 CALL_SCHEMA = {name: TABLES[VOICE.name][name] for name in CALL}
@@ -43,10 +43,10 @@ def stream_usage_dedup(
     spark: SparkSession, tables: str, out: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store every call once, however long after its first arrival a sender delivers it again."""
-    out = out or new_folder(spark, "distinct_calls")
-    table = LogTable(spark, f"{out}/calls", CALL_SCHEMA, by_day(VOICE.time))
+    stage = Stage(spark, "distinct_calls", out)
+    table = LogTable(spark, f"{stage.out}/calls", CALL_SCHEMA, by_day(VOICE.time))
     calls = stream_table(spark, tables, VOICE.name, pace.batch_size).dropna(subset=["msisdn", VOICE.time])
-    run_stream(calls.select(*CALL), out, lambda batch, _: table.append_absent(batch, CALL), pace)
+    stage.run(calls.select(*CALL), lambda batch, _: table.append_absent(batch, CALL), pace)
     return table.read().withColumn("call_duration_sec", F.col("call_duration_sec").try_cast("int"))
 
 
@@ -76,10 +76,10 @@ def stream_daily_cost_wak(
     A late tick changes its hour's rate. Every batch therefore logs its usage and quotes per hour,
     and each day that gets a record or a tick is priced again from those logs.
     """
-    out = out or new_folder(spark, "daily_cost")
-    usage = LogTable(spark, f"{out}/hourly_usage", HOURLY_SCHEMA, by_day("hour_start"))
-    quotes = LogTable(spark, f"{out}/hourly_quotes", QUOTE_SUMS, by_day("hour_start"))
-    costs = MergedTable(spark, f"{out}/daily_cost", DAILY_SCHEMA, by_day("event_date"))
+    stage = Stage(spark, "daily_cost", out)
+    usage = LogTable(spark, f"{stage.out}/hourly_usage", HOURLY_SCHEMA, by_day("hour_start"))
+    quotes = LogTable(spark, f"{stage.out}/hourly_quotes", QUOTE_SUMS, by_day("hour_start"))
+    costs = MergedTable(spark, f"{stage.out}/daily_cost", DAILY_SCHEMA, by_day("event_date"))
 
     def reprice(batch: DataFrame, load: Load) -> None:
         hourly = totals(batch.dropna(subset="msisdn").select(*HOURLY_SCHEMA), list(HOURLY_KEYS))
@@ -94,5 +94,5 @@ def stream_daily_cost_wak(
     )
     ticks = stream("forex_raw").select("tick_ts", "pair_name", "bid_price", "ask_price")
     # One query reads all three streams, so the daily costs have a single writer.
-    run_stream(records.unionByName(ticks, allowMissingColumns=True), out, reprice, pace)
+    stage.run(records.unionByName(ticks, allowMissingColumns=True), reprice, pace)
     return costs.read()

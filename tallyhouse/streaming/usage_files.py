@@ -34,7 +34,7 @@ from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.landing import watch_landing
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.inbox import set_aside
-from tallyhouse.streaming.runner import CATCH_UP, Pace, each_batch, run_stages, run_stream
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage, run_stages
 from tallyhouse.streaming.topics import Topics, open_topics
 from tallyhouse.workspace import cached, run_together
 
@@ -55,20 +55,23 @@ def persist_landed_records(
     Other lines are quarantined with their file's name. Returns the records of both tables, which
     the batch jobs read when they are given `out` as their `tables`.
     """
+    stage = Stage(spark, "persist_records", out)
     tables = [record_table(spark, out, feed) for feed in FEEDS]
 
     def store(lines: DataFrame, load: Load) -> None:
         with cached(decode_lines(lines, table_rules)) as decoded:
-            set_aside(decoded, load, out, REJECTED_LINE)
+            set_aside(decoded, load, stage, REJECTED_LINE)
             stamped = decoded.withColumn("created_at", time_literal(utc_now()))
             records = [accepted(stamped, feed, "created_at") for feed in FEEDS]
             run_together(spark, [partial(table.append, rows, load) for table, rows in zip(tables, records)])
 
-    run_stream(watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end), out, store, pace)
+    stage.run(watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end), store, pace)
     return all_records(*(table.read() for table in tables))
 
 
-def _publishing_stage(lines: DataFrame, topics: Topics, folder: str) -> DataStreamWriter:
+def _publishing_stage(lines: DataFrame, topics: Topics, out: str) -> DataStreamWriter:
+    stage = Stage(lines.sparkSession, "publish_records", out)
+
     def publish(batch: DataFrame, load: Load) -> None:
         encoded = encode_lines(batch)
         messages = encoded.where(F.isnull("reason")).select(
@@ -78,9 +81,9 @@ def _publishing_stage(lines: DataFrame, topics: Topics, folder: str) -> DataStre
             F.col("file_name").alias("origin"),
         )
         send = partial(topics.publish, messages, load)
-        run_together(batch.sparkSession, [send, partial(set_aside, encoded, load, folder, REJECTED_LINE)])
+        run_together(batch.sparkSession, [send, partial(set_aside, encoded, load, stage, REJECTED_LINE)])
 
-    return each_batch(lines, folder, publish)
+    return stage.writer(lines, publish)
 
 
 def publish_landed_records(
@@ -121,15 +124,17 @@ def _priced_totals(rows: DataFrame) -> DataFrame:
     return sums.withColumn("cost_zar", usage_cost(F.col("category"), F.col("total")))
 
 
-def _summary_stage(messages: DataFrame, store: MergedTable, folder: str) -> DataStreamWriter:
+def _summary_stage(messages: DataFrame, store: MergedTable, out: str) -> DataStreamWriter:
+    stage = Stage(messages.sparkSession, "summarise_records", out)
+
     def add(batch: DataFrame, load: Load) -> None:
         with cached(decode_messages(batch, BILLING_FEEDS, billing_rules)) as decoded:
-            set_aside(decoded, load, folder, REJECTED_MESSAGE)
+            set_aside(decoded, load, stage, REJECTED_MESSAGE)
             log = usage_log(*(accepted(decoded, feed) for feed in BILLING_FEEDS))
             counted = log.select("*", event_date(), F.lit(1).alias("records"), F.col("amount").alias("total"))
             store.merge(counted, _priced_totals, load)
 
-    return each_batch(messages, folder, add)
+    return stage.writer(messages, add)
 
 
 def run_usage_chain(
@@ -142,14 +147,14 @@ def run_usage_chain(
 ) -> DataFrame:
     """Run landed files to topics and topics to daily totals, and return the stored totals.
 
-    The stages have their own checkpoint and quarantine, under `<out>/publish` and `<out>/summarise`.
+    Each stage has its own checkpoint and quarantine, so it resumes on its own after a stop.
     `look_up_daily_usage` reads single subscribers from the totals.
     """
     topics, store = open_topics(broker or f"{out}/topics"), daily_usage_store(spark, out)
     lines = watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end)
     stages = [
-        _publishing_stage(lines, topics, f"{out}/publish"),
-        _summary_stage(topics.subscribe(spark, FEED_NAMES), store, f"{out}/summarise"),
+        _publishing_stage(lines, topics, out),
+        _summary_stage(topics.subscribe(spark, FEED_NAMES), store, out),
     ]
     run_stages(stages, pace)
     return store.read()

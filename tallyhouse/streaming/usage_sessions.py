@@ -20,8 +20,8 @@ from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
-from tallyhouse.workspace import new_folder, run_together
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
+from tallyhouse.workspace import run_together
 
 _SPAN = {"start": "timestamp_ntz", "end": "timestamp_ntz"}
 ACTIVITY_SUMS = ("records", "total_bytes")
@@ -49,8 +49,8 @@ def stream_activity_sessions(
     max_gap: timedelta = SESSION_GAP,
 ) -> DataFrame:
     """Keep each subscriber's sessions of data use, which end after more than `max_gap` of quiet."""
-    out = out or new_folder(spark, "activity_sessions")
-    table = MergedTable(spark, f"{out}/activity_sessions", ACTIVITY_SCHEMA, by_day("end"))
+    stage = Stage(spark, "activity_sessions", out)
+    table = MergedTable(spark, f"{stage.out}/activity_sessions", ACTIVITY_SCHEMA, by_day("end"))
 
     def extend(batch: DataFrame, load: Load) -> None:
         days = _days_from(table, batch, F.col("event_time") - max_gap)
@@ -58,7 +58,7 @@ def stream_activity_sessions(
         table.replace(days, join_spans(spans, "msisdn", max_gap, ACTIVITY_SUMS), load)
 
     records = _data_records(spark, tables, pace).select("msisdn", "event_time", F.lit(1), "amount")
-    run_stream(records.toDF("msisdn", "event_time", *ACTIVITY_SUMS), out, extend, pace)
+    stage.run(records.toDF("msisdn", "event_time", *ACTIVITY_SUMS), extend, pace)
     return table.read().withColumnsRenamed({"start": "session_start", "end": "last_event"})
 
 
@@ -107,9 +107,9 @@ def stream_tower_sessions(
     """
     if min_interactions < 1:
         raise ValueError("a session has at least one interaction")
-    out = out or new_folder(spark, "live_tower_sessions")
-    table = MergedTable(spark, f"{out}/tower_sessions", STAY_SCHEMA, by_day("end"))
-    sightings = LogTable(spark, f"{out}/tower_sightings", SIGHTING_SCHEMA, by_day("event_time"))
+    stage = Stage(spark, "live_tower_sessions", out)
+    table = MergedTable(spark, f"{stage.out}/live_tower_sessions", STAY_SCHEMA, by_day("end"))
+    sightings = LogTable(spark, f"{stage.out}/tower_sightings", SIGHTING_SCHEMA, by_day("event_time"))
 
     def correct(batch: DataFrame, load: Load) -> None:
         days = _days_from(sightings, batch, F.col("event_time") - max_gap * min_interactions)
@@ -118,5 +118,5 @@ def stream_tower_sessions(
         replace = partial(table.replace, days, corrected, load)
         run_together(spark, [replace, partial(sightings.append, batch, load)])
 
-    run_stream(_data_records(spark, tables, pace).select(*SIGHTING_SCHEMA).dropna(), out, correct, pace)
+    stage.run(_data_records(spark, tables, pace).select(*SIGHTING_SCHEMA).dropna(), correct, pace)
     return as_sessions(table.read())

@@ -16,9 +16,9 @@ from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day, undivided
 from tallyhouse.streaming.inbox import first_deliveries, set_aside
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
 from tallyhouse.streaming.topics import subscribe
-from tallyhouse.workspace import cached, new_folder, run_together, spread
+from tallyhouse.workspace import cached, run_together, spread
 
 MESSAGE_ORDER = {"broker_ts": "timestamp_ntz", "partition_no": "bigint", "msg_offset": "bigint"}
 TOTAL_NAMES = {
@@ -38,15 +38,16 @@ METRICS_SCHEMA = {
 
 def event_table(spark: SparkSession, folder: str, feed: Feed) -> MergedTable:
     """A feed's records by subscriber and time, each with the position of the message it came in."""
-    return MergedTable(spark, f"{folder}/{feed.name}", {**feed.fields, **MESSAGE_ORDER}, by_day(feed.time))
+    schema = {**feed.fields, **MESSAGE_ORDER}
+    return MergedTable(spark, f"{folder}/{feed.name}_events", schema, by_day(feed.time))
 
 
 def cdr_topics_upsert(
     spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep an event table per usage topic in which a subscriber's newest message for a time wins."""
-    out = out or new_folder(spark, "usage_events")
-    stored = {feed.name: event_table(spark, out, feed) for feed in FEEDS}
+    stage = Stage(spark, "usage_events", out)
+    stored = {feed.name: event_table(spark, stage.out, feed) for feed in FEEDS}
 
     def upsert(decoded: DataFrame, feed: Feed, load: Load) -> None:
         newest = partial(latest, keys=["msisdn", feed.time], order=list(MESSAGE_ORDER))
@@ -54,10 +55,10 @@ def cdr_topics_upsert(
 
     def route(batch: DataFrame, load: Load) -> None:
         with cached(decode_messages(spread(batch), FEEDS, event_rules)) as decoded:
-            set_aside(decoded, load, out, REJECTED_MESSAGE)
+            set_aside(decoded, load, stage, REJECTED_MESSAGE)
             run_together(spark, [partial(upsert, decoded, feed, load) for feed in FEEDS])
 
-    run_stream(subscribe(spark, tables, broker, FEED_NAMES, pace.batch_size), out, route, pace)
+    stage.run(subscribe(spark, tables, broker, FEED_NAMES, pace.batch_size), route, pace)
     return all_records(*(table.read() for table in stored.values())).withColumnRenamed("feed", "topic")
 
 
@@ -74,10 +75,11 @@ def daily_summary_table(spark: SparkSession, folder: str, feed: Feed) -> MergedT
 
 
 def keep_daily_summary(
-    messages: DataFrame, feed: Feed, out: str, wak_per_zar: float, pace: Pace
+    messages: DataFrame, feed: Feed, out: str | None, wak_per_zar: float, pace: Pace
 ) -> DataFrame:
     """Add every usable message of a stream, once, into the feed's `daily_summary_table`."""
-    table = daily_summary_table(messages.sparkSession, out, feed)
+    stage = Stage(messages.sparkSession, SUMMARY_TABLES[feed.name], out)
+    table = daily_summary_table(stage.spark, stage.out, feed)
     decode = partial(decode_messages, feeds=[feed.for_billing()], rules=billing_rules)
     keys = ["msisdn", "event_date", feed.usage_type]
     amounts = [TOTAL_NAMES[name] for name in feed.amounts]
@@ -87,12 +89,12 @@ def keep_daily_summary(
         return totals(rows.select(*keys, *amounts), keys).withColumn("total_cost_wak", cost * wak_per_zar)
 
     def add(batch: DataFrame, load: Load) -> None:
-        with first_deliveries(batch, decode, load, out) as fresh:
-            set_aside(fresh, load, out, REJECTED_MESSAGE)
+        with first_deliveries(batch, decode, load, stage) as fresh:
+            set_aside(fresh, load, stage, REJECTED_MESSAGE)
             records = accepted(fresh, feed.for_billing()).withColumnsRenamed(TOTAL_NAMES)
             table.merge(records.withColumn("event_date", F.col(feed.time).cast("date")), priced_totals, load)
 
-    run_stream(messages, out, add, pace)
+    stage.run(messages, add, pace)
     return table.read()
 
 
@@ -106,7 +108,7 @@ def stream_daily_data_summary(
 ) -> DataFrame:
     """Keep daily bytes and cost per subscriber and data type, counting every message once."""
     messages = subscribe(spark, tables, broker, [DATA.name], pace.batch_size)
-    return keep_daily_summary(messages, DATA, out or new_folder(spark, "data_summary"), wak_per_zar, pace)
+    return keep_daily_summary(messages, DATA, out, wak_per_zar, pace)
 
 
 def stream_daily_voice_summary(
@@ -119,7 +121,7 @@ def stream_daily_voice_summary(
 ) -> DataFrame:
     """Keep daily call time and cost per subscriber and call type, counting every message once."""
     messages = subscribe(spark, tables, broker, [VOICE.name], pace.batch_size)
-    return keep_daily_summary(messages, VOICE, out or new_folder(spark, "voice_summary"), wak_per_zar, pace)
+    return keep_daily_summary(messages, VOICE, out, wak_per_zar, pace)
 
 
 def _message_metrics(fresh: DataFrame) -> DataFrame:
@@ -147,19 +149,19 @@ def consumer_metrics(
 
     After every batch the totals so far are logged and written as JSON to `<out>/metrics`.
     """
-    out = out or new_folder(spark, "consumer_metrics")
-    table = MergedTable(spark, f"{out}/topic_totals", METRICS_SCHEMA, undivided())
+    stage = Stage(spark, "consumer_metrics", out)
+    table = MergedTable(spark, f"{stage.out}/topic_totals", METRICS_SCHEMA, undivided())
     decode = partial(decode_messages, feeds=BILLING_FEEDS, rules=billing_rules)
 
     def count(batch: DataFrame, load: Load) -> None:
         deliveries = batch.select("topic", F.lit(1).alias("deliveries"))
-        with first_deliveries(batch, decode, load, out) as fresh:
+        with first_deliveries(batch, decode, load, stage) as fresh:
             rows = deliveries.unionByName(_message_metrics(fresh), allowMissingColumns=True)
             table.merge(rows, _combined_metrics, load)
         per_topic = table.read()
-        write_json(per_topic, f"{out}/metrics", f"batch={load.number}")
+        write_json(per_topic, f"{stage.out}/metrics", f"batch={load.number}")
         topics = [row.asDict() for row in per_topic.take(len(FEEDS))]
         report("consumer_metrics", batch=load.number, topics=topics)
 
-    run_stream(subscribe(spark, tables, broker, FEED_NAMES, pace.batch_size), out, count, pace)
+    stage.run(subscribe(spark, tables, broker, FEED_NAMES, pace.batch_size), count, pace)
     return table.read()

@@ -17,8 +17,8 @@ from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import ALL_FILES, stream_table
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
-from tallyhouse.workspace import cached, new_folder, run_together
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
+from tallyhouse.workspace import cached, run_together
 
 QUARTER_HOUR = timedelta(minutes=15)
 ALLOWED_LATENESS = timedelta(minutes=10)
@@ -70,8 +70,8 @@ def stream_sliding_tower_load(
     """
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
-    out = out or new_folder(spark, "tower_load")
-    table = MergedTable(spark, f"{out}/tower_load", TOWER_LOAD_SCHEMA, by_day("window_start"))
+    stage = Stage(spark, "tower_load", out)
+    table = MergedTable(spark, f"{stage.out}/tower_load", TOWER_LOAD_SCHEMA, by_day("window_start"))
 
     def add(batch: DataFrame, load: Load) -> None:
         window = F.window("pane", interval_text(length), interval_text(slide))
@@ -82,7 +82,7 @@ def stream_sliding_tower_load(
     records = stream_table(spark, tables, DATA.name, pace.batch_size).dropna(subset=["tower_id", DATA.time])
     pane = period_start(DATA.time, slide).alias("pane")
     loads = records.select("tower_id", pane, F.lit(1).alias("records"), DATA.amount().alias("total_bytes"))
-    run_stream(loads, out, add, pace)
+    stage.run(loads, add, pace)
     return table.read()
 
 
@@ -97,18 +97,17 @@ def stream_late_usage(
     """Keep data totals per window and type from the records that arrived in time.
 
     A record is late if it arrived more than `lateness` after its window's end. Late records are
-    only counted, and go to `<out>/late_records`. Judging by the arrival time rather than by a
+    only counted, and go to `<out>/late_records`. Going by the arrival time rather than by a
     watermark makes the result independent of how the stream is cut into batches.
     """
-    out = out or new_folder(spark, "late_usage")
-    table = MergedTable(spark, f"{out}/usage_windows", ON_TIME_SCHEMA, by_day("window_start"))
-    side_output = LogTable(spark, f"{out}/late_records", TABLES[DATA.name])
-    late = F.col("created_at") > F.col("window_start") + (length + lateness)
+    stage = Stage(spark, "late_usage", out)
+    table = MergedTable(spark, f"{stage.out}/usage_windows", ON_TIME_SCHEMA, by_day("window_start"))
+    side_output = LogTable(spark, f"{stage.out}/late_records", TABLES[DATA.name])
+    is_late = F.col("created_at") > F.col("window_start") + (length + lateness)
 
     def add(batch: DataFrame, load: Load) -> None:
-        judged = batch.withColumn("window_start", period_start(DATA.time, length)).withColumn("late", late)
-        is_late = F.col("late")
-        rows = judged.select(
+        windowed = batch.withColumn("window_start", period_start(DATA.time, length))
+        rows = windowed.select(
             "window_start",
             "data_type",
             (~is_late).cast("int").alias("records"),
@@ -116,10 +115,10 @@ def stream_late_usage(
             is_late.cast("int").alias("late_records"),
         )
         merge = partial(table.merge, rows, partial(totals, keys=["window_start", "data_type"]), load)
-        run_together(spark, [merge, partial(side_output.append, judged.where(is_late), load)])
+        run_together(spark, [merge, partial(side_output.append, windowed.where(is_late), load)])
 
     records = stream_table(spark, tables, DATA.name, pace.batch_size)
-    run_stream(records.dropna(subset=[DATA.time, "created_at"]), out, add, pace)
+    stage.run(records.dropna(subset=[DATA.time, "created_at"]), add, pace)
     return table.read()
 
 
@@ -134,17 +133,17 @@ def stream_closed_windows(
     """Append each window's calls per type once, when the watermark has passed the window's end.
 
     Calls for a closed window are dropped. Spark's own metric for that counts groups rather than
-    records, so arrivals are tallied alongside in `<out>/arrivals`; see `dropped_calls`.
+    records, so arrivals are tallied alongside in `<out>/window_arrivals`; see `dropped_calls`.
     """
-    out = out or new_folder(spark, "closed_windows")
-    closed = LogTable(spark, f"{out}/closed_windows", CLOSED_SCHEMA)
+    stage = Stage(spark, "closed_windows", out)
+    closed = LogTable(spark, f"{stage.out}/closed_windows", CLOSED_SCHEMA)
 
     def store(batch: DataFrame, load: Load) -> None:
         sums = [F.sum(name).alias(name) for name in ("calls", "arrived")]
         grouped = batch.groupBy("window_start", "call_type").agg(*sums, F.max("newest").alias("newest"))
         with cached(grouped) as tally:
             emit = partial(closed.append, tally.dropna(subset="calls"), load)
-            run_together(spark, [emit, partial(_arrivals(spark, out).append, tally, load)])
+            run_together(spark, [emit, partial(_arrivals(spark, stage.out).append, tally, load)])
 
     time = F.col("start_time")
     # The files of a backlog need not be listed in order of arrival, so it is read as one batch.
@@ -160,14 +159,14 @@ def stream_closed_windows(
     arrived = calls.select(
         period_start(time, length).alias("window_start"), F.lit(1).alias("arrived"), time.alias("newest")
     )
-    run_stream(counts.unionByName(arrived, allowMissingColumns=True), out, store, pace)
-    dropped = dropped_calls(spark, out, length + lateness)
+    stage.run(counts.unionByName(arrived, allowMissingColumns=True), store, pace)
+    dropped = dropped_calls(spark, stage.out, length + lateness)
     report("late_calls_dropped", logging.WARNING if dropped else logging.INFO, dropped=dropped)
     return closed.read()
 
 
 def _arrivals(spark: SparkSession, folder: str) -> LogTable:
-    return LogTable(spark, f"{folder}/arrivals", ARRIVALS_SCHEMA)
+    return LogTable(spark, f"{folder}/window_arrivals", ARRIVALS_SCHEMA)
 
 
 def dropped_calls(
@@ -206,8 +205,8 @@ def stream_early_results(
     An update is early, on time or late by whether its slot ends before, with or after the hour.
     Each one holds the totals so far and so replaces the one before it.
     """
-    out = out or new_folder(spark, "call_updates")
-    table = MergedTable(spark, f"{out}/call_updates", UPDATE_SCHEMA, by_day("hour_start"))
+    stage = Stage(spark, "call_updates", out)
+    table = MergedTable(spark, f"{stage.out}/call_updates", UPDATE_SCHEMA, by_day("hour_start"))
     calls = stream_table(spark, tables, "cdr_voice", pace.batch_size)
     arrivals = (
         calls.dropna(subset=["start_time", "created_at"])
@@ -219,5 +218,5 @@ def stream_early_results(
             F.coalesce("call_duration_sec", F.lit(0)).alias("new_seconds"),
         )
     )
-    run_stream(arrivals, out, lambda batch, load: table.merge(batch, _numbered_updates, load), pace)
+    stage.run(arrivals, lambda batch, load: table.merge(batch, _numbered_updates, load), pace)
     return table.read().drop("new_calls", "new_seconds")

@@ -37,7 +37,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def larger_sample():
-    """A sample that is large enough to judge estimates and models on."""
+    """A sample that is large enough to assess estimates and models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

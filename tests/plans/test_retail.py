@@ -117,6 +117,16 @@ def test_the_daily_load_can_be_repeated_and_keeps_other_days(spark, extracts, ou
     )
 
 
+def test_a_backfill_and_a_reload_touch_no_other_shard(spark, rough, out):
+    daily_load.retail_sales_shard_aggregate(spark, rough, out, run_time=datetime(2000, 1, 3))
+    of_daily_load = data_files(out)
+    daily_load.backfill_sales(spark, rough, out, date(2000, 1, 1), date(2000, 1, 3))
+    before = data_files(out)
+    assert of_daily_load < before and len({file.parent for file in before - of_daily_load}) == 3
+    daily_load.reload_sales_day(spark, rough, out, DAY)
+    assert {file.parent.name for file in before ^ data_files(out)} == {"shard=sales_aggregated_20000102"}
+
+
 def test_a_batch_with_the_wrong_schema_leaves_its_table_alone(spark, rough, out, events):
     good = daily_load.typed_batch(sales.read_shop(spark, rough)[2], "stores", RUN_TIME)
     findings = daily_load.store_checked(spark, {"stores": good}, out, DAY)

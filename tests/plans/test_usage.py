@@ -58,7 +58,7 @@ def test_tower_sessions_are_stamped_and_come_newest_first(spark, tables, out):
         ("001", 1, at(-10, day=2), at(10, day=2), 3),
     ]
     towers.tower_sessions(spark, tables.path, out, at(day=10), timedelta(minutes=11), min_interactions=4)
-    stored = PreparedTable(spark, out).read()
+    stored = PreparedTable(spark, f"{out}/tower_sessions").read()
     assert_rows(stored.select("interaction_count", "ingested_at"), [(4, at(day=10))])
 
 

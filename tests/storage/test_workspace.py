@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.workspace import checkpoint, materialize, new_folder, run_together, shared_folder
+from tallyhouse.workspace import checkpoint, materialize, new_folder, run_together, shared_folder, spread
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -22,6 +22,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_scans_of_few_blocks_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == min(cores, 8)
+    large = spark.range(0, 100, 1, cores + 1)
+    assert spread(large) is large
+
+
 def test_all_steps_finish_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -13,9 +13,9 @@ def crash(monkeypatch):
     That is the worst moment to fail, because Spark will deliver the stored batch again.
     """
 
-    def run(job, stage=""):
-        def fail(event, folder, **_):
-            if folder.endswith(stage):
+    def run(job, failing_stage=None):
+        def fail(event, stage, batch):
+            if failing_stage in (None, stage):
                 raise OSError("made-up failure")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):

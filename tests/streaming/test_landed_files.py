@@ -1,5 +1,6 @@
 """Streams that watch a landing folder. The records, including the broken ones, are made up."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
@@ -57,7 +58,7 @@ def test_valid_lines_are_persisted_once_and_the_others_quarantined(spark, landin
     )
     assert usage_files.record_table(spark, out, VOICE).read().where("created_at IS NOT NULL").count() == 2
     assert_rows(
-        spark.read.parquet(f"{out}/quarantine").select("file_name", "reason", "line"),
+        spark.read.parquet(f"{out}/quarantine/persist_records").select("file_name", "reason", "line"),
         [
             ("d1.csv", "wrong_field_count", DATA_LINES[3]),
             ("v1.csv", "too_long", VOICE_LINES[3]),
@@ -66,6 +67,12 @@ def test_valid_lines_are_persisted_once_and_the_others_quarantined(spark, landin
     )
 
 
+def test_a_file_that_lands_with_an_old_date_is_read(spark, landing, out):
+    usage_files.publish_landed_records(spark, str(landing), out)
+    os.utime(write_text(landing / "cdr_data" / "restored.csv", *DATA_LINES), (0, 0))
+    assert usage_files.publish_landed_records(spark, str(landing), out).count() == 4
+
+
 def test_batch_jobs_read_the_persisted_tables(spark, landing, out):
     land_calls(landing)
     usage_files.persist_landed_records(spark, str(landing), out)
@@ -88,9 +95,9 @@ def test_lines_are_published_once_and_unchecked(spark, landing, out, crash):
 
 def test_the_chain_survives_a_failure_of_either_stage(spark, landing, out, crash, events):
     run = partial(usage_files.run_usage_chain, spark, str(landing), out)
-    crash(run, "publish")
+    crash(run, "publish_records")
     land_calls(landing)
-    crash(run, "summarise")
+    crash(run, "summarise_records")
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     totals = [
         ("001", first, "data", "video", 1, 10**9, 49.0),
@@ -101,7 +108,7 @@ def test_the_chain_survives_a_failure_of_either_stage(spark, landing, out, crash
     assert_rows(usage_files.look_up_daily_usage(spark, out, "001", start=second), totals[2:])
     assert usage_files.look_up_daily_usage(spark, out, "002").isEmpty()
     last = events("records_processed")[-1]
-    assert (last["stage"], last["processed"], last["skipped"]) == (f"{out}/summarise", 4, 2)
+    assert (last["stage"], last["processed"], last["skipped"]) == ("summarise_records", 4, 2)
 
 
 def test_a_running_chain_picks_up_new_files_and_drains_when_stopped(spark, landing, out):

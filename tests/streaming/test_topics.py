@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.crm.check_sql import CURRENT_ROWS
 from tallyhouse.plans.forex.check_sql import INDICATORS
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming import crm, forex, usage_topics
+from tallyhouse.streaming import check_sql, crm, forex, usage_topics
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.topics import FolderTopics, KafkaTopics, from_kafka, open_topics, to_kafka
 from tests.build import at, frame, read_text
@@ -28,12 +28,20 @@ def test_a_message_counts_once_but_equal_bodies_count_each(spark, tables, out):
     tables.add("topic_messages", [good[0], bad[0], call_message(5, json.dumps(CALL)), call_message(6, None)])
     totals = usage_topics.stream_daily_voice_summary(spark, tables.path, out, pace=Pace(1), wak_per_zar=2)
     assert_rows(totals, [("001", at().date(), "voice", 270, 9.0)])
+    set_aside = spark.read.parquet(f"{out}/quarantine/daily_voice_summary")
     assert_rows(
-        spark.read.parquet(f"{out}/quarantine").select("msg_offset", "reason", "msg_value"),
+        set_aside.select("msg_offset", "reason", "msg_value"),
         [(3, "undecodable", bad[0][4]), (4, "bad_field", bad[1][4]), (6, "undecodable", None)],
     )
 
 
+def test_streams_can_share_an_output_folder(spark, rough, out):
+    data = usage_topics.stream_daily_data_summary(spark, rough, out)
+    voice = usage_topics.stream_daily_voice_summary(spark, rough, out)
+    assert_matches_sql(data, rough, check_sql.DAILY_DATA_SUMMARY)
+    assert_matches_sql(voice, rough, check_sql.DAILY_VOICE_SUMMARY)
+
+
 def test_metrics_are_emitted_after_every_batch(spark, tables, out, events):
     tables.add("topic_messages", [call_message(1, json.dumps(CALL))])
     tables.add("topic_messages", [call_message(1, json.dumps(CALL)), call_message(2, "")])
