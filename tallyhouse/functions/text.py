@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
+# Dotted runs of the usual characters, an @, and a domain whose last part is letters.
 EMAIL_PATTERN = r"[A-Za-z0-9_%+'-]+(?:\.[A-Za-z0-9_%+'-]+)*+@(?:[A-Za-z0-9-]+\.)++[A-Za-z]{2,}"
+# A word is a run of ASCII letters and apostrophes.
 WORD_PATTERN = "[a-zA-Z']+"
 
 

@@ -99,6 +99,7 @@ AREAS = {
         billing.state_daily_revenue,
         crm.crm_changes_to_topics,
         crm.crm_change_replication,
+        crm.crm_end_to_end,
     ),
     "currency": (
         rates.forex_hourly_rates,

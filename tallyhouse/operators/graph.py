@@ -24,27 +24,18 @@ def page_rank(
     size = max(nodes.count(), 1)
 
     # A score is what the node `received` over links plus `base`, its even part of all the rest.
-    scores = silent = nodes.select("node", "lanes", F.lit(0.0).alias("received"))
-    base = 1 / size
+    scores, base = nodes.select("node", "lanes", F.lit(0.0).alias("received")), 1 / size
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    gathered = [F.max("lanes").alias("lanes"), F.sum(F.col("score") * F.col("share")).alias("received")]
     with cached(_shares(links, nodes, damping).repartition("node", "lane")) as shares:
         for _ in range(iterations):
-            sent = scores.where(F.col("lanes") > 0).select(
-                "node",
-                F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
-                (F.col("received") + base).alias("score"),
-            )
-            passed = shares.join(sent.hint("shuffle_hash"), ["node", "lane"]).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-            )
+            sent = scores.select("node", every_lane, (F.col("received") + base).alias("score"))
+            passed = shares.join(sent.hint("shuffle_hash"), ["node", "lane"])
+            received = passed.groupBy(F.col("target").alias("node")).agg(*gathered)
             total = Observation()
-            scores = checkpoint(
-                silent.unionByName(passed, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
-                .observe(total, F.sum("received").alias("received"))
-            )
+            scores = checkpoint(received.observe(total, F.sum("received").alias("received")))
             base = (1 - (total.get["received"] or 0.0)) / size
-    ranked = nodes.join(scores, "node")
+    ranked = nodes.join(scores.hint("merge"), "node")
     return ranked.select("node", (F.col("received") + base).alias("score"), "edges_out", "edges_in")
 
 
@@ -54,18 +45,25 @@ def _degrees(links: DataFrame, links_per_lane: int) -> DataFrame:
     return ends.groupBy("node").agg(
         F.sum(F.when(outgoing, F.col("count")).otherwise(0)).alias("edges_out"),
         F.sum(F.when(outgoing, 0).otherwise(F.col("count"))).alias("edges_in"),
-        F.ceil(F.count_if(outgoing) / links_per_lane).alias("lanes"),
+        (F.floor(F.count_if(outgoing) / links_per_lane) + 1).alias("lanes"),
     )
 
 
 def _shares(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Every link with its lane and the share of the node's score that it passes on."""
-    return lookup(links, nodes, ["node"]).select(
+    """Every link with its lane and the share of the node's score that it passes on.
+
+    Each node also gets a link to itself that passes on nothing. It keeps the node in the scores
+    even if no other link reaches it, and carries its number of lanes along.
+    """
+    real = lookup(links, nodes, ["node"]).select(
         "node",
         F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
         "target",
         (damping * F.col("count") / F.col("edges_out")).alias("share"),
+        F.lit(None).alias("lanes"),
     )
+    own = nodes.withColumns({"lane": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)})
+    return real.unionByName(own.select(real.columns))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

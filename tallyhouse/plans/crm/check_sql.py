@@ -5,7 +5,7 @@ from tallyhouse.plans.usage.check_sql import BILLED, HOURLY_COSTS, SUBSCRIBER_TO
 CHANGES = "(SELECT DISTINCT source_table, row_key, lsn, op, ts_ms, account_id, after.* FROM crm_changes)"
 
 CURRENT_ROWS = f"""
-SELECT * EXCLUDE (op, ts_ms) FROM {CHANGES}
+SELECT * EXCLUDE (op, ts_ms) FROM {CHANGES} WHERE source_table IN ('accounts', 'addresses', 'devices')
 QUALIFY lsn = max(lsn) OVER (PARTITION BY source_table, row_key) AND op <> 'd'
 """
 
@@ -59,7 +59,7 @@ changes AS (FROM {CHANGES} WHERE source_table = 'accounts'),
 holders AS (
     SELECT record_no, last(c.row_key ORDER BY c.lsn, c.row_key) AS account_id
     FROM records r JOIN changes c ON c.phone_number = r.msisdn AND epoch_ms(c.ts_ms) <= r.event_time
-    WHERE NOT EXISTS (
+    WHERE c.op <> 'd' AND NOT EXISTS (
         FROM changes n WHERE n.row_key = c.row_key AND n.lsn > c.lsn AND epoch_ms(n.ts_ms) <= r.event_time
     )
     GROUP BY ALL

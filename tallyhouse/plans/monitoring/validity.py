@@ -15,6 +15,7 @@ from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import new_folder, spread
 
+# The number of comma-separated fields in a complete line of each feed.
 FIELDS_NEEDED = {"cdr_data": 8, "cdr_voice": 6, "profiles": 5, "order_names": 2}
 LINE_KINDS = ("header", "comment", "short", "kept")
 

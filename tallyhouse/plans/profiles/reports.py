@@ -16,6 +16,7 @@ from tallyhouse.sinks.files import write_lines
 from tallyhouse.sources.files import read_lines
 from tallyhouse.workspace import cached, checkpoint, run_together
 
+# How the header of a profile file starts, and the header of the marketing file.
 HEADER_START = "User,"
 MARKETING_HEADER = "User;Gender;Age;Address;Date joined"
 # The subfolder of `out` that each report is delivered in.

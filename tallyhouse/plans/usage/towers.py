@@ -11,6 +11,7 @@ from tallyhouse.plans.usage.records import DATA, billable, read_usage
 from tallyhouse.sinks.prepared_table import rebuild
 from tallyhouse.sources.tables import read_table
 
+# The longest pause within a session, and the fewest records that make one.
 SESSION_GAP = timedelta(minutes=10)
 MIN_INTERACTIONS = 3
 

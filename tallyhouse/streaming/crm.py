@@ -4,20 +4,23 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.parsing import evaluated_once
 from tallyhouse.functions.times import from_millis
 from tallyhouse.operators.reduce import latest
 from tallyhouse.plans.crm.current import DELETE, SOURCE_TABLES
+from tallyhouse.reporting import report
 from tallyhouse.schemas import CRM_IMAGE, TABLES, ddl, struct_type
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_id_range
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
-from tallyhouse.streaming.topics import open_topics
-from tallyhouse.workspace import run_together
+from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage, run_stages
+from tallyhouse.streaming.topics import Topics, open_topics
+from tallyhouse.workspace import cached, new_folder, run_together
 
+# A table's changes go to the topic of this prefix and its name, as JSON with the fields of ENVELOPE.
 TOPIC_PREFIX = "crm.crm_system."
 CRM_TOPICS = [TOPIC_PREFIX + table for table in SOURCE_TABLES]
 ENVELOPE = {
@@ -66,24 +69,50 @@ def flatten_changes(changes: DataFrame) -> DataFrame:
     return imaged.select(topic, "row_key", "lsn", "op", changed_at, "account_id", "image.*").distinct()
 
 
-def crm_changes_to_topics(
-    spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Publish the change log, by default to `<out>/topics`, and return the topics' decoded changes."""
-    stage = Stage(spark, "crm_topics", out)
-    topics = open_topics(broker or f"{stage.out}/topics")
-    changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
-    stage.run(encode_changes(changes), topics.publish, pace)
-    return flatten_changes(decode_changes(topics.read(spark, CRM_TOPICS)))
-
-
 def _replica(spark: SparkSession, folder: str, table: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/replica/{table}", REPLICA_SCHEMA, by_id_range("row_key"))
 
 
 def read_replica(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The current rows of 'accounts', 'addresses' or 'devices', also while replication runs."""
-    return _replica(spark, folder, table).read().where(F.col("op") != DELETE).drop("op")
+    rows = _replica(spark, folder, table).read().where(F.col("op") != DELETE)
+    return rows.select(F.lit(table).alias("source_table"), "*").drop("op")
+
+
+def _all_replicas(spark: SparkSession, folder: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [read_replica(spark, folder, table) for table in SOURCE_TABLES])
+
+
+def _publishing_stage(changes: DataFrame, topics: Topics, out: str) -> DataStreamWriter:
+    return Stage(changes.sparkSession, "publish_changes", out).writer(encode_changes(changes), topics.publish)
+
+
+def _replicating_stage(changes: DataFrame, name: str, out: str) -> DataStreamWriter:
+    spark = changes.sparkSession
+    replicas = {table: _replica(spark, out, table) for table in SOURCE_TABLES}
+    newest = partial(latest, keys=["row_key"], order=["lsn"])
+
+    def merge(batch: DataFrame, table: str, load: Load) -> None:
+        rows = batch.where(F.col("source_table") == table).select("*", "after.*").select(*REPLICA_SCHEMA)
+        replicas[table].merge(rows, newest, load)
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            report("changes_received", stage=name, batch=load.number, changes=batch.count())
+            run_together(spark, [partial(merge, batch, table, load) for table in replicas])
+
+    return Stage(spark, name, out).writer(changes.drop("before", "ts_ms"), apply)
+
+
+def crm_changes_to_topics(
+    spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Publish the change log, by default to `<out>/topics`, and return the topics' decoded changes."""
+    out = out or new_folder(spark, "crm_topics")
+    topics = open_topics(broker or f"{out}/topics")
+    changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
+    run_stages([_publishing_stage(changes, topics, out)], pace)
+    return flatten_changes(decode_changes(topics.read(spark, CRM_TOPICS)))
 
 
 def crm_change_replication(
@@ -94,24 +123,26 @@ def crm_change_replication(
     Snapshot reads are changes like any other. A deleted row stays behind as a marker, so that an
     older change that arrives after the delete cannot bring it back.
     """
-    stage = Stage(spark, "crm_replica", out)
-    replicas = {name: _replica(spark, stage.out, name) for name in SOURCE_TABLES}
-    newest = partial(latest, keys=["row_key"], order=["lsn"])
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        def merge(name: str) -> None:
-            rows = batch.where(F.col("source_table") == name).select("*", "after.*").select(*REPLICA_SCHEMA)
-            replicas[name].merge(rows, newest, load)
-
-        run_together(spark, [partial(merge, name) for name in replicas])
-
+    out = out or new_folder(spark, "crm_replica")
     if broker:
-        changes = decode_changes(open_topics(broker).subscribe(spark, CRM_TOPICS, pace.batch_size))
+        messages = open_topics(broker).subscribe(spark, CRM_TOPICS, pace.batch_size)
+        stage = _replicating_stage(decode_changes(messages), "replicate_topics", out)
     else:
         changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
-    stage.run(changes.drop("before", "ts_ms"), apply, pace)
-    copies = [
-        read_replica(spark, stage.out, name).select(F.lit(name).alias("source_table"), "*")
-        for name in replicas
+        stage = _replicating_stage(changes, "replicate_log", out)
+    run_stages([stage], pace)
+    return _all_replicas(spark, out)
+
+
+def crm_end_to_end(
+    spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Run the change log to its topics and the topics to copies of the tables; returns the copies."""
+    out = out or new_folder(spark, "crm_chain")
+    topics = open_topics(broker or f"{out}/topics")
+    stages = [
+        _publishing_stage(stream_table(spark, tables, "crm_changes", pace.batch_size), topics, out),
+        _replicating_stage(decode_changes(topics.subscribe(spark, CRM_TOPICS)), "replicate_topics", out),
     ]
-    return reduce(DataFrame.unionByName, copies)
+    run_stages(stages, pace)
+    return _all_replicas(spark, out)

@@ -21,7 +21,7 @@ from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
-from tallyhouse.workspace import run_together
+from tallyhouse.workspace import checkpoint, run_together
 
 _SPAN = {"start": "timestamp_ntz", "end": "timestamp_ntz"}
 ACTIVITY_SUMS = ("records", "total_bytes")
@@ -89,7 +89,7 @@ def corrected_stays(
     heads = crossing.join(after_cut, "msisdn").withColumns(
         {"end": cut - MICROSECOND, "events": F.col("events") - F.col("events_after_cut")}
     )
-    visits = heads.select(*STAY_SCHEMA).unionByName(revisited).unionByName(new_visits)
+    visits = checkpoint(heads.select(*STAY_SCHEMA).unionByName(revisited)).unionByName(new_visits)
     return untouched.unionByName(stays(visits, "msisdn", "tower_id", max_gap, min_events))
 
 
