@@ -23,6 +23,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).isDirectory()
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Give the path back, or report it as a missing input and raise FileNotFoundError."""
     if not exists(spark, path):

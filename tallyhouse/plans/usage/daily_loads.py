@@ -42,22 +42,36 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 
 def usage_late_row_refresh(
-    spark: SparkSession, tables: str, out: str | None = None, through: date | None = None
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    through: date | None = None,
+    loads_per_merge: int = 1,
 ) -> DataFrame:
     """Merge each day's arrivals into the stored totals, starting after the last finished load.
 
     A load is final, so give the last complete day as `through` while records are still arriving.
-    The records are read once for all pending loads, and a load rewrites only the days it changes.
+    The records are read once for all pending loads, and a merge rewrites only the days it changes.
+    To catch up on a long backlog, raise `loads_per_merge`: the totals are the same, with fewer
+    rewrites and fewer points to resume from.
     """
+    if loads_per_merge < 1:
+        raise ValueError("a merge takes at least one load")
     out = out or new_folder(spark, "daily_totals")
     table = MergedTable(spark, f"{out}/daily_data_totals", TOTALS_SCHEMA, by_day("event_date"))
     done = table.last_load(SOURCE)
     first = None if done is None else date.fromordinal(done) + timedelta(days=1)
     arrivals = read_table(spark, tables, DATA.name).where(within_days(F.col("created_at"), first, through))
     pending = materialize(load_totals(arrivals).sortWithinPartitions("last_load"))
-    calendar = pending.groupBy("last_load").agg(table.partitioning.names())
-    for day, changed_days in sorted(calendar.collect()):
-        merged = _add_up(table.read(changed_days).unionByName(pending.where(F.col("last_load") == day)))
-        table.replace(changed_days, merged, Load(SOURCE, day.toordinal()))
-        report("load_merged", day=day, changed_days=changed_days)
+
+    days_by_load = dict(pending.groupBy("last_load").agg(table.partitioning.names()).collect())
+    waiting = sorted(days_by_load)
+    while waiting:
+        loads, waiting = waiting[:loads_per_merge], waiting[loads_per_merge:]
+        changed_days = {day for load in loads for day in days_by_load[load]}
+        added = pending.where(F.col("last_load").between(loads[0], loads[-1]))
+        merged = _add_up(table.read(changed_days).unionByName(added))
+        table.replace(changed_days, merged, Load(SOURCE, loads[-1].toordinal()))
+        for load in loads:
+            report("load_merged", day=load, changed_days=days_by_load[load])
     return table.read()

@@ -21,11 +21,13 @@ def _names(value: Column) -> Column:
 class Partitioning(NamedTuple):
     """The `value` that names a row's partition, derived from one `column` that is never null.
 
-    The names are few, bounded by the calendar or by MAX_RANGES, so they can be listed.
+    The names are few, bounded by the calendar or by MAX_RANGES, so they can be listed. Files that
+    are `sorted_by` a column let a lookup by that column skip nearly all of their pages.
     """
 
     column: str | None
     value: Column
+    sorted_by: tuple[str, ...] = ()
 
     def names(self) -> Column:
         """The aggregate that lists the partitions of a group of rows."""
@@ -50,6 +52,7 @@ class Partitioning(NamedTuple):
             .hint("rebalance", PART, "_writer")
             .drop("_writer")
             .withColumns(subfolder)
+            .sortWithinPartitions(PART, *subfolder, *self.sorted_by)
             .observe(filled, _names(F.col(PART)))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(path, mode="overwrite", partitionBy=[PART, *subfolder])
@@ -62,9 +65,9 @@ def undivided() -> Partitioning:
     return Partitioning(None, F.lit(0))
 
 
-def by_day(column: str) -> Partitioning:
+def by_day(column: str, sorted_by: tuple[str, ...] = ()) -> Partitioning:
     """One partition per day of a date or time column, named YYYY-MM-DD."""
-    return Partitioning(column, F.col(column).cast("date"))
+    return Partitioning(column, F.col(column).cast("date"), sorted_by)
 
 
 def by_id_range(column: str) -> Partitioning:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import filesystem
 from tallyhouse.sources.files import delivered_name
-from tallyhouse.sources.tables import file_stream
+from tallyhouse.sources.tables import as_pattern, file_stream
 
 
 def watch_landing(
@@ -28,7 +28,7 @@ def watch_landing(
 
     def lines(feed: str) -> DataFrame:
         reader = file_stream(spark, files_per_batch)
-        text = reader.text(f"{landing}/{{{feed}}}", lineSep=line_end, recursiveFileLookup=True)
+        text = reader.text(as_pattern(f"{landing}/{feed}"), lineSep=line_end, recursiveFileLookup=True)
         return text.select(
             F.lit(feed).alias("feed"), delivered_name().alias("file_name"), F.col("value").alias("line")
         )

@@ -39,19 +39,21 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows under a Parquet path as a stream; files that are added later become new batches."""
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just this path.
+
+    A stream's plain path must be an existing folder, whereas a pattern may also match a single file
+    or a folder that appears later.
+    """
     folder, slash, name = path.rstrip("/").rpartition("/")
-    reader = file_stream(spark, files_per_batch).schema(ddl(schema))
-    # A plain stream path must be a folder, whereas a glob may also match a single file.
-    return reader.option("recursiveFileLookup", True).parquet(f"{folder}{slash}{{{name}}}")
+    return f"{folder}{slash}{{{name}}}"
 
 
 def stream_table(
     spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A raw table as a stream."""
+    """A raw table as a stream; files that are added later become new batches."""
     path = filesystem.require(spark, table_path(tables, name))
-    return stream_parquet(spark, path, TABLES[name], files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(ddl(TABLES[name]))
+    rows = reader.parquet(path if filesystem.is_folder(spark, path) else as_pattern(path))
+    return rows.select(*TABLES[name])

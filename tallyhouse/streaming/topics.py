@@ -14,7 +14,7 @@ from tallyhouse import filesystem
 from tallyhouse.functions.times import from_instant, time_literal, utc_now
 from tallyhouse.schemas import TABLES, ddl
 from tallyhouse.sinks.journal import Journal, Load
-from tallyhouse.sources.tables import no_rows, stream_parquet, table_path
+from tallyhouse.sources.tables import as_pattern, file_stream, no_rows, stream_table
 
 MESSAGE_SCHEMA = {**TABLES["topic_messages"], "origin": "string"}
 KAFKA_PREFIX = "kafka://"
@@ -22,7 +22,7 @@ KAFKA_PREFIX = "kafka://"
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Messages as Parquet under `path`: a folder per topic, or a table captured from a broker."""
+    """Messages as Parquet under `<path>/<topic>/<load>`, standing in for a broker."""
 
     path: str
     partitions: int = 64
@@ -31,7 +31,8 @@ class FolderTopics:
         self, spark: SparkSession, topics: Sequence[str], batch_size: int | None = None
     ) -> DataFrame:
         """A stream of the topics' messages from the earliest on."""
-        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, batch_size)
+        reader = file_stream(spark, batch_size).schema(ddl(MESSAGE_SCHEMA))
+        messages = reader.parquet(as_pattern(self.path), recursiveFileLookup=True)
         return messages.where(F.col("topic").isin(*topics))
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
@@ -124,5 +125,6 @@ def subscribe(
     spark: SparkSession, tables: str, broker: str | None, topics: Sequence[str], batch_size: int | None
 ) -> DataFrame:
     """The messages of a broker, or else of the raw table `topic_messages`, as a stream."""
-    address = broker or filesystem.require(spark, table_path(tables, "topic_messages"))
-    return open_topics(address).subscribe(spark, topics, batch_size)
+    if broker:
+        return open_topics(broker).subscribe(spark, topics, batch_size)
+    return stream_table(spark, tables, "topic_messages", batch_size).where(F.col("topic").isin(*topics))

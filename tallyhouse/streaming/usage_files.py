@@ -106,7 +106,8 @@ def publish_landed_records(
 
 def daily_usage_store(spark: SparkSession, folder: str) -> MergedTable:
     """The daily totals that `run_usage_chain` keeps. They can be read while it runs."""
-    return MergedTable(spark, f"{folder}/daily_usage", SUMMARY_SCHEMA, by_day("event_date"))
+    layout = by_day("event_date", sorted_by=("msisdn",))
+    return MergedTable(spark, f"{folder}/daily_usage", SUMMARY_SCHEMA, layout)
 
 
 def look_up_daily_usage(

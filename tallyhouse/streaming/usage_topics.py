@@ -71,7 +71,8 @@ def daily_summary_table(spark: SparkSession, folder: str, feed: Feed) -> MergedT
         **{TOTAL_NAMES[name]: "bigint" for name in feed.amounts},
         "total_cost_wak": "double",
     }
-    return MergedTable(spark, f"{folder}/{SUMMARY_TABLES[feed.name]}", schema, by_day("event_date"))
+    layout = by_day("event_date", sorted_by=("msisdn",))
+    return MergedTable(spark, f"{folder}/{SUMMARY_TABLES[feed.name]}", schema, layout)
 
 
 def keep_daily_summary(

@@ -90,6 +90,11 @@ def test_daily_loads_resume_and_leave_other_days_untouched(spark, tables, out, e
     assert files and data_files(second_day) == files
 
 
+def test_a_backlog_may_be_merged_several_loads_at_a_time(spark, rough):
+    totals = daily_loads.usage_late_row_refresh(spark, rough, loads_per_merge=5)
+    assert_matches_sql(totals, rough, check_sql.LOADED_DAILY_TOTALS)
+
+
 def test_lookups_read_only_their_days_and_always_answer(spark, tables, out):
     calls = [call(at()), call(at(day=2), 10, "video"), call(at(1439, day=3), None, "fax"), call(at(day=4))]
     voice.store_calls(spark, tables.add("cdr_voice", [*calls, call(at(day=2), msisdn="1"), call(None)]), out)

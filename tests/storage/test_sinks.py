@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -102,6 +103,13 @@ def test_upsert_replaces_rows_by_key_across_id_ranges(spark, rows, out):
     assert len(table.partitions()) == 3
 
 
+def test_files_can_be_kept_sorted_for_lookups(spark, rows, out):
+    table = MergedTable(spark, out, SCHEMA, by_day("day", sorted_by=("key",)))
+    for _ in range(2):
+        table.merge(rows(*[(day, key, 1) for key in range(50) for day in (MONDAY, TUESDAY)]), add_up)
+    assert [pq.ParquetFile(file).read()["key"].to_pylist() for file in data_files(out)] == [[*range(50)]] * 4
+
+
 def test_replace_drops_named_partitions_that_get_no_rows(merged, rows):
     merged.replace((), rows((MONDAY, 1, 1), (TUESDAY, 1, 1)))
     merged.replace([str(MONDAY)], rows())
@@ -144,6 +152,14 @@ def test_new_ids_rise_from_one_call_to_the_next(spark, out):
     assert len(first) == len(second) == 10 and 0 < min(first) and max(first) < min(second)
 
 
+def test_a_stream_that_loses_a_race_for_ids_draws_again(spark, out, monkeypatch):
+    batch, winner, loser = spark.range(0, 1, 1, 1), Journal(spark, out), Journal(spark, out)
+    first = batch.select(winner.new_ids(batch)).first()[0]
+    outdated_and_current = iter([{}, winner.latest()])
+    monkeypatch.setattr(loser, "latest", lambda: next(outdated_and_current))
+    assert batch.select(loser.new_ids(batch)).first()[0] > first
+
+
 def test_a_failed_build_leaves_the_prepared_table_readable(spark, rows, out):
     table = PreparedTable(spark, out)
     with pytest.raises(FileNotFoundError):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.crm.check_sql import CURRENT_ROWS
 from tallyhouse.plans.forex.check_sql import INDICATORS
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.streaming import check_sql, crm, forex, usage_topics
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.topics import FolderTopics, KafkaTopics, from_kafka, open_topics, to_kafka
@@ -42,6 +42,13 @@ def test_streams_can_share_an_output_folder(spark, rough, out):
     assert_matches_sql(voice, rough, check_sql.DAILY_VOICE_SUMMARY)
 
 
+def test_a_raw_table_may_be_partitioned_by_its_own_columns(spark, rough, tables):
+    messages = read_table(spark, rough, "topic_messages")
+    messages.write.parquet(table_path(tables.path, "topic_messages"), partitionBy="topic")
+    totals = usage_topics.stream_daily_voice_summary(spark, tables.path)
+    assert_matches_sql(totals, rough, check_sql.DAILY_VOICE_SUMMARY)
+
+
 def test_metrics_are_emitted_after_every_batch(spark, tables, out, events):
     tables.add("topic_messages", [call_message(1, json.dumps(CALL))])
     tables.add("topic_messages", [call_message(1, json.dumps(CALL)), call_message(2, "")])
