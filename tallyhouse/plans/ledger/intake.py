@@ -48,7 +48,7 @@ def ledger_expense_intake(
     out = out or new_folder(spark, "expense_intake")
     judged = judge_expenses(read_table(spark, tables, "expenses"), today)
     table = LogTable(spark, f"{out}/accepted_expenses", TABLES["expenses"])
-    save = partial(table.append_absent, accepted(judged), ["expense_id"])
+    save = partial(table.append_absent, accepted(judged), ["expense_id"], may_repeat=False)
     run_together(spark, [save, partial(quarantine, rejected(judged), out, "expenses")])
     return judged
 

@@ -89,11 +89,12 @@ def ledger_payment_expenses(
     table = LogTable(spark, f"{out}/all_expenses", EXPENSE_SCHEMA)
     expenses = read_table(spark, tables, "expenses")
     submitted = {"origin": F.lit("submitted"), "source_id": F.col("expense_id"), "description": description()}
-    table.append_absent(expenses.withColumns(submitted), ["origin", "source_id"])
+    table.append_absent(expenses.withColumns(submitted), ["origin", "source_id"], may_repeat=False)
 
     stored = table.read()
     payments, requests = read_table(spark, tables, "payments"), read_table(spark, tables, "payment_requests")
     bookings = payment_bookings(payments, requests, expenses, today)
+    # The checkpoint fixes the rows' order, so that a repeated task gives them the same ids.
     new = checkpoint(_not_yet_booked(bookings, stored.where(F.col("origin") == "payment")))
     lowest_id = stored.agg(F.least(F.min("expense_id"), F.lit(0))).first()[0]
     table.append(new.withColumn("expense_id", lowest_id - 1 - F.monotonically_increasing_id()))

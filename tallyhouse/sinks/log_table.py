@@ -55,13 +55,14 @@ class LogTable:
         label = load.label if load else uuid4().hex
         return self.partitioning.write(rows, self.schema, self.path, load=F.lit(label))
 
-    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_absent(self, rows: DataFrame, keys: Sequence[str], may_repeat: bool = True) -> None:
         """Add the rows whose key is unknown, each once. Rows that have the same key must be copies.
 
-        Nulls are equal here. Doing this again, also after a failure, is harmless.
+        Nulls are equal here. Doing this again, also after a failure, is harmless. Turning off
+        `may_repeat` saves a shuffle for rows that are known to have no copies.
         """
-        distinct = rows.select(*self.schema).distinct()
-        self.append(without_matches(distinct, self.read_around(rows), keys))
+        offered = rows.select(*self.schema).distinct() if may_repeat else rows
+        self.append(without_matches(offered, self.read_around(rows), keys))
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{PART}={partition}"

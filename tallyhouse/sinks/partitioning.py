@@ -18,6 +18,14 @@ def _names(value: Column) -> Column:
     return F.sort_array(F.collect_set(value)).cast("array<string>").alias("names")
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows to a few tasks, so that not every task writes a file into each."""
+    # Sums of doubles may differ when a task is repeated, so they must not decide where a row goes.
+    exact_columns = [name for name, kind in rows.dtypes if kind != "double"]
+    writer = F.pmod(F.hash(*exact_columns), F.lit(_WRITERS_PER_PARTITION))
+    return rows.withColumn("_writer", writer).hint("rebalance", PART, "_writer").drop("_writer")
+
+
 class Partitioning(NamedTuple):
     """The `value` that names a row's partition, derived from one `column` that is never null.
 
@@ -43,14 +51,10 @@ class Partitioning(NamedTuple):
         Only the subfolders that get rows are replaced. A value may refer to the column PART.
         """
         columns = [F.col(name).cast(kind) for name, kind in schema.items()]
-        # Sums of doubles may differ when a task is repeated, so they must not decide where a row goes.
-        exact_columns = [name for name, kind in schema.items() if kind != "double"]
+        placed = rows.select(*columns, self.value.alias(PART))
         filled = Observation()
         (
-            rows.select(*columns, self.value.alias(PART))
-            .withColumn("_writer", F.pmod(F.hash(*exact_columns), F.lit(_WRITERS_PER_PARTITION)))
-            .hint("rebalance", PART, "_writer")
-            .drop("_writer")
+            (_gathered(placed) if self.column else placed)
             .withColumns(subfolder)
             .sortWithinPartitions(PART, *subfolder, *self.sorted_by)
             .observe(filled, _names(F.col(PART)))
