@@ -123,5 +123,5 @@ def test_the_settlement_pays_a_request_once(spark, books, out):
         settlement.ledger_settlement_run(spark, books, out),
         [(ANN, 300, 100, 200, 0, 0, 200), (BEN, 0, 0, 0, 100, 0, 100), (CAT, 0, 0, 0, 0, 200, 0)],
     )
-    reasons = spark.read.parquet(f"{out}/quarantine/payments").select("reason")
+    reasons = spark.read.parquet(f"{out}/quarantine/unsettled_payments").select("reason")
     assert_rows(reasons, [("wrong_payer",), ("bad_date",), ("unknown_request",)])
