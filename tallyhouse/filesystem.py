@@ -57,6 +57,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise error(f"could not move {source} to {target}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has named and made itself. Never pass a path from outside."""
+    store, location = _locate(spark, folder)
+    store.delete(location, True)
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a metadata file."""
     store, location = _locate(spark, path)

@@ -14,6 +14,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import filesystem
+
 Result = TypeVar("Result")
 
 _MAX_SPREAD = 8
@@ -37,20 +39,30 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse/{name}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for intermediate tables, which is removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        filesystem.remove_own(spark, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table in the shared folder.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table in the shared folder, or in a scratch folder.
 
     Unlike a checkpoint, the table has a measured size, so later joins are planned on facts
     rather than on estimates that grow with every step of a loop.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{folder}/step-{uuid4().hex}" if folder else new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
