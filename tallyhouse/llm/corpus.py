@@ -1,6 +1,6 @@
 """Reading documents, telling them apart, and handing findings back to the rows they came from."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, computing the value once however often the body reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def doc_key() -> Column:
     """`doc`, which is never null, sorts by id and also tells apart texts that share an id."""
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
@@ -46,6 +51,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), whole_text().cast("binary").alias("text"))
 
 
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows that each name a different `doc`, with its text. Repeated input rows count once."""
+    return keyed_texts(docs).dropDuplicates(["doc"]).join(rows, "doc")
+
+
 def with_findings(
     docs: DataFrame,
     findings: DataFrame,

@@ -5,13 +5,13 @@ task sketches the signals' distributions (Greenwald-Khanna summaries), the sketc
 language and source, and documents are joined with fences that lie well outside their group's quartiles.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WORD, doc_key, whole_text, with_findings, words_of
+from tallyhouse.llm.corpus import WORD, doc_key, let, whole_text, with_findings, words_of
 from tallyhouse.llm.steps import store
 from tallyhouse.operators.joins import lookup
 
@@ -132,11 +132,6 @@ def _count_features(texts: DataFrame) -> DataFrame:
     )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, computing the value once however often the body reads it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """The number of words in windows that occur twice. Only texts with equal window hashes are sorted."""
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
@@ -145,10 +140,10 @@ def _repeated_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         hashes = F.transform(windows, lambda window: F.xxhash64(window))
         placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
-        covered = _let(_let(F.sort_array(placed), _starts_of_repeats), _covered_words)
+        covered = let(let(F.sort_array(placed), _starts_of_repeats), _covered_words)
         return F.when(F.size(F.array_distinct(hashes)) < n_windows, covered).otherwise(0)
 
-    return F.when(n_windows > 1, _let(F.arrays_zip(*shifted), count)).otherwise(0)
+    return F.when(n_windows > 1, let(F.arrays_zip(*shifted), count)).otherwise(0)
 
 
 def _starts_of_repeats(ordered: Column) -> Column:

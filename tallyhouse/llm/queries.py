@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat, quality, token_counts
-from tallyhouse.llm.corpus import read_corpus, whole_text
+from tallyhouse.llm.corpus import read_corpus, whole_text, words_of
+from tallyhouse.llm.decontamination import find_leaks
+from tallyhouse.llm.language_model import score_texts, train_language_model
 from tallyhouse.llm.license_templates import KEY_PHRASES
 from tallyhouse.llm.licenses import LICENSE_WORD, scan_licenses
 from tallyhouse.llm.mixing import plan_mix
+from tallyhouse.llm.near_duplicates import Similarity, find_near_duplicates
+from tallyhouse.llm.phrase_dedup import remove_repeated_phrases
+from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -44,12 +49,50 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probabilities of all texts under a model of four fifths of them, chosen by a hash of the id."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    docs = read_corpus(spark, tables).withColumn("held_out", fold.eqNullSafe(1))
+    model = train_language_model(docs.where("not held_out"))
+    trained = F.lit(model.vocabulary.total).cast("bigint").alias("train_tokens")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The groups of texts that links of 85% equal three-word shingles connect, and the one kept of each."""
+    found = find_near_duplicates(read_corpus(spark, tables), Similarity(shingle_words=3, threshold=0.85))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What goes, and a digest of what stays, if every copy of a repeated 200-byte string is removed."""
+    cleaned = remove_repeated_bytes(read_corpus(spark, tables), keep_first=False)
+    n_spans, digest = F.size("removed").cast("bigint"), F.sha2("kept_bytes", 256)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def repeated_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """What goes, and a digest of what stays, if runs of 50 words that an earlier document has are removed."""
+    cleaned = remove_repeated_phrases(read_corpus(spark, tables)).withColumn("kept", words_of(whole_text()))
+    n_words, digest = F.size("kept") + F.col("n_removed"), F.sha2(F.array_join("kept", " "), 256)
+    return cleaned.select("doc_id", n_words.alias("n_words"), "n_removed", digest.alias("kept_sha256"))
+
+
 def word_piece_counts(spark: SparkSession, tables: str, vocabulary_path: str | None = None) -> DataFrame:
     """Words, word pieces and unknown words, by default under a vocabulary in the folder TOKENIZER_DIR."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return token_counts.count_tokens(read_corpus(spark, tables), path).select("doc_id", *token_counts.COUNTS)
 
 
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a text holds items of the table `benchmark`, which ones, and how much of the best match."""
+    searched = find_leaks(read_corpus(spark, tables), read_corpus(spark, tables, "benchmark"))
+    items = F.array_join(F.sort_array("leaks.item_id").cast("array<string>"), ",").alias("items")
+    overlap = F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap")
+    return searched.select("doc_id", "contaminated", items, overlap)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the trainable text as read back from the examples."""
 
