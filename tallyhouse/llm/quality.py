@@ -133,25 +133,40 @@ def _count_features(texts: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur twice. Only texts with equal window hashes are sorted."""
+    """The number of words in windows that occur twice, windows being compared by 64-bit hashes."""
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    shifted = [F.slice(words, shift + 1, n_windows) for shift in range(REPEAT_WINDOW)]
+
+    def hash_windows(hashes: Column) -> Column:
+        def window(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, *[hashes[at + shift] for shift in range(1, REPEAT_WINDOW)])
+
+        return F.transform(F.slice(hashes, 1, n_windows), window)
 
     def count(windows: Column) -> Column:
-        hashes = F.transform(windows, lambda window: F.xxhash64(window))
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
-        covered = let(let(F.sort_array(placed), _starts_of_repeats), _covered_words)
-        return F.when(F.size(F.array_distinct(hashes)) < n_windows, covered).otherwise(0)
+        covered = let(_starts_of_repeats(windows), _covered_words)
+        return F.when(F.size(F.array_distinct(windows)) < n_windows, covered).otherwise(0)
+
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), hash_windows)
+    return F.when(n_windows > 1, let(windows, count)).otherwise(0)
+
+
+def _starts_of_repeats(windows: Column) -> Column:
+    """Spark sorts integers far faster than structs, so a window's place rides in the low bits of its hash."""
 
-    return F.when(n_windows > 1, let(F.arrays_zip(*shifted), count)).otherwise(0)
+    def places_by_hash(low_bits: Column) -> Column:
+        high_bits = F.bitwise_not(low_bits)
+        tagged = F.transform(windows, lambda window, at: window.bitwiseAND(high_bits).bitwiseOR(at))
+        return F.transform(F.sort_array(tagged), lambda tag: tag.bitwiseAND(low_bits).cast("int"))
 
+    def with_twins(places: Column) -> Column:
+        def has_twin(at: Column, rank: Column) -> Column:
+            before, after = (windows[F.get(places, rank + step)] for step in (-1, 1))
+            return (windows[at] == before) | (windows[at] == after)
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+        return F.sort_array(F.filter(places, has_twin))
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    low_bits = F.pow(2, F.length(F.bin(F.size(windows)))).cast("bigint") - 1
+    return let(let(low_bits, places_by_hash), with_twins)
 
 
 def _covered_words(starts: Column) -> Column:
