@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import text_slices
 from tallyhouse.llm.corpus import DOC_TYPE, keyed_texts, whole_text, with_findings
-from tallyhouse.llm.latent_space import BLOCK_WORDS, cut_passages, fit_space, plain_words
-from tallyhouse.llm.steps import store
+from tallyhouse.llm.latent_space import (
+    BLOCK_WORDS,
+    Passages,
+    cut_passages,
+    describe_corpus,
+    fit_space,
+    plain_words,
+)
+from tallyhouse.llm.steps import scratch, store
+from tallyhouse.operators.joins import lookup
 
 _LEAKS = f"doc {DOC_TYPE}, item bigint, overlap double, has_answer boolean, cosine double"
 
@@ -30,17 +38,21 @@ class Search(NamedTuple):
     The overlap is the share of an item's words that stand, in order, in a stretch of text up to one and
     a half times its length. An item leaks at `min_overlap`, or at `min_overlap_with_answer` if its answer
     stands nearby word for word. Items of under `min_words` would match by chance and never leak.
-    The benchmark is broadcast in blocks of about `block_bytes`, and each block takes one pass.
+
+    A passage is a candidate at `min_cosine`, if it also has `min_shared_weight` of the TF-IDF weight of
+    the item's passage. The benchmark is broadcast in blocks of about `block_bytes`. Each block gets a
+    space of its own, fitted on a sample of about `fit_passages`, and one pass over all texts.
     """
 
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_words: int = 8
     closing_words: int = 5
-    min_cosine: float = 0.55
+    min_cosine: float = 0.5
+    min_shared_weight: float = 0.25
     dimensions: int = 128
-    fit_passages: int = 100_000
-    block_bytes: int = 2 * 2**20
+    fit_passages: int = 50_000
+    block_bytes: int = 2**18
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -50,22 +62,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     answer, the last `closing_words`. Null and empty texts or items leak nothing, a null item_id is
     reported as it is, and a repeated item counts once.
     """
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
-    wording = [whole_text().cast("binary").alias("text"), F.coalesce(answer, F.lit("")).cast("binary").alias("answer")]
-    named = benchmark.select("item_id", *wording).distinct().withColumn("item", F.xxhash64("text", "answer"))
-    items = store(named.drop("item_id").distinct())
-    texts = keyed_texts(docs)
-    context = docs.sparkSession.sparkContext
-    space = fit_space(texts.select("text"), items.select("text"), search.dimensions, search.fit_passages)
-
-    found = []
-    for block in _blocks(items, search.block_bytes):
-        shared = context.broadcast((space, block))
-        found.append(store(texts.mapInArrow(partial(_search_texts, search, shared), _LEAKS)))
-        shared.destroy()
-    leak = F.struct("overlap", "item_id", "has_answer", "cosine")
-    leaks = reduce(DataFrame.union, found).join(named.select("item", "item_id"), "item")
-    by_doc = store(leaks.groupBy("doc").agg(F.sort_array(F.collect_set(leak), asc=False).alias("found")))
+    given = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
+    wording = {"text": whole_text().cast("binary"), "answer": F.coalesce(given, F.lit("")).cast("binary")}
+    named = benchmark.withColumns(wording).select("item_id", *wording, F.xxhash64(*wording).alias("item"))
+    spark, texts, found = docs.sparkSession, keyed_texts(docs), []
+    with scratch(spark) as keep:
+        corpus = describe_corpus(texts, search.fit_passages, keep)
+        for block in _blocks(named.drop("item_id").distinct().orderBy("item"), search.block_bytes):
+            space = fit_space(corpus, [text for text, _, _ in block], search.dimensions)
+            shared = spark.sparkContext.broadcast((corpus.idf, space, block))
+            found.append(keep(texts.mapInArrow(partial(_search_texts, search, shared), _LEAKS)))
+            shared.destroy()
+        best_first = F.sort_array(F.collect_set(F.struct("overlap", "item_id", "has_answer", "cosine")), False)
+        leaks = lookup(reduce(DataFrame.union, found), named.select("item", "item_id"), ["item"])
+        by_doc = store(leaks.groupBy("doc").agg(best_first.alias("found")))
     columns = {"contaminated": F.col("found").isNotNull(), "leaks": F.coalesce("found", F.array())}
     return with_findings(docs, by_doc, columns)
 
@@ -113,28 +123,48 @@ class _Item:
         return (overlap, has_answer) if overlap >= needed else None
 
 
-def _search_texts(search: Search, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    space, block = shared.value
+class _Retriever:
+    """The benchmark's passages in the latent space."""
+
+    def __init__(self, queries: Passages, idf: np.ndarray, space: np.ndarray, search: Search) -> None:
+        self.queries, self.idf, self.space, self.search = queries, idf, space, search
+        self.targets = np.vstack([space[:0], *(vectors for _, vectors in queries.embed(space))])
+
+    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """(text, item, the word where the item would start, cosine) for every close pair of passages."""
+        for first, vectors in passages.embed(self.space):
+            cosines = vectors @ self.targets.T
+            close, query = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), len(self.targets))
+            passage = first + close
+            # One rare word can turn a passage towards an item, so the words that they share are weighed.
+            asked, offered = self.queries.features(query), passages.features(passage)
+            weights, is_shared = self.idf[asked], np.zeros(asked.shape, bool)
+            for feature in offered.T:
+                is_shared |= asked == feature[:, None]
+            enough = (weights * is_shared).sum(axis=1) >= self.search.min_shared_weight * weights.sum(axis=1)
+            start = passages.start[passage] - self.queries.start[query]
+            found = passages.text[passage], self.queries.text[query], start, cosines[close, query]
+            yield from zip(*(column[enough].tolist() for column in found))
+
+
+def _search_texts(
+    search: Search, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    idf, space, block = shared.value
     item_words, item_bounds = plain_words([text for text, _, _ in block])
     answer_words, answer_bounds = plain_words([answer for _, answer, _ in block])
     wordings = zip(np.split(item_words, item_bounds[1:-1]), np.split(answer_words, answer_bounds[1:-1]))
-    items, queries = [_Item(*wording, search) for wording in wordings], cut_passages(item_words, item_bounds)
-    targets = np.vstack([space[:0], *(vectors for _, vectors in queries.embed(space))])
+    items = [_Item(*wording, search) for wording in wordings]
+    retriever = _Retriever(cut_passages(item_words, item_bounds), idf, space, search)
 
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            words, bounds = plain_words(texts)
-            passages, leaks = cut_passages(words, bounds), {}
-            for first, vectors in passages.embed(space):
-                cosines = (vectors @ targets.T).ravel()
-                close = np.flatnonzero(cosines >= search.min_cosine)
-                passage, query = first + close // max(len(targets), 1), close % max(len(targets), 1)
-                starts = passages.start[passage] - queries.start[query]
-                candidates = passages.text[passage], queries.text[query], starts, cosines[close]
-                for text, item, start, cosine in zip(*(column.tolist() for column in candidates)):
-                    if leak := items[item].check(words[bounds[text] : bounds[text + 1]], start):
-                        leaks[text, item] = max(leaks.get((text, item), ()), (*leak, round(cosine, 3)))
+            (words, bounds), leaks = plain_words(texts), {}
+            for text, item, start, cosine in retriever.candidates(cut_passages(words, bounds)):
+                if leak := items[item].check(words[bounds[text] : bounds[text + 1]], start):
+                    key = text, block[item][2]
+                    leaks[key] = max(leaks.get(key, ()), (*leak, round(cosine, 3)))
             if leaks:
-                (owners, numbers), measures = zip(*leaks), map(list, zip(*leaks.values()))
-                columns = [batch["doc"][rows].take(list(owners)), [block[item][2] for item in numbers], *measures]
-                yield pa.record_batch(columns, ["doc", "item", "overlap", "has_answer", "cosine"])
+                owners, *columns = map(list, zip(*(key + leak for key, leak in leaks.items())))
+                names = ["doc", "item", "overlap", "has_answer", "cosine"]
+                yield pa.record_batch([batch["doc"][rows].take(owners), *columns], names)
