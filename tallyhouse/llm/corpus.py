@@ -38,7 +38,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def doc_key() -> Column:
     """`doc`, which is never null, sorts by id and also tells apart texts that share an id."""
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-    return F.struct(doc_id.alias("id"), F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
+    # With just the type of a stored key, a join with one needs no cast and so no shuffle of its own.
+    return F.struct(doc_id, F.xxhash64(whole_text())).cast(DOC_TYPE).alias("doc")
 
 
 def id_of(doc: str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import run_bounds, text_slices
+from tallyhouse.llm.corpus import DOC_TYPE
 from tallyhouse.llm.steps import scratch, store
 
 _SLICE_BYTES = 2 * 2**20
@@ -108,7 +109,7 @@ def summarize_counts(
         found = summaries(block["doc"].combine_chunks(), block["text"].to_pylist(), lambda _: counts)
         return pa.Table.from_batches([found])
 
-    columns = f"doc struct<id: bigint not null, text_hash: bigint not null>, {schema}"
+    columns = f"doc {DOC_TYPE}, {schema}"
     if table.n_bytes <= max_broadcast_bytes:
         data = {shard: bytes(packed) for shard, packed in table.shards.toLocalIterator()}
         shards = texts.sparkSession.sparkContext.broadcast(data)
