@@ -84,7 +84,7 @@ WITH texts AS ({_WORDS}), places AS ({_PLACES}),
 twice AS (FROM ({_windows(5)}) QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (SELECT DISTINCT doc_id, place + unnest(range(5)) FROM twice),
 lined AS (
-    SELECT *, [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, {_WORD})] AS l
+    SELECT *, [x FOR x IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(x, {_WORD})] AS l
     FROM texts
 )
 SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,

@@ -26,6 +26,8 @@ _MERGE_BYTES = 16 * 2**20
 
 # Gives the keys of texts, with one row per kind of key and one column per token, and the texts' bounds.
 KeysOf = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
+# Gives the counts that a shard's data holds for some keys.
+Reader = Callable[[bytes, np.ndarray], np.ndarray]
 
 
 class CountTable(NamedTuple):
@@ -37,7 +39,7 @@ class CountTable(NamedTuple):
     n_keys: int
     total: int
     keys_of: KeysOf
-    read: Callable[[bytes, np.ndarray], np.ndarray]
+    read: Reader
 
 
 def text_bytes(texts: DataFrame) -> int:
@@ -50,7 +52,7 @@ def count_keys(
     size: int,
     keys_of: KeysOf,
     pack: Callable[[np.ndarray, np.ndarray], bytes],
-    read: Callable[[bytes, np.ndarray], np.ndarray],
+    read: Reader,
 ) -> CountTable:
     """Count the keys of texts of `size` bytes in all; `pack` makes a shard of sorted keys and counts."""
     n_shards = size // _SHARD_TEXT_BYTES + 1
@@ -65,13 +67,14 @@ def count_keys(
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             for rows, parts in text_slices(batch["keys"], _MERGE_BYTES):
-                keys = np.append(keys, np.frombuffer(b"".join(parts), np.uint64))
-                counts = np.append(counts, np.frombuffer(b"".join(batch["counts"][rows].to_pylist()), np.uint32))
+                keys = np.append(keys, _joined(parts, np.uint64))
+                counts = np.append(counts, _joined(batch["counts"][rows].to_pylist(), np.uint32))
                 order = np.argsort(keys)
                 firsts = run_bounds(keys[order])[:-1]
                 keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
-        row = {"shard": shard[0].as_py(), "data": pack(keys, counts), "keys": len(keys), "total": counts.sum()}
-        yield pa.RecordBatch.from_pylist([row | {"bytes": len(row["data"])}])
+        data = pack(keys, counts)
+        sizes = {"keys": len(keys), "total": counts.sum(), "bytes": len(data)}
+        yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), "data": data, **sizes}])
 
     parts = texts.select("text").mapInArrow(count, "shard bigint, keys binary, counts binary")
     schema = "shard bigint, data binary, keys bigint, total bigint, bytes bigint"
@@ -105,7 +108,7 @@ def summarize_counts(
                 yield summaries(batch["doc"][rows], some, look_up)
 
     def with_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(answers.sort_by("shard")["counts"].to_pylist()))
+        counts = _joined(answers.sort_by("shard")["counts"].to_pylist(), np.float64)
         found = summaries(block["doc"].combine_chunks(), block["text"].to_pylist(), lambda _: counts)
         return pa.Table.from_batches([found])
 
@@ -152,7 +155,11 @@ def _ask_shards(blocks: DataFrame, table: CountTable) -> DataFrame:
     return ordered.mapInArrow(answer, "block bigint, shard bigint, counts binary")
 
 
-def _read(read: Callable[[bytes, np.ndarray], np.ndarray], data: bytes | None, keys: np.ndarray) -> np.ndarray:
+def _joined(parts: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), kind)
+
+
+def _read(read: Reader, data: bytes | None, keys: np.ndarray) -> np.ndarray:
     return read(data, keys).astype(np.float64) if data else np.zeros(len(keys))
 
 

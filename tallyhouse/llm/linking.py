@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import changes, run_bounds, whole_groups
 from tallyhouse.llm.corpus import DOC_TYPE
+from tallyhouse.llm.steps import Keep
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 
@@ -29,7 +30,7 @@ _FIRST_TRY = 8
 _BATCH_BYTES = 2**19
 
 
-def link_members(members: DataFrame, comparer: Comparer, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_members(members: DataFrame, comparer: Comparer, keep: Keep) -> DataFrame:
     """(source, target) links that connect exactly what all links within the groups would.
 
     A member has an integer `group`, `doc`, `typicality`, the share of a block that it fills as `load`,
@@ -49,12 +50,7 @@ def link_members(members: DataFrame, comparer: Comparer, keep: Callable[[DataFra
     left_over = links.where("stray").select("group", "doc")
     if not left_over.isEmpty():
         strays = keep(lookup(at_home, left_over, ["group", "doc"]))
-        parties = keep(strays.groupBy("group").agg(F.ceil(F.sum("load")).alias("parties")))
-        visitors = lookup(strays, parties, ["group"]).withColumns({"party": _own("parties"), "asks": F.lit(True)})
-        hosts = lookup(at_home, parties, ["group"]).withColumn("party", _every("parties"))
-        meetings = visitors.withColumn("block", _every("blocks")).unionByName(hosts.withColumn("asks", F.lit(False)))
-        roles = {"tile": F.xxhash64("group", "block", "party"), "answers": ~F.col("asks")}
-        links = links.union(_link_tiles(meetings.withColumns(roles), comparer))
+        links = links.union(_link_tiles(_meetings(strays, at_home, keep), comparer))
     return keep(links.where("doc != root").select("doc", "root").distinct().toDF("source", "target"))
 
 
@@ -68,6 +64,16 @@ def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     return links.coalesce(1).mapInArrow(_join_up, f"doc {DOC_TYPE}, component {DOC_TYPE}")
 
 
+def _meetings(strays: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
+    """Tiles in which each party of a group's strays, a block's worth of them, visits each of its blocks."""
+    parties = keep(strays.groupBy("group").agg(F.ceil(F.sum("load")).alias("parties")))
+    visitors = lookup(strays, parties, ["group"]).withColumns({"party": _own("parties"), "asks": F.lit(True)})
+    hosts = lookup(members, parties, ["group"]).withColumn("asks", F.lit(False))
+    touring = visitors.withColumn("block", _every("blocks"))
+    met = touring.unionByName(hosts.withColumn("party", _every("parties")))
+    return met.withColumns({"tile": F.xxhash64("group", "block", "party"), "answers": ~F.col("asks")})
+
+
 def _own(count: str) -> Column:
     return F.pmod(F.xxhash64("doc", F.lit(count)), F.col(count))
 

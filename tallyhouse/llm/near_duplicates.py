@@ -22,10 +22,10 @@ from xxhash import xxh3_128_digest
 from tallyhouse.llm.arrays import bounds_of, changes, hash_runs, hash_words, scramble, text_slices
 from tallyhouse.llm.corpus import DOC_TYPE, doc_key, id_of, keyed_texts, with_findings, with_texts
 from tallyhouse.llm.linking import LINKS_PER_TASK, components_of, link_members
-from tallyhouse.llm.steps import scratch, store
+from tallyhouse.llm.steps import Keep, scratch, store
 from tallyhouse.operators.joins import lookup
 
-_SIGNATURES = f"doc {DOC_TYPE}, n_shingles bigint, fingerprint binary, sketch array<bigint>, bands array<bigint>"
+_SIGNATURES = f"doc {DOC_TYPE}, n_shingles long, fingerprint binary, sketch array<long>, bands array<long>"
 
 
 class Similarity(NamedTuple):
@@ -106,11 +106,12 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         of_sets = lookup(sets.select("fingerprint", "doc"), linked, ["doc"], "left").select(
             "fingerprint", F.coalesce("component", "doc").alias("component")
         )
-        every = lookup(signed.select("doc", "n_shingles", "fingerprint").distinct(), of_sets, ["fingerprint"], "left")
+        documents = signed.select("doc", "n_shingles", "fingerprint").distinct()
+        every = lookup(documents, of_sets, ["fingerprint"], "left")
         return store(every.select("doc", "n_shingles", F.coalesce("component", "doc").alias("component")))
 
 
-def _families(sets: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _families(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Sets that are connected by sharing bands and passing the sketch, with their family as `group`."""
     entries = sets.select("doc", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").count().where("count > 1")
@@ -129,9 +130,7 @@ def _families(sets: DataFrame, similarity: Similarity, keep: Callable[[DataFrame
     return grouped.join(candidates.drop("buckets"), "doc")
 
 
-def _confirm_families(
-    families: DataFrame, docs: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _confirm_families(families: DataFrame, docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     load = F.greatest(F.length("text") / similarity.block_bytes, F.lit(1 / similarity.block_members))
     members = keep(with_texts(families, docs).withColumn("load", load))
     links = link_members(members, partial(_compare_sets, similarity), keep)
@@ -156,7 +155,8 @@ def min_hashes(sets: Sequence[np.ndarray], samples: int) -> np.ndarray:
     filled = [shingles if len(shingles) else np.zeros(1, np.uint64) for shingles in sets]
     values = scramble(np.concatenate(filled)).astype(np.uint32) | 1
     starts, numbers = bounds_of([len(shingles) for shingles in filled])[:-1], np.arange(1, samples + 1)
-    least = [np.minimum.reduceat(values * factor, starts) for factor in scramble(numbers).astype(np.uint32) | 1]
+    factors = scramble(numbers).astype(np.uint32) | 1
+    least = [np.minimum.reduceat(values * factor, starts) for factor in factors]
     return scramble(np.column_stack(least) | numbers << 32)
 
 

@@ -27,7 +27,7 @@ from tallyhouse.llm.arrays import (
     text_slices,
 )
 from tallyhouse.llm.corpus import DOC_TYPE, keyed_texts, with_texts
-from tallyhouse.llm.steps import scratch
+from tallyhouse.llm.steps import Keep, scratch
 from tallyhouse.operators.joins import lookup
 
 # The columns that identify the text of a piece.
@@ -76,7 +76,7 @@ def find_pieces(
     window: int,
     worth_comparing: Column,
     max_symbols: int,
-    keep: Callable[[DataFrame], DataFrame],
+    keep: Keep,
 ) -> Pieces:
     """Cut all texts into pieces, and shard those of the anchors for which an aggregate over `firsts` holds.
 
@@ -160,7 +160,8 @@ def cut_pieces(symbols: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np
     Every window that lies within one text is in exactly one piece.
     """
     segments = range(0, len(symbols) - window + 1, _SEGMENT)
-    start, anchor = map(np.concatenate, zip(*(_choose_anchors(symbols, bounds, window, at) for at in segments)))
+    chosen = [_choose_anchors(symbols, bounds, window, at) for at in segments]
+    start, anchor = map(np.concatenate, zip(*chosen))
     text = np.searchsorted(bounds, start, "right") - 1
     end = np.minimum(np.append(start[1:], len(symbols)) + window - 1, bounds[text + 1])
     fits = end - start >= window
@@ -196,9 +197,7 @@ def _fetch_texts(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield owned.append_column("text", pa.array(cut, pa.binary()))
 
 
-def _compare_windows(
-    pieces: DataFrame, unit: Unit, window: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _compare_windows(pieces: DataFrame, unit: Unit, window: int, keep: Keep) -> DataFrame:
     schema = f"{_DISTINCT_PIECE}, offset bigint, digest binary"
     windows = keep(pieces.mapInArrow(partial(_hash_windows, unit, window), schema))
     place = F.struct("doc", (F.col("start") + F.col("offset")).alias("start"))

@@ -68,8 +68,9 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """What goes, and a digest of what stays, if every copy of a repeated 200-byte string is removed."""
     cleaned = remove_repeated_bytes(read_corpus(spark, tables), keep_first=False)
-    n_spans, digest = F.size("removed").cast("bigint"), F.sha2("kept_bytes", 256)
-    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+    n_spans = F.size("removed").cast("bigint").alias("n_spans")
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
 
 
 def repeated_phrases(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.workspace import materialize, scratch_folder
 
+# Computes rows once and returns them as a stored table.
+Keep = Callable[[DataFrame], DataFrame]
+
 _STEP_SETTINGS = {
     # Once a step is written nothing reads its shuffle files again, so they need not wait for a collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -29,7 +32,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Keep]:
     """A `store` whose tables are removed when the block ends."""
     with scratch_folder(spark) as folder:
         yield partial(store, folder=folder)

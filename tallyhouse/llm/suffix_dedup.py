@@ -95,7 +95,8 @@ def _factorize_shards(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iter
         windows = np.diff(bounds) - min_bytes
         starts, piece = ranges(bounds[:-1], windows), np.repeat(np.arange(len(texts)), windows)
 
-        size, source = longest_previous_factors(*sort_suffixes(symbols, starts, max(map(len, texts))), min_bytes)
+        order, common = sort_suffixes(symbols, starts, depth=max(map(len, texts)))
+        size, source = longest_previous_factors(order, common, min_bytes)
         size = np.minimum(size, bounds[piece + 1] - 1 - starts)
         # A factor that ends where the one before it ends lies within that one.
         found = np.flatnonzero(size)
@@ -115,14 +116,14 @@ def _factorize_shards(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iter
 def sort_suffixes(symbols: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of `starts`, as indexes into it, and each suffix's common prefix with the one before.
 
-    Symbols are positive, and suffixes are compared on `depth` of them at least. Each round ranks
-    prefixes by as many ranks of the round before as fit in 64 bits.
+    Symbols are positive, and suffixes are compared on `depth` of them at least. Each pass ranks
+    prefixes by as many ranks of the pass before as fit in 64 bits.
     """
     # The last rank is 0 and stands for everything beyond the end.
-    ranks, span, rounds = np.append(symbols, 0).astype(np.uint32), 1, []
+    ranks, span, levels = np.append(symbols, 0).astype(np.uint32), 1, []
     while span < depth:
         bits = int(ranks.max()).bit_length()
-        rounds.append((ranks, span, 64 // bits))
+        levels.append((ranks, span, 64 // bits))
         keys = np.zeros(len(ranks), np.uint64)
         for shift in range(0, span * (64 // bits), span):
             keys <<= bits
@@ -133,7 +134,7 @@ def sort_suffixes(symbols: np.ndarray, starts: np.ndarray, depth: int) -> tuple[
 
     order = np.argsort(ranks[starts])
     before, after = starts[order[:-1]], starts[order[1:]]
-    for ranks, span, parts in reversed([*rounds, (ranks, span, 2)]):
+    for ranks, span, parts in reversed([*levels, (ranks, span, 2)]):
         equal = np.arange(len(after))
         for _ in range(parts - 1):
             equal = equal[ranks[before[equal]] == ranks[after[equal]]]

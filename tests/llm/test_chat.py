@@ -31,7 +31,7 @@ def digests(turns):
     def sha(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    filled = sorted((str(conv), turn is None, turn, role or "", text or "", conv) for conv, turn, role, text in turns)
+    filled = sorted((str(conv), n is None, n, role or "", text or "", conv) for conv, n, role, text in turns)
     for conv_id, rows in groupby(filled, lambda row: row[-1]):
         said = [row[3:5] for row in rows]
         trained = "".join(text for role, text in said if role == "assistant")

@@ -57,4 +57,5 @@ def test_an_empty_table_and_bad_weights(spark):
 
 
 def test_the_report_matches_its_sql(spark, sample):
-    assert_matches_sql(queries.source_mix(spark, sample).drop("taken", "copies"), sample, check_sql.SOURCE_TARGETS)
+    report = queries.source_mix(spark, sample)
+    assert_matches_sql(report.drop("taken", "copies"), sample, check_sql.SOURCE_TARGETS)

@@ -19,7 +19,8 @@ def corpus():
         chain.append(edited(chain[-1], len(chain), 3))
     family = [edited(prose("family", 150), n, n % 6) for n in range(90)]
     borderline = [" ".join(even), " ".join(even[:20]), " ".join(even[5:])]
-    texts = [*family[::-1], *chain, *borderline, *[prose("copy", 30)] * 20, "Tiny TEXT", "tiny\ntext", "É", "é"]
+    texts = [*family[::-1], *chain, *borderline, *[prose("copy", 30)] * 20]
+    texts += ["Tiny TEXT", "tiny\ntext", "É", "é"]
     return [*enumerate(texts, -5), *odd_rows(), (None, prose("copy", 30))]
 
 
@@ -33,7 +34,7 @@ def components(rows, size=5):
         if sets[one] and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]):
             joined = groups[one] | groups[other]
             groups |= dict.fromkeys(joined, joined)
-    first = {row: min(group, key=lambda member: (member[0] is None, member[0])) for row, group in groups.items()}
+    first = {row: min(group, key=lambda doc: (doc[0] is None, doc[0])) for row, group in groups.items()}
     return {row: (len(sets[row]), first[row][0], first[row] == row) for row in sets}
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse.llm import check_sql, queries
+from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.quality import COUNTS, judge_quality
 from tests.compare import assert_matches_sql
 from tests.llm.texts import collected, documents, odd_rows, prose, words_of
@@ -59,7 +60,8 @@ def test_small_groups_borrow_the_limits_of_their_language_or_the_corpus(judged):
 
 
 def test_clean_documents_stay_and_base_failures_go(judged):
-    assert {row.doc_id for row in judged if row.kept} == {*range(120), *range(200, 230), 9005, 9007, 9008, None}
+    kept = {row.doc_id for row in judged if row.kept}
+    assert kept == {*range(120), *range(200, 230), 9005, 9007, 9008, None}
     failed = {row.doc_id for row in judged if row.base_failed}
     assert failed == {304, 306, 308, 9001, 9002, 9003, 9004, 9006, None}
 
@@ -72,5 +74,5 @@ def test_nothing_to_fit_limits_on(spark, rows):
 def test_the_report_matches_its_sql_and_the_quality_labels(spark, larger_sample):
     report = queries.quality_verdicts(spark, larger_sample)
     assert_matches_sql(report.drop("kept", "outliers"), larger_sample, check_sql.QUALITY_COUNTS)
-    labelled = report.where("not base_failed").join(spark.read.parquet(f"{larger_sample}/labels.parquet"), "doc_id")
+    labelled = report.where("not base_failed").join(read_corpus(spark, larger_sample, "labels"), "doc_id")
     assert labelled.where("kept != (quality = 1)").count() <= 0.01 * labelled.count()

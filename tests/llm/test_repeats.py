@@ -100,7 +100,7 @@ def test_removed_bytes_are_those_of_repeated_windows(spark, keep_first, max_anch
         return row[0], row[1] and text, len(data[row]), len(data[row]) - len(kept), spans, kept
 
     found = collected(remove_repeated_bytes(documents(spark, rows), 24, keep_first, max_anchor_bytes), rows)
-    results = [(*r[:2], r.n_bytes, r.n_removed, list(map(tuple, r.removed)), bytes(r.kept_bytes)) for r in found]
+    results = [(*r[:2], r.n_bytes, r.n_removed, list(map(tuple, r.removed)), r.kept_bytes) for r in found]
     assert_rows(results, map(expected, rows))
 
 

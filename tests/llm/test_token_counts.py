@@ -48,7 +48,7 @@ def test_odd_rows_under_a_byte_vocabulary(spark):
 def test_the_report_matches_a_tokenizer_in_one_pass_without_a_shuffle(spark, sample):
     pieces = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
     numbers = {piece.decode(): number for number, piece in enumerate([b"[UNK]", *pieces])}
-    model = WordPiece(numbers, unk_token="[UNK]", continuing_subword_prefix="", max_input_chars_per_word=10**6)
+    model = WordPiece(numbers, continuing_subword_prefix="", max_input_chars_per_word=10**6)
     expected = []
     for doc_id, text in read_corpus(spark, sample).select("doc_id", "text").collect():
         tokens = [token.id for word in words_of(text) for token in model.tokenize(" " + word)]

@@ -57,7 +57,8 @@ def odd_rows(long_words: int = 20_000) -> list[tuple]:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table from (doc_id, text) or (doc_id, text, lang, source), with the CLASHING columns."""
     padded = [(*row, None, None)[:4] for row in rows]
-    return frame(spark, [(*row, None if row[1] is None else len(row[1]), *CLASHING) for row in padded], SCHEMA)
+    counted = [(*row, None if row[1] is None else len(row[1]), *CLASHING) for row in padded]
+    return frame(spark, counted, SCHEMA)
 
 
 def collected(result: DataFrame, rows: list[tuple], *replaced: str) -> list[Row]:
