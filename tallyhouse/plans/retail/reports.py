@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.retail.daily_load import SALES_TABLE
 from tallyhouse.plans.retail.sales import purchases_by_gender, purchases_by_user, store_sales
 from tallyhouse.schemas import TABLES
 from tallyhouse.sinks.files import write_csv
-from tallyhouse.sinks.prepared_table import rebuild
-from tallyhouse.sources.files import object_path, read_csv, read_documents, read_parquet
+from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.sources.files import object_path, read_csv, read_csv_text, read_documents, read_parquet
 
 
 def _orders_of_day(spark: SparkSession, path: str, day: date) -> DataFrame:
@@ -18,7 +19,9 @@ def _orders_of_day(spark: SparkSession, path: str, day: date) -> DataFrame:
 
 def _deliver(result: DataFrame, out: str, name: str, delimiter: str = ",") -> DataFrame:
     path = write_csv(result, out, name, delimiter)
-    return read_csv(result.sparkSession, path, dict(result.dtypes), delimiter)
+    # The files are written small, so reading each in one task costs nothing.
+    texts = read_csv_text(result.sparkSession, path, delimiter, multi_line=True)
+    return texts.select([F.col(name).cast(kind) for name, kind in result.dtypes])
 
 
 def report_daily_gender_purchases(
@@ -64,12 +67,15 @@ def report_day_gender_purchases(
 
 
 def load_day_store_sales(
-    spark: SparkSession, day: date, users: str, orders: str, stores: str, out: str
+    spark: SparkSession, day: date, users: str, orders: str, stores: str, out: str, table: str = SALES_TABLE
 ) -> DataFrame:
-    """Replace the table `sales_aggregated` with one day's purchases per store, gender and loyalty."""
+    """Create or replace a catalog table with one day's purchases per store, gender and loyalty."""
     sales = store_sales(
         read_csv(spark, users, TABLES["shop_users"]),
         _orders_of_day(spark, orders, day),
         read_documents(spark, stores, TABLES["shop_stores"]),
     )
-    return rebuild(sales, out, "sales_aggregated")
+    prepared = PreparedTable(spark, f"{out}/{SALES_TABLE}")
+    stored = prepared.replace(sales)
+    prepared.register(table)
+    return stored

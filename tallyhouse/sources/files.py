@@ -1,11 +1,15 @@
 """Extracts that arrive as files. A missing input is reported and raises FileNotFoundError."""
 
+import logging
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import require
-from tallyhouse.functions.text import replace
-from tallyhouse.schemas import Schema, ddl, struct_type
+from tallyhouse.functions.text import matches, replace
+from tallyhouse.reporting import report
+from tallyhouse.schemas import Schema, ddl
 
 _NAME_FOLDER = "file_name="
 
@@ -15,24 +19,58 @@ def object_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name.lstrip('/')}"
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str, delimiter: str = ",") -> bool:
+    """Whether CSV files have a line whose quotes do not close its fields. They are searched in parallel."""
+    separator = rf"\Q{delimiter}\E"
+    inside_quotes, bare = r'"(?:[^"]++|"")*+', rf'(?!")(?:(?!{separator}).)*+'
+    field = f'(?:{inside_quotes}"|{bare})'
+    line = F.col("value")
+    is_whole = matches(line, f"(?s)\ufeff?{field}(?:{separator}{field})*+")
+    lines = spark.read.text(require(spark, path))
+    return not lines.where(line.contains('"') & ~line.startswith("#") & ~is_whole).isEmpty()
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool | None = None
+) -> DataFrame:
+    """CSV files as they are: the columns that their header names, as text, without # comment lines.
+
+    Large files are split over many tasks, unless quoted fields hold line breaks: then each file is read
+    by one task. If `multi_line` does not say which is the case, the files are searched first.
+    """
+    if multi_line is None:
+        multi_line = has_quoted_line_breaks(spark, path, delimiter)
+    reader = spark.read.options(sep=delimiter, comment="#", escape='"', multiLine=multi_line)
+    return reader.csv(require(spark, path), header=True, enforceSchema=False)
+
+
+def misfits(texts: DataFrame, schema: Schema) -> dict[str, int]:
+    """For the text columns that have any, the number of values that do not fit their declared type."""
+    typed = {name: kind for name, kind in schema.items() if kind != "string" and name in texts.columns}
+    counts = [
+        F.count_if((F.col(name) != "") & F.col(name).try_cast(kind).isNull()).alias(name)
+        for name, kind in typed.items()
+    ]
+    found = texts.agg(*counts).first().asDict() if counts else {}
+    return {name: count for name, count in found.items() if count}
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, delimiter: str = ",", multi_line: bool = True
+    spark: SparkSession, path: str, schema: Schema, delimiter: str = ",", multi_line: bool | None = None
 ) -> DataFrame:
-    """CSV files whose header names the declared columns. Lines that start with # are skipped.
+    """The declared columns of CSV files, found by their header; see `read_csv_text`.
 
-    Values that do not fit their type become null. Quoted fields may hold line breaks, so each
-    file is read by one task; without `multi_line` Spark splits large files.
+    Values that do not fit their type are counted and reported, and become null.
     """
-    return spark.read.csv(
-        require(spark, path),
-        schema=ddl(schema),
-        sep=delimiter,
-        header=True,
-        enforceSchema=False,
-        comment="#",
-        escape='"',
-        multiLine=multi_line,
-    )
+    return _typed(read_csv_text(spark, path, delimiter, multi_line), schema, path)
+
+
+def _typed(texts: DataFrame, schema: Schema, path: str) -> DataFrame:
+    if missing := [name for name in schema if name not in texts.columns]:
+        raise ValueError(f"the header of {path} lacks the columns {missing}")
+    if malformed := misfits(texts, schema):
+        report("malformed_values", logging.WARNING, path=path, columns=malformed)
+    return texts.select([F.col(name).try_cast(kind).alias(name) for name, kind in schema.items()])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -40,18 +78,32 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(require(spark, path))
 
 
+def _documents(spark: SparkSession, path: str, collection: str) -> DataFrame:
+    layout = ddl({collection: "map<string,map<string,string>>"})
+    files = spark.read.json(require(spark, path), schema=layout, multiLine=True, mode="FAILFAST")
+    return files.select(F.explode(F.map_values(F.col(f"`{collection}`"))).alias("document"))
+
+
 def read_documents(
     spark: SparkSession, path: str, schema: Schema, collection: str = "_default"
 ) -> DataFrame:
     """The documents of JSON files shaped `{collection: {document number: document}}`.
 
-    Values are read as text and then cast, because document stores keep numbers either way.
+    Values are read as text and then cast, because document stores keep numbers either way. Those that
+    do not fit are counted and reported, and become null.
     """
-    document = struct_type(dict.fromkeys(schema, "string"))
-    layout = ddl({collection: f"map<string,{document}>"})
-    files = spark.read.json(require(spark, path), schema=layout, multiLine=True, mode="FAILFAST")
-    documents = files.select(F.inline(F.map_values(F.col(f"`{collection}`"))))
-    return documents.select([F.col(name).try_cast(kind).alias(name) for name, kind in schema.items()])
+    fields = [F.col("document")[name].alias(name) for name in schema]
+    return _typed(_documents(spark, path, collection).select(fields), schema, path)
+
+
+def read_document_text(
+    spark: SparkSession, path: str, fields: Iterable[str], collection: str = "_default"
+) -> DataFrame:
+    """Those of the named fields that any document has, as text. An empty collection lacks none."""
+    documents, document = _documents(spark, path, collection), F.col("document")
+    found = documents.agg(*[F.bool_or(F.map_contains_key(document, name)).alias(name) for name in fields])
+    present = [name for name, occurs in found.first().asDict().items() if occurs is not False]
+    return documents.select([document[name].alias(name) for name in present])
 
 
 def delivered_name() -> Column:

@@ -2,13 +2,17 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.retail import check_sql, daily_load, reports, sales
 from tallyhouse.plans.retail.order_files import load_order_files
-from tallyhouse.sinks.prepared_table import PreparedTable
+from tallyhouse.schemas import TABLES
 from tallyhouse.sources.tables import table_path
 from tests.build import data_files, read_text, write_text
 from tests.compare import assert_matches_sql, assert_rows, job_name
@@ -84,8 +88,9 @@ def test_one_day_is_counted_from_named_objects(spark, extracts, tables, tmp_path
 
 
 def test_store_sales_combine_three_kinds_of_source(spark, extracts, out):
-    reports.load_day_store_sales(spark, DAY, extracts.users, extracts.orders, extracts.stores, out)
-    stored = PreparedTable(spark, f"{out}/sales_aggregated").read().drop("ingested_at")
+    for _ in range(2):
+        reports.load_day_store_sales(spark, DAY, extracts.users, extracts.orders, extracts.stores, out)
+    stored = spark.table("sales_aggregated").drop("ingested_at")
     assert_rows(stored, [(DAY, "Uplands", 1, "female", True, 2), (DAY, "Lowlands", 2, "male", False, 2)])
 
 
@@ -140,6 +145,41 @@ def test_a_batch_with_the_wrong_schema_leaves_its_table_alone(spark, rough, out,
     assert data_files(out) == stored
 
 
+def spoil(extracts, source, fault):
+    """Drop or rename an id column of one extract, or give it text. Returns the column's name."""
+    column = "user_id" if source == "users" else "store_id"
+
+    def spoiled(row):
+        value = row.pop(column)
+        return row | {"dropped": {}, "renamed": {"id": value}, "mistyped": {column: f"no. {value}"}}[fault]
+
+    path = Path(getattr(extracts, source))
+    if source == "orders":
+        rows = [spoiled(row) for row in pq.read_table(path).to_pylist()]
+        pq.write_table(pa.Table.from_pylist(rows), next(path.glob("*.parquet")))
+    elif source == "stores":
+        documents = json.loads(path.read_text())["_default"]
+        path.write_text(json.dumps({"_default": {number: spoiled(row) for number, row in documents.items()}}))
+    else:
+        row = spoiled(dict(zip(TABLES["shop_users"], ["1", "Ada", "female", "30", "Elm-OH-1", "2000/01/01"])))
+        write_text(path, ",".join(row), ",".join(row.values()))
+    return column
+
+
+@pytest.mark.parametrize("fault", ["dropped", "renamed", "mistyped"])
+@pytest.mark.parametrize("source", daily_load.RAW_SCHEMAS)
+def test_a_bad_extract_keeps_its_shard_and_the_others_load(spark, extracts, out, events, source, fault):
+    paths = extracts.users, extracts.orders, extracts.stores
+    ingest = partial(daily_load.ingest_raw_shards, spark, *paths, out)
+    ingest(RUN_TIME)
+    stored, column = data_files(out), spoil(extracts, source, fault)
+    ingest(RUN_TIME)
+    violation = {column: "wrong_type" if fault == "mistyped" else "missing"}
+    (mismatch,) = events("schema_mismatch")
+    assert (mismatch["source"], mismatch["violations"]) == (source, violation)
+    assert stored & data_files(out) == data_files(f"{out}/{source}") != set()
+
+
 def test_order_files_with_marks_comments_and_stray_spaces(spark, tmp_path, events):
     # The malformed lines are made up for the test.
     lines = ["\ufeffOrder;User ", "# 1;no", " 2 ;Zoë ", '3; "Ames; Ada "', "4;", "", "x;bad", "5;a;b", "6"]

@@ -14,16 +14,27 @@ from tests.compare import assert_rows
 SCHEMA = {"id": "bigint", "name": "string", "day": "date"}
 
 
-def test_csv_skips_comments_and_gives_null_for_values_that_do_not_fit(spark, tmp_path):
+def test_csv_skips_comments_and_counts_values_that_do_not_fit(spark, tmp_path, events):
     lines = ["# exported", "id;name;day", '1;"a;b";2000-01-02', "# 2;b;2000-01-02", "x; c ;never"]
     rows = read_csv(spark, write_text(tmp_path / "in.csv", *lines), SCHEMA, ";")
     assert_rows(rows, [(1, "a;b", date(2000, 1, 2)), (None, " c ", None)])
+    assert events("malformed_values")[0]["columns"] == {"id": 1, "day": 1}
 
 
-def test_csv_with_other_column_names_is_refused(spark, tmp_path):
+def test_csv_columns_are_found_by_name_and_other_names_are_refused(spark, tmp_path):
     rows = read_csv(spark, write_text(tmp_path / "in.csv", "name,id,day", "a,1,2000-01-02"), SCHEMA)
-    with pytest.raises(Exception, match="header does not conform"):
-        rows.collect()
+    assert_rows(rows, [(1, "a", date(2000, 1, 2))])
+    with pytest.raises(ValueError, match="name"):
+        read_csv(spark, write_text(tmp_path / "other.csv", "id,title,day", "1,a,2000-01-02"), SCHEMA)
+
+
+@pytest.mark.parametrize("name, in_parallel", [('a ""b"", c', True), ("two\n2,lines", False)])
+def test_a_csv_file_is_split_unless_quotes_hold_line_breaks(spark, tmp_path, configure, name, in_parallel):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    path = write_text(tmp_path / "in.csv", "id,name,day", *[f'{number},"{name}",' for number in range(1000)])
+    rows = read_csv(spark, path, SCHEMA)
+    assert (rows.rdd.getNumPartitions() > 3) == in_parallel
+    assert_rows(rows, [(number, name.replace('""', '"'), None) for number in range(1000)])
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, out):
