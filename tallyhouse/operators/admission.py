@@ -1,45 +1,81 @@
 """First come, first served under a limit.
 
 A claim is granted if it fits beside the claims granted before it. Refused claims use up nothing,
-so this is not a running sum: each decision depends on all earlier ones. Spark partitions and sorts
-the claims, and a short Python loop decides them one Arrow batch at a time.
+so this is not a running sum: each decision depends on all earlier ones. The claims of an ordinary
+key are gathered in one array and folded by a built-in `aggregate`.
 
 A busy key is cut into slices that are decided side by side, so each needs its opening total. Most
 of those follow from sums alone, because everything in a slice fits or nothing does. The other
-slices are decided on trial, all at once, until each opens where the one before it closes.
+slices are decided on trial, all at once. If MAX_TRIALS leave doubt, one pass streams the bare amounts
+of the remaining slices in order. Only keys and amounts of busy keys ever reach Python.
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from decimal import Decimal
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import SLICE, busy_keys, sliced
+from tallyhouse.workspace import checkpoint
 
 # The total in cents with which a key enters a slice, by (slice, key).
 Openings = dict[tuple[int, int], int]
 
+MAX_TRIALS = 2
 
-def with_granted_before(rows: DataFrame, key: str, order: str, claim: Column, limit: Column) -> DataFrame:
+_CHUNK = 128
+_TOTAL = "decimal(28,0)"
+
+
+def with_granted_before(
+    rows: DataFrame, key: str, order: str, claim: Column, limit: Column, keys: DataFrame | None = None
+) -> DataFrame:
     """Add `granted_before`, the sum of the key's granted claims ahead of each row in `order`.
 
     The key is an integer that is never null, and has one limit. Claims and limits have two decimals
-    and may be negative. A row with a null claim or limit claims nothing.
+    and may be negative. A row with a null claim or limit claims nothing. `order` tells a key's rows
+    apart. If the rows are costly, give as `keys` a cheaper table that has each key equally often.
     """
     claims = rows.withColumns({"_claim": _cents(F.when(limit.isNotNull(), claim)), "_limit": _cents(limit)})
-    is_busy = busy_keys(rows, [key])
-    ordinary = claims if is_busy is None else claims.where(~is_busy)
-    whole_keys = ordinary.repartition(key).sortWithinPartitions(key, order).withColumn(SLICE, F.lit(0))
-    decided = _decide(whole_keys, key, {})
+    is_busy = busy_keys(rows if keys is None else keys, [key])
+    decided = _fold(claims if is_busy is None else claims.where(~is_busy), key, order)
     if is_busy is not None:
-        slices = sliced(claims.where(is_busy), [key], [order])
-        decided = decided.unionByName(_decide(slices, key, _opening_totals(slices, key)))
+        busy = checkpoint(claims.where(is_busy))
+        slices = sliced(busy.select(key, order, "_claim", "_limit"), [key], [order])
+        scanned = _decide(slices, key, _opening_totals(slices, key, order)).select(key, order, "_before")
+        decided = decided.unionByName(busy.join(scanned, [key, order]))
     granted_before = (F.col("_before") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
     return decided.select(*rows.columns, granted_before.alias("granted_before"))
 
 
+def _fold(claims: DataFrame, key: str, order: str) -> DataFrame:
+    """Add `_before` to the claims of keys that fit one array. A row folds only the rest of its chunk."""
+
+    def granted(amounts: Column, count: Column, opening: Column) -> Column:
+        def grant(total: Column, claim: Column) -> Column:
+            return F.when(total + claim <= F.col("_limit"), (total + claim).cast(_TOTAL)).otherwise(total)
+
+        return F.aggregate(F.slice(amounts, 1, count), opening.cast(_TOTAL), grant)
+
+    row = F.struct(order, *[name for name in claims.columns if name not in (key, order, "_limit")])
+    start = F.col("start")
+    return (
+        claims.repartition(key)
+        .groupBy(key, "_limit")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("rows") - 1, F.lit(_CHUNK))))
+        .withColumn("opening", granted(F.col("rows._claim"), start, F.lit(0)))
+        .select(key, "_limit", "opening", F.slice("rows", start + 1, _CHUNK).alias("chunk"))
+        .select("*", F.posexplode("chunk").alias("place", "row"))
+        .withColumn("_before", granted(F.col("chunk._claim"), F.col("place"), F.col("opening")))
+        .select(key, "_limit", "row.*", "_before")
+    )
+
+
 def _cents(amount: Column) -> Column:
     return F.coalesce((amount * 100).cast("bigint"), F.lit(0))
 
@@ -49,7 +85,10 @@ def _exact_sum(cents: Column) -> Column:
 
 
 def _decide(claims: DataFrame, key: str, openings: Openings) -> DataFrame:
-    """Add to sorted claims `_before`, the cents granted ahead of each. Keys open at 0 by default."""
+    """Add to sorted claims `_before`, the cents granted ahead of each.
+
+    A piece without an opening total goes on from the piece before it.
+    """
     needed = (SLICE, key, "_claim", "_limit")
 
     def scan(batches):
@@ -62,13 +101,13 @@ def _decide(claims: DataFrame, key: str, openings: Openings) -> DataFrame:
             for slice_no, row_key, claim, limit in zip(*columns):
                 if (slice_no, row_key) != piece:
                     piece = slice_no, row_key
-                    total = openings.get(piece, 0)
+                    total = openings.get(piece, total)
                 before.append(total)
                 if total + claim <= limit:
                     total += claim
             yield batch.append_column("_before", pyarrow.array(before, pyarrow.decimal128(28, 0)))
 
-    schema = claims.withColumn("_before", F.lit(None).cast("decimal(28,0)")).schema
+    schema = claims.withColumn("_before", F.lit(None).cast(_TOTAL)).schema
     return claims.mapInArrow(scan, schema)
 
 
@@ -97,10 +136,11 @@ class _Piece:
         return next(reversed(self.closing_by_opening.values()), self.limit)
 
 
-def _opening_totals(slices: DataFrame, key: str) -> Openings:
-    """The true opening total of every piece. There are at most as many as slices plus busy keys.
+def _opening_totals(slices: DataFrame, key: str, order: str) -> Openings:
+    """The true opening total of every piece, after MAX_TRIALS + 1 passes at most.
 
-    A key's first doubtful piece has a true opening total, so every trial settles at least that one.
+    There are at most as many pieces as slices plus busy keys. A key's first doubtful piece has a true
+    opening total, so every trial settles at least that one.
     """
     claim = F.col("_claim")
     summaries = slices.groupBy(SLICE, key).agg(
@@ -110,8 +150,8 @@ def _opening_totals(slices: DataFrame, key: str) -> Openings:
         _exact_sum(F.greatest(claim, F.lit(0))),
     )
     pieces = [_Piece(*map(int, summary)) for summary in sorted(summaries.collect())]
-    claims = slices.where(claim != 0).select(SLICE, key, claim, "_limit")
-    while True:
+    claims = slices.where(claim != 0)
+    for trial in count():
         openings, doubtful, totals = {}, {}, defaultdict(int)
         for piece in pieces:
             openings[piece.slice_no, piece.key] = totals[piece.key]
@@ -121,12 +161,32 @@ def _opening_totals(slices: DataFrame, key: str) -> Openings:
             totals[piece.key] = piece.likely_closing() if closing is None else closing
         if not doubtful:
             return openings
+        if trial == MAX_TRIALS:
+            return _settled_in_sequence(claims, key, order, openings, doubtful)
         on_trial = claims.where(F.col(SLICE).isin({slice_no for slice_no, _ in doubtful}))
         for place, granted in _granted(on_trial, key, openings).items():
             if place in doubtful:
                 doubtful[place].closing_by_opening[openings[place]] = openings[place] + granted
 
 
+def _settled_in_sequence(
+    claims: DataFrame, key: str, order: str, openings: Openings, doubtful: Iterable[tuple[int, int]]
+) -> Openings:
+    """Correct the openings by streaming each key's claims in order, from its first doubtful piece on."""
+    firsts = {piece_key: slice_no for slice_no, piece_key in sorted(doubtful, reverse=True)}
+    known = {(slice_no, piece_key): openings[slice_no, piece_key] for piece_key, slice_no in firsts.items()}
+    starts = claims.sparkSession.createDataFrame(list(firsts.items()), [key, "_first"])
+    rest = claims.join(F.broadcast(starts), key).where(F.col(SLICE) >= F.col("_first"))
+    granted = _granted(rest.repartition(key).sortWithinPartitions(key, order), key, known)
+
+    settled, totals = dict(openings), {piece_key: total for (_, piece_key), total in known.items()}
+    for slice_no, piece_key in sorted(openings):
+        if piece_key in firsts and slice_no >= firsts[piece_key]:
+            settled[slice_no, piece_key] = totals[piece_key]
+            totals[piece_key] += granted.get((slice_no, piece_key), 0)
+    return settled
+
+
 def _granted(claims: DataFrame, key: str, openings: Openings) -> dict[tuple[int, int], int]:
     """What each piece grants when it opens at the given total."""
     claim = F.col("_claim")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import cached, checkpoint, materialize
+from tallyhouse.workspace import cached, checkpoint, materialize, scratch_folder
 
 LINKS_PER_LANE = 50_000
 
@@ -76,13 +76,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    links, moved = materialize(oriented.distinct()), True
-    while moved:
-        progress = Observation()
-        shortened = _small_star(_large_star(links))
-        links = materialize(shortened.observe(progress, F.bool_or("moved").alias("any")))
-        moved = progress.get["any"]
-    leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with scratch_folder(edges.sparkSession) as scratch:
+        links, moved = materialize(oriented.distinct(), scratch), True
+        while moved:
+            progress = Observation()
+            shortened = _small_star(_large_star(links))
+            links = materialize(shortened.observe(progress, F.bool_or("moved").alias("any")), scratch)
+            moved = progress.get["any"]
+        leaves = materialize(links.select(F.col("high").alias("node"), F.col("low").alias("component")))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(centres)
 

@@ -72,7 +72,7 @@ def judge_requests(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     }
     joined = lookup(requests, owners.withColumn("known", F.lit(True)), ["expense_id"], "left")
     claim = F.when(first_broken(faults | improper).isNull(), F.col("amount"))
-    scanned = with_granted_before(joined, "expense_id", "request_id", claim, F.col("limit"))
+    scanned = with_granted_before(joined, "expense_id", "request_id", claim, F.col("limit"), keys=requests)
 
     before = F.col("granted_before")
     after = (before + F.col("amount")).cast(TOTAL)

@@ -7,13 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import admission
 from tallyhouse.operators.admission import with_granted_before
 from tallyhouse.operators.intervals import as_of, strongest_claims
 from tallyhouse.operators.ordered import Running, numbered, running
-from tallyhouse.operators.series import Series
-from tallyhouse.operators.skew import SLICE, busy_keys, sliced
+from tallyhouse.operators.series import ExponentialMean, Series
+from tallyhouse.operators.skew import BUSY_ROWS_SETTING, SLICE, busy_keys, sliced
 from tests.build import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 
 def skewed_key(chance):
@@ -89,6 +90,29 @@ def test_admission(spark, any_key_size, amounts, limit):
     assert_rows(decided.select("place", "granted_before"), expected)
 
 
+def test_ordinary_keys_are_admitted_without_python(spark):
+    claims = spark.range(1000).withColumn("key", F.col("id") % 3)
+    decided = with_granted_before(claims, "key", "id", F.lit(1), F.lit(300))
+    assert "Arrow" not in plan_of(decided) and "Python" not in plan_of(decided)
+    assert decided.where("granted_before != least(id div 3, 300)").isEmpty()
+
+
+def test_a_busy_key_with_refunds_takes_a_bounded_number_of_passes(spark, configure, monkeypatch):
+    configure({BUSY_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance, passes, granted = random.Random(5), [], admission._granted
+    monkeypatch.setattr(admission, "_granted", lambda *given: passes.append(1) or granted(*given))
+    rows, expected, totals = [], [], defaultdict(int)
+    for place in range(4000):
+        key, amount = place % 5 // 4, -700 if place % 97 == 0 else chance.randrange(300, 900)
+        rows.append((key, place, amount))
+        expected.append((place, totals[key]))
+        totals[key] += amount * (totals[key] + amount <= 5000)
+    claims = frame(spark, rows, "key bigint, place int, claim bigint")
+    decided = with_granted_before(claims, "key", "place", F.col("claim"), F.lit(5000))
+    assert_rows(decided.select("place", F.col("granted_before").cast("int")), expected)
+    assert len(passes) == admission.MAX_TRIALS + 1
+
+
 def test_events_get_the_strongest_claim_of_their_time(spark, any_key_size):
     chance = random.Random(3)
     claims = []
@@ -110,21 +134,18 @@ def test_events_get_the_strongest_claim_of_their_time(spark, any_key_size):
 def test_moving_averages_carry_across_blocks(spark, any_key_size):
     chance = random.Random(4)
     rows, expected = [], []
-    for key, length in {"long": 1000, "single": 1}.items():
+    for key, length in {"long": 2000, None: 600, "single": 1}.items():
         values = [chance.uniform(1, 2) for _ in range(length)]
-        average = values[0]
+        averages = dict.fromkeys((2, 8, 50, 200), values[0])
         for place, value in enumerate(values):
-            average += (value - average) * 2 / 9
+            averages = {span: mean + (value - mean) * 2 / (span + 1) for span, mean in averages.items()}
             last_five = values[max(place - 4, 0) : place + 1]
             rows.append((key, place * 7, value))
             previous = values[place - 1] if place else None
-            expected.append((*rows[-1], previous, sum(last_five) / len(last_five), average))
-    series, value = Series(["key"], "time", block=256, overlap=230), F.col("value")
-    columns = {
-        "previous": series.previous(value),
-        "mean": series.mean(value, 5),
-        "average": series.exponential_mean(value, 8),
-    }
+            expected.append((*rows[-1], previous, sum(last_five) / len(last_five), *averages.values()))
+    series, value = Series(["key"], "time"), F.col("value")
+    columns = {"previous": series.previous(value), "mean": series.mean(value, 5)}
+    columns |= {f"average_{span}": ExponentialMean(value, span) for span in averages}
     assert_rows(series.extend(frame(spark, rows, "key string, time int, value double"), columns), expected)
 
 
@@ -132,5 +153,3 @@ def test_averages_that_look_further_back_than_the_overlap_are_refused(spark):
     series = Series(["key"], "time", overlap=10)
     with pytest.raises(ValueError):
         series.mean(F.col("value"), 11)
-    with pytest.raises(ValueError):
-        series.exponential_mean(F.col("value"), 8)
