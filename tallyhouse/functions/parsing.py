@@ -4,7 +4,8 @@ Spark's own casts are lenient: they trim, and they read "2024" as a date. Every
 checks the form first.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ NUMBER_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?"
 TIME_PATTERN = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?"
 DATE_PATTERN = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d"
 
+_END_MARK = uuid4().hex[:16]
+
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer."""
@@ -76,19 +79,22 @@ def csv_fields(line: Column, delimiter: str = ",", trim: bool = False) -> Column
     return F.transform(fields, strip) if trim else fields
 
 
-def json_object(text: Column, fields: Iterable[str], single_quotes: bool = False) -> Column:
+def json_object(text: Column, fields: Sequence[str], single_quotes: bool = False) -> Column:
     """A struct of the named fields as text, or null unless the text is exactly one JSON object.
 
-    Spark stops reading after the first value. Reading the text as the only element of an array
-    makes it notice whatever follows.
+    Spark stops reading after the first value. So the text is read as the first element of an array whose
+    second and last one must be a mark that no sender can know.
     """
     values = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
+        F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]')),
         f"array<{struct_type(dict.fromkeys(fields, 'string'))}>",
         {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"},
     )
-    only_value = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), only_value[0])
+
+    def only_value(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & (F.get(found, 1)[fields[0]] == _END_MARK), F.get(found, 0))
+
+    return F.transform(F.array(values), only_value)[0]
 
 
 def evaluated_once(value: Column) -> Column:

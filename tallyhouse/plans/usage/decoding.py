@@ -79,7 +79,7 @@ def decode_messages(messages: DataFrame, feeds: Sequence[Feed], rules: Rules) ->
 
     Older senders write their JSON with single quotes.
     """
-    text = evaluated_once(json_object(F.col("msg_value"), _all_fields(feeds), single_quotes=True))
+    text = evaluated_once(json_object(F.col("msg_value"), list(_all_fields(feeds)), single_quotes=True))
     chosen = messages.where(F.col("topic").isin([feed.name for feed in feeds]))
     texts = chosen.withColumns({"feed": F.col("topic"), "text": text})
     return _judged(texts, "msg_value", "undecodable", feeds, rules)
