@@ -42,6 +42,11 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in _matches(spark, pattern)]
 
 
+def parent_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the folders that hold the matches of a glob pattern."""
+    return [match.getPath().getParent().getName() for match in _matches(spark, pattern)]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The last of `names`, without fetching the others."""
     matches = _matches(spark, pattern)

@@ -65,14 +65,14 @@ def from_millis(millis: Column) -> Column:
     return time_literal(_EPOCH) + F.lit(MILLISECOND) * millis
 
 
-def as_instant(time: Column) -> Column:
-    """A zoneless time as Spark's zoned timestamp type, the only one that watermarks accept."""
-    return F.timestamp_micros(whole_units(time - time_literal(_EPOCH), MICROSECOND))
+def from_micros(micros: Column) -> Column:
+    """The time that lies a number of microseconds after the start of 1970."""
+    return time_literal(_EPOCH) + F.lit(MICROSECOND) * micros
 
 
 def from_instant(instant: Column) -> Column:
-    """The reverse of `as_instant`."""
-    return time_literal(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+    """Spark's zoned timestamp as a zoneless time in UTC."""
+    return from_micros(F.unix_micros(instant))
 
 
 def time_text(time: Column) -> Column:

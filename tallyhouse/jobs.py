@@ -9,8 +9,9 @@ from tallyhouse.plans.profiles import reports as profile_reports
 from tallyhouse.plans.retail import daily_load, order_files, sales
 from tallyhouse.plans.retail import reports as retail_reports
 from tallyhouse.plans.text import lines
-from tallyhouse.plans.usage import costs, daily_loads, insights, records, summaries, towers, voice
+from tallyhouse.plans.usage import costs, counters, daily_loads, insights, records, summaries, towers, voice
 from tallyhouse.streaming import (
+    analytics,
     crm,
     forex,
     profiles,
@@ -74,12 +75,15 @@ AREAS = {
         usage_files.persist_landed_records,
         usage_files.publish_landed_records,
         usage_files.run_usage_chain,
-        usage_files.look_up_daily_usage,
+        counters.look_up_daily_usage,
+        counters.reconcile_counters,
         usage_topics.cdr_topics_upsert,
         usage_topics.stream_daily_data_summary,
         usage_topics.stream_daily_voice_summary,
+        usage_topics.look_up_daily_summaries,
         usage_billing.stream_usage_dedup,
         usage_billing.stream_daily_cost_wak,
+        usage_billing.topics_live_pricing,
         usage_windows.stream_sliding_tower_load,
         usage_windows.stream_late_usage,
         usage_windows.stream_closed_windows,
@@ -100,6 +104,7 @@ AREAS = {
         crm.crm_changes_to_topics,
         crm.crm_change_replication,
         crm.crm_end_to_end,
+        crm.ingest_change_topics,
     ),
     "currency": (
         rates.forex_hourly_rates,
@@ -131,6 +136,7 @@ AREAS = {
     ),
     "operations": (
         refresh.prepared_layers_refresh,
+        analytics.topics_to_prepared_layers,
         validity.landing_file_audit,
         validity.message_quarantine,
         validity.column_length_violations,

@@ -1,9 +1,12 @@
 """Stored accounts, addresses and devices that writes are merged into. Deletes are ignored here."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reduce import latest
 from tallyhouse.plans.crm.current import DELETE, changes_of
 from tallyhouse.schemas import CRM_FIELDS, CRM_IMAGE
 from tallyhouse.sinks.log_table import LogTable
@@ -33,10 +36,10 @@ def _upsert_by_account(changes: DataFrame, name: str, out: str) -> DataFrame:
         return grouped.select("account_id", "row.*", in_snapshot)
 
     schema = {"account_id": "bigint", **values, **_PROVENANCE}
-    table = MergedTable(changes.sparkSession, f"{out}/{name}", schema, by_id_range("account_id"))
+    table = MergedTable(changes.sparkSession, f"{out}/{name}", schema, by_id_range("account_id"), newest)
     rows = changes_of(changes, name).withColumns({"written": op.isin("c", "u"), "in_snapshot": op == "r"})
-    table.merge(rows.where(in_snapshot), newest)
-    table.merge(rows.where(written), newest)
+    table.merge(rows.where(in_snapshot))
+    table.merge(rows.where(written))
     outcome = F.when(~written, "kept").when(in_snapshot, "updated").otherwise("inserted")
     return table.read().select("account_id", *values, outcome.alias("outcome"))
 
@@ -63,7 +66,8 @@ def upsert_devices(changes: DataFrame, out: str) -> DataFrame:
     """
     spark, ranges = changes.sparkSession, by_id_range("device_id")
     log = LogTable(spark, f"{out}/device_writes", {**DEVICE, "lsn": "bigint"}, ranges)
-    table = MergedTable(spark, f"{out}/devices", {**DEVICE, "writes": "bigint"}, ranges)
+    newest = partial(latest, keys=["device_id"], order=["writes"])
+    table = MergedTable(spark, f"{out}/devices", {**DEVICE, "writes": "bigint"}, ranges, newest)
     writes = changes_of(changes, "devices").where(F.col("op") != DELETE).select(*log.schema)
     log.append_absent(writes, ["device_id", "lsn"])
     devices = (
@@ -75,7 +79,7 @@ def upsert_devices(changes: DataFrame, out: str) -> DataFrame:
             F.count("*").alias("writes"),
         )
     )
-    table.upsert(devices.select("device_id", "account_id", "last.*", "writes"), ["device_id"])
+    table.merge(devices.select("device_id", "account_id", "last.*", "writes"))
     return table.read()
 
 

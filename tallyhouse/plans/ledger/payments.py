@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, without_matches
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.plans.ledger.rules import DEFAULT_TODAY, accepted, description, judge_payments, rejected
 from tallyhouse.schemas import TABLES
 from tallyhouse.sinks.files import quarantine
+from tallyhouse.sinks.journal import Journal
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_id_range
@@ -40,18 +41,25 @@ def mark_paid(requests: DataFrame, valid_payments: DataFrame) -> DataFrame:
     return requests.join(earliest, "request_id", "left").withColumns(updates).drop("paid_on")
 
 
+def _furthest(requests: DataFrame) -> DataFrame:
+    """Of a request's states the one that it ends in: paid if ever, and on the earliest day."""
+    unchanging = [name for name in TABLES["payment_requests"] if name != "is_paid"]
+    state = [F.bool_or("is_paid").alias("is_paid"), F.min("first_paid_on").alias("first_paid_on")]
+    return requests.groupBy(unchanging).agg(*state)
+
+
 def ledger_apply_payments(
     spark: SparkSession, tables: str, out: str | None = None, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Merge new requests and valid payments into the stored requests. Only changed rows are written."""
     out = out or new_folder(spark, "paid_requests")
-    table = MergedTable(spark, f"{out}/paid_requests", REQUEST_SCHEMA, by_id_range("request_id"))
+    table = MergedTable(spark, f"{out}/paid_requests", REQUEST_SCHEMA, by_id_range("request_id"), _furthest)
     stored = table.read()
     unknown = read_table(spark, tables, "payment_requests").join(stored, "request_id", "left_anti")
     state = F.struct("is_paid", "first_paid_on")
     requests = stored.withColumn("stored_state", state).unionByName(unknown, allowMissingColumns=True)
     valid = accepted(judge_payments(read_table(spark, tables, "payments"), requests, today))
-    table.upsert(mark_paid(requests, valid).where(~state.eqNullSafe(F.col("stored_state"))), ["request_id"])
+    table.merge(mark_paid(requests, valid).where(~state.eqNullSafe(F.col("stored_state"))))
     return table.read()
 
 
@@ -83,19 +91,19 @@ def ledger_payment_expenses(
 ) -> DataFrame:
     """Keep a table of the submitted expenses plus one booked expense per valid payment.
 
-    Booked expenses get falling negative ids, which leaves the rising ones to later submissions.
+    Every stored row gets an `expense_id` of the table's own, so no later submission can clash with a
+    booked expense. A submitted expense keeps its original id as `source_id`.
     """
     out = out or new_folder(spark, "all_expenses")
     table = LogTable(spark, f"{out}/all_expenses", EXPENSE_SCHEMA)
-    expenses = read_table(spark, tables, "expenses")
+    stored, expenses = table.read(), read_table(spark, tables, "expenses")
     submitted = {"origin": F.lit("submitted"), "source_id": F.col("expense_id"), "description": description()}
-    table.append_absent(expenses.withColumns(submitted), ["origin", "source_id"], may_repeat=False)
+    unknown = without_matches(expenses.withColumns(submitted), stored, ["origin", "source_id"])
 
-    stored = table.read()
     payments, requests = read_table(spark, tables, "payments"), read_table(spark, tables, "payment_requests")
     bookings = payment_bookings(payments, requests, expenses, today)
+    unbooked = _not_yet_booked(bookings, stored.where(F.col("origin") == "payment"))
     # The checkpoint fixes the rows' order, so that a repeated task gives them the same ids.
-    new = checkpoint(_not_yet_booked(bookings, stored.where(F.col("origin") == "payment")))
-    lowest_id = stored.agg(F.least(F.min("expense_id"), F.lit(0))).first()[0]
-    table.append(new.withColumn("expense_id", lowest_id - 1 - F.monotonically_increasing_id()))
+    new = checkpoint(unknown.drop("expense_id").unionByName(unbooked))
+    table.append(new.withColumn("expense_id", Journal(spark, table.path).new_ids(new)))
     return table.read().drop("expense_id")

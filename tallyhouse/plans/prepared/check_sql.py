@@ -1,7 +1,7 @@
 """A DuckDB statement of what the refresh reports. The tests compare the job with it."""
 
 from tallyhouse.plans.crm.check_sql import RUNNING_BALANCES
-from tallyhouse.plans.forex.check_sql import BARS
+from tallyhouse.plans.forex.check_sql import BARS, INDICATORS
 from tallyhouse.plans.usage.check_sql import ROLLUP, TOWER_SESSIONS
 
 LAYER_DESCRIPTIONS = "\nUNION ALL ".join(
@@ -14,3 +14,16 @@ LAYER_DESCRIPTIONS = "\nUNION ALL ".join(
         ("forex_data_1", "pair_name", "bar_time", BARS),
     )
 )
+
+_BAR_MEASURES = "open_price::DOUBLE + high_price + low_price + close_price + ema_8 + ema_21 + atr_8 + atr_21"
+CONTROL_TOTALS = "\nUNION ALL ".join(
+    f"""SELECT '{layer}' AS layer, {subject}::VARCHAR AS subject, {time}::DATE AS layer_date,
+    count(*) AS row_count, min({time}) AS first_time, max({time}) AS last_time,
+    sum({measure})::DOUBLE AS control_total FROM ({rows}) GROUP BY ALL"""
+    for layer, subject, time, measure, rows in (
+        ("cdr_data_1", "msisdn", "bucket_start", "total", ROLLUP),
+        ("cdr_data_2", "msisdn", "session_start", "interaction_count", TOWER_SESSIONS),
+        ("crm_data_1", "account_id", "hour_start", "running_balance_wak", RUNNING_BALANCES),
+        ("forex_data_1", "pair_name", "bar_time", _BAR_MEASURES, INDICATORS),
+    )
+)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_now
 from tallyhouse.plans.crm.billing import running_balances
-from tallyhouse.plans.forex.indicators import indicators
+from tallyhouse.plans.forex.bars import PRICES
+from tallyhouse.plans.forex.indicators import SPANS, indicators
 from tallyhouse.plans.usage.records import usage_log
 from tallyhouse.plans.usage.summaries import usage_rollup
 from tallyhouse.plans.usage.towers import data_sessions
@@ -20,14 +21,17 @@ from tallyhouse.sinks.prepared_table import PreparedTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import checkpoint, new_folder, run_together
 
+SCHEMA = "prepared_layers"
+
 
 class Layer(NamedTuple):
-    """How a layer is built from raw tables, and the columns that say whom and when a row is about."""
+    """How a layer is built from raw tables, and the columns that say whom, when and how much."""
 
     inputs: Sequence[str]
     build: Callable[..., DataFrame]
     subject: str
     time: str
+    measures: Sequence[str]
 
 
 LAYERS = {
@@ -36,18 +40,36 @@ LAYERS = {
         build=lambda data, voice: usage_rollup(usage_log(data, voice)),
         subject="msisdn",
         time="bucket_start",
+        measures=["total"],
+    ),
+    "cdr_data_2": Layer(
+        inputs=["cdr_data"],
+        build=data_sessions,
+        subject="msisdn",
+        time="session_start",
+        measures=["interaction_count"],
     ),
-    "cdr_data_2": Layer(inputs=["cdr_data"], build=data_sessions, subject="msisdn", time="session_start"),
     "crm_data_1": Layer(
         inputs=["crm_changes", "cdr_data", "cdr_voice", "forex_raw"],
         build=lambda changes, data, voice, ticks: running_balances(changes, usage_log(data, voice), ticks),
         subject="account_id",
         time="hour_start",
+        measures=["running_balance_wak"],
+    ),
+    "forex_data_1": Layer(
+        inputs=["forex_raw"],
+        build=indicators,
+        subject="pair_name",
+        time="bar_time",
+        measures=[*PRICES, *(f"{name}_{span}" for name in ("ema", "atr") for span in SPANS)],
     ),
-    "forex_data_1": Layer(inputs=["forex_raw"], build=indicators, subject="pair_name", time="bar_time"),
 }
 
 
+def _table(spark: SparkSession, out: str, layer: str) -> PreparedTable:
+    return PreparedTable(spark, f"{out}/prepared_layers/{layer}")
+
+
 def _describe(name: str, stored: DataFrame) -> DataFrame:
     layer = LAYERS[name]
     return stored.agg(
@@ -59,33 +81,25 @@ def _describe(name: str, stored: DataFrame) -> DataFrame:
     )
 
 
-def prepared_layers_refresh(
+def rebuild_layers(
     spark: SparkSession,
-    tables: str,
-    out: str | None = None,
-    layers: Sequence[str] = tuple(LAYERS),
-    schema: str | None = None,
+    read_raw: Callable[[str], DataFrame],
+    out: str,
+    layers: Sequence[str],
+    schema: str,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Rebuild the named layers as `<out>/prepared_layers/<layer>` and describe what is stored.
-
-    With `schema`, each is also published as the catalog table `<schema>.<layer>`. A layer that
-    fails keeps its earlier table and does not stop the others; its error is raised at the end.
-    """
+    """Build layers from the raw tables that `read_raw` gives by name; see `prepared_layers_refresh`."""
     if not layers or set(layers) - set(LAYERS):
         raise ValueError(f"cannot build {list(layers)}; choose from {list(LAYERS)}")
-    folder = f"{out or new_folder(spark, 'refresh')}/prepared_layers"
-    run_time = run_time or utc_now()
-    if schema:
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {path}", name=schema, path=folder)
+    run_time, folder = run_time or utc_now(), f"{out}/prepared_layers"
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {path}", name=schema, path=folder)
 
     def refresh(name: str) -> DataFrame:
-        layer, table = LAYERS[name], PreparedTable(spark, f"{folder}/{name}")
+        layer, table = LAYERS[name], _table(spark, out, name)
         try:
-            inputs = [read_table(spark, tables, raw) for raw in layer.inputs]
-            stored = table.replace(layer.build(*inputs), run_time)
-            if schema:
-                table.register(f"{schema}.{name}")
+            stored = table.replace(layer.build(*map(read_raw, layer.inputs)), run_time)
+            table.register(f"{schema}.{name}")
         except Exception as error:
             report("layer_failed", logging.ERROR, layer=name, error=error)
             raise
@@ -95,3 +109,34 @@ def prepared_layers_refresh(
 
     descriptions = run_together(spark, [partial(refresh, name) for name in dict.fromkeys(layers)])
     return reduce(DataFrame.unionByName, descriptions)
+
+
+def control_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Per stored layer, subject and day: the rows, their first and last time, and their measures' sum."""
+
+    def of_layer(name: str, layer: Layer) -> DataFrame:
+        keys = [F.lit(name), F.col(layer.subject).cast("string"), F.col(layer.time).cast("date")]
+        measure = sum(F.col(column).cast("double") for column in layer.measures)
+        grouped = _table(spark, out, name).read().groupBy(keys)
+        return grouped.agg(F.count("*"), F.min(layer.time), F.max(layer.time), F.sum(measure))
+
+    rows = reduce(DataFrame.union, [of_layer(name, layer) for name, layer in LAYERS.items()])
+    figures = ["row_count", "first_time", "last_time", "control_total"]
+    return rows.toDF("layer", "subject", "layer_date", *figures)
+
+
+def prepared_layers_refresh(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    layers: Sequence[str] = tuple(LAYERS),
+    schema: str = SCHEMA,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Rebuild the named layers as the tables `<schema>.<layer>` and describe what is stored.
+
+    Their files lie in `<out>/prepared_layers`. A layer that fails keeps its earlier table and does not
+    stop the others; its error is raised at the end.
+    """
+    out = out or new_folder(spark, "refresh")
+    return rebuild_layers(spark, partial(read_table, spark, tables), out, layers, schema, run_time)

@@ -1,6 +1,6 @@
 """Daily data totals that stay right when records arrive days after they happened."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,33 +12,42 @@ from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import materialize, new_folder
+from tallyhouse.workspace import materialize, new_folder, scratch_folder
 
 SOURCE = "arrival_day"
+KEYS = ["msisdn", "event_date"]
 COUNTERS = ("records", "total_bytes", "late_records", "loads")
 TOTALS_SCHEMA = {
     "msisdn": "string",
     "event_date": "date",
     **dict.fromkeys(COUNTERS, "bigint"),
-    "last_load": "date",
+    # What the row's last load has added so far.
+    "latest": f"struct<day:date,{','.join(f'{name}:bigint' for name in COUNTERS)}>",
 }
 
 
 def load_totals(records: DataFrame) -> DataFrame:
-    """What each day's arrivals add to each subscriber's days."""
-    arrival_day = F.col("created_at").cast("date")
-    is_late = F.col("last_load") > F.col("event_date")
+    """What the arrivals of each `day` add to each subscriber's days."""
+    is_late = F.col("day") > F.col("event_date")
     return (
         billable(DATA.in_common_shape(records))
-        .groupBy("msisdn", event_date(), arrival_day.alias("last_load"))
+        .groupBy("msisdn", event_date(), F.col("created_at").cast("date").alias("day"))
         .agg(F.count("*").alias("records"), F.sum("amount").alias("total_bytes"), F.lit(1).alias("loads"))
         .withColumn("late_records", F.when(is_late, F.col("records")).otherwise(0))
+        .withColumn("latest", F.struct("day", *COUNTERS))
     )
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in COUNTERS]
-    return rows.groupBy("msisdn", "event_date").agg(*sums, F.max("last_load").alias("last_load"))
+    return rows.groupBy(KEYS).agg(*sums, F.max("latest").alias("latest"))
+
+
+def _beyond_stored(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The part of a load that has arrived since it was last merged."""
+    merged = stored.select(*KEYS, "latest.day", F.col("latest").alias("merged"))
+    rest = {name: F.col(name) - F.coalesce(f"merged.{name}", F.lit(0)) for name in COUNTERS}
+    return load.join(merged, [*KEYS, "day"], "left").withColumns(rest).where("records > 0")
 
 
 def usage_late_row_refresh(
@@ -48,30 +57,33 @@ def usage_late_row_refresh(
     through: date | None = None,
     loads_per_merge: int = 1,
 ) -> DataFrame:
-    """Merge each day's arrivals into the stored totals, starting after the last finished load.
+    """Merge each day's arrivals, up to the day `through`, into the stored totals.
 
-    A load is final, so give the last complete day as `through` while records are still arriving.
-    The records are read once for all pending loads, and a merge rewrites only the days it changes.
-    To catch up on a long backlog, raise `loads_per_merge`: the totals are the same, with fewer
-    rewrites and fewer points to resume from.
+    The newest merged day stays open: the next run first adds what has arrived on it since, and then
+    goes on with the later days. The records are read once for all pending loads, and a merge writes
+    only the rows that it changes. To catch up on a long backlog, raise `loads_per_merge`: the totals
+    are the same, with fewer writes and fewer points to resume from.
     """
     if loads_per_merge < 1:
         raise ValueError("a merge takes at least one load")
     out = out or new_folder(spark, "daily_totals")
-    table = MergedTable(spark, f"{out}/daily_data_totals", TOTALS_SCHEMA, by_day("event_date"))
+    table = MergedTable(spark, f"{out}/daily_data_totals", TOTALS_SCHEMA, by_day("event_date"), _add_up)
     done = table.last_load(SOURCE)
-    first = None if done is None else date.fromordinal(done) + timedelta(days=1)
-    arrivals = read_table(spark, tables, DATA.name).where(within_days(F.col("created_at"), first, through))
-    pending = materialize(load_totals(arrivals).sortWithinPartitions("last_load"))
+    open_day = None if done is None else date.fromordinal(done)
+    arrivals = read_table(spark, tables, DATA.name).where(within_days(F.col("created_at"), open_day, through))
 
-    days_by_load = dict(pending.groupBy("last_load").agg(table.partitioning.names()).collect())
-    waiting = sorted(days_by_load)
-    while waiting:
-        loads, waiting = waiting[:loads_per_merge], waiting[loads_per_merge:]
-        changed_days = {day for load in loads for day in days_by_load[load]}
-        added = pending.where(F.col("last_load").between(loads[0], loads[-1]))
-        merged = _add_up(table.read(changed_days).unionByName(added))
-        table.replace(changed_days, merged, Load(SOURCE, loads[-1].toordinal()))
-        for load in loads:
-            report("load_merged", day=load, changed_days=days_by_load[load])
-    return table.read()
+    with scratch_folder(spark) as scratch:
+        pending = materialize(load_totals(arrivals).sortWithinPartitions("day"), scratch)
+        days_by_load = dict(pending.groupBy("day").agg(table.partitioning.names()).collect())
+        if open_day in days_by_load:
+            stored = table.read(days_by_load.pop(open_day))
+            if changed := table.merge(_beyond_stored(pending.where(F.col("day") == open_day), stored)):
+                report("load_merged", day=open_day, changed_days=changed)
+        waiting = sorted(days_by_load)
+        while waiting:
+            loads, waiting = waiting[:loads_per_merge], waiting[loads_per_merge:]
+            added = pending.where(F.col("day").between(loads[0], loads[-1]))
+            table.merge(added, Load(SOURCE, loads[-1].toordinal()))
+            for load in loads:
+                report("load_merged", day=load, changed_days=days_by_load[load])
+    return table.read().select(*KEYS, *COUNTERS, F.col("latest.day").alias("last_load"))

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import DATA_RECORD, VOICE_RECORD, Schema
 from tallyhouse.sources.tables import read_table
 
+# Streams add amounts up in this type, so that no message can make a sum overflow and halt them.
+EXACT_SUM = "decimal(38,0)"
+TOTAL_NAMES = {
+    "up_bytes": "total_up_bytes",
+    "down_bytes": "total_down_bytes",
+    "call_duration_sec": "total_duration_sec",
+}
+
 
 class Feed(NamedTuple):
     """One kind of usage record. Its table, topic and landing folder all go by `name`.
@@ -23,9 +31,9 @@ class Feed(NamedTuple):
     usage_type: str
     amounts: tuple[str, ...]
 
-    def amount(self) -> Column:
+    def amount(self, kind: str = "bigint") -> Column:
         """A record's bytes or seconds, with missing values as 0."""
-        first, *others = (F.coalesce(F.col(name).cast("bigint"), F.lit(0)) for name in self.amounts)
+        first, *others = (F.coalesce(F.col(name).cast(kind), F.lit(0)) for name in self.amounts)
         return sum(others, first)
 
     def for_billing(self) -> "Feed":
@@ -33,11 +41,11 @@ class Feed(NamedTuple):
         needed = ("msisdn", self.usage_type, *self.amounts, self.time)
         return self._replace(fields={name: self.fields[name] for name in needed})
 
-    def in_common_shape(self, records: DataFrame) -> DataFrame:
+    def in_common_shape(self, records: DataFrame, kind: str = "bigint") -> DataFrame:
         """Records with the columns event_time, usage_type, feed, category, measure and amount."""
         renamed = records.withColumnsRenamed({self.time: "event_time", self.usage_type: "usage_type"})
         labels = {"feed": F.lit(self.name), "category": F.lit(self.category), "measure": F.lit(self.measure)}
-        return renamed.withColumns({**labels, "amount": self.amount()})
+        return renamed.withColumns({**labels, "amount": self.amount(kind)})
 
 
 DATA = Feed(
@@ -63,9 +71,10 @@ BILLING_FEEDS = tuple(feed.for_billing() for feed in FEEDS)
 FEED_NAMES = [feed.name for feed in FEEDS]
 
 
-def usage_log(data: DataFrame, voice: DataFrame) -> DataFrame:
-    """Both kinds of record together; the columns of one kind are null for the other."""
-    return DATA.in_common_shape(data).unionByName(VOICE.in_common_shape(voice), allowMissingColumns=True)
+def usage_log(data: DataFrame, voice: DataFrame, kind: str = "bigint") -> DataFrame:
+    """Both kinds of record together, with amounts of type `kind`. A record lacks the other's columns."""
+    calls = VOICE.in_common_shape(voice, kind)
+    return DATA.in_common_shape(data, kind).unionByName(calls, allowMissingColumns=True)
 
 
 def all_records(data: DataFrame, voice: DataFrame) -> DataFrame:

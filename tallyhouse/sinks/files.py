@@ -35,9 +35,14 @@ def write_json(rows: DataFrame, folder: str, name: str) -> str:
     return _replace(rows, f"{folder}/{name}", "json", ignoreNullFields=False)
 
 
+def write_parquet(rows: DataFrame, folder: str, name: str) -> str:
+    """Write a Parquet table."""
+    return _replace(rows, f"{folder}/{name}", "parquet")
+
+
 def quarantine(rows: DataFrame, folder: str, name: str) -> str:
     """Set rejected rows aside as the Parquet table `<folder>/quarantine/<name>`."""
-    return _replace(rows, f"{folder}/quarantine/{name}", "parquet")
+    return write_parquet(rows, folder, f"quarantine/{name}")
 
 
 def _replace(rows: DataFrame, path: str, file_format: str, **options: str | int | bool) -> str:

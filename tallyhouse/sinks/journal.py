@@ -2,6 +2,7 @@
 
 import json
 from contextlib import suppress
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,17 +50,20 @@ class Journal:
     def new_ids(self, rows: DataFrame) -> Column:
         """An expression that gives each of the rows a positive number above all handed out before.
 
-        The numbers have gaps and need no shuffle. The rows' partitions and order must be fixed, as
-        those of a micro-batch are, so that a repeated task numbers them in the same way.
+        Just as many numbers are used up as there are rows, and no row is shuffled. The rows' partitions
+        and order must be fixed, as those of a micro-batch are, so that a repeated task numbers them in
+        the same way.
         """
-        span = rows.rdd.getNumPartitions() * _IDS_PER_PARTITION
+        sizes = dict(rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect())
+        starts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
         while True:
             previous = self.latest()
             first = previous.get("next_id", 1)
             # Several streams may draw from one journal; the one that loses a race draws again.
             with suppress(FileExistsError):
-                self.append(previous, next_id=first + span)
-                return F.monotonically_increasing_id() + first
+                self.append(previous, next_id=first + starts[-1])
+                place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+                return F.lit(starts)[F.spark_partition_id()] + place + first
 
     def _path_after(self, entry: dict) -> str:
         return f"{self.folder}/{entry.get('entry', 0) + 1:012}.json"

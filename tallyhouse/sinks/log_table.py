@@ -51,9 +51,16 @@ class LogTable:
         return self.read(touched, without).where(F.col(column).between(low, high))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> list[str]:
-        """Add rows and return their partitions. A load that comes again replaces its earlier attempt."""
+        """Add rows and return their partitions.
+
+        A load that comes again only fills the partitions that its earlier attempt did not finish. No
+        file is written twice, so a stream that follows this table counts every row once.
+        """
         label = load.label if load else uuid4().hex
-        return self.partitioning.write(rows, self.schema, self.path, load=F.lit(label))
+        finished = filesystem.parent_names(self.spark, f"{self._folder('*')}/load={label}") if load else []
+        done = [name.partition("=")[2] for name in finished]
+        missing = rows.where(~self.partitioning.value.cast("string").isin(done)) if done else rows
+        return sorted(done + self.partitioning.write(missing, self.schema, self.path, load=F.lit(label)))
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str], may_repeat: bool = True) -> None:
         """Add the rows whose key is unknown, each once. Rows that have the same key must be copies.

@@ -1,46 +1,60 @@
-"""A Parquet table whose rows are updated by key.
+"""A Parquet table whose rows are updated by key, at a cost that follows the load and not the table.
 
-A partition overwrite in place can neither be read while it runs nor tell whether an interrupted
-load was added. So every partition has a few folders that are used in turn: a load writes the
-partitions it touches into their next folder, and one journal entry then switches them all over
-and marks the load as done.
+A load is reduced to one row per key and written beside the stored rows, as one more run of each
+partition that it touches. One journal entry then adds those runs and marks the load as done. Readers
+combine a partition's runs, and once there are several of like size they are folded into one, so a row
+is rewritten a logarithmic number of times.
 """
 
+import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import without_matches
 from tallyhouse.schemas import Schema, ddl
 from tallyhouse.sinks.journal import Journal, Load
 from tallyhouse.sinks.partitioning import PART, Partitioning
 from tallyhouse.sources.tables import no_rows
-from tallyhouse.workspace import cached
 
 # Reduces rows to one per key. It must give the same result when it is applied to its own output.
 Combine = Callable[[DataFrame], DataFrame]
+# For each partition its runs, the oldest first, as (folder number, number of loads in the run).
+Runs = Mapping[str, Sequence[Sequence[int]]]
+
+RUNS_PER_FOLD = 8
+READ_TIME = timedelta(hours=1)
 
 
 class MergedTable:
-    """A keyed table under `path`. What `read` returns stays valid for `copies - 1` more loads."""
+    """A keyed table under `path`.
+
+    What `read` returns stays valid for `read_time` at least, since only then may a load reuse the folder
+    of a run that was folded away. The runs lie in `_runs`, where plain Parquet readers do not look.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning, copies: int = 3
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partitioning: Partitioning,
+        combine: Combine,
+        read_time: timedelta = READ_TIME,
     ):
-        if copies < 2:
-            raise ValueError("a partition needs a second folder to be replaced safely")
         self.spark = spark
-        self.path = path
+        self.folder = f"{path}/_runs"
         self.schema = schema
         self.partitioning = partitioning
-        self.copies = copies
+        self.combine = combine
+        self.read_time = read_time
         self.journal = Journal(spark, path)
 
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
-        return sorted(self.journal.latest().get("live", {}))
+        return sorted(self._live())
 
     def last_load(self, source: str) -> int | None:
         """The number of the last load from a source that is in the table."""
@@ -52,65 +66,81 @@ class MergedTable:
         return last is not None and load.number <= last
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the named ones."""
-        live = self.journal.latest().get("live", {})
-        chosen = {name: copy for name, copy in live.items() if partitions is None or name in partitions}
-        return _read_copies(self.spark, self.path, self.schema, chosen)
+        """The current rows, of all partitions or of the named ones. Filters on keys reach the scan."""
+        chosen = self._live(partitions)
+        settled = self._scan({name: runs for name, runs in chosen.items() if len(runs) == 1})
+        pending = {name: runs for name, runs in chosen.items() if len(runs) > 1}
+        if not pending:
+            return settled
+        columns = [F.col(name).cast(kind) for name, kind in self.schema.items()]
+        return settled.union(self.combine(self._scan(pending)).select(columns))
+
+    def read_days(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows of a table that is divided by day, within optional and inclusive ends."""
+        first, last = str(first or date.min), str(last or date.max)
+        return self.read([day for day in self.partitions() if first <= day <= last])
+
+    def merge(self, rows: DataFrame, load: Load | None = None) -> list[str]:
+        """Add rows and return their partitions. Give a `load` if adding them twice would change the table."""
+        if self.has(load):
+            return []
+        touched = self._write(self.combine(rows), {}, load)
+        due = {name: runs for name in touched if (runs := _due_for_folding(self._live()[name]))}
+        if due:
+            self._write(self.combine(self._scan(due)), due, None)
+        return touched
+
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Put rows, one per key, in place of all that the named partitions hold."""
+        self._write(rows, self._live(partitions), None)
+
+    def _live(self, partitions: Collection[str] | None = None) -> Runs:
+        live = self.journal.latest().get("runs", {})
+        return live if partitions is None else {name: live[name] for name in partitions if name in live}
+
+    def _scan(self, runs: Runs) -> DataFrame:
+        folders = [f"{self.folder}/{PART}={name}/run={run}" for name in runs for run, _ in runs[name]]
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*folders) if folders else no_rows(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, replaced: Runs, load: Load | None) -> list[str]:
+        """Write rows to free folders, then switch to them from the replaced runs in one journal entry."""
+        previous = self.journal.latest()
+        live = previous.get("runs", {})
+        retired = [entry for entry in previous.get("retired", []) if entry["until"] > time.time()]
+        free = _free_folders([live, *(entry["runs"] for entry in retired)])
+        filled = self.partitioning.write(rows, self.schema, self.folder, run=_by_partition(free))
+
+        runs = {name: [run for run in live[name] if run not in replaced.get(name, ())] for name in live}
+        for name in filled:
+            weight = sum(loads for _, loads in replaced.get(name, ())) or 1
+            runs.setdefault(name, []).append([free.get(name, 0), weight])
+        if replaced:
+            retired.append({"until": time.time() + self.read_time.total_seconds(), "runs": replaced})
+        loads = previous.get("loads", {}) | ({load.source: load.number} if load else {})
+        remaining = {name: kept for name, kept in runs.items() if kept}
+        self.journal.append(previous, runs=remaining, retired=retired, loads=loads)
+        return filled
 
-    def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
-        """Fold rows into the table. Give a `load` if folding them in twice would change the result."""
-        self._update(combine(rows), lambda stored, new: combine(stored.unionByName(new)), load)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, which have distinct keys, in place of the stored rows with those keys."""
-        self._update(rows, lambda stored, new: without_matches(stored, new, keys).unionByName(new), None)
+def _due_for_folding(runs: Sequence[Sequence[int]]) -> Sequence[Sequence[int]]:
+    """The most runs from the newest back that together hold RUNS_PER_FOLD times the loads of the oldest."""
+    tails = (runs[start:] for start in range(len(runs)))
+    return next((tail for tail in tails if sum(n for _, n in tail) >= RUNS_PER_FOLD * tail[0][1]), [])
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None) -> None:
-        """Put rows in place of the named partitions and of those that the rows fall into."""
-        if self.has(load):
-            return
-        previous = self.journal.latest()
-        last_copy = previous.get("last_copy", {})
-        next_copy = {name: (copy + 1) % self.copies for name, copy in last_copy.items()}
-        filled = self.partitioning.write(rows, self.schema, self.path, copy=_copy_of_partition(next_copy))
 
-        written = {name: next_copy.get(name, 0) for name in filled}
-        kept = {name: copy for name, copy in previous.get("live", {}).items() if name not in partitions}
-        loads = previous.get("loads", {}) | ({load.source: load.number} if load else {})
-        self.journal.append(
-            previous, live=kept | written, last_copy=last_copy | written, loads=loads, schema=self.schema
-        )
-
-    def _update(
-        self, rows: DataFrame, reconcile: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None
-    ) -> None:
-        """Rewrite the partitions that the rows fall into as `reconcile(stored rows, new rows)`."""
-        rows = rows.select(*self.schema)
-        if not self.partitions():
-            self.replace((), rows, load)
-        elif not self.has(load):
-            with cached(rows):
-                touched = self.partitioning.names_in(rows)
-                self.replace(touched, reconcile(self.read(touched), rows), load)
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the MergedTable under a path, for readers that do not know its columns."""
-    entry = Journal(spark, path).latest()
-    if not entry:
-        raise FileNotFoundError(f"no finished load under {path}")
-    return _read_copies(spark, path, entry["schema"], entry["live"])
-
-
-def _read_copies(spark: SparkSession, path: str, schema: Schema, copies: Mapping[str, int]) -> DataFrame:
-    folders = [f"{path}/{PART}={name}/copy={copy}" for name, copy in sorted(copies.items())]
-    return spark.read.schema(ddl(schema)).parquet(*folders) if folders else no_rows(spark, schema)
-
-
-def _copy_of_partition(copies: Mapping[str, int]) -> Column:
-    """The folder number that a mapping gives a row's partition, or else 0."""
+def _free_folders(in_use: Sequence[Runs]) -> dict[str, int]:
+    taken = defaultdict(set)
+    for runs in in_use:
+        for name in runs:
+            taken[name].update(run for run, _ in runs[name])
+    return {name: min(set(range(len(numbers) + 1)) - numbers) for name, numbers in taken.items()}
+
+
+def _by_partition(numbers: Mapping[str, int]) -> Column:
+    """The number that a mapping gives a row's partition, or else 0."""
     names = defaultdict(list)
-    for name, copy in copies.items():
-        names[copy].append(name)
-    choices = [F.when(F.col(PART).isin(names[copy]), copy) for copy in names if copy]
+    for name, number in numbers.items():
+        names[number].append(name)
+    choices = [F.when(F.col(PART).isin(names[number]), number) for number in names if number]
     return F.coalesce(*choices, F.lit(0))

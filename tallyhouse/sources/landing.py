@@ -17,17 +17,23 @@ def watch_landing(
     feeds: Iterable[str],
     files_per_batch: int | None = None,
     line_end: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """A stream of (feed, file_name, line) from the files under `<landing>/<feed>/`.
 
     A feed's folder may appear later. Senders upload under a name that starts with a dot or an
     underscore and rename the finished file. Unless `line_end` is given, Unix and Windows line
     ends both end a line.
+
+    With an `archive` folder, which lies outside the landing folder, Spark moves the files of finished
+    batches there under their full paths. Each trigger then lists new files instead of all that ever came.
     """
     filesystem.require(spark, landing)
 
     def lines(feed: str) -> DataFrame:
         reader = file_stream(spark, files_per_batch)
+        if archive:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
         text = reader.text(as_pattern(f"{landing}/{feed}"), lineSep=line_end, recursiveFileLookup=True)
         return text.select(
             F.lit(feed).alias("feed"), delivered_name().alias("file_name"), F.col("value").alias("line")

@@ -9,8 +9,6 @@ from tallyhouse.schemas import TABLES, Schema, ddl
 
 # A stream works off a backlog in batches of at most this much input.
 BYTES_PER_BATCH = 256 * 2**30
-# A number of files per batch that lifts this bound.
-ALL_FILES = 2**31 - 1
 
 
 def table_path(tables: str, name: str) -> str:

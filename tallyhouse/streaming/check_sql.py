@@ -1,5 +1,7 @@
 """DuckDB statements of what the streams have stored in the end. The tests compare the jobs with them."""
 
+from tallyhouse.plans.forex.check_sql import HOURLY_RATES
+from tallyhouse.plans.prepared.check_sql import CONTROL_TOTALS
 from tallyhouse.plans.usage.check_sql import (
     BILLABLE_RECORD,
     BILLED,
@@ -137,3 +139,34 @@ SELECT msisdn, event_date, category, usage_type, sum(zar) AS cost_zar, coalesce(
        count(*) - count(wak) AS unpriced_records
 FROM {PRICED} GROUP BY ALL
 """
+
+LIVE_PRICES = f"""
+WITH forex_raw AS ({INGESTED_TICKS}),
+records AS (
+    SELECT *, date_trunc('hour', event_time) AS hour_start,
+           if(is_data, (up_bytes::DOUBLE + down_bytes) * 49e-9, call_duration_sec / 60) AS zar
+    FROM {USAGE_MESSAGES} WHERE {BILLABLE_RECORD}
+)
+SELECT msisdn, event_time::DATE AS event_date, if(is_data, 'data', 'call') AS category, usage_type,
+       sum(up_bytes)::BIGINT AS total_up_bytes, sum(down_bytes)::BIGINT AS total_down_bytes,
+       sum(call_duration_sec)::BIGINT AS total_duration_sec,
+       coalesce(sum(zar / nullif(zar_per_wak, 0)), 0) AS cost_wak,
+       count(*) - count(nullif(zar_per_wak, 0)) AS unpriced_records
+FROM records LEFT JOIN ({HOURLY_RATES}) USING (hour_start) GROUP BY ALL
+"""
+
+CONTROL_TOTALS_FROM_TOPICS = f"""
+WITH events AS (SELECT *, NULL::TIMESTAMP AS created_at FROM ({USAGE_EVENTS})),
+cdr_data AS (
+    SELECT * RENAME (event_time AS event_datetime, usage_type AS data_type)
+    FROM events WHERE topic = 'cdr_data'
+),
+cdr_voice AS (
+    SELECT * RENAME (event_time AS start_time, usage_type AS call_type) FROM events WHERE topic = 'cdr_voice'
+),
+forex_raw AS (
+    SELECT *, row_number() OVER (ORDER BY partition_no, msg_offset) AS tick_id, NULL AS ingested_at
+    FROM ({INGESTED_TICKS})
+)
+{CONTROL_TOTALS}
+"""

@@ -1,64 +1,38 @@
-"""The customer database's change log: published as envelopes, and applied to copies of its tables."""
+"""The customer database's change log: published to topics, stored, and applied to copies of its tables."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.parsing import evaluated_once
 from tallyhouse.functions.times import from_millis
 from tallyhouse.operators.reduce import latest
 from tallyhouse.plans.crm.current import DELETE, SOURCE_TABLES
 from tallyhouse.reporting import report
-from tallyhouse.schemas import CRM_IMAGE, TABLES, ddl, struct_type
+from tallyhouse.schemas import CRM_IMAGE, TABLES
 from tallyhouse.sinks.journal import Load
+from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
-from tallyhouse.sinks.partitioning import by_id_range
-from tallyhouse.sources.tables import stream_table
+from tallyhouse.sinks.partitioning import Partitioning, by_id_range
+from tallyhouse.sources.tables import stream_table, table_path
+from tallyhouse.streaming.envelopes import (
+    CRM_TOPICS,
+    REJECTED_CHANGE,
+    TOPIC_PREFIX,
+    decode_changes,
+    encode_changes,
+    usable_changes,
+)
+from tallyhouse.streaming.inbox import read_set_aside, set_aside
 from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage, run_stages
 from tallyhouse.streaming.topics import Topics, open_topics
-from tallyhouse.workspace import cached, new_folder, run_together
-
-# A table's changes go to the topic of this prefix and its name, as JSON with the fields of ENVELOPE.
-TOPIC_PREFIX = "crm.crm_system."
-CRM_TOPICS = [TOPIC_PREFIX + table for table in SOURCE_TABLES]
-ENVELOPE = {
-    "before": struct_type(CRM_IMAGE),
-    "after": struct_type(CRM_IMAGE),
-    "source": "struct<source_table:string,lsn:bigint>",
-    "op": "string",
-    "ts_ms": "bigint",
-    "account_id": "bigint",
-}
-# Spark's default for JSON keeps milliseconds only.
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-REPLICA_SCHEMA = {"row_key": "bigint", "lsn": "bigint", "op": "string", "account_id": "bigint", **CRM_IMAGE}
-
+from tallyhouse.workspace import cached, new_folder, run_together, spread
 
-def encode_changes(changes: DataFrame) -> DataFrame:
-    """A message per change of a known table, on that table's topic and keyed by the changed row."""
-    return (
-        changes.where(F.col("source_table").isin(*SOURCE_TABLES))
-        .withColumn("source", F.struct("source_table", "lsn"))
-        .select(
-            F.concat(F.lit(TOPIC_PREFIX), "source_table").alias("topic"),
-            F.col("row_key").cast("string").alias("msg_key"),
-            F.to_json(F.struct(*ENVELOPE), _MICROSECONDS | {"ignoreNullFields": "false"}).alias("msg_value"),
-            F.col("lsn").cast("string").alias("origin"),
-        )
-    )
-
-
-def decode_changes(messages: DataFrame) -> DataFrame:
-    """The change log from its messages. Messages that hold no change are left out."""
-    envelope = evaluated_once(F.from_json("msg_value", ddl(ENVELOPE)))
-    return (
-        messages.select(F.col("msg_key").try_cast("bigint").alias("row_key"), envelope.alias("envelope"))
-        .select("row_key", "envelope.*", "envelope.source.*")
-        .dropna(subset=["row_key", "lsn", "op"])
-        .select(*TABLES["crm_changes"])
-    )
+ROW = ["source_table", "row_key"]
+REPLICA_SCHEMA = {"row_key": "bigint", "lsn": "bigint", "op": "string", "account_id": "bigint", **CRM_IMAGE}
+CONSUMER = "replicate_topics"
 
 
 def flatten_changes(changes: DataFrame) -> DataFrame:
@@ -69,8 +43,15 @@ def flatten_changes(changes: DataFrame) -> DataFrame:
     return imaged.select(topic, "row_key", "lsn", "op", changed_at, "account_id", "image.*").distinct()
 
 
+def change_log(spark: SparkSession, folder: str) -> LogTable:
+    """The consumed changes by day of commit. Batch jobs read them as the raw table of that folder."""
+    days = Partitioning("ts_ms", F.call_function("div", F.col("ts_ms"), F.lit(24 * 3600 * 1000)))
+    return LogTable(spark, table_path(folder, "crm_changes"), TABLES["crm_changes"], days)
+
+
 def _replica(spark: SparkSession, folder: str, table: str) -> MergedTable:
-    return MergedTable(spark, f"{folder}/replica/{table}", REPLICA_SCHEMA, by_id_range("row_key"))
+    newest = partial(latest, keys=["row_key"], order=["lsn"])
+    return MergedTable(spark, f"{folder}/replica/{table}", REPLICA_SCHEMA, by_id_range("row_key"), newest)
 
 
 def read_replica(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,36 +64,61 @@ def _all_replicas(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_replica(spark, folder, table) for table in SOURCE_TABLES])
 
 
+def _replica_merges(changes: DataFrame, out: str, load: Load) -> list[Callable[[], object]]:
+    rows = changes.select("*", "after.*")
+    return [
+        partial(
+            _replica(changes.sparkSession, out, table).merge,
+            rows.where(F.col("source_table") == table).select(*REPLICA_SCHEMA),
+            load,
+        )
+        for table in SOURCE_TABLES
+    ]
+
+
 def _publishing_stage(changes: DataFrame, topics: Topics, out: str) -> DataStreamWriter:
     return Stage(changes.sparkSession, "publish_changes", out).writer(encode_changes(changes), topics.publish)
 
 
-def _replicating_stage(changes: DataFrame, name: str, out: str) -> DataStreamWriter:
-    spark = changes.sparkSession
-    replicas = {table: _replica(spark, out, table) for table in SOURCE_TABLES}
-    newest = partial(latest, keys=["row_key"], order=["lsn"])
-
-    def merge(batch: DataFrame, table: str, load: Load) -> None:
-        rows = batch.where(F.col("source_table") == table).select("*", "after.*").select(*REPLICA_SCHEMA)
-        replicas[table].merge(rows, newest, load)
+def _replicating_stage(changes: DataFrame, out: str) -> DataStreamWriter:
+    stage = Stage(changes.sparkSession, "replicate_log", out)
 
     def apply(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            report("changes_received", stage=name, batch=load.number, changes=batch.count())
-            run_together(spark, [partial(merge, batch, table, load) for table in replicas])
+            report("changes_received", stage=stage.name, batch=load.number, changes=batch.count())
+            run_together(stage.spark, _replica_merges(batch, out, load))
+
+    return stage.writer(changes.drop("before", "ts_ms"), apply)
+
 
-    return Stage(spark, name, out).writer(changes.drop("before", "ts_ms"), apply)
+def _consuming_stage(messages: DataFrame, out: str) -> DataStreamWriter:
+    stage = Stage(messages.sparkSession, CONSUMER, out)
+    log = change_log(stage.spark, out)
+
+    def consume(batch: DataFrame, load: Load) -> None:
+        with cached(decode_changes(spread(batch))) as decoded:
+            set_aside(decoded, load, stage, REJECTED_CHANGE)
+            changes = usable_changes(decoded)
+            append = partial(log.append_absent, changes, [*ROW, "lsn"])
+            run_together(stage.spark, [append, *_replica_merges(changes, out, load)])
+
+    return stage.writer(messages, consume)
 
 
 def crm_changes_to_topics(
     spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Publish the change log, by default to `<out>/topics`, and return the topics' decoded changes."""
-    out = out or new_folder(spark, "crm_topics")
-    topics = open_topics(broker or f"{out}/topics")
+    """Publish the change log, by default to `<out>/topics`, and return the topics' decoded changes.
+
+    Messages that hold no change are counted and go to `<out>/quarantine/decode_changes`.
+    """
+    reader = Stage(spark, "decode_changes", out)
+    topics = open_topics(broker or f"{reader.out}/topics")
     changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
-    run_stages([_publishing_stage(changes, topics, out)], pace)
-    return flatten_changes(decode_changes(topics.read(spark, CRM_TOPICS)))
+    run_stages([_publishing_stage(changes, topics, reader.out)], pace)
+    decoded = decode_changes(topics.read(spark, CRM_TOPICS))
+    set_aside(decoded, Load("topics", 0), reader, REJECTED_CHANGE)
+    return flatten_changes(usable_changes(decoded))
 
 
 def crm_change_replication(
@@ -125,11 +131,9 @@ def crm_change_replication(
     """
     out = out or new_folder(spark, "crm_replica")
     if broker:
-        messages = open_topics(broker).subscribe(spark, CRM_TOPICS, pace.batch_size)
-        stage = _replicating_stage(decode_changes(messages), "replicate_topics", out)
+        stage = _consuming_stage(open_topics(broker).subscribe(spark, CRM_TOPICS, pace.batch_size), out)
     else:
-        changes = stream_table(spark, tables, "crm_changes", pace.batch_size)
-        stage = _replicating_stage(changes, "replicate_log", out)
+        stage = _replicating_stage(stream_table(spark, tables, "crm_changes", pace.batch_size), out)
     run_stages([stage], pace)
     return _all_replicas(spark, out)
 
@@ -142,7 +146,36 @@ def crm_end_to_end(
     topics = open_topics(broker or f"{out}/topics")
     stages = [
         _publishing_stage(stream_table(spark, tables, "crm_changes", pace.batch_size), topics, out),
-        _replicating_stage(decode_changes(topics.subscribe(spark, CRM_TOPICS)), "replicate_topics", out),
+        _consuming_stage(topics.subscribe(spark, CRM_TOPICS), out),
     ]
     run_stages(stages, pace)
     return _all_replicas(spark, out)
+
+
+def ingest_change_topics(spark: SparkSession, broker: str, out: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Consume a capture connector's topics into a change log and current tables, and account for them.
+
+    The result has one row for each row of the database that a message named: how many different changes
+    are logged and how many different bodies are quarantined, its last log position, and its current values
+    if it is not deleted.
+    """
+    messages = open_topics(broker).subscribe(spark, CRM_TOPICS, pace.batch_size)
+    run_stages([_consuming_stage(messages, out)], pace)
+
+    changes = change_log(spark, out).read().groupBy(ROW)
+    logged = changes.agg(
+        F.count("*").alias("changes"),
+        F.max("lsn").alias("last_lsn"),
+        F.max_by(F.isnotnull("after"), "lsn").alias("has_image"),
+    )
+    rejected = read_set_aside(Stage(spark, CONSUMER, out), REJECTED_CHANGE).groupBy(ROW)
+    broken = rejected.agg(F.count_distinct("msg_value").alias("quarantined"))
+    account = F.when(F.col("source_table") == "devices", F.col("account_id")).otherwise(F.col("row_key"))
+    return (
+        logged.join(broken, ROW, "full")
+        .join(_all_replicas(spark, out), ROW, "left")
+        .fillna(0, ["changes", "quarantined"])
+        .withColumns({"is_live": F.isnotnull("lsn")})
+        .withColumn("account_id", F.when(F.col("is_live") & F.col("has_image"), account))
+        .select(*ROW, "changes", "quarantined", "last_lsn", "is_live", "account_id", *CRM_IMAGE)
+    )

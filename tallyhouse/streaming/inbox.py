@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse import filesystem
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.reporting import report
 from tallyhouse.schemas import MESSAGE_ID, TABLES, Schema
@@ -14,8 +15,10 @@ from tallyhouse.sinks.files import quarantine
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.partitioning import by_day
+from tallyhouse.sources.files import read_parquet
+from tallyhouse.sources.tables import no_rows
 from tallyhouse.streaming.runner import Stage
-from tallyhouse.workspace import cached
+from tallyhouse.workspace import cached, spread
 
 SEEN_SCHEMA = {name: TABLES["topic_messages"][name] for name in (*MESSAGE_ID, "broker_ts")}
 
@@ -30,9 +33,9 @@ def first_deliveries(
     batch is compared only with the ids from its own stretch of time.
     """
     seen = LogTable(stage.spark, f"{stage.state}/seen_messages", SEEN_SCHEMA, by_day("broker_ts"))
-    distinct = messages.select(*SEEN_SCHEMA, "msg_value").distinct()
-    unseen = without_matches(distinct, seen.read_around(messages, without=load), MESSAGE_ID)
-    with cached(decode(unseen)) as fresh:
+    # Decoding comes first, as it leaves only the fields that are needed to be shuffled.
+    distinct = decode(spread(messages.select(*SEEN_SCHEMA, "msg_value"))).distinct()
+    with cached(without_matches(distinct, seen.read_around(messages, without=load), MESSAGE_ID)) as fresh:
         yield fresh
         seen.append(fresh, load)
 
@@ -50,3 +53,11 @@ def set_aside(judged: DataFrame, load: Load, stage: Stage, schema: Schema) -> No
     quarantine(rejected, stage.out, f"{stage.name}/load={load.label}")
     level = logging.WARNING if counts.get["skipped"] else logging.INFO
     report("records_processed", level, stage=stage.name, batch=load.number, **counts.get)
+
+
+def read_set_aside(stage: Stage, schema: Schema) -> DataFrame:
+    """All rows that a stage has set aside."""
+    path = f"{stage.out}/quarantine/{stage.name}"
+    if not filesystem.exists(stage.spark, path):
+        return no_rows(stage.spark, schema)
+    return read_parquet(stage.spark, path, schema).select(*schema)

@@ -26,7 +26,8 @@ def stream_profile_gender_counts(
 ) -> DataFrame:
     """Keep the number of profiles per gender in fixed windows of the time their files landed."""
     stage = Stage(spark, "profile_counts", out)
-    table = MergedTable(spark, f"{stage.out}/gender_counts", COUNTS_SCHEMA, by_day("window_start"))
+    add_up = partial(totals, keys=["window_start", "gender"])
+    table = MergedTable(spark, f"{stage.out}/gender_counts", COUNTS_SCHEMA, by_day("window_start"), add_up)
     profiles = (
         stream_table(spark, tables, "landing_lines", pace.batch_size)
         .where(F.col("feed") == "profiles")
@@ -34,6 +35,5 @@ def stream_profile_gender_counts(
         .toDF(*COUNTS_SCHEMA)
         .dropna(subset="gender")
     )
-    add_up = partial(totals, keys=["window_start", "gender"])
-    stage.run(profiles, lambda batch, load: table.merge(batch, add_up, load), pace)
+    stage.run(profiles, table.merge, pace)
     return table.read()

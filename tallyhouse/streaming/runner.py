@@ -1,7 +1,7 @@
 """Starting and stopping streams.
 
 Most jobs must count records however late they come. A state store could then never evict
-anything, so they keep their state in day-partitioned tables and merge each micro-batch into the
+anything, so they keep their state in day-partitioned tables and add each micro-batch to the
 days it touches. A job's checkpoint lies beside its tables; a stopped job resumes from it.
 """
 
@@ -67,6 +67,19 @@ class Stage:
         """Run this stage on its own."""
         run_stages([self.writer(stream, handle)], pace)
 
+    def run_and_settle(
+        self, stream: DataFrame, handle: Handler, settle: Callable[[], None], pace: Pace
+    ) -> None:
+        """Run this stage, and call `settle` each time that it has worked off all that has arrived."""
+        stop = pace.stop or Event()
+        while True:
+            is_last = pace.interval is None or stop.is_set()
+            self.run(stream, handle, CATCH_UP)
+            settle()
+            if is_last:
+                return
+            stop.wait(pace.interval.total_seconds())
+
 
 def run_stages(writers: Sequence[DataStreamWriter], pace: Pace) -> None:
     """Run stages that may feed each other, listed upstream first.

@@ -2,97 +2,190 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import in_wak, usage_cost
-from tallyhouse.functions.times import hour_start
+from tallyhouse.functions.times import hour_start, time_literal
 from tallyhouse.operators.reduce import totals
+from tallyhouse.plans.forex.bars import price_bars
 from tallyhouse.plans.forex.rates import QUOTE_SUMS, quote_sums, with_rate
-from tallyhouse.plans.usage.records import FEED_NAMES, VOICE, billable, usage_log
-from tallyhouse.schemas import TABLES
+from tallyhouse.plans.usage.counters import COUNTER_KEYS, as_integers, set_aside_oversized
+from tallyhouse.plans.usage.decoding import accepted, billing_rules, decode_messages
+from tallyhouse.plans.usage.records import (
+    BILLING_FEEDS,
+    EXACT_SUM,
+    FEED_NAMES,
+    TOTAL_NAMES,
+    VOICE,
+    billable,
+    usage_log,
+)
+from tallyhouse.schemas import REJECTED_MESSAGE, TABLES
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import stream_table
+from tallyhouse.streaming.forex import TICK_TOPIC, decode_ticks, message_bar_table, ticks_of
+from tallyhouse.streaming.inbox import first_deliveries, set_aside
 from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
-from tallyhouse.workspace import run_together
+from tallyhouse.streaming.topics import subscribe
+from tallyhouse.workspace import cached, run_together
 
 CALL = ("msisdn", "start_time", "tower_id", "call_type", "dest_nr", "call_duration_sec")
 CALL_SCHEMA = {name: TABLES[VOICE.name][name] for name in CALL}
+VOLUMES = list(TOTAL_NAMES.values())
 HOURLY_KEYS = {
     "msisdn": "string",
     "hour_start": "timestamp_ntz",
     "category": "string",
     "usage_type": "string",
 }
-HOURLY_SCHEMA = {**HOURLY_KEYS, "records": "bigint", "amount": "bigint"}
-DAILY_SCHEMA = {
-    "msisdn": "string",
-    "event_date": "date",
-    "category": "string",
-    "usage_type": "string",
-    "cost_zar": "double",
-    "cost_wak": "double",
-    "unpriced_records": "bigint",
-}
+_USAGE = {"records": "bigint", **dict.fromkeys(VOLUMES, EXACT_SUM)}
+_PRICE = {"cost_wak": "double", "unpriced_records": "bigint"}
 
 
 def stream_usage_dedup(
     spark: SparkSession, tables: str, out: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store every call once, however long after its first arrival a sender delivers it again."""
+    """Store every call once, however long after its first arrival a sender delivers it again.
+
+    Calls are looked up in the stream's keyed state, which keeps them for good. For a large feed, use the
+    RocksDB state store, as the command line does.
+    """
     stage = Stage(spark, "distinct_calls", out)
     table = LogTable(spark, f"{stage.out}/calls", CALL_SCHEMA, by_day(VOICE.time))
     calls = stream_table(spark, tables, VOICE.name, pace.batch_size).dropna(subset=["msisdn", VOICE.time])
-    stage.run(calls.select(*CALL), lambda batch, _: table.append_absent(batch, CALL), pace)
+    stage.run(calls.select(*CALL).dropDuplicates(), table.append, pace)
     return table.read().withColumn("call_duration_sec", F.col("call_duration_sec").try_cast("int"))
 
 
-def daily_wak_costs(hourly_usage: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Price hourly amounts at their hour's rate and add them up per day.
+def _cost_zar() -> Column:
+    volume = sum(F.coalesce(name, F.lit(0)) for name in VOLUMES)
+    return usage_cost(F.col("category"), volume)
+
+
+def _priced(hourly_usage: DataFrame, quotes: DataFrame) -> DataFrame:
+    wak = in_wak(_cost_zar(), F.col("zar_per_wak"))
+    price = {
+        "event_date": F.col("hour_start").cast("date"),
+        "cost_wak": F.coalesce(wak, F.lit(0.0)),
+        "unpriced_records": F.when(wak.isNull(), F.col("records")).otherwise(0),
+    }
+    return with_rate(hourly_usage, quotes).withColumns(price).drop("zar_per_wak")
+
+
+class DailyCosts:
+    """The table `<folder>/daily_cost`, with the usage and quotes per hour that keep its prices right."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        def table(name: str, keys: dict[str, str], sums: dict[str, str], day: str, order: str) -> MergedTable:
+            add_up = partial(totals, keys=list(keys))
+            return MergedTable(spark, f"{folder}/{name}", keys | sums, by_day(day, (order,)), add_up)
+
+        hour = {"hour_start": "timestamp_ntz"}
+        self.folder = folder
+        self.usage = table("hourly_usage", HOURLY_KEYS, _USAGE, "hour_start", "hour_start")
+        self.quotes = table("hourly_quotes", hour, QUOTE_SUMS, "hour_start", "hour_start")
+        self.costs = table("daily_cost", COUNTER_KEYS, _USAGE | _PRICE, "event_date", "msisdn")
+
+    def add(self, log: DataFrame, ticks: DataFrame, load: Load) -> None:
+        """Add a batch's records at the newest rates, and reprice the stored hours that its ticks fall into.
+
+        The costs are stored first, so a replay that finds them missing also finds the hours as they were.
+        """
+        volumes = [F.col(name).cast(EXACT_SUM).alias(total) for name, total in TOTAL_NAMES.items()]
+        records = billable(log).select("*", hour_start("event_time"), F.lit(1).alias("records"), *volumes)
+        hourly = self.usage.combine(records.select(*self.usage.schema))
+        with cached(hourly) as usage, cached(quote_sums(ticks)) as quotes:
+            if not self.costs.has(load):
+                self.costs.merge(self._changes(usage, quotes), load)
+            merges = [partial(self.usage.merge, usage, load), partial(self.quotes.merge, quotes, load)]
+            run_together(log.sparkSession, merges)
+
+    def read(self) -> DataFrame:
+        """The daily volumes with cost_zar, cost_wak and unpriced_records."""
+        # Corrections that cancel out may leave a rounding error, which must not pass for a price.
+        wak = F.when(F.col("unpriced_records") < F.col("records"), F.col("cost_wak")).otherwise(0.0)
+        return as_integers(self.costs.read().withColumns({"cost_zar": _cost_zar(), "cost_wak": wak}), VOLUMES)
+
+    def _changes(self, usage: DataFrame, quotes: DataFrame) -> DataFrame:
+        earlier = self.quotes.read()
+        current = self.quotes.combine(earlier.unionByName(quotes))
+        changes = _priced(usage, current).select(*self.costs.schema)
+        hours = quotes.select(F.col("hour_start").cast("string")).collect() if self.usage.partitions() else []
+        if not hours:
+            return changes
+        moved = F.col("hour_start").isin([time_literal(hour) for (hour,) in hours])
+        stored = self.usage.read({hour.split()[0] for (hour,) in hours}).where(moved)
+        repriced = _priced(_priced(stored, earlier).withColumn("old", F.struct(*_PRICE)), current)
+        corrections = [(F.col(name) - F.col("old")[name]).alias(name) for name in _PRICE]
+        return changes.unionByName(repriced.select(*COUNTER_KEYS, *corrections), allowMissingColumns=True)
+
+
+def _keep_costs_from_tables(spark: SparkSession, tables: str, out: str | None, pace: Pace) -> DailyCosts:
+    stage = Stage(spark, "daily_cost", out)
+    costs = DailyCosts(spark, stage.out)
+    stream = partial(stream_table, spark, tables, files_per_batch=pace.batch_size)
+    log = usage_log(*map(stream, FEED_NAMES))
+    records = log.select("msisdn", "event_time", "category", "usage_type", *TOTAL_NAMES)
+    ticks = stream("forex_raw").select("tick_ts", "pair_name", "bid_price", "ask_price")
+    # One query reads all three streams, so the daily costs have a single writer.
+    everything = records.unionByName(ticks, allowMissingColumns=True)
+    stage.run(everything, lambda batch, load: costs.add(batch, batch, load), pace)
+    return costs
+
+
+def _decode_usage_and_ticks(messages: DataFrame) -> DataFrame:
+    ticks = decode_ticks(messages.where(F.col("topic") == TICK_TOPIC)).withColumnRenamed("record", "tick")
+    records = decode_messages(messages, BILLING_FEEDS, billing_rules)
+    return records.unionByName(ticks, allowMissingColumns=True)
+
+
+def _keep_costs_from_topics(
+    spark: SparkSession, tables: str, out: str | None, broker: str | None, pace: Pace
+) -> DailyCosts:
+    stage = Stage(spark, "live_pricing", out)
+    costs = DailyCosts(spark, f"{stage.out}/live_pricing")
+    bars = message_bar_table(spark, f"{costs.folder}/bars")
+
+    def add(batch: DataFrame, load: Load) -> None:
+        with first_deliveries(batch, _decode_usage_and_ticks, load, stage) as fresh:
+            set_aside(fresh, load, stage, REJECTED_MESSAGE)
+            log = usage_log(*(accepted(fresh, feed) for feed in BILLING_FEEDS))
+            ticks = ticks_of(fresh, "tick")
+            steps = [partial(costs.add, log, ticks, load), partial(bars.merge, price_bars(ticks), load)]
+            run_together(spark, steps)
+
+    stage.run(subscribe(spark, tables, broker, [*FEED_NAMES, TICK_TOPIC], pace.batch_size), add, pace)
+    return costs
 
-    Both inputs may hold several partial sums for one hour.
-    """
-    zar = usage_cost(F.col("category"), F.col("amount"))
-    wak = in_wak(zar, F.col("zar_per_wak"))
-    return (
-        with_rate(hourly_usage, totals(quotes, ["hour_start"]))
-        .groupBy("msisdn", F.col("hour_start").cast("date").alias("event_date"), "category", "usage_type")
-        .agg(
-            F.sum(zar).alias("cost_zar"),
-            F.coalesce(F.sum(wak), F.lit(0.0)).alias("cost_wak"),
-            F.sum(F.when(wak.isNull(), F.col("records")).otherwise(0)).alias("unpriced_records"),
-        )
-    )
+
+def _published(costs: DailyCosts, *columns: str) -> DataFrame:
+    set_aside_oversized(costs.costs.read(), VOLUMES, costs.folder, "daily_cost")
+    return costs.read().select(*COUNTER_KEYS, *columns, *_PRICE)
 
 
 def stream_daily_cost_wak(
-    spark: SparkSession, tables: str, out: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily costs per subscriber and type in ZAR and WAK from the usage and tick streams.
 
-    A late tick changes its hour's rate. Every batch therefore logs its usage and quotes per hour,
-    and each day that gets a record or a tick is priced again from those logs.
+    A late tick changes its hour's rate, and the costs of just that hour are corrected. With a `broker`
+    the records and ticks come from its topics, as in `topics_live_pricing`.
     """
-    stage = Stage(spark, "daily_cost", out)
-    usage = LogTable(spark, f"{stage.out}/hourly_usage", HOURLY_SCHEMA, by_day("hour_start"))
-    quotes = LogTable(spark, f"{stage.out}/hourly_quotes", QUOTE_SUMS, by_day("hour_start"))
-    costs = MergedTable(spark, f"{stage.out}/daily_cost", DAILY_SCHEMA, by_day("event_date"))
+    if broker:
+        return _published(_keep_costs_from_topics(spark, tables, out, broker, pace), "cost_zar")
+    return _published(_keep_costs_from_tables(spark, tables, out, pace), "cost_zar")
 
-    def reprice(batch: DataFrame, load: Load) -> None:
-        hourly = totals(batch.dropna(subset="msisdn").select(*HOURLY_SCHEMA), list(HOURLY_KEYS))
-        appends = [partial(usage.append, hourly, load), partial(quotes.append, quote_sums(batch), load)]
-        usage_days, quote_days = run_together(spark, appends)
-        days = {*usage_days, *quote_days}
-        costs.replace(days, daily_wak_costs(usage.read(days), quotes.read(days)), load)
 
-    stream = partial(stream_table, spark, tables, files_per_batch=pace.batch_size)
-    records = billable(usage_log(*map(stream, FEED_NAMES))).select(
-        "msisdn", hour_start("event_time"), "category", "usage_type", F.lit(1).alias("records"), "amount"
-    )
-    ticks = stream("forex_raw").select("tick_ts", "pair_name", "bid_price", "ask_price")
-    # One query reads all three streams, so the daily costs have a single writer.
-    stage.run(records.unionByName(ticks, allowMissingColumns=True), reprice, pace)
-    return costs.read()
+def topics_live_pricing(
+    spark: SparkSession, tables: str, out: str | None = None, broker: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep price bars, hourly rates and daily volumes and WAK costs from the three topics.
+
+    One consumer counts every message once and sets the unusable ones aside. Its tables lie in
+    `<out>/live_pricing`; read them with `DailyCosts` and `message_bar_table`, also while it runs.
+    """
+    return _published(_keep_costs_from_topics(spark, tables, out, broker, pace), *VOLUMES)

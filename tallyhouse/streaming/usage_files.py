@@ -1,14 +1,13 @@
 """Usage record files from the landing folder: into raw tables, onto topics, and on to daily totals."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.pricing import usage_cost
 from tallyhouse.functions.times import time_literal, utc_now
+from tallyhouse.plans.usage.counters import as_counts, counter_table, priced_counters, set_aside_oversized
 from tallyhouse.plans.usage.decoding import (
     accepted,
     billing_rules,
@@ -17,15 +16,7 @@ from tallyhouse.plans.usage.decoding import (
     encode_lines,
     table_rules,
 )
-from tallyhouse.plans.usage.records import (
-    BILLING_FEEDS,
-    FEED_NAMES,
-    FEEDS,
-    Feed,
-    all_records,
-    event_date,
-    usage_log,
-)
+from tallyhouse.plans.usage.records import BILLING_FEEDS, FEED_NAMES, FEEDS, Feed, all_records
 from tallyhouse.schemas import REJECTED_LINE, REJECTED_MESSAGE, TABLES
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
@@ -38,9 +29,6 @@ from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage, run_stages
 from tallyhouse.streaming.topics import Topics, open_topics
 from tallyhouse.workspace import cached, run_together
 
-SUMMARY_KEYS = {"msisdn": "string", "event_date": "date", "category": "string", "usage_type": "string"}
-SUMMARY_SCHEMA = {**SUMMARY_KEYS, "records": "bigint", "total": "bigint", "cost_zar": "double"}
-
 
 def record_table(spark: SparkSession, folder: str, feed: Feed) -> LogTable:
     """A feed's raw table, whose records are stamped with the time of storing as `created_at`."""
@@ -48,7 +36,12 @@ def record_table(spark: SparkSession, folder: str, feed: Feed) -> LogTable:
 
 
 def persist_landed_records(
-    spark: SparkSession, landing: str, out: str, pace: Pace = CATCH_UP, line_end: str | None = None
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    pace: Pace = CATCH_UP,
+    line_end: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Append the valid lines of landed files to the raw data and voice tables in `out`.
 
@@ -65,7 +58,7 @@ def persist_landed_records(
             records = [accepted(stamped, feed, "created_at") for feed in FEEDS]
             run_together(spark, [partial(table.append, rows, load) for table, rows in zip(tables, records)])
 
-    stage.run(watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end), store, pace)
+    stage.run(watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end, archive), store, pace)
     return all_records(*(table.read() for table in tables))
 
 
@@ -93,47 +86,25 @@ def publish_landed_records(
     broker: str | None = None,
     pace: Pace = CATCH_UP,
     line_end: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Publish every line that has its feed's number of fields as a JSON message on the feed's topic.
 
     Without a broker the topics lie in `<out>/topics`. Returns what the topics hold.
     """
     topics = open_topics(broker or f"{out}/topics")
-    lines = watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end)
+    lines = watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end, archive)
     run_stages([_publishing_stage(lines, topics, out)], pace)
     return topics.read(spark, FEED_NAMES).select("topic", F.col("origin").alias("file_name"), "msg_value")
 
 
-def daily_usage_store(spark: SparkSession, folder: str) -> MergedTable:
-    """The daily totals that `run_usage_chain` keeps. They can be read while it runs."""
-    layout = by_day("event_date", sorted_by=("msisdn",))
-    return MergedTable(spark, f"{folder}/daily_usage", SUMMARY_SCHEMA, layout)
-
-
-def look_up_daily_usage(
-    spark: SparkSession, folder: str, msisdn: str, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    """One subscriber's daily totals from the usage chain's store. Only the range's days are opened."""
-    store = daily_usage_store(spark, folder)
-    first, last = str(start or date.min), str(end or date.max)
-    days = store.read([day for day in store.partitions() if first <= day <= last])
-    return days.where(F.col("msisdn") == msisdn).orderBy(F.desc("event_date"), "category", "usage_type")
-
-
-def _priced_totals(rows: DataFrame) -> DataFrame:
-    sums = rows.groupBy(*SUMMARY_KEYS).agg(F.sum("records").alias("records"), F.sum("total").alias("total"))
-    return sums.withColumn("cost_zar", usage_cost(F.col("category"), F.col("total")))
-
-
 def _summary_stage(messages: DataFrame, store: MergedTable, out: str) -> DataStreamWriter:
     stage = Stage(messages.sparkSession, "summarise_records", out)
 
     def add(batch: DataFrame, load: Load) -> None:
         with cached(decode_messages(batch, BILLING_FEEDS, billing_rules)) as decoded:
             set_aside(decoded, load, stage, REJECTED_MESSAGE)
-            log = usage_log(*(accepted(decoded, feed) for feed in BILLING_FEEDS))
-            counted = log.select("*", event_date(), F.lit(1).alias("records"), F.col("amount").alias("total"))
-            store.merge(counted, _priced_totals, load)
+            store.merge(as_counts(*(accepted(decoded, feed) for feed in BILLING_FEEDS)), load)
 
     return stage.writer(messages, add)
 
@@ -145,17 +116,20 @@ def run_usage_chain(
     broker: str | None = None,
     pace: Pace = CATCH_UP,
     line_end: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Run landed files to topics and topics to daily totals, and return the stored totals.
 
     Each stage has its own checkpoint and quarantine, so it resumes on its own after a stop.
-    `look_up_daily_usage` reads single subscribers from the totals.
+    `look_up_daily_usage` reads single subscribers from the totals in `<out>/daily_usage`, and
+    `reconcile_counters` audits them.
     """
-    topics, store = open_topics(broker or f"{out}/topics"), daily_usage_store(spark, out)
-    lines = watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end)
+    topics, store = open_topics(broker or f"{out}/topics"), counter_table(spark, f"{out}/daily_usage")
+    lines = watch_landing(spark, landing, FEED_NAMES, pace.batch_size, line_end, archive)
     stages = [
         _publishing_stage(lines, topics, out),
         _summary_stage(topics.subscribe(spark, FEED_NAMES), store, out),
     ]
     run_stages(stages, pace)
-    return store.read()
+    set_aside_oversized(store.read(), ["total"], out, "daily_usage")
+    return priced_counters(store.read())

@@ -1,17 +1,19 @@
 """Sessions kept up to date from the data records, however late those come.
 
-Sessions are stored by the day on which they end. A record cannot change sessions that ended well
-before it, so a batch rewrites the days from its earliest record on and no earlier ones.
+Sessions are stored by the day on which they end. A batch writes only its own sessions or those that
+it changes, so a very old record costs no more than a new one.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROSECOND
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reduce import totals
 from tallyhouse.operators.sessions import bursts, join_spans, stays
 from tallyhouse.plans.usage.records import DATA, billable
 from tallyhouse.plans.usage.towers import MIN_INTERACTIONS, SESSION_GAP, as_sessions, tower_visits
@@ -21,7 +23,7 @@ from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.partitioning import by_day
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
-from tallyhouse.workspace import checkpoint, run_together
+from tallyhouse.workspace import checkpoint
 
 _SPAN = {"start": "timestamp_ntz", "end": "timestamp_ntz"}
 ACTIVITY_SUMS = ("records", "total_bytes")
@@ -34,13 +36,6 @@ def _data_records(spark: SparkSession, tables: str, pace: Pace) -> DataFrame:
     return billable(DATA.in_common_shape(stream_table(spark, tables, DATA.name, pace.batch_size)))
 
 
-def _days_from(table: MergedTable | LogTable, batch: DataFrame, time: Column) -> list[str]:
-    """The table's days from the batch's earliest `time` on."""
-    days = table.partitions()
-    first = batch.agg(F.min(time).cast("date").cast("string")).first()[0] if days else None
-    return [day for day in days if first and day >= first]
-
-
 def stream_activity_sessions(
     spark: SparkSession,
     tables: str,
@@ -48,40 +43,54 @@ def stream_activity_sessions(
     pace: Pace = CATCH_UP,
     max_gap: timedelta = SESSION_GAP,
 ) -> DataFrame:
-    """Keep each subscriber's sessions of data use, which end after more than `max_gap` of quiet."""
+    """Keep each subscriber's sessions of data use, which end after more than `max_gap` of quiet.
+
+    Sessions can be joined in any order, so a batch stores its own without reading any others. Parts of
+    one session that end on different days are joined when the table is read.
+    """
     stage = Stage(spark, "activity_sessions", out)
-    table = MergedTable(spark, f"{stage.out}/activity_sessions", ACTIVITY_SCHEMA, by_day("end"))
+    join = partial(join_spans, key="msisdn", max_gap=max_gap, sums=ACTIVITY_SUMS)
+    table = MergedTable(spark, f"{stage.out}/activity_sessions", ACTIVITY_SCHEMA, by_day("end"), join)
 
-    def extend(batch: DataFrame, load: Load) -> None:
-        days = _days_from(table, batch, F.col("event_time") - max_gap)
-        spans = table.read(days).unionByName(bursts(batch, "msisdn", "event_time", max_gap, ACTIVITY_SUMS))
-        table.replace(days, join_spans(spans, "msisdn", max_gap, ACTIVITY_SUMS), load)
+    def add(batch: DataFrame, load: Load) -> None:
+        table.merge(bursts(batch, "msisdn", "event_time", max_gap, ACTIVITY_SUMS), load)
 
     records = _data_records(spark, tables, pace).select("msisdn", "event_time", F.lit(1), "amount")
-    stage.run(records.toDF("msisdn", "event_time", *ACTIVITY_SUMS), extend, pace)
-    return table.read().withColumnsRenamed({"start": "session_start", "end": "last_event"})
+    stage.run(records.toDF("msisdn", "event_time", *ACTIVITY_SUMS), add, pace)
+    return join(table.read()).withColumnsRenamed({"start": "session_start", "end": "last_event"})
 
 
-def corrected_stays(
-    stored: DataFrame, old_visits: DataFrame, new_visits: DataFrame, max_gap: timedelta, min_events: int
+def stay_changes(
+    stored: DataFrame,
+    old_visits: Callable[[DataFrame], DataFrame],
+    new_visits: DataFrame,
+    max_gap: timedelta,
+    min_events: int,
 ) -> DataFrame:
-    """Stored stays after new visits have extended, merged or split them.
+    """The stays that new visits end (`sign` -1) and make (1) by extending, merging or splitting stored ones.
 
-    Each subscriber is worked out again from a cut `min_events` gaps before their earliest new visit.
-    A stay that was too short to be stored cannot reach from before the cut to a new visit. At most
-    one stored stay crosses the cut, and its part before the cut re-enters as a single span, so the
-    work does not grow with the length of a stay.
+    A subscriber is worked out again from a `cut`, `min_events` gaps before their first new visit,
+    `until` as many after their last one or the end of a stay that lasts beyond. `old_visits` gets those
+    spans and gives at least the visits within them. A stay that was too short to be stored cannot reach
+    a new visit from outside the span. At most one stored stay crosses the cut, and its part before the
+    cut re-enters as a single visit, so a live stream's work does not grow with the length of a stay.
     """
-    start, cut = F.col("start"), F.col("cut")
-    cuts = new_visits.groupBy("msisdn").agg((F.min(start) - max_gap * min_events).alias("cut"))
-    marked = lookup(stored, cuts, ["msisdn"], "left")
-    untouched = marked.where(cut.isNull() | (F.col("end") < cut)).drop("cut")
-    crossing = marked.where((start < cut) & (cut <= F.col("end")))
-    revisited = lookup(old_visits, cuts, ["msisdn"]).where(start >= cut).drop("cut")
-
-    place = ["msisdn", "tower_id"]
+    start, end, cut, reach = F.col("start"), F.col("end"), F.col("cut"), max_gap * min_events
+    near = new_visits.groupBy("msisdn").agg(
+        (F.min(start) - reach).alias("cut"), (F.max(start) + reach).alias("horizon")
+    )
+    outdated = checkpoint(lookup(stored, near, ["msisdn"]).where((end >= cut) & (start <= F.col("horizon"))))
+    # Visits of one instant are ordered by tower, so a span ends with a time and a tower.
+    last_visits = outdated.groupBy("msisdn").agg(F.max(F.struct(end, "tower_id")).alias("last"))
+    horizon = F.struct(F.col("horizon").alias("end"), F.lit(2**63 - 1).alias("tower_id"))
+    until = F.greatest(horizon, "last").alias("until")
+    spans = checkpoint(near.join(last_visits, "msisdn", "left").select("msisdn", cut, until))
+    is_within = (start >= cut) & (F.struct(end, "tower_id") <= F.col("until"))
+    revisited = lookup(old_visits(spans), spans, ["msisdn"]).where(is_within).select(*STAY_SCHEMA)
+
+    place, crossing = ["msisdn", "tower_id"], outdated.where(start < cut)
     after_cut = (
-        lookup(revisited, crossing.select(*place, F.col("end").alias("stay_end")), place)
+        lookup(revisited, crossing.select(*place, end.alias("stay_end")), place)
         .where(start <= F.col("stay_end"))
         .groupBy("msisdn")
         .agg(F.sum("events").alias("events_after_cut"))
@@ -90,7 +99,12 @@ def corrected_stays(
         {"end": cut - MICROSECOND, "events": F.col("events") - F.col("events_after_cut")}
     )
     visits = checkpoint(heads.select(*STAY_SCHEMA).unionByName(revisited)).unionByName(new_visits)
-    return untouched.unionByName(stays(visits, "msisdn", "tower_id", max_gap, min_events))
+    made = stays(visits, "msisdn", "tower_id", max_gap, min_events).withColumn("sign", F.lit(1))
+    return _net_stays(made.unionByName(outdated.select(*STAY_SCHEMA, F.lit(-1).alias("sign"))))
+
+
+def _net_stays(changes: DataFrame) -> DataFrame:
+    return totals(changes, list(STAY_SCHEMA)).where("sign != 0")
 
 
 def stream_tower_sessions(
@@ -108,15 +122,30 @@ def stream_tower_sessions(
     if min_interactions < 1:
         raise ValueError("a session has at least one interaction")
     stage = Stage(spark, "live_tower_sessions", out)
-    table = MergedTable(spark, f"{stage.out}/live_tower_sessions", STAY_SCHEMA, by_day("end"))
-    sightings = LogTable(spark, f"{stage.out}/tower_sightings", SIGHTING_SCHEMA, by_day("event_time"))
+    schema = {**STAY_SCHEMA, "sign": "int"}
+    table = MergedTable(spark, f"{stage.out}/live_tower_sessions", schema, by_day("end"), _net_stays)
+    layout = by_day("event_time", sorted_by=("event_time",))
+    sightings = LogTable(spark, f"{stage.out}/tower_sightings", SIGHTING_SCHEMA, layout)
+
+    def visits_within(spans: DataFrame, load: Load) -> DataFrame:
+        ends = [F.col(time).cast("date").cast("string") for time in ("cut", "until.end")]
+        ranges = spans.select(ends).distinct().collect()
+        days = [day for day in sightings.partitions() if any(first <= day <= last for first, last in ranges)]
+        return tower_visits(sightings.read(days, without=load))
+
+    def changes(batch: DataFrame, load: Load) -> DataFrame:
+        visits = tower_visits(batch)
+        if not sightings.partitions():
+            return stays(visits, "msisdn", "tower_id", max_gap, min_interactions).withColumn("sign", F.lit(1))
+        first_day = batch.agg((F.min("event_time") - max_gap * min_interactions).cast("date").cast("string"))
+        first = first_day.first()[0]
+        stored = table.read([day for day in table.partitions() if first and day >= first]).drop("sign")
+        return stay_changes(stored, partial(visits_within, load=load), visits, max_gap, min_interactions)
 
     def correct(batch: DataFrame, load: Load) -> None:
-        days = _days_from(sightings, batch, F.col("event_time") - max_gap * min_interactions)
-        old, new = tower_visits(sightings.read(days, without=load)), tower_visits(batch)
-        corrected = corrected_stays(table.read(days), old, new, max_gap, min_interactions)
-        replace = partial(table.replace, days, corrected, load)
-        run_together(spark, [replace, partial(sightings.append, batch, load)])
+        if not table.has(load):
+            table.merge(changes(batch, load), load)
+        sightings.append(batch, load)
 
     stage.run(_data_records(spark, tables, pace).select(*SIGHTING_SCHEMA).dropna(), correct, pace)
-    return as_sessions(table.read())
+    return as_sessions(table.read().drop("sign"))

@@ -1,14 +1,28 @@
 """Consumers of the usage topics. Without a `broker` they read the raw table `topic_messages`."""
 
-from functools import partial
+from collections.abc import Sequence
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import usage_cost
 from tallyhouse.operators.reduce import latest, totals
+from tallyhouse.plans.usage.counters import COUNTER_KEYS, as_integers, set_aside_oversized
 from tallyhouse.plans.usage.decoding import accepted, billing_rules, decode_messages, event_rules
-from tallyhouse.plans.usage.records import BILLING_FEEDS, DATA, FEED_NAMES, FEEDS, VOICE, Feed, all_records
+from tallyhouse.plans.usage.records import (
+    BILLING_FEEDS,
+    DATA,
+    EXACT_SUM,
+    FEED_NAMES,
+    FEEDS,
+    TOTAL_NAMES,
+    VOICE,
+    Feed,
+    all_records,
+)
+from tallyhouse.plans.usage.voice import UsageRequest
 from tallyhouse.reporting import report
 from tallyhouse.schemas import REJECTED_MESSAGE
 from tallyhouse.sinks.files import write_json
@@ -21,11 +35,6 @@ from tallyhouse.streaming.topics import subscribe
 from tallyhouse.workspace import cached, run_together, spread
 
 MESSAGE_ORDER = {"broker_ts": "timestamp_ntz", "partition_no": "bigint", "msg_offset": "bigint"}
-TOTAL_NAMES = {
-    "up_bytes": "total_up_bytes",
-    "down_bytes": "total_down_bytes",
-    "call_duration_sec": "total_duration_sec",
-}
 SUMMARY_TABLES = {DATA.name: "daily_data_summary", VOICE.name: "daily_voice_summary"}
 METRIC_COUNTS = ("deliveries", "messages", "processed", "skipped")
 METRIC_TIMES = ("last_event_time", "last_broker_ts")
@@ -39,7 +48,8 @@ METRICS_SCHEMA = {
 def event_table(spark: SparkSession, folder: str, feed: Feed) -> MergedTable:
     """A feed's records by subscriber and time, each with the position of the message it came in."""
     schema = {**feed.fields, **MESSAGE_ORDER}
-    return MergedTable(spark, f"{folder}/{feed.name}_events", schema, by_day(feed.time))
+    newest = partial(latest, keys=["msisdn", feed.time], order=list(MESSAGE_ORDER))
+    return MergedTable(spark, f"{folder}/{feed.name}_events", schema, by_day(feed.time), newest)
 
 
 def cdr_topics_upsert(
@@ -50,8 +60,7 @@ def cdr_topics_upsert(
     stored = {feed.name: event_table(spark, stage.out, feed) for feed in FEEDS}
 
     def upsert(decoded: DataFrame, feed: Feed, load: Load) -> None:
-        newest = partial(latest, keys=["msisdn", feed.time], order=list(MESSAGE_ORDER))
-        stored[feed.name].merge(accepted(decoded, feed, *MESSAGE_ORDER), newest, load)
+        stored[feed.name].merge(accepted(decoded, feed, *MESSAGE_ORDER), load)
 
     def route(batch: DataFrame, load: Load) -> None:
         with cached(decode_messages(spread(batch), FEEDS, event_rules)) as decoded:
@@ -62,41 +71,41 @@ def cdr_topics_upsert(
     return all_records(*(table.read() for table in stored.values())).withColumnRenamed("feed", "topic")
 
 
+def _volumes(feed: Feed) -> list[str]:
+    return [TOTAL_NAMES[name] for name in feed.amounts]
+
+
 def daily_summary_table(spark: SparkSession, folder: str, feed: Feed) -> MergedTable:
     """A feed's daily totals per subscriber and type. They can be read while their stream runs."""
-    schema = {
-        "msisdn": "string",
-        "event_date": "date",
-        feed.usage_type: "string",
-        **{TOTAL_NAMES[name]: "bigint" for name in feed.amounts},
-        "total_cost_wak": "double",
-    }
-    layout = by_day("event_date", sorted_by=("msisdn",))
-    return MergedTable(spark, f"{folder}/{SUMMARY_TABLES[feed.name]}", schema, layout)
+    keys = {"msisdn": "string", "event_date": "date", feed.usage_type: "string"}
+    schema = {**keys, **dict.fromkeys(_volumes(feed), EXACT_SUM), "total_cost_wak": "double"}
+    layout, add_up = by_day("event_date", sorted_by=("msisdn",)), partial(totals, keys=list(keys))
+    return MergedTable(spark, f"{folder}/{SUMMARY_TABLES[feed.name]}", schema, layout, add_up)
 
 
 def keep_daily_summary(
     messages: DataFrame, feed: Feed, out: str | None, wak_per_zar: float, pace: Pace
 ) -> DataFrame:
-    """Add every usable message of a stream, once, into the feed's `daily_summary_table`."""
+    """Add every usable message of a stream, once, into the feed's `daily_summary_table`.
+
+    Sums are exact at any size. A row whose sum outgrows 64 bits is reported and set aside, not returned.
+    """
     stage = Stage(messages.sparkSession, SUMMARY_TABLES[feed.name], out)
     table = daily_summary_table(stage.spark, stage.out, feed)
     decode = partial(decode_messages, feeds=[feed.for_billing()], rules=billing_rules)
-    keys = ["msisdn", "event_date", feed.usage_type]
-    amounts = [TOTAL_NAMES[name] for name in feed.amounts]
-    cost = usage_cost(F.lit(feed.category), sum(F.col(name).cast("double") for name in amounts))
-
-    def priced_totals(rows: DataFrame) -> DataFrame:
-        return totals(rows.select(*keys, *amounts), keys).withColumn("total_cost_wak", cost * wak_per_zar)
+    keys = ["msisdn", F.col(feed.time).cast("date").alias("event_date"), feed.usage_type]
+    sums = [F.sum(F.col(name).cast(EXACT_SUM)).alias(TOTAL_NAMES[name]) for name in feed.amounts]
+    cost = usage_cost(F.lit(feed.category), sum(map(F.col, _volumes(feed)))) * wak_per_zar
 
     def add(batch: DataFrame, load: Load) -> None:
         with first_deliveries(batch, decode, load, stage) as fresh:
             set_aside(fresh, load, stage, REJECTED_MESSAGE)
-            records = accepted(fresh, feed.for_billing()).withColumnsRenamed(TOTAL_NAMES)
-            table.merge(records.withColumn("event_date", F.col(feed.time).cast("date")), priced_totals, load)
+            added = accepted(fresh, feed.for_billing()).groupBy(keys).agg(*sums)
+            table.merge(added.withColumn("total_cost_wak", cost), load)
 
     stage.run(messages, add, pace)
-    return table.read()
+    set_aside_oversized(table.read(), _volumes(feed), stage.out, stage.name)
+    return as_integers(table.read(), _volumes(feed))
 
 
 def stream_daily_data_summary(
@@ -125,6 +134,37 @@ def stream_daily_voice_summary(
     return keep_daily_summary(messages, VOICE, out, wak_per_zar, pace)
 
 
+def _summary_rows(spark: SparkSession, store: str, request: UsageRequest) -> DataFrame:
+    def of_feed(feed: Feed) -> DataFrame:
+        days = daily_summary_table(spark, store, feed).read_days(request.start, request.end)
+        rows = as_integers(days.where(F.col("msisdn") == request.msisdn), _volumes(feed))
+        return rows.withColumns({"category": F.lit(feed.category), "usage_type": F.col(feed.usage_type)})
+
+    both = of_feed(DATA).unionByName(of_feed(VOICE), allowMissingColumns=True)
+    return both.select(*COUNTER_KEYS, *TOTAL_NAMES.values(), "total_cost_wak")
+
+
+def answer_daily_requests(spark: SparkSession, store: str, requests: Sequence[UsageRequest]) -> DataFrame:
+    """The stored daily rows that answer each of a few requests, which are numbered from 1."""
+    answers = [
+        _summary_rows(spark, store, request).select(F.lit(number).alias("request_no"), "*")
+        for number, request in enumerate(requests, 1)
+    ]
+    newest_first = ["request_no", F.desc("event_date"), "category", "usage_type"]
+    return reduce(DataFrame.union, answers).orderBy(newest_first)
+
+
+def look_up_daily_summaries(
+    spark: SparkSession, store: str, msisdn: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """One subscriber's rows from the daily data and voice summaries, newest day first.
+
+    `store` is the output folder of the two summary streams. Both dates are optional and included. Only
+    those days are opened, and their files are sorted by number, so nearly all pages are skipped.
+    """
+    return answer_daily_requests(spark, store, [UsageRequest(msisdn, start, end)]).drop("request_no")
+
+
 def _message_metrics(fresh: DataFrame) -> DataFrame:
     good = F.isnull("reason")
     times = [F.when(F.col("topic") == feed.name, F.col(f"record.{feed.time}")) for feed in FEEDS]
@@ -151,14 +191,14 @@ def consumer_metrics(
     After every batch the totals so far are logged and written as JSON to `<out>/metrics`.
     """
     stage = Stage(spark, "consumer_metrics", out)
-    table = MergedTable(spark, f"{stage.out}/topic_totals", METRICS_SCHEMA, undivided())
+    table = MergedTable(spark, f"{stage.out}/topic_totals", METRICS_SCHEMA, undivided(), _combined_metrics)
     decode = partial(decode_messages, feeds=BILLING_FEEDS, rules=billing_rules)
 
     def count(batch: DataFrame, load: Load) -> None:
         deliveries = batch.select("topic", F.lit(1).alias("deliveries"))
         with first_deliveries(batch, decode, load, stage) as fresh:
             rows = deliveries.unionByName(_message_metrics(fresh), allowMissingColumns=True)
-            table.merge(rows, _combined_metrics, load)
+            table.merge(rows, load)
         per_topic = table.read()
         write_json(per_topic, f"{stage.out}/metrics", f"batch={load.number}")
         topics = [row.asDict() for row in per_topic.take(len(FEEDS))]

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, as_instant, from_instant, hour_start, interval_text, period_start
+from tallyhouse.functions.times import HOUR, hour_start, interval_text, period_start
 from tallyhouse.operators.reduce import totals
 from tallyhouse.plans.usage.records import DATA
 from tallyhouse.reporting import report
@@ -15,10 +15,10 @@ from tallyhouse.schemas import TABLES
 from tallyhouse.sinks.journal import Load
 from tallyhouse.sinks.log_table import LogTable
 from tallyhouse.sinks.merged_table import MergedTable
-from tallyhouse.sinks.partitioning import by_day
-from tallyhouse.sources.tables import ALL_FILES, stream_table
+from tallyhouse.sinks.partitioning import by_day, undivided
+from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.runner import CATCH_UP, Pace, Stage
-from tallyhouse.workspace import cached, run_together
+from tallyhouse.workspace import run_together
 
 QUARTER_HOUR = timedelta(minutes=15)
 ALLOWED_LATENESS = timedelta(minutes=10)
@@ -38,12 +38,7 @@ ON_TIME_SCHEMA = {
     "late_records": "bigint",
 }
 CLOSED_SCHEMA = {"window_start": "timestamp_ntz", "call_type": "string", "calls": "bigint"}
-ARRIVALS_SCHEMA = {
-    "window_start": "timestamp_ntz",
-    "arrived": "bigint",
-    "newest": "timestamp_ntz",
-    "calls": "bigint",
-}
+ARRIVALS_SCHEMA = {**CLOSED_SCHEMA, "newest": "timestamp_ntz"}
 UPDATE_SCHEMA = {
     "hour_start": "timestamp_ntz",
     "emitted_at": "timestamp_ntz",
@@ -71,13 +66,14 @@ def stream_sliding_tower_load(
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
     stage = Stage(spark, "tower_load", out)
-    table = MergedTable(spark, f"{stage.out}/tower_load", TOWER_LOAD_SCHEMA, by_day("window_start"))
+    add_up = partial(totals, keys=["tower_id", "window_start", "window_end"])
+    table = MergedTable(spark, f"{stage.out}/tower_load", TOWER_LOAD_SCHEMA, by_day("window_start"), add_up)
 
     def add(batch: DataFrame, load: Load) -> None:
         window = F.window("pane", interval_text(length), interval_text(slide))
         windows = totals(batch, ["tower_id", "pane"]).select("tower_id", window, "records", "total_bytes")
         rows = windows.select("tower_id", "window.*", "records", "total_bytes").toDF(*TOWER_LOAD_SCHEMA)
-        table.merge(rows, partial(totals, keys=["tower_id", "window_start", "window_end"]), load)
+        table.merge(rows, load)
 
     records = stream_table(spark, tables, DATA.name, pace.batch_size).dropna(subset=["tower_id", DATA.time])
     pane = period_start(DATA.time, slide).alias("pane")
@@ -101,7 +97,8 @@ def stream_late_usage(
     watermark makes the result independent of how the stream is cut into batches.
     """
     stage = Stage(spark, "late_usage", out)
-    table = MergedTable(spark, f"{stage.out}/usage_windows", ON_TIME_SCHEMA, by_day("window_start"))
+    add_up = partial(totals, keys=["window_start", "data_type"])
+    table = MergedTable(spark, f"{stage.out}/usage_windows", ON_TIME_SCHEMA, by_day("window_start"), add_up)
     side_output = LogTable(spark, f"{stage.out}/late_records", TABLES[DATA.name])
     is_late = F.col("created_at") > F.col("window_start") + (length + lateness)
 
@@ -114,8 +111,8 @@ def stream_late_usage(
             F.when(is_late, 0).otherwise(DATA.amount()).alias("total_bytes"),
             is_late.cast("int").alias("late_records"),
         )
-        merge = partial(table.merge, rows, partial(totals, keys=["window_start", "data_type"]), load)
-        run_together(spark, [merge, partial(side_output.append, windowed.where(is_late), load)])
+        divert = partial(side_output.append, windowed.where(is_late), load)
+        run_together(spark, [partial(table.merge, rows, load), divert])
 
     records = stream_table(spark, tables, DATA.name, pace.batch_size)
     stage.run(records.dropna(subset=[DATA.time, "created_at"]), add, pace)
@@ -130,53 +127,37 @@ def stream_closed_windows(
     length: timedelta = QUARTER_HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
-    """Append each window's calls per type once, when the watermark has passed the window's end.
+    """Append each window's calls per type once, when the newest call is `lateness` past its end.
 
-    Calls for a closed window are dropped. Spark's own metric for that counts groups rather than
-    records, so arrivals are tallied alongside in `<out>/window_arrivals`; see `dropped_calls`.
+    Batches only add to the counts in `<out>/window_arrivals`. Windows are closed when the stream has
+    caught up, so neither the size of the batches nor the order of a backlog's files can make a call
+    late. Calls that come after their window was closed are dropped, and their number is reported.
     """
     stage = Stage(spark, "closed_windows", out)
+    arrivals = MergedTable(spark, f"{stage.out}/window_arrivals", ARRIVALS_SCHEMA, undivided(), _add_arrivals)
     closed = LogTable(spark, f"{stage.out}/closed_windows", CLOSED_SCHEMA)
-
-    def store(batch: DataFrame, load: Load) -> None:
-        sums = [F.sum(name).alias(name) for name in ("calls", "arrived")]
-        grouped = batch.groupBy("window_start", "call_type").agg(*sums, F.max("newest").alias("newest"))
-        with cached(grouped) as tally:
-            emit = partial(closed.append, tally.dropna(subset="calls"), load)
-            run_together(spark, [emit, partial(_arrivals(spark, stage.out).append, tally, load)])
-
-    time = F.col("start_time")
-    # The files of a backlog need not be listed in order of arrival, so it is read as one batch.
-    records = stream_table(spark, tables, "cdr_voice", pace.batch_size or ALL_FILES)
+    window = F.col("window_start")
+
+    def close() -> None:
+        counts, last_closed = arrivals.read(), closed.read().agg(F.max(window)).scalar()
+        due = counts.where(window + (length + lateness) <= arrivals.read().agg(F.max("newest")).scalar())
+        newly_due = due.where(F.coalesce(window > last_closed, F.lit(True)))
+        if not newly_due.isEmpty():
+            closed.append(newly_due)
+        arrived, counted = (rows.agg(F.sum("calls")).first()[0] or 0 for rows in (due, closed.read()))
+        level = logging.WARNING if arrived > counted else logging.INFO
+        report("late_calls_dropped", level, dropped=arrived - counted)
+
+    records = stream_table(spark, tables, "cdr_voice", pace.batch_size)
     calls = records.dropna(subset=["start_time", "created_at"])
-    counts = (
-        calls.select(as_instant(time).alias("instant"), "call_type")
-        .withWatermark("instant", interval_text(lateness))
-        .groupBy(F.window("instant", interval_text(length)), "call_type")
-        .agg(F.count("*").alias("calls"))
-        .select(from_instant(F.col("window.start")).alias("window_start"), "call_type", "calls")
-    )
-    arrived = calls.select(
-        period_start(time, length).alias("window_start"), F.lit(1).alias("arrived"), time.alias("newest")
-    )
-    stage.run(counts.unionByName(arrived, allowMissingColumns=True), store, pace)
-    dropped = dropped_calls(spark, stage.out, length + lateness)
-    report("late_calls_dropped", logging.WARNING if dropped else logging.INFO, dropped=dropped)
+    counts = calls.select(period_start("start_time", length), "call_type", F.lit(1), "start_time")
+    stage.run_and_settle(counts.toDF(*ARRIVALS_SCHEMA), arrivals.merge, close, pace)
     return closed.read()
 
 
-def _arrivals(spark: SparkSession, folder: str) -> LogTable:
-    return LogTable(spark, f"{folder}/window_arrivals", ARRIVALS_SCHEMA)
-
-
-def dropped_calls(
-    spark: SparkSession, folder: str, open_for: timedelta = QUARTER_HOUR + ALLOWED_LATENESS
-) -> int:
-    """How many calls the closed windows of a caught-up stream have received but not counted."""
-    windows = _arrivals(spark, folder).read()
-    is_closed = F.col("window_start") + open_for <= windows.agg(F.max("newest")).scalar()
-    arrived, counted = windows.where(is_closed).agg(F.sum("arrived"), F.sum("calls")).first()
-    return (arrived or 0) - (counted or 0)
+def _add_arrivals(rows: DataFrame) -> DataFrame:
+    grouped = rows.groupBy("window_start", "call_type")
+    return grouped.agg(F.sum("calls").alias("calls"), F.max("newest").alias("newest"))
 
 
 def _numbered_updates(rows: DataFrame) -> DataFrame:
@@ -206,7 +187,8 @@ def stream_early_results(
     Each one holds the totals so far and so replaces the one before it.
     """
     stage = Stage(spark, "call_updates", out)
-    table = MergedTable(spark, f"{stage.out}/call_updates", UPDATE_SCHEMA, by_day("hour_start"))
+    path = f"{stage.out}/call_updates"
+    table = MergedTable(spark, path, UPDATE_SCHEMA, by_day("hour_start"), _numbered_updates)
     calls = stream_table(spark, tables, "cdr_voice", pace.batch_size)
     arrivals = (
         calls.dropna(subset=["start_time", "created_at"])
@@ -218,5 +200,5 @@ def stream_early_results(
             F.coalesce("call_duration_sec", F.lit(0)).alias("new_seconds"),
         )
     )
-    stage.run(arrivals, lambda batch, load: table.merge(batch, _numbered_updates, load), pace)
+    stage.run(arrivals, table.merge, pace)
     return table.read().drop("new_calls", "new_seconds")

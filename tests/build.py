@@ -104,3 +104,8 @@ def read_text(folder: Path | str) -> list[str]:
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files under a folder. Every write gives its files new names."""
     return set(Path(folder).rglob("part-*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    """The number of rows in Parquet files."""
+    return sum(pq.read_metadata(file).num_rows for file in files)

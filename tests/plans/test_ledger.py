@@ -118,6 +118,30 @@ def test_a_further_copy_of_a_payment_books_one_further_expense(spark, tables, bo
     assert spark.read.parquet(f"{out}/all_expenses").select("expense_id").distinct().count() == 5
 
 
+def test_a_later_submission_cannot_take_the_id_of_a_booked_expense(spark, books, tables, out):
+    payments.ledger_payment_expenses(spark, books, out)
+    tables.add("expenses", [(number, ANN, "Later", Decimal(1), SPENT) for number in (-2, -1, 3, 4)])
+    payments.ledger_payment_expenses(spark, books, out)
+    assert_rows(spark.read.parquet(f"{out}/all_expenses").select("expense_id"), [(n,) for n in range(1, 9)])
+
+
+def test_an_expense_is_fully_repaid_just_when_nothing_is_left(spark, tables):
+    amounts = {1: Decimal(300), 2: Decimal(300), 3: None, 4: Decimal(0)}
+    tables.add("expenses", [(number, ANN, "Lunch", amount, SPENT) for number, amount in amounts.items()])
+    shares = [(1, 100, True), (1, 200, True), (1, None, True), (2, 400, False), (3, 5, True), (9, 1, True)]
+    requests = [(expense, BEN, amount and Decimal(amount), DUE, paid) for expense, amount, paid in shares]
+    tables.add("payment_requests", [(number, *request) for number, request in enumerate(requests)])
+    assert_rows(
+        statements.ledger_expense_totals(spark, tables.path),
+        [
+            (1, 300, 3, 300, 0, 300, 0, True),
+            (2, 300, 1, 400, -100, 0, 300, False),
+            (3, None, 1, 5, None, 5, None, False),
+            (4, 0, 0, 0, 0, 0, 0, True),
+        ],
+    )
+
+
 def test_the_settlement_pays_a_request_once(spark, books, out):
     assert_rows(
         settlement.ledger_settlement_run(spark, books, out),

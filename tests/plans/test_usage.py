@@ -2,12 +2,14 @@
 
 import json
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
-from tallyhouse.plans.usage import check_sql, costs, daily_loads, records, summaries, towers, voice
+from tallyhouse.plans.usage import check_sql, costs, counters, daily_loads, records, summaries, towers, voice
+from tallyhouse.sinks.merged_table import MergedTable
 from tallyhouse.sinks.prepared_table import PreparedTable
-from tests.build import at, data_files, read_text
+from tests.build import at, data_files, read_text, rows_of
 from tests.compare import assert_matches_sql, assert_rows, job_name, plan_of
 
 
@@ -80,7 +82,7 @@ def test_daily_loads_resume_and_leave_other_days_untouched(spark, tables, out, e
     happened_and_arrived = [(1, 1), (2, 2), (1, 3), (1, 3)]
     tables.add("cdr_data", [download(at(day=a), created_at=at(day=b)) for a, b in happened_and_arrived])
     daily_loads.usage_late_row_refresh(spark, tables.path, out, through=date(2024, 1, 2))
-    second_day = f"{out}/daily_data_totals/part=2024-01-02"
+    second_day = f"{out}/daily_data_totals/_runs/part=2024-01-02"
     files = data_files(second_day)
     for _ in range(2):
         totals = daily_loads.usage_late_row_refresh(spark, tables.path, out)
@@ -90,6 +92,41 @@ def test_daily_loads_resume_and_leave_other_days_untouched(spark, tables, out, e
     assert files and data_files(second_day) == files
 
 
+def test_arrivals_after_a_refresh_on_the_same_day_are_counted(spark, tables, out):
+    tables.add("cdr_voice", [])
+    tables.add("cdr_data", [download(at(), created_at=at()), download(at(), created_at=at(day=2))])
+    daily_loads.usage_late_row_refresh(spark, tables.path, out)
+    for arrivals in ([(1, 2), (1, 2), (2, 2)], [(1, 2), (1, 3)]):
+        tables.add("cdr_data", [download(at(day=a), created_at=at(600, day=b)) for a, b in arrivals])
+        totals = daily_loads.usage_late_row_refresh(spark, tables.path, out)
+        assert_matches_sql(totals, tables.path, check_sql.LOADED_DAILY_TOTALS)
+    assert_rows(totals.select("records", "late_records", "loads"), [(6, 5, 3), (1, 0, 1)])
+
+
+def test_an_audit_reports_and_repairs_wrong_missing_and_stray_counters(spark, tables, out, monkeypatch):
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    resent = [download(at(), created_at=at(minute)) for minute in (1, 2)]
+    right, stray, silent = download(at(day=2)), download(at(day=3)), call(at(), None, None)
+    tables.add("cdr_data", [*resent, right])
+    tables.add("cdr_voice", [silent, call(None)])
+    store = counters.counter_table(spark, f"{out}/store")
+    counted = rows_of(spark, "cdr_data", [*resent, right, stray])
+    store.merge(counters.as_counts(counted, rows_of(spark, "cdr_voice", [])))
+    audit = partial(counters.reconcile_counters, spark, tables.path, f"{out}/store", out)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(MergedTable, "replace", stop)
+        audit()
+
+    first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
+    wrong = [(first, "data", 10, 5), (first, "call", None, 0), (third, "data", 5, None)]
+    assert_rows(audit().drop("msisdn", "usage_type"), wrong)
+    repaired = [(first, "data", 1, 5), (first, "call", 1, 0), (second, "data", 1, 5)]
+    assert_rows(store.read().drop("msisdn", "usage_type"), repaired)
+    assert audit().isEmpty() and spark.read.parquet(f"{out}/differences").count() == 3
+
+
 def test_a_backlog_may_be_merged_several_loads_at_a_time(spark, rough):
     totals = daily_loads.usage_late_row_refresh(spark, rough, loads_per_merge=5)
     assert_matches_sql(totals, rough, check_sql.LOADED_DAILY_TOTALS)

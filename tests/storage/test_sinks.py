@@ -1,22 +1,23 @@
 """Stored tables under repeated, failed and overlapping writes."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reduce import totals
+from tallyhouse.operators.reduce import latest, totals
 from tallyhouse.schemas import ddl
 from tallyhouse.sinks.journal import Journal, Load
 from tallyhouse.sinks.log_table import LogTable
-from tallyhouse.sinks.merged_table import MergedTable, read_merged
+from tallyhouse.sinks.merged_table import RUNS_PER_FOLD, MergedTable
 from tallyhouse.sinks.partitioning import IDS_PER_RANGE, by_day, by_id_range
 from tallyhouse.sinks.prepared_table import PreparedTable
 from tallyhouse.sinks.shards import DailyShards
-from tests.build import at, data_files, frame
+from tests.build import at, data_files, frame, rows_in
 from tests.compare import assert_rows
 
 SCHEMA = {"day": "date", "key": "bigint", "count": "bigint"}
@@ -31,7 +32,7 @@ def rows(spark):
 
 @pytest.fixture
 def merged(spark, out):
-    return MergedTable(spark, out, SCHEMA, by_day("day"))
+    return MergedTable(spark, out, SCHEMA, by_day("day"), add_up)
 
 
 @pytest.fixture
@@ -43,36 +44,47 @@ def failing(rows):
     return rows.repartition(2).withColumn("count", F.raise_error(F.lit("made-up failure")).cast("bigint"))
 
 
-def test_a_merge_rewrites_only_its_own_partitions(merged, rows, out):
+def test_a_merge_writes_only_its_own_rows(spark, merged, rows, out):
     assert merged.read().isEmpty()
-    merged.merge(rows((MONDAY, 1, 1), (MONDAY, 1, 2), (TUESDAY, None, 4)), add_up)
-    monday = data_files(f"{out}/part={MONDAY}")
-    merged.merge(rows((TUESDAY, None, 8), (WEDNESDAY, 1, 16)), add_up)
-    assert_rows(merged.read(), [(MONDAY, 1, 3), (TUESDAY, None, 12), (WEDNESDAY, 1, 16)])
-    assert monday and data_files(f"{out}/part={MONDAY}") == monday
+    merged.merge(rows((MONDAY, 1, 1), (MONDAY, 1, 2), (TUESDAY, None, 4), (TUESDAY, 2, 32)))
+    stored = data_files(out)
+    merged.merge(rows((TUESDAY, None, 8), (WEDNESDAY, 1, 16)))
+    assert_rows(merged.read(), [(MONDAY, 1, 3), (TUESDAY, None, 12), (TUESDAY, 2, 32), (WEDNESDAY, 1, 16)])
+    assert stored < data_files(out) and rows_in(data_files(out) - stored) == 2
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(out)
 
 
-def test_a_load_is_merged_once_per_source(spark, rows, out):
+def test_a_load_is_merged_once_per_source(spark, merged, rows, out):
     for load in (Load("a", 0), Load("a", 0), Load("a", 1), Load("a", 0), Load("b", 0)):
-        MergedTable(spark, out, SCHEMA, by_day("day")).merge(rows((MONDAY, 1, 1)), add_up, load)
-    assert_rows(read_merged(spark, out), [(MONDAY, 1, 3)])
+        MergedTable(spark, out, SCHEMA, by_day("day"), add_up).merge(rows((MONDAY, 1, 1)), load)
+    assert_rows(merged.read(), [(MONDAY, 1, 3)])
 
 
-def test_readers_keep_their_state_and_old_folders_are_reused(merged, rows, out):
+def test_readers_keep_their_state_while_runs_are_added_and_folded(merged, rows):
     states = []
-    for _ in range(5):
-        merged.merge(rows((MONDAY, 1, 1)), add_up)
+    for _ in range(12):
+        merged.merge(rows((MONDAY, 1, 1)))
         states.append(merged.read())
-    assert [state.first()["count"] for state in states[-3:]] == [3, 4, 5]
-    assert len({file.parent for file in data_files(out)}) == 3
+    assert [state.first()["count"] for state in states] == [*range(1, 13)]
+    assert max(len(state.inputFiles()) for state in states) < RUNS_PER_FOLD
+
+
+def test_folders_are_reused_after_the_read_time_and_large_runs_are_left_alone(spark, rows, out):
+    table = MergedTable(spark, out, SCHEMA, by_day("day"), add_up, read_time=timedelta(0))
+    for key in range(2 * RUNS_PER_FOLD + 1):
+        table.merge(rows((MONDAY, key, 1)))
+    assert_rows(table.read(), [(MONDAY, key, 1) for key in range(2 * RUNS_PER_FOLD + 1)])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+    assert len({file.parent for file in data_files(out)}) == RUNS_PER_FOLD + 2
 
 
 def test_a_stop_before_the_switch_leaves_the_table_as_it_was(merged, rows, monkeypatch):
     def stop(*_, **__):
         raise OSError("made-up failure")
 
-    merged.merge(rows((MONDAY, 1, 1)), add_up, Load("a", 0))
-    second = partial(merged.merge, rows((MONDAY, 1, 2), (TUESDAY, 1, 2)), add_up, Load("a", 1))
+    merged.merge(rows((MONDAY, 1, 1)), Load("a", 0))
+    second = partial(merged.merge, rows((MONDAY, 1, 2), (TUESDAY, 1, 2)), Load("a", 1))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Journal, "append", stop)
         second()
@@ -89,24 +101,25 @@ def test_tasks_that_fail_and_run_again_add_nothing_twice(spark, merged, rows, tm
 
     log = LogTable(spark, str(tmp_path / "log"), SCHEMA, by_day("day"))
     flaky = rows((MONDAY, 1, 1), (MONDAY, 1, 2)).mapInArrow(fail_first_attempt, ddl(SCHEMA))
-    merged.merge(flaky, add_up)
+    merged.merge(flaky)
     assert log.append(flaky) == [str(MONDAY)]
     assert_rows(merged.read(), [(MONDAY, 1, 3)])
     assert log.read().count() == 2
 
 
-def test_upsert_replaces_rows_by_key_across_id_ranges(spark, rows, out):
-    table, far = MergedTable(spark, out, SCHEMA, by_id_range("key")), 5 * IDS_PER_RANGE
-    table.upsert(rows((MONDAY, 1, 1), (MONDAY, 2, 1), (MONDAY, -far, 1)), ["key"])
-    table.upsert(rows((None, 2, None), (TUESDAY, far, 7)), ["key"])
-    assert_rows(table.read(), [(MONDAY, 1, 1), (None, 2, None), (MONDAY, -far, 1), (TUESDAY, far, 7)])
+def test_the_latest_row_of_a_key_wins_across_id_ranges(spark, rows, out):
+    newest, far = partial(latest, keys=["key"], order=["count"]), 5 * IDS_PER_RANGE
+    table = MergedTable(spark, out, SCHEMA, by_id_range("key"), newest)
+    table.merge(rows((MONDAY, 1, 1), (MONDAY, 2, 1), (MONDAY, -far, 1)))
+    table.merge(rows((None, 2, 2), (TUESDAY, far, 7)))
+    assert_rows(table.read(), [(MONDAY, 1, 1), (None, 2, 2), (MONDAY, -far, 1), (TUESDAY, far, 7)])
     assert len(table.partitions()) == 3
 
 
 def test_files_can_be_kept_sorted_for_lookups(spark, rows, out):
-    table = MergedTable(spark, out, SCHEMA, by_day("day", sorted_by=("key",)))
+    table = MergedTable(spark, out, SCHEMA, by_day("day", sorted_by=("key",)), add_up)
     for _ in range(2):
-        table.merge(rows(*[(day, key, 1) for key in range(50) for day in (MONDAY, TUESDAY)]), add_up)
+        table.merge(rows(*[(day, key, 1) for key in range(50) for day in (MONDAY, TUESDAY)]))
     assert [pq.ParquetFile(file).read()["key"].to_pylist() for file in data_files(out)] == [[*range(50)]] * 4
 
 
@@ -116,10 +129,13 @@ def test_replace_drops_named_partitions_that_get_no_rows(merged, rows):
     assert merged.partitions() == [str(TUESDAY)]
 
 
-def test_a_repeated_append_replaces_its_earlier_attempt(log, rows):
+def test_a_repeated_append_only_completes_its_earlier_attempt(log, rows, out):
     log.append(rows((MONDAY, 1, 1)), Load("a", 0))
+    log.append(rows((MONDAY, 1, 1)), Load("a", 1))
     for _ in range(2):
+        files = data_files(out)
         assert log.append(rows((MONDAY, 1, 1), (TUESDAY, 2, 2)), Load("a", 1)) == [str(MONDAY), str(TUESDAY)]
+        assert files <= data_files(out)
     assert log.read().count() == 3
     assert_rows(log.read(without=Load("a", 1)), [(MONDAY, 1, 1)])
     assert_rows(log.read_around(rows((TUESDAY, 0, 0))), [(TUESDAY, 2, 2)])
@@ -142,14 +158,13 @@ def test_a_second_writer_of_a_journal_entry_fails(spark, out):
     assert first.latest() == {"entry": 2, "writer": "second"}
 
 
-def test_new_ids_rise_from_one_call_to_the_next(spark, out):
+def test_new_ids_grow_with_the_rows(spark, out):
     batch = spark.range(0, 10, 1, 3)
 
     def new_ids():
         return {number for (number,) in batch.select(Journal(spark, out).new_ids(batch)).collect()}
 
-    first, second = new_ids(), new_ids()
-    assert len(first) == len(second) == 10 and 0 < min(first) and max(first) < min(second)
+    assert (new_ids(), new_ids()) == ({*range(1, 11)}, {*range(11, 21)})
 
 
 def test_a_stream_that_loses_a_race_for_ids_draws_again(spark, out, monkeypatch):
@@ -178,3 +193,15 @@ def test_shards_are_replaced_day_by_day(spark, rows, out):
     shards.replace_day(rows((MONDAY, 2, 2)), MONDAY)
     shards.replace_days(rows((MONDAY, 9, 9), (WEDNESDAY, 3, 3)), F.col("day"), first=TUESDAY)
     assert_rows(shards.read(), [(MONDAY, 2, 2, "counts_20240101"), (WEDNESDAY, 3, 3, "counts_20240103")])
+
+
+def test_a_failed_reload_leaves_the_shard_and_an_empty_one_clears_it(spark, rows, out):
+    shards = DailyShards(spark, out, "counts", SCHEMA)
+    shards.replace_day(rows((MONDAY, 1, 1)), MONDAY)
+    with pytest.raises(Exception, match="made-up failure"):
+        shards.replace_day(failing(rows((MONDAY, 2, 2))), MONDAY)
+    with pytest.raises(Exception, match="made-up failure"):
+        shards.replace_days(failing(rows((TUESDAY, 2, 2))), F.col("day"))
+    assert_rows(shards.read_day(MONDAY), [(MONDAY, 1, 1)])
+    shards.replace_day(rows(), MONDAY)
+    assert shards.read_day(MONDAY).isEmpty()

@@ -9,6 +9,7 @@ from threading import Event
 
 import pytest
 
+from tallyhouse.plans.usage import counters
 from tallyhouse.plans.usage.costs import daily_usage_cost
 from tallyhouse.plans.usage.records import VOICE
 from tallyhouse.streaming import usage_files
@@ -105,15 +106,31 @@ def test_the_chain_survives_a_failure_of_either_stage(spark, landing, out, crash
         ("001", second, "call", "voice", 1, 60, 1.0),
     ]
     assert_rows(run(), totals)
-    assert_rows(usage_files.look_up_daily_usage(spark, out, "001", start=second), totals[2:])
-    assert usage_files.look_up_daily_usage(spark, out, "002").isEmpty()
+    assert_rows(counters.look_up_daily_usage(spark, f"{out}/daily_usage", "001", start=second), totals[2:])
+    assert counters.look_up_daily_usage(spark, f"{out}/daily_usage", "002").isEmpty()
     last = events("records_processed")[-1]
     assert (last["stage"], last["processed"], last["skipped"]) == ("summarise_records", 4, 2)
 
 
+def test_a_huge_amount_does_not_halt_the_chain(spark, landing, out, events):
+    write_text(landing / "cdr_data" / "huge.csv", f"002,7,{2**63 - 1},1,text,,,2024-01-01 00:02:00")
+    assert_rows(usage_files.run_usage_chain(spark, str(landing), out).select("msisdn"), [("001",)])
+    assert [event["rows"] for event in events("totals_too_large")] == [1]
+
+
+def test_archiving_empties_the_folder_and_misses_no_late_file(spark, landing, out, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+    archive = tmp_path / "archive"
+    for number in range(4):
+        os.utime(write_text(landing / "cdr_data" / f"restored-{number}.csv", *DATA_LINES), (0, 0))
+        stored = usage_files.persist_landed_records(spark, str(landing), out, archive=str(archive))
+    assert stored.count() == 10
+    assert len([*landing.rglob("*.csv")]) == 1 and len([*archive.rglob("*.csv")]) == 4
+
+
 def test_a_running_chain_picks_up_new_files_and_drains_when_stopped(spark, landing, out):
     pace = Pace(interval=timedelta(milliseconds=200), stop=Event())
-    store = usage_files.daily_usage_store(spark, out)
+    store = counters.counter_table(spark, f"{out}/daily_usage")
     with ThreadPoolExecutor() as pool:
         chain = pool.submit(usage_files.run_usage_chain, spark, str(landing), out, pace=pace)
         try:

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.streaming import usage_billing, usage_sessions, usage_windows
 from tallyhouse.streaming.runner import Pace
-from tests.build import at, data_files, frame
+from tests.build import at, data_files, frame, roughened
 from tests.compare import assert_matches_sql, assert_rows
 from tests.operators.test_sessions import GAP, expected_stays, wandering
 
@@ -36,13 +36,18 @@ def test_a_closed_window_is_emitted_once_and_later_calls_are_dropped(spark, tabl
     assert [event["dropped"] for event in events("late_calls_dropped")] == [0, 0, 2]
 
 
-def test_a_backlog_loses_no_call_whatever_its_order(spark, rough):
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE], ids=["one batch", "file by file"])
+def test_a_backlog_loses_no_call_whatever_its_order(spark, sample, tables, pace):
+    records = sorted(roughened(sample, "cdr_voice"), key=lambda call: call["created_at"] or at())[::-1]
+    for first in range(0, len(records), 250):
+        tables.add("cdr_voice", records[first : first + 250])
     closed = """
     WITH calls AS (FROM cdr_voice WHERE start_time IS NOT NULL AND created_at IS NOT NULL)
     SELECT time_bucket(INTERVAL 15 MINUTE, start_time) AS window_start, call_type, count(*) AS calls
     FROM calls WHERE window_start + INTERVAL 25 MINUTE <= (SELECT max(start_time) FROM calls) GROUP BY ALL
     """
-    assert_matches_sql(usage_windows.stream_closed_windows(spark, rough), rough, closed)
+    windows = usage_windows.stream_closed_windows(spark, tables.path, pace=pace)
+    assert_matches_sql(windows, tables.path, closed)
 
 
 def test_records_after_the_allowed_lateness_go_to_the_side_output(spark, tables, out):
@@ -74,13 +79,14 @@ def test_late_records_split_and_complete_tower_sessions(spark, tables, out):
 @pytest.mark.parametrize(
     "max_gap, min_events", [(GAP, 3), (timedelta(seconds=5), 1), (timedelta(seconds=9), 4)]
 )
-def test_corrected_stays_equal_those_of_all_visits(spark, max_gap, min_events):
+def test_just_the_stays_that_differ_from_those_of_all_visits_change(spark, max_gap, min_events):
     chance, old, new = random.Random(min_events), [], []
     for subscriber in range(150):
         walk = sorted((time, place) for key, place, time in wandering(subscriber) if key == 1)
         first_late = chance.randrange(len(walk) + 10)
         for number, (time, place) in enumerate(walk):
-            (new if number >= first_late and chance.random() < 0.3 else old).append((subscriber, place, time))
+            is_late = 0 <= number - first_late < subscriber % 40 and chance.random() < 0.3
+            (new if is_late else old).append((subscriber, place, time))
 
     def long_stays(visits):
         return [stay for stay in expected_stays(visits, max_gap) if stay[4] >= min_events]
@@ -88,7 +94,9 @@ def test_corrected_stays_equal_those_of_all_visits(spark, max_gap, min_events):
     schema = "msisdn int, tower_id int, start timestamp_ntz, end timestamp_ntz, events int"
     visits = [frame(spark, [(*visit, visit[2], 1) for visit in part], schema) for part in (old, new)]
     stored = frame(spark, long_stays(old), schema)
-    assert_rows(usage_sessions.corrected_stays(stored, *visits, max_gap, min_events), long_stays(old + new))
+    changes = usage_sessions.stay_changes(stored, lambda _: visits[0], visits[1], max_gap, min_events)
+    before, after = (set(map(tuple, long_stays(part))) for part in (old, old + new))
+    assert_rows(changes, [(*stay, 1 if stay in after else -1) for stay in before ^ after])
 
 
 def test_a_late_tick_reprices_its_day_and_no_other(spark, tables, out):
@@ -104,7 +112,7 @@ def test_a_late_tick_reprices_its_day_and_no_other(spark, tables, out):
     tables.add("cdr_voice", [{**call, "start_time": at(day=day)} for day in (1, 2)])
     tables.add("forex_raw", [tick(1, "MRVZAR", 2), tick(2, "WAKMRV", 1)])
     assert_rows(wak_costs(), [(6.0, 0), (0.0, 1)])
-    second_day = data_files(f"{out}/daily_cost/part=2024-01-02")
+    second_day = data_files(f"{out}/daily_cost/_runs/part=2024-01-02")
     tables.add("forex_raw", [tick(3, "WAKMRV", 2)])
     assert_rows(wak_costs(), [(4.0, 0), (0.0, 1)])
-    assert second_day and data_files(f"{out}/daily_cost/part=2024-01-02") == second_day
+    assert second_day and data_files(f"{out}/daily_cost/_runs/part=2024-01-02") == second_day
