@@ -114,8 +114,7 @@ def summarize_counts(
 
     columns = f"doc {DOC_TYPE}, {schema}"
     if table.n_bytes <= max_broadcast_bytes:
-        data = {shard: bytes(packed) for shard, packed in table.shards.toLocalIterator()}
-        shards = texts.sparkSession.sparkContext.broadcast(data)
+        shards = texts.sparkSession.sparkContext.broadcast(dict(table.shards.toLocalIterator()))
         try:
             return store(texts.mapInArrow(partial(with_broadcast, shards), columns))
         finally:

@@ -88,7 +88,7 @@ def score_texts(
     docs: DataFrame,
     model: LanguageModel,
     trust: float = 0.5,
-    prior: float = 1000.0,
+    prior: float = 10.0,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Documents with n_tokens, n_known, base_score and score, both log10 probabilities of the whole text.

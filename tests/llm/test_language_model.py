@@ -100,10 +100,11 @@ def test_an_empty_table_trains_a_model_that_knows_nothing(spark):
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
 
 
-def test_the_report_matches_its_sql(spark, sample, tmp_path):
+def test_the_report_matches_its_sql_and_beats_single_tokens(spark, sample, tmp_path):
     docs = pq.read_table(f"{sample}/documents.parquet")
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in docs["doc_id"].to_pylist()]
     pq.write_table(docs, tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": docs["doc_id"], "held_out": held_out}), tmp_path / "folds.parquet")
     report = queries.language_model_scores(spark, sample)
     assert_matches_sql(report.drop("score"), tmp_path, check_sql.UNIGRAM_SCORES)
+    assert sum(row.score - row.base_score for row in report.where("held_out").collect()) > 0
