@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import require
-from tallyhouse.functions.text import matches, replace
+from tallyhouse.functions.parsing import csv_fields
+from tallyhouse.functions.text import replace
 from tallyhouse.reporting import report
 from tallyhouse.schemas import Schema, ddl
 
@@ -19,15 +20,11 @@ def object_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name.lstrip('/')}"
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str, delimiter: str = ",") -> bool:
-    """Whether CSV files have a line whose quotes do not close its fields. They are searched in parallel."""
-    separator = rf"\Q{delimiter}\E"
-    inside_quotes, bare = r'"(?:[^"]++|"")*+', rf'(?!")(?:(?!{separator}).)*+'
-    field = f'(?:{inside_quotes}"|{bare})'
+def _lines_by_fields(spark: SparkSession, path: str, delimiter: str) -> dict[int | None, int]:
+    """How many lines of CSV files have each number of fields; None stands for quotes that do not close."""
     line = F.col("value")
-    is_whole = matches(line, f"(?s)\ufeff?{field}(?:{separator}{field})*+")
-    lines = spark.read.text(require(spark, path))
-    return not lines.where(line.contains('"') & ~line.startswith("#") & ~is_whole).isEmpty()
+    records = spark.read.text(path).where((F.trim(line) != "") & ~line.startswith("#"))
+    return dict(records.groupBy(F.array_size(csv_fields(line, delimiter))).count().collect())
 
 
 def read_csv_text(
@@ -36,12 +33,18 @@ def read_csv_text(
     """CSV files as they are: the columns that their header names, as text, without # comment lines.
 
     Large files are split over many tasks, unless quoted fields hold line breaks: then each file is read
-    by one task. If `multi_line` does not say which is the case, the files are searched first.
+    by one task. If `multi_line` does not say which is the case, the lines are first checked in parallel.
+    That also reports the records with too few or too many fields, which Spark pads or cuts.
     """
+    require(spark, path)
+    lines = _lines_by_fields(spark, path, delimiter) if multi_line is None and len(delimiter) == 1 else {}
     if multi_line is None:
-        multi_line = has_quoted_line_breaks(spark, path, delimiter)
+        multi_line = not lines or None in lines
     reader = spark.read.options(sep=delimiter, comment="#", escape='"', multiLine=multi_line)
-    return reader.csv(require(spark, path), header=True, enforceSchema=False)
+    texts = reader.csv(path, header=True, enforceSchema=False)
+    if not multi_line and (broken := sum(lines.values()) - lines.get(len(texts.columns), 0)):
+        report("broken_records", logging.WARNING, path=path, records=broken)
+    return texts
 
 
 def misfits(texts: DataFrame, schema: Schema) -> dict[str, int]:

@@ -15,9 +15,10 @@ SCHEMA = {"id": "bigint", "name": "string", "day": "date"}
 
 
 def test_csv_skips_comments_and_counts_values_that_do_not_fit(spark, tmp_path, events):
-    lines = ["# exported", "id;name;day", '1;"a;b";2000-01-02', "# 2;b;2000-01-02", "x; c ;never"]
+    lines = ["# exported", "id;name;day", '1;"a;b";2000-01-02', "# 2;b;2000-01-02", "x; c ;never", "3;d"]
     rows = read_csv(spark, write_text(tmp_path / "in.csv", *lines), SCHEMA, ";")
-    assert_rows(rows, [(1, "a;b", date(2000, 1, 2)), (None, " c ", None)])
+    assert_rows(rows, [(1, "a;b", date(2000, 1, 2)), (None, " c ", None), (3, "d", None)])
+    assert events("broken_records")[0]["records"] == 1
     assert events("malformed_values")[0]["columns"] == {"id": 1, "day": 1}
 
 
