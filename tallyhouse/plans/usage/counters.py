@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from tallyhouse.workspace import materialize, scratch_folder
 COUNTER_KEYS = {"msisdn": "string", "event_date": "date", "category": "string", "usage_type": "string"}
 COUNTER_SCHEMA = {**COUNTER_KEYS, "records": "bigint", "total": EXACT_SUM}
 
+_HUGE_PART = 2**55
+
 
 def counter_table(spark: SparkSession, path: str) -> MergedTable:
     """Records and bytes or seconds per subscriber, day and type. It can be read while a stream adds to it."""
@@ -45,9 +47,13 @@ def as_integers(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
     return rows.where(_fit(sums)).withColumns({name: F.col(name).try_cast("bigint") for name in sums})
 
 
-def set_aside_oversized(rows: DataFrame, sums: Sequence[str], out: str, name: str) -> None:
+def set_aside_oversized(table: MergedTable, sums: Sequence[str], out: str, name: str) -> None:
     """Report the rows with a sum beyond 64 bits, and write them to `<out>/quarantine/<name>_oversized`."""
-    oversized = rows.where(~_fit(sums))
+    # Such a sum has a huge part in one of its few runs, which the files' statistics normally rule out.
+    is_huge = reduce(or_, [(part > _HUGE_PART) | (part < -_HUGE_PART) for part in map(F.col, sums)])
+    if not table.read_runs().where(is_huge).count():
+        return
+    oversized = table.read().where(~_fit(sums))
     if count := oversized.count():
         report("totals_too_large", logging.ERROR, table=name, rows=count)
         quarantine(oversized, out, f"{name}_oversized")

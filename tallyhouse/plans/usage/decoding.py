@@ -63,10 +63,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def encode_lines(lines: DataFrame) -> DataFrame:
-    """Add to landed lines their fields, unchecked, as the JSON object `msg_value`, or a `reason`."""
+    """Turn landed lines into their fields, unchecked, as the JSON object `msg_value`, or add a `reason`."""
     body = _per_feed(FEEDS, lambda feed: F.to_json(F.struct(*[f"text.{name}" for name in feed.fields])))
-    added = {"msg_value": body, "reason": F.when(F.isnull("text"), "wrong_field_count")}
-    return split_lines(lines).withColumns(added).drop("text")
+    is_broken = F.isnull("text")
+    rejection = {"reason": F.when(is_broken, "wrong_field_count"), "line": F.when(is_broken, F.col("line"))}
+    return split_lines(lines).withColumns({"msg_value": body, **rejection}).drop("text")
 
 
 def decode_lines(lines: DataFrame, rules: Rules) -> DataFrame:

@@ -80,6 +80,10 @@ class MergedTable:
         first, last = str(first or date.min), str(last or date.max)
         return self.read([day for day in self.partitions() if first <= day <= last])
 
+    def read_runs(self) -> DataFrame:
+        """The rows as they are stored, a key perhaps several times. Every filter reaches the scan."""
+        return self._scan(self._live())
+
     def merge(self, rows: DataFrame, load: Load | None = None) -> list[str]:
         """Add rows and return their partitions. Give a `load` if adding them twice would change the table."""
         if self.has(load):

@@ -163,7 +163,7 @@ def _keep_costs_from_topics(
 
 
 def _published(costs: DailyCosts, *columns: str) -> DataFrame:
-    set_aside_oversized(costs.costs.read(), VOLUMES, costs.folder, "daily_cost")
+    set_aside_oversized(costs.costs, VOLUMES, costs.folder, "daily_cost")
     return costs.read().select(*COUNTER_KEYS, *columns, *_PRICE)
 
 

@@ -66,15 +66,15 @@ def _publishing_stage(lines: DataFrame, topics: Topics, out: str) -> DataStreamW
     stage = Stage(lines.sparkSession, "publish_records", out)
 
     def publish(batch: DataFrame, load: Load) -> None:
-        encoded = encode_lines(batch)
-        messages = encoded.where(F.isnull("reason")).select(
-            F.col("feed").alias("topic"),
-            F.lit(None).cast("string").alias("msg_key"),
-            "msg_value",
-            F.col("file_name").alias("origin"),
-        )
-        send = partial(topics.publish, messages, load)
-        run_together(batch.sparkSession, [send, partial(set_aside, encoded, load, stage, REJECTED_LINE)])
+        with cached(encode_lines(batch)) as encoded:
+            set_aside(encoded, load, stage, REJECTED_LINE)
+            messages = encoded.where(F.isnull("reason")).select(
+                F.col("feed").alias("topic"),
+                F.lit(None).cast("string").alias("msg_key"),
+                "msg_value",
+                F.col("file_name").alias("origin"),
+            )
+            topics.publish(messages, load)
 
     return stage.writer(lines, publish)
 
@@ -131,5 +131,5 @@ def run_usage_chain(
         _summary_stage(topics.subscribe(spark, FEED_NAMES), store, out),
     ]
     run_stages(stages, pace)
-    set_aside_oversized(store.read(), ["total"], out, "daily_usage")
+    set_aside_oversized(store, ["total"], out, "daily_usage")
     return priced_counters(store.read())

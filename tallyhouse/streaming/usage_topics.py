@@ -104,7 +104,7 @@ def keep_daily_summary(
             table.merge(added.withColumn("total_cost_wak", cost), load)
 
     stage.run(messages, add, pace)
-    set_aside_oversized(table.read(), _volumes(feed), stage.out, stage.name)
+    set_aside_oversized(table, _volumes(feed), stage.out, stage.name)
     return as_integers(table.read(), _volumes(feed))
 
 
