@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import text_slices
+from tallyhouse.llm.arrays import hash_runs, text_slices
 from tallyhouse.llm.corpus import DOC_TYPE, keyed_texts, whole_text, with_findings
 from tallyhouse.llm.latent_space import (
     BLOCK_WORDS,
@@ -37,7 +37,8 @@ class Search(NamedTuple):
 
     The overlap is the share of an item's words that stand, in order, in a stretch of text up to one and
     a half times its length. An item leaks at `min_overlap`, or at `min_overlap_with_answer` if its answer
-    stands nearby word for word. Items of under `min_words` would match by chance and never leak.
+    stands nearby word for word. An excerpt leaks if it has `min_run` consecutive words of the item. Items
+    of under `min_words` would match by chance and never leak.
 
     A passage is a candidate at `min_cosine`, if it also has `min_shared_weight` of the TF-IDF weight of
     the item's passage. The benchmark is broadcast in blocks of about `block_bytes`. Each block gets a
@@ -46,6 +47,7 @@ class Search(NamedTuple):
 
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    min_run: int = 20
     min_words: int = 8
     closing_words: int = 5
     min_cosine: float = 0.5
@@ -98,6 +100,7 @@ class _Item:
     def __init__(self, words: np.ndarray, answer: np.ndarray, search: Search) -> None:
         self.size, self.search = len(words), search
         self.answer = (answer if len(answer) else words[-search.closing_words :]).tobytes()
+        self.runs = set(hash_runs(words, search.min_run).tolist())
         self.places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self.places[word] = self.places.get(word, 0) | 1 << place
@@ -116,6 +119,8 @@ class _Item:
         nearby = text[max(start - margin, 0) : start + self.size + margin + len(self.answer) // 8]
         has_answer, words = self.answer in nearby.tobytes(), nearby.tolist()
         needed = self.search.min_overlap_with_answer if has_answer else self.search.min_overlap
+        if not self.runs.isdisjoint(hash_runs(nearby, self.search.min_run).tolist()):
+            needed = 0
         if self.size < self.search.min_words or self.overlap(words) < needed:
             return None
         starts = range(0, len(words), self.size // 16 + 1)

@@ -44,6 +44,8 @@ ROWS = [
     (302, within(f"{ANSWER} too short to tell", 302)),
     (303, f"{prose('before', 20_000)} {ITEMS[3]} {prose('unnamed', 20)}"),
     (304, f"{'spam ' * 100}{ITEMS[2]}{' spam' * 100}"),
+    (305, within(" ".join(ITEMS[39].split()[50:70]), 305)),
+    (306, within(" ".join(ITEMS[39].split()[50:69]), 306)),
     *odd_rows(10),
 ]
 
@@ -53,7 +55,7 @@ def test_copies_and_rewordings_leak_and_nothing_else(spark, search):
     found = collected(find_leaks(documents(spark, ROWS), frame(spark, BENCHMARK, SCHEMA), search), ROWS)
     leaks = {row.doc_id: {leak.item_id: leak for leak in row.leaks} for row in found if row.contaminated}
     planted = {first + n: {n} for n in range(len(ITEMS)) for first in (0, 100)}
-    expected = planted | {300: {50}, 303: {3, None}, 304: {2}}
+    expected = planted | {300: {50}, 303: {3, None}, 304: {2}, 305: {39}}
     assert {doc_id: set(items) for doc_id, items in leaks.items()} == expected
     assert all(leaks[n][n].overlap == 1 > leaks[100 + n][n].overlap for n in range(len(ITEMS)))
     assert (leaks[300][50].overlap, leaks[300][50].has_answer) == (0.6, True)
