@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    store, location = _locate(spark, folder)
+    return store.getContentSummary(location).getLength()
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Give the path back, or report it as a missing input and raise FileNotFoundError."""
     if not exists(spark, path):

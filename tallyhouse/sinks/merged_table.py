@@ -14,6 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import filesystem
 from tallyhouse.schemas import Schema, ddl
 from tallyhouse.sinks.journal import Journal, Load
 from tallyhouse.sinks.partitioning import PART, Partitioning
@@ -21,7 +22,7 @@ from tallyhouse.sources.tables import no_rows
 
 # Reduces rows to one per key. It must give the same result when it is applied to its own output.
 Combine = Callable[[DataFrame], DataFrame]
-# For each partition its runs, the oldest first, as (folder number, number of loads in the run).
+# For each partition its runs, the oldest first, as (folder number, bytes).
 Runs = Mapping[str, Sequence[Sequence[int]]]
 
 RUNS_PER_FOLD = 8
@@ -102,8 +103,11 @@ class MergedTable:
         live = self.journal.latest().get("runs", {})
         return live if partitions is None else {name: live[name] for name in partitions if name in live}
 
+    def _run_folder(self, partition: str, run: int) -> str:
+        return f"{self.folder}/{PART}={partition}/run={run}"
+
     def _scan(self, runs: Runs) -> DataFrame:
-        folders = [f"{self.folder}/{PART}={name}/run={run}" for name in runs for run, _ in runs[name]]
+        folders = [self._run_folder(name, run) for name in runs for run, _ in runs[name]]
         reader = self.spark.read.schema(ddl(self.schema))
         return reader.parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
@@ -117,8 +121,8 @@ class MergedTable:
 
         runs = {name: [run for run in live[name] if run not in replaced.get(name, ())] for name in live}
         for name in filled:
-            weight = sum(loads for _, loads in replaced.get(name, ())) or 1
-            runs.setdefault(name, []).append([free.get(name, 0), weight])
+            run = free.get(name, 0)
+            runs.setdefault(name, []).append([run, filesystem.size(self.spark, self._run_folder(name, run))])
         if replaced:
             retired.append({"until": time.time() + self.read_time.total_seconds(), "runs": replaced})
         loads = previous.get("loads", {}) | ({load.source: load.number} if load else {})
@@ -128,9 +132,9 @@ class MergedTable:
 
 
 def _due_for_folding(runs: Sequence[Sequence[int]]) -> Sequence[Sequence[int]]:
-    """The most runs from the newest back that together hold RUNS_PER_FOLD times the loads of the oldest."""
-    tails = (runs[start:] for start in range(len(runs)))
-    return next((tail for tail in tails if sum(n for _, n in tail) >= RUNS_PER_FOLD * tail[0][1]), [])
+    """The newest RUNS_PER_FOLD or more runs, back to the oldest one that the newer ones outweigh."""
+    tails = (runs[start:] for start in range(len(runs) - RUNS_PER_FOLD + 1))
+    return next((tail for tail in tails if tail[0][1] <= sum(size for _, size in tail[1:])), [])
 
 
 def _free_folders(in_use: Sequence[Runs]) -> dict[str, int]:

@@ -72,10 +72,12 @@ def test_readers_keep_their_state_while_runs_are_added_and_folded(merged, rows):
 
 def test_folders_are_reused_after_the_read_time_and_large_runs_are_left_alone(spark, rows, out):
     table = MergedTable(spark, out, SCHEMA, by_day("day"), add_up, read_time=timedelta(0))
-    for key in range(2 * RUNS_PER_FOLD + 1):
-        table.merge(rows((MONDAY, key, 1)))
-    assert_rows(table.read(), [(MONDAY, key, 1) for key in range(2 * RUNS_PER_FOLD + 1)])
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+    table.merge(rows(*[(MONDAY, key, 1) for key in range(50_000)]))
+    large_run = set(table.read().inputFiles())
+    for _ in range(2 * RUNS_PER_FOLD):
+        table.merge(rows((MONDAY, 7, 1)))
+    assert_rows(table.read().groupBy("count").agg(F.count("*")), [(1, 49_999), (1 + 2 * RUNS_PER_FOLD, 1)])
+    assert large_run < set(table.read().inputFiles())
     assert len({file.parent for file in data_files(out)}) == RUNS_PER_FOLD + 2
 
 
