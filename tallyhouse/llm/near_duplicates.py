@@ -160,12 +160,16 @@ def min_hashes(sets: Sequence[np.ndarray], samples: int) -> np.ndarray:
     return scramble(np.column_stack(least) | numbers << 32)
 
 
-def odd_sketches(samples: np.ndarray, words: int) -> np.ndarray:
-    """Fold each row of samples into a parity bitmap of 64-bit words."""
-    bits = 64 * words
-    flipped = (samples % bits).view(np.int64) + bits * np.arange(len(samples))[:, None]
-    parity = np.bincount(flipped.ravel(), minlength=bits * len(samples)) & 1
-    return np.packbits(parity).view(np.int64).reshape(-1, words)
+def odd_sketches(sets: Sequence[np.ndarray] | np.ndarray, words: int) -> np.ndarray:
+    """Fold each set of hashes into a parity bitmap: a row of 64-bit words in which each flips one bit."""
+    hashes, sketches = np.concatenate(sets), np.zeros(len(sets) * words, np.uint64)
+    row_starts = np.repeat(words * np.arange(len(sets)), [len(members) for members in sets])
+    np.bitwise_xor.at(sketches, row_starts + ((hashes >> 6) % words).view(np.int64), 1 << (hashes & 63))
+    return sketches.reshape(-1, words)
+
+
+def _odd_bits(sketches: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sketches.take(others, axis=0) ^ sketches[row]).sum(axis=1, dtype=np.int64)
 
 
 def _sign_texts(
@@ -181,7 +185,7 @@ def _sign_texts(
                     "doc": batch["doc"][rows],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "fingerprint": [xxh3_128_digest(shingles) for shingles in sets],
-                    "sketch": list(odd_sketches(samples, similarity.sketch_words)),
+                    "sketch": list(odd_sketches(samples, similarity.sketch_words).view(np.int64)),
                     "bands": list(bands.view(np.int64)),
                 }
             )
@@ -191,7 +195,7 @@ def _compare_sketches(max_odd_bits: int, rows: pa.RecordBatch) -> Callable[[int,
     sketches = rows["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
 
     def linked_among(row: int, others: np.ndarray) -> np.ndarray:
-        return others[np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1) <= max_odd_bits]
+        return others[_odd_bits(sketches, row, others) <= max_odd_bits]
 
     return linked_among
 
@@ -203,9 +207,13 @@ def _compare_sets(similarity: Similarity, rows: pa.RecordBatch) -> Callable[[int
     sizes = np.array([len(shingles) for shingles in hashes])
     distinct, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
     sets, in_row = np.split(numbers, bounds_of(sizes)[1:-1]), np.zeros(len(distinct), bool)
+    # Odd sketches of whole sets never overstate a difference, so they settle most near misses for certain.
+    folded = odd_sketches(hashes, int(sizes.mean()) // 16 + 1)
 
     def linked_among(row: int, others: np.ndarray) -> np.ndarray:
         others = plausible_among(row, others)
+        allowed = (whole - share) * (sizes[row] + sizes[others]) // (whole + share)
+        others = others[_odd_bits(folded, row, others) <= allowed]
         in_row[sets[row]] = True
         common = np.array([np.count_nonzero(in_row[sets[other]]) for other in others.tolist()], np.int64)
         in_row[sets[row]] = False

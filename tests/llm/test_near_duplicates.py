@@ -54,7 +54,7 @@ def test_odd_sketches_estimate_high_similarities(shared):
     similarity, size = Similarity(), (1000 + shared) // 2
     unions = scramble(np.arange(200_000)).reshape(200, 1000)
     left, right = (odd_sketches(min_hashes(sets, 288), 8) for sets in (unions[:, :size], unions[:, -size:]))
-    odd_bits = np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=1)
+    odd_bits = np.bitwise_count(left ^ right).sum(axis=1)
     errors = similarity.estimate(odd_bits) - shared / 1000
     assert abs(errors.mean()) < 0.006 and errors.std() < 0.08 * (1 - shared / 1000) ** 0.5
     assert odd_bits.max() <= similarity.max_odd_bits() < 0.3 * 512
