@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import hash_runs, ranges, scramble, whole_groups
-from tallyhouse.llm.corpus import with_findings
-from tallyhouse.llm.pieces import PIECE, WORDS, find_pieces, merge_spans, total_size
+from tallyhouse.llm.pieces import PIECE, WORDS, find_pieces, total_size, with_removed
 from tallyhouse.llm.steps import scratch, store
 from tallyhouse.operators.joins import lookup
 
@@ -41,7 +40,7 @@ def remove_repeated_phrases(
     texts stay as they are.
     """
     later = locate_phrases(docs, min_words, max_anchor_words).where(F.col("doc.id") > F.col("first_id"))
-    marked = with_findings(docs, store(merge_spans(later)), {"removed": F.coalesce("spans", F.array())})
+    marked = with_removed(docs, later)
 
     @F.arrow_udf("binary")
     def shortened(texts: pa.Array, spans: pa.Array) -> pa.Array:

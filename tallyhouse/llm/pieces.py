@@ -26,8 +26,8 @@ from tallyhouse.llm.arrays import (
     run_bounds,
     text_slices,
 )
-from tallyhouse.llm.corpus import DOC_TYPE, keyed_texts, with_texts
-from tallyhouse.llm.steps import Keep, scratch
+from tallyhouse.llm.corpus import DOC_TYPE, keyed_texts, with_findings, with_texts
+from tallyhouse.llm.steps import Keep, scratch, store
 from tallyhouse.operators.joins import lookup
 
 # The columns that identify the text of a piece.
@@ -112,7 +112,14 @@ def find_pieces(
     return Pieces(places, firsts, shards, _compare_windows(texts.where("crowded"), unit, window, keep))
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
+def with_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Documents with `removed`, the maximal runs that their rows of (doc, start, size) cover."""
+    # The runs grow with the corpus, so they are never broadcast, and a hash join spares sorting the texts.
+    runs = store(_merge_spans(spans)).hint("shuffle_hash")
+    return with_findings(docs, runs, {"removed": F.coalesce("spans", F.array())})
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
     """Rows of (doc, start, size) as one row per doc with `spans`, its maximal (start, end) runs in order."""
     in_order = Window.partitionBy("doc").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, changes, ranges, whole_groups
-from tallyhouse.llm.corpus import DOC_TYPE, let, whole_text, with_findings
-from tallyhouse.llm.pieces import BYTES, PIECE, find_pieces, merge_spans, total_size
+from tallyhouse.llm.corpus import DOC_TYPE, let, whole_text
+from tallyhouse.llm.pieces import BYTES, PIECE, find_pieces, total_size, with_removed
 from tallyhouse.llm.steps import scratch, store
 from tallyhouse.operators.joins import lookup
 
@@ -43,7 +43,7 @@ def remove_repeated_bytes(
     if not keep_first:
         # The only possible source of a second copy is the first one.
         spans = spans.union(factors.select("source", "source_start", "size"))
-    marked = with_findings(docs, store(merge_spans(spans)), {"removed": F.coalesce("spans", F.array())})
+    marked = with_removed(docs, spans)
 
     removed = F.col("removed")
     parts = let(whole_text().cast("binary"), lambda data: _between(data, removed))
