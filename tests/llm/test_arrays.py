@@ -4,16 +4,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tallyhouse.llm.arrays import hash_runs, hash_words, scramble, text_slices, whole_groups
+from tests.llm.texts import on_random_cases, some
 
-TEXTS = st.lists(st.lists(st.sampled_from([b"a", b"aaaaaaa", b"\0", b" ", b"\n", b"\xff"])).map(b"".join))
+PARTS = [b"a", b" ", b"aaaaaaa", b"\0", b"\n", b"\xff"]
 
 
-@settings(deadline=None, database=None)
-@given(TEXTS)
+@on_random_cases(lambda chance: ([b"".join(some(chance, PARTS, 20)) for _ in range(chance.randrange(6))],))
 def test_word_hashes_are_equal_just_for_equal_words(texts):
     hashes, bounds = hash_words(texts)
     words = [word for text in texts for word in text.split()]
@@ -21,8 +19,7 @@ def test_word_hashes_are_equal_just_for_equal_words(texts):
     assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 2), max_size=40), st.integers(1, 12))
+@on_random_cases(lambda chance: (some(chance, [1, 2], 40), chance.randint(1, 12)))
 def test_run_hashes_are_equal_just_for_equal_runs(symbols, length):
     runs = [tuple(symbols[at : at + length]) for at in range(len(symbols) - length + 1)]
     hashes = hash_runs(scramble(np.array(symbols)), length).tolist()

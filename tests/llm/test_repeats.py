@@ -9,15 +9,13 @@ from itertools import groupby
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tallyhouse.llm import check_sql, queries
 from tallyhouse.llm.phrase_dedup import remove_repeated_phrases
 from tallyhouse.llm.pieces import BYTES, cut_pieces
 from tallyhouse.llm.suffix_dedup import longest_previous_factors, remove_repeated_bytes, sort_suffixes
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.texts import collected, documents, edited, odd_rows, prose, words_of
+from tests.llm.texts import collected, documents, edited, odd_rows, on_random_cases, prose, some, words_of
 
 
 def corpus():
@@ -62,8 +60,7 @@ def kept_bytes(data, mask):
     return np.frombuffer(data, np.uint8)[~mask].tobytes()
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=80), st.integers(1, 4))
+@on_random_cases(lambda chance: (some(chance, [1, 2, 3], 80, least=1), chance.randint(1, 4)))
 def test_longest_previous_factors_equal_the_plain_definition(symbols, least):
     order, common = sort_suffixes(np.array(symbols), np.arange(len(symbols)), len(symbols))
     assert order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
@@ -73,8 +70,7 @@ def test_longest_previous_factors_equal_the_plain_definition(symbols, least):
         assert not size or (source < at and symbols[source : source + size] == symbols[at : at + size])
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.text("ab", max_size=60).map(str.encode), max_size=5), st.integers(1, 12))
+@on_random_cases(lambda chance: ([bytes(some(chance, b"ab", 60)) for _ in range(5)], chance.randint(1, 12)))
 def test_every_window_is_in_one_piece_and_equal_windows_share_their_anchor(texts, window):
     symbols, bounds = BYTES.symbols([*texts, b"c" * 12])
     starts, anchors = [], defaultdict(set)

@@ -3,15 +3,13 @@
 import os
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.token_counts import PieceCounter, count_tokens, read_vocabulary
 from tests.compare import assert_rows, plan_of
-from tests.llm.texts import collected, documents, odd_rows, words_of
+from tests.llm.texts import collected, documents, odd_rows, on_random_cases, some, words_of
 
 
 def greedy(word, pieces, longest=40):
@@ -24,8 +22,12 @@ def greedy(word, pieces, longest=40):
     return count
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.sets(st.from_regex(rb" ?[ab]{0,4}", fullmatch=True), min_size=5), st.text("ab").map(str.encode))
+def pieces_and_word(chance):
+    marks = chance.choices([b"", b" "], k=chance.randint(5, 60))
+    return {mark + bytes(some(chance, b"ab", 4)) for mark in marks}, bytes(some(chance, b"ab", 20))
+
+
+@on_random_cases(pieces_and_word, 2000)
 def test_the_automaton_counts_what_greedy_matching_builds(pieces, word):
     assert PieceCounter(pieces).count(word) == greedy(word, pieces)
 

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -68,3 +68,21 @@ def collected(result: DataFrame, rows: list[tuple], *replaced: str) -> list[Row]
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     assert all(row[name] == name for row in found for name in CLASHING if name not in replaced)
     return found
+
+
+def on_random_cases(make_case: Callable[[random.Random], tuple], count: int = 500) -> Callable:
+    """Run a test on the arguments that `make_case` draws, with the same seeds every time."""
+
+    def decorate(test: Callable) -> Callable:
+        def run() -> None:
+            for seed in range(count):
+                test(*make_case(random.Random(seed)))
+
+        return run
+
+    return decorate
+
+
+def some(chance: random.Random, parts: Sequence, most: int, least: int = 0) -> list:
+    """A list of random length from some of the parts."""
+    return chance.choices(parts[: chance.randint(1, len(parts))], k=chance.randint(least, most))
