@@ -1,6 +1,7 @@
 """Purchase reports from extracts: users as CSV, orders as CSV or Parquet, stores as JSON documents."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,20 @@ from tallyhouse.schemas import TABLES
 from tallyhouse.sinks.files import write_csv
 from tallyhouse.sinks.prepared_table import PreparedTable
 from tallyhouse.sources.files import object_path, read_csv, read_csv_text, read_documents, read_parquet
+from tallyhouse.workspace import run_together
 
 
 def _orders_of_day(spark: SparkSession, path: str, day: date) -> DataFrame:
     return read_parquet(spark, path, TABLES["shop_orders"]).where(F.col("date_purchased") == day)
 
 
+def _users_and_orders(spark: SparkSession, users: str, orders: str, delimiter: str) -> list[DataFrame]:
+    """Two CSV extracts, checked side by side."""
+    paths = {"shop_users": users, "shop_orders": orders}
+    reads = [partial(read_csv, spark, path, TABLES[name], delimiter) for name, path in paths.items()]
+    return run_together(spark, reads)
+
+
 def _deliver(result: DataFrame, out: str, name: str, delimiter: str = ",") -> DataFrame:
     path = write_csv(result, out, name, delimiter)
     # The files are written small, so reading each in one task costs nothing.
@@ -28,10 +37,7 @@ def report_daily_gender_purchases(
     spark: SparkSession, users: str, orders: str, out: str, delimiter: str = ",", input_delimiter: str = ","
 ) -> DataFrame:
     """Count purchases per day and gender from two CSV extracts, as CSV in `<out>/gender_purchases`."""
-    counts = purchases_by_gender(
-        read_csv(spark, users, TABLES["shop_users"], input_delimiter),
-        read_csv(spark, orders, TABLES["shop_orders"], input_delimiter),
-    )
+    counts = purchases_by_gender(*_users_and_orders(spark, users, orders, input_delimiter))
     return _deliver(counts, out, "gender_purchases", delimiter)
 
 
@@ -39,10 +45,7 @@ def report_user_purchases(
     spark: SparkSession, users: str, orders: str, out: str, delimiter: str = ",", input_delimiter: str = ","
 ) -> DataFrame:
     """Count every user's purchases from two CSV extracts, as CSV in `<out>/user_purchases`."""
-    counts = purchases_by_user(
-        read_csv(spark, users, TABLES["shop_users"], input_delimiter),
-        read_csv(spark, orders, TABLES["shop_orders"], input_delimiter),
-    )
+    counts = purchases_by_user(*_users_and_orders(spark, users, orders, input_delimiter))
     return _deliver(counts, out, "user_purchases", delimiter)
 
 
