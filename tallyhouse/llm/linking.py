@@ -51,17 +51,18 @@ def link_members(members: DataFrame, comparer: Comparer, keep: Keep) -> DataFram
     if not left_over.isEmpty():
         strays = keep(lookup(at_home, left_over, ["group", "doc"]))
         links = links.union(_link_tiles(_meetings(strays, at_home, keep), comparer))
-    return keep(links.where("doc != root").select("doc", "root").distinct().toDF("source", "target"))
+    return links.where("doc != root").select("doc", "root").toDF("source", "target")
 
 
-def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def components_of(links: DataFrame, keep: Keep, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(doc, component) for every linked document, a component being named after its least document.
 
-    Links that are counted to fit one task are joined up there, and more by distributed star contraction.
+    Links are dealt by their source, since a target may be shared by a whole group of copies. Every task
+    shortens its own to stars, about `links_per_task` at a time, and distributed star contraction joins those.
     """
-    if links.count() > links_per_task:
-        return connected_components(links).toDF("doc", "component")
-    return links.coalesce(1).mapInArrow(_join_up, f"doc {DOC_TYPE}, component {DOC_TYPE}")
+    schema = f"source {DOC_TYPE}, target {DOC_TYPE}"
+    stars = links.repartition("source").mapInArrow(partial(_shorten_links, links_per_task), schema)
+    return connected_components(keep(stars)).toDF("doc", "component")
 
 
 def _meetings(strays: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
@@ -112,10 +113,21 @@ def _link_batches(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.record_batch(found).filter(stray | (roots != np.arange(len(rows))))
 
 
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (held := list(filter(len, batches))):
-        return
-    ends = pa.concat_arrays([batch[side] for side in ("source", "target") for batch in held])
+def _shorten_links(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            held.append(batch[start : start + at_once])
+            if sum(map(len, held)) >= at_once:
+                yield _stars(held)
+                held = []
+    if held:
+        yield _stars(held)
+
+
+def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """A link from every document to the least one that these links lead to, unless it is that one."""
+    ends = pa.concat_arrays([batch[side] for side in ("source", "target") for batch in links])
     ids, hashes = ends.field("id").to_numpy(), ends.field("text_hash").to_numpy()
     order = np.lexsort((hashes, ids))
     is_new, numbers = changes(ids[order], hashes[order]), np.empty(len(ends), np.int64)
@@ -128,4 +140,4 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(least, np.maximum(*pair), np.minimum(*pair))
         while (least[least] != least).any():
             least = least[least]
-    yield pa.record_batch({"doc": docs, "component": docs.take(least)})
+    return pa.record_batch({"source": docs, "target": docs.take(least)}).filter(least != np.arange(len(docs)))

@@ -125,7 +125,7 @@ def _families(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     members = candidates.withColumn("group", F.explode("buckets")).drop("buckets")
     loaded = members.withColumn("load", F.lit(1 / similarity.block_members))
     links = link_members(loaded, partial(_compare_sketches, similarity.max_odd_bits()), keep)
-    families = components_of(links, similarity.links_per_task)
+    families = components_of(links, keep, similarity.links_per_task)
     grouped = families.select("doc", F.xxhash64("component").alias("group"))
     return grouped.join(candidates.drop("buckets"), "doc")
 
@@ -134,7 +134,7 @@ def _confirm_families(families: DataFrame, docs: DataFrame, similarity: Similari
     load = F.greatest(F.length("text") / similarity.block_bytes, F.lit(1 / similarity.block_members))
     members = keep(with_texts(families, docs).withColumn("load", load))
     links = link_members(members, partial(_compare_sets, similarity), keep)
-    return components_of(links, similarity.links_per_task)
+    return components_of(links, keep, similarity.links_per_task)
 
 
 def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]:
