@@ -45,9 +45,9 @@ def remove_repeated_bytes(
         spans = spans.union(factors.select("source", "source_start", "size"))
     marked = with_removed(docs, spans)
 
-    removed = F.col("removed")
-    parts = let(whole_text().cast("binary"), lambda data: _between(data, removed))
-    readable = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    removed, encoded = F.col("removed"), whole_text().cast("binary")
+    parts = let(encoded, lambda data: _between(data, removed))
+    readable = let(encoded, lambda data: _between(data, _whole_characters(data, removed)))
     return marked.withColumns(
         {
             "text": F.when(F.size(removed) > 0, F.array_join(readable, "")).otherwise(F.col("text")),
@@ -85,6 +85,22 @@ def _between(data: Column, spans: Column) -> Column:
     return F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start).cast("string"))
 
 
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """Spans of UTF-8 bytes, widened to take in the characters that their ends split."""
+
+    def boundary(at: Column, step: int) -> Column:
+        def if_leading(place: Column) -> Column:
+            return F.when(~F.substr(data, place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")), place)
+
+        # A character has at most three bytes after its leading one.
+        return F.coalesce(*[if_leading(at + step * moved) for moved in range(4)], at)
+
+    def widen(span: Column) -> Column:
+        return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["end"], 1).alias("end"))
+
+    return F.transform(spans, widen)
+
+
 def _factorize_shards(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pieces of an anchor arrive in corpus order, so a smaller position in a shard is an earlier one."""
     for shard in whole_groups(batches, "anchor", _SHARD_BYTES):

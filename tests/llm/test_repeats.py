@@ -132,3 +132,16 @@ def test_the_byte_report_matches_all_windows(spark, sample):
 
 def test_the_phrase_report_matches_its_sql(spark, sample):
     assert_matches_sql(queries.repeated_phrases(spark, sample), sample, check_sql.WORDS_OF_EARLIER_WINDOWS)
+
+
+def test_a_cut_takes_the_characters_that_it_splits_and_no_others(spark):
+    # Each pair of characters around the passage agrees on the bytes that face it.
+    passage = prose("passage", 20)
+    rows = [
+        (1, f"\U0001f600{passage}\U0001f600"),
+        (2, f"\ufffd<\ufffd\U0005f600{passage}\U0001f601\ufffd>\ufffd"),
+        (3, f"\ufffd{passage}\ufffd"),
+    ]
+    cleaned = remove_repeated_bytes(documents(spark, rows), 24)
+    expected = [rows[0], (2, "\ufffd<\ufffd\ufffd>\ufffd"), (3, "\ufffd\ufffd")]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
