@@ -7,11 +7,12 @@ key are gathered in one array and folded by a built-in `aggregate`.
 A busy key is cut into slices that are decided side by side, so each needs its opening total. Most
 of those follow from sums alone, because everything in a slice fits or nothing does. The other
 slices are decided on trial, all at once. If MAX_TRIALS leave doubt, one pass streams the bare amounts
-of the remaining slices in order. Only keys and amounts of busy keys ever reach Python.
+of the remaining slices in order. Neither kind of pass takes the claims that no refund could make room
+for. Only keys and amounts of busy keys ever reach Python.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 from itertools import count
@@ -123,6 +124,11 @@ class _Piece:
     positive_part: int
     closing_by_opening: dict[int, int] = field(default_factory=dict)
 
+    @property
+    def refunded(self) -> int:
+        """The most by which the piece can lower a total."""
+        return self.positive_part - self.claimed
+
     def closing(self, opening: int) -> int | None:
         """The total after the piece, if it can be told without deciding its claims again."""
         if opening + self.smallest > self.limit:
@@ -162,21 +168,37 @@ def _opening_totals(slices: DataFrame, key: str, order: str) -> Openings:
         if not doubtful:
             return openings
         if trial == MAX_TRIALS:
-            return _settled_in_sequence(claims, key, order, openings, doubtful)
-        on_trial = claims.where(F.col(SLICE).isin({slice_no for slice_no, _ in doubtful}))
-        for place, granted in _granted(on_trial, key, openings).items():
-            if place in doubtful:
-                doubtful[place].closing_by_opening[openings[place]] = openings[place] + granted
+            return _settled_in_sequence(claims, key, order, pieces, openings, doubtful)
+        floors = {place: openings[place] - piece.refunded for place, piece in doubtful.items()}
+        for place, granted in _granted(_within_reach(claims, key, floors), key, openings).items():
+            doubtful[place].closing_by_opening[openings[place]] = openings[place] + granted
+
+
+def _within_reach(claims: DataFrame, key: str, floors: dict[tuple[int, int], int]) -> DataFrame:
+    """The claims of the named pieces, in their order, that fit beside the piece's lowest possible total."""
+    rows = [(*place, Decimal(total)) for place, total in floors.items()]
+    lowest = claims.sparkSession.createDataFrame(rows, f"{SLICE} int, `{key}` bigint, _floor {_TOTAL}")
+    placed = claims.join(F.broadcast(lowest), [SLICE, key])
+    return placed.where(F.col("_floor") + F.col("_claim") <= F.col("_limit")).drop("_floor")
 
 
 def _settled_in_sequence(
-    claims: DataFrame, key: str, order: str, openings: Openings, doubtful: Iterable[tuple[int, int]]
+    claims: DataFrame,
+    key: str,
+    order: str,
+    pieces: Sequence[_Piece],
+    openings: Openings,
+    doubtful: Iterable[tuple[int, int]],
 ) -> Openings:
     """Correct the openings by streaming each key's claims in order, from its first doubtful piece on."""
     firsts = {piece_key: slice_no for slice_no, piece_key in sorted(doubtful, reverse=True)}
     known = {(slice_no, piece_key): openings[slice_no, piece_key] for piece_key, slice_no in firsts.items()}
-    starts = claims.sparkSession.createDataFrame(list(firsts.items()), [key, "_first"])
-    rest = claims.join(F.broadcast(starts), key).where(F.col(SLICE) >= F.col("_first"))
+    floors, lowest = {}, {piece_key: total for (_, piece_key), total in known.items()}
+    for piece in pieces:
+        if piece.key in firsts and piece.slice_no >= firsts[piece.key]:
+            lowest[piece.key] -= piece.refunded
+            floors[piece.slice_no, piece.key] = lowest[piece.key]
+    rest = _within_reach(claims, key, floors)
     granted = _granted(rest.repartition(key).sortWithinPartitions(key, order), key, known)
 
     settled, totals = dict(openings), {piece_key: total for (_, piece_key), total in known.items()}

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,20 @@ def test_a_busy_key_with_refunds_takes_a_bounded_number_of_passes(spark, configu
     assert len(passes) == admission.MAX_TRIALS + 1
 
 
+@pytest.mark.parametrize("trials", [1, 3], ids=["settled in sequence", "settled on trial"])
+def test_claims_that_cannot_fit_are_left_out_of_later_passes(spark, configure, monkeypatch, trials):
+    configure({BUSY_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    passes, granted = [], admission._granted
+    monkeypatch.setattr(admission, "MAX_TRIALS", trials)
+    monkeypatch.setattr(admission, "_granted", lambda *given: passes.append(given[0]) or granted(*given))
+    amounts = [{1700: 6, 2200: -2, 2201: 7, 2202: 5}.get(place, 100) for place in range(4000)]
+    totals = accumulate(amounts, lambda total, amount: total + amount * (total + amount <= 1010), initial=0)
+    claims = frame(spark, [(0, *row) for row in enumerate(amounts)], "key bigint, place int, claim bigint")
+    decided = with_granted_before(claims, "key", "place", F.col("claim"), F.lit(1010))
+    assert_rows(decided.select("place", F.col("granted_before").cast("int")), zip(range(4000), totals))
+    assert len(passes) > 1 and all(later.count() <= 4 for later in passes[1:])
+
+
 def test_events_get_the_strongest_claim_of_their_time(spark, any_key_size):
     chance = random.Random(3)
     claims = []
