@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import require
@@ -20,13 +20,6 @@ def object_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name.lstrip('/')}"
 
 
-def _lines_by_fields(spark: SparkSession, path: str, delimiter: str) -> dict[int | None, int]:
-    """How many lines of CSV files have each number of fields; None stands for quotes that do not close."""
-    line = F.col("value")
-    records = spark.read.text(path).where((F.trim(line) != "") & ~line.startswith("#"))
-    return dict(records.groupBy(F.array_size(csv_fields(line, delimiter))).count().collect())
-
-
 def read_csv_text(
     spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool | None = None
 ) -> DataFrame:
@@ -36,24 +29,56 @@ def read_csv_text(
     by one task. If `multi_line` does not say which is the case, the lines are first checked in parallel.
     That also reports the records with too few or too many fields, which Spark pads or cuts.
     """
-    require(spark, path)
-    lines = _lines_by_fields(spark, path, delimiter) if multi_line is None and len(delimiter) == 1 else {}
-    if multi_line is None:
-        multi_line = not lines or None in lines
-    reader = spark.read.options(sep=delimiter, comment="#", escape='"', multiLine=multi_line)
-    texts = reader.csv(path, header=True, enforceSchema=False)
-    if not multi_line and (broken := sum(lines.values()) - lines.get(len(texts.columns), 0)):
-        report("broken_records", logging.WARNING, path=path, records=broken)
-    return texts
+    return read_checked_csv(spark, path, {}, delimiter, multi_line)[0]
+
+
+def read_checked_csv(
+    spark: SparkSession, path: str, schema: Schema, delimiter: str = ",", multi_line: bool | None = None
+) -> tuple[DataFrame, dict[str, int]]:
+    """What `read_csv_text` gives, and its `misfits`. The scan that checks the lines also counts those."""
+
+    def read(whole_files: bool) -> DataFrame:
+        reader = spark.read.options(sep=delimiter, comment="#", escape='"', multiLine=whole_files)
+        return reader.csv(require(spark, path), header=True, enforceSchema=False)
+
+    if multi_line is None and len(delimiter) == 1:
+        texts = read(whole_files=False)
+        typed = _typed_columns(texts, schema)
+        unclosed, broken, *counts = _check_lines(spark, path, delimiter, texts.columns, typed)
+        if not unclosed:
+            if broken:
+                report("broken_records", logging.WARNING, path=path, records=broken)
+            return texts, {name: count for name, count in zip(typed, counts) if count}
+    texts = read(whole_files=multi_line is not False)
+    return texts, misfits(texts, schema)
+
+
+def _check_lines(spark: SparkSession, path: str, delimiter: str, header: list[str], typed: Schema) -> Row:
+    """Count lines with open quotes, lines with a wrong number of fields, and each typed column's misfits."""
+    line, fields = F.col("value"), F.col("fields")
+    lines = spark.read.text(path).where((F.trim(line) != "") & ~line.startswith("#"))
+    records = lines.select("_metadata.file_path", csv_fields(line, delimiter).alias("fields"))
+    counts = [F.count_if(fields.isNull()), F.count_if(F.array_size(fields) != len(header))]
+    for name, kind in typed.items():
+        in_header = _is_misfit(F.lit(name), kind).cast("int")
+        counts.append(F.count_if(_is_misfit(F.get(fields, header.index(name)), kind)) - in_header)
+    named = {f"count_{number}": count for number, count in enumerate(counts)}
+    by_file = records.groupBy("file_path").agg(*[count.alias(name) for name, count in named.items()])
+    return by_file.agg(*map(F.sum, named)).first()
+
+
+def _typed_columns(texts: DataFrame, schema: Schema) -> Schema:
+    return {name: kind for name, kind in schema.items() if kind != "string" and name in texts.columns}
+
+
+def _is_misfit(text: Column, kind: str) -> Column:
+    return (text != "") & text.try_cast(kind).isNull()
 
 
 def misfits(texts: DataFrame, schema: Schema) -> dict[str, int]:
     """For the text columns that have any, the number of values that do not fit their declared type."""
-    typed = {name: kind for name, kind in schema.items() if kind != "string" and name in texts.columns}
-    counts = [
-        F.count_if((F.col(name) != "") & F.col(name).try_cast(kind).isNull()).alias(name)
-        for name, kind in typed.items()
-    ]
+    typed = _typed_columns(texts, schema)
+    counts = [F.count_if(_is_misfit(F.col(name), kind)).alias(name) for name, kind in typed.items()]
     found = texts.agg(*counts).first().asDict() if counts else {}
     return {name: count for name, count in found.items() if count}
 
@@ -65,13 +90,13 @@ def read_csv(
 
     Values that do not fit their type are counted and reported, and become null.
     """
-    return _typed(read_csv_text(spark, path, delimiter, multi_line), schema, path)
+    return _typed(*read_checked_csv(spark, path, schema, delimiter, multi_line), schema, path)
 
 
-def _typed(texts: DataFrame, schema: Schema, path: str) -> DataFrame:
+def _typed(texts: DataFrame, malformed: dict[str, int], schema: Schema, path: str) -> DataFrame:
     if missing := [name for name in schema if name not in texts.columns]:
         raise ValueError(f"the header of {path} lacks the columns {missing}")
-    if malformed := misfits(texts, schema):
+    if malformed:
         report("malformed_values", logging.WARNING, path=path, columns=malformed)
     return texts.select([F.col(name).try_cast(kind).alias(name) for name, kind in schema.items()])
 
@@ -96,7 +121,8 @@ def read_documents(
     do not fit are counted and reported, and become null.
     """
     fields = [F.col("document")[name].alias(name) for name in schema]
-    return _typed(_documents(spark, path, collection).select(fields), schema, path)
+    texts = _documents(spark, path, collection).select(fields)
+    return _typed(texts, misfits(texts, schema), schema, path)
 
 
 def read_document_text(

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.sinks.files import write_csv
+from tallyhouse.sources import files
 from tallyhouse.sources.files import object_path, read_csv, read_documents, read_lines, read_parquet
 from tallyhouse.sources.tables import read_table
 from tests.build import frame, write_text
@@ -22,6 +23,25 @@ def test_csv_skips_comments_and_counts_values_that_do_not_fit(spark, tmp_path, e
     assert events("malformed_values")[0]["columns"] == {"id": 1, "day": 1}
 
 
+def test_one_scan_checks_the_lines_and_values_of_all_files(spark, tmp_path, events, monkeypatch):
+    header, folder = "name,id,day", tmp_path / "in"
+    write_text(folder / "a.csv", f"\ufeff{header}\r", '"a,b","1","2000-01-02"\r', 'c,"",\r', "d,x,\r")
+    write_text(folder / "b.csv", "# two exports in one file", header, "e,2", header, 'f,"3,4",2000-02-30')
+    write_text(folder / "c.csv", header)
+    write_text(folder / "d.csv")
+    expected = files.misfits(files.read_csv_text(spark, str(folder), multi_line=False), SCHEMA)
+    monkeypatch.delattr(files, "misfits")
+    assert read_csv(spark, str(folder), SCHEMA).count() == 6
+    assert [event["columns"] for event in events("malformed_values")] == [expected] == [{"id": 3, "day": 2}]
+    assert [event["records"] for event in events("broken_records")] == [1]
+
+
+def test_values_are_also_checked_where_quotes_hold_line_breaks(spark, tmp_path, events):
+    path = write_text(tmp_path / "in.csv", "id,name,day", '1,"two', 'x,lines",never')
+    assert_rows(read_csv(spark, path, SCHEMA), [(1, "two\nx,lines", None)])
+    assert [event["columns"] for event in events("malformed_values")] == [{"day": 1}]
+
+
 def test_csv_columns_are_found_by_name_and_other_names_are_refused(spark, tmp_path):
     rows = read_csv(spark, write_text(tmp_path / "in.csv", "name,id,day", "a,1,2000-01-02"), SCHEMA)
     assert_rows(rows, [(1, "a", date(2000, 1, 2))])
