@@ -77,17 +77,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
     with scratch_folder(edges.sparkSession) as scratch:
-        links, moved = materialize(oriented.distinct(), scratch), True
-        while moved:
-            progress = Observation()
-            shortened = _small_star(_large_star(links))
-            links = materialize(shortened.observe(progress, F.bool_or("moved").alias("any")), scratch)
-            moved = progress.get["any"]
+        links = materialize(oriented.distinct(), scratch)
+        while not _are_stars(links):
+            links = materialize(_small_star(_large_star(links)), scratch)
         leaves = materialize(links.select(F.col("high").alias("node"), F.col("low").alias("component")))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(centres)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether the high end of every link has no other link. This takes one shuffle, and a step several."""
+    ends = links.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
+    is_inner = F.bool_or(F.col("side") == 0) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0
+
+
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
 
@@ -95,16 +99,11 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that end's own least neighbour."""
     joined = lookup(links, _least_neighbours(links, "low"), ["low"], "left")
-    moved = F.col("least").isNotNull()
-    return joined.select("high", F.coalesce("least", "low").alias("low"), moved.alias("moved"))
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the least of them."""
-    moves = F.col("low") != F.col("least")
-    high = F.when(moves, F.col("low")).otherwise(F.col("high"))
-    return (
-        lookup(links, _least_neighbours(links, "high"), ["high"])
-        .groupBy(high.alias("high"), F.col("least").alias("low"))
-        .agg(F.bool_or(F.col("moved") | moves).alias("moved"))
-    )
+    joined = lookup(links, _least_neighbours(links, "high"), ["high"])
+    high = F.when(F.col("low") != F.col("least"), F.col("low")).otherwise(F.col("high"))
+    return joined.select(high.alias("high"), F.col("least").alias("low")).distinct()

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.operators import graph
 from tallyhouse.operators.graph import connected_components, page_rank
 from tests.build import frame
 from tests.compare import assert_rows
@@ -39,6 +40,12 @@ def test_components_of_a_long_path_a_star_and_odd_edges(spark):
     assert_rows(connected_components(frame(spark, edges, EDGES)), expected)
 
 
+def test_links_that_are_stars_already_take_no_step(spark, monkeypatch):
+    monkeypatch.delattr(graph, "_large_star")
+    components = connected_components(frame(spark, [(1, 2), (3, 1), (1, 3), (8, 7)], EDGES))
+    assert_rows(components, [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)])
+
+
 @pytest.mark.parametrize("algorithm", [connected_components, lambda edges: page_rank(edges, iterations=2)])
 def test_no_edges_give_no_nodes(spark, algorithm):
     assert algorithm(frame(spark, [], EDGES)).isEmpty()
