@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ from tallyhouse import filesystem
 Result = TypeVar("Result")
 
 _MAX_SPREAD = 8
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +51,20 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         filesystem.remove_own(spark, folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread materializes in it without naming a folder.
+
+    An operator's result may read such tables, so only the caller that writes it out can free them.
+    """
+    with scratch_folder(spark) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -61,7 +77,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Unlike a checkpoint, the table has a measured size, so later joins are planned on facts
     rather than on estimates that grow with every step of a loop.
     """
-    spark = rows.sparkSession
+    spark, folder = rows.sparkSession, folder or _temporary_folder.get()
     path = f"{folder}/step-{uuid4().hex}" if folder else new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.workspace import checkpoint, materialize, new_folder, run_together, shared_folder, spread
+from tallyhouse import filesystem
+from tallyhouse.workspace import (
+    checkpoint,
+    materialize,
+    new_folder,
+    run_together,
+    shared_folder,
+    spread,
+    temporary_tables,
+)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -16,6 +25,20 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_block_frees_only_the_unnamed_tables_that_were_made_in_it(spark, out):
+    def stored(*tables):
+        return [filesystem.exists(spark, table.inputFiles()[0]) for table in tables]
+
+    rows = spark.range(0, 1, 1, 1)
+    before = materialize(rows)
+    with temporary_tables(spark):
+        with temporary_tables(spark):
+            inner, named = materialize(rows), materialize(rows, out)
+        outer = materialize(rows)
+        assert stored(inner, outer) == [False, True]
+    assert stored(before, named, outer, materialize(rows)) == [True, True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
