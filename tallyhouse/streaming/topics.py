@@ -14,7 +14,7 @@ from tallyhouse import filesystem
 from tallyhouse.functions.times import from_instant, time_literal, utc_now
 from tallyhouse.schemas import TABLES, ddl
 from tallyhouse.sinks.journal import Journal, Load
-from tallyhouse.sources.tables import as_pattern, file_stream, no_rows, stream_table
+from tallyhouse.sources.tables import file_stream, no_rows, stream_table
 
 MESSAGE_SCHEMA = {**TABLES["topic_messages"], "origin": "string"}
 KAFKA_PREFIX = "kafka://"
@@ -32,15 +32,13 @@ class FolderTopics:
     ) -> DataFrame:
         """A stream of the topics' messages from the earliest on."""
         reader = file_stream(spark, batch_size).schema(ddl(MESSAGE_SCHEMA))
-        messages = reader.parquet(as_pattern(self.path), recursiveFileLookup=True)
-        return messages.where(F.col("topic").isin(*topics))
+        return reader.parquet(self._folders(topics), recursiveFileLookup=True)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """All messages that the topics hold now."""
-        if not filesystem.exists(spark, self.path):
+        if not filesystem.exists(spark, self._folders(topics)):
             return no_rows(spark, MESSAGE_SCHEMA)
-        messages = spark.read.schema(ddl(MESSAGE_SCHEMA)).parquet(self.path, recursiveFileLookup=True)
-        return messages.where(F.col("topic").isin(*topics))
+        return spark.read.schema(ddl(MESSAGE_SCHEMA)).parquet(self._folders(topics), recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         """Publish the messages of a micro-batch, once, with offsets above all earlier ones.
@@ -59,6 +57,10 @@ class FolderTopics:
             if not filesystem.exists(spark, target):
                 filesystem.rename(spark, f"{draft}/{name}", target)
 
+    def _folders(self, topics: Sequence[str]) -> str:
+        """A pattern for just these topics, so that a consumer neither lists nor remembers others' files."""
+        return f"{self.path}/{{{','.join(sorted(set(topics)))}}}"
+
 
 @dataclass(frozen=True)
 class KafkaTopics:

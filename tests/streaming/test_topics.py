@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.crm.check_sql import CURRENT_ROWS
 from tallyhouse.plans.forex.check_sql import INDICATORS
+from tallyhouse.sinks.journal import Load
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.streaming import check_sql, crm, forex, usage_topics
-from tallyhouse.streaming.runner import Pace
+from tallyhouse.streaming.runner import Pace, Stage
 from tallyhouse.streaming.topics import FolderTopics, KafkaTopics, from_kafka, open_topics, to_kafka
 from tests.build import at, frame, read_text
 from tests.compare import assert_matches_sql, assert_rows
@@ -82,6 +83,23 @@ def test_replication_can_follow_the_published_changes(spark, rough, tmp_path):
     assert_matches_sql(crm.crm_change_replication(spark, rough, broker=broker), rough, CURRENT_ROWS)
 
 
+def test_a_consumer_takes_only_the_files_of_its_topics_which_may_appear_later(spark, out):
+    topics, stage, batches = FolderTopics(f"{out}/topics"), Stage(spark, "consumer", out), []
+    schema = "topic string, msg_key string, msg_value string, origin string"
+
+    def consume():
+        stream = topics.subscribe(spark, ["shop.a", "shop.b"], 1)
+        stage.run(stream, lambda batch, _: batches.append([row.topic for row in batch.collect()]), Pace())
+
+    consume()
+    assert topics.read(spark, ["shop.a"]).isEmpty()
+    for number, topic in enumerate(["shop.ab", "shop.a", "other", "shop.b"]):
+        topics.publish(frame(spark, [(topic, None, "{}", None)], schema), Load("test", number))
+        consume()
+    assert batches == [["shop.a"], ["shop.b"]]
+    assert len(topics.read(spark, ["shop.a", "shop.a", "unknown"]).inputFiles()) == 1
+
+
 def test_addresses_choose_the_kind_of_broker():
     assert open_topics("kafka://broker.example:9092") == KafkaTopics("broker.example:9092")
     assert open_topics("s3a://example/topics") == FolderTopics("s3a://example/topics")
