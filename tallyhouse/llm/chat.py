@@ -25,7 +25,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_tails: bool = False) -> DataFrame:
+def expand_replies(
+    turns: DataFrame, trained_role: str = "assistant", keep_tails: bool = False, stretch_turns: int = 256
+) -> DataFrame:
     """One example for each reply in rows of (conv_id, turn, role, text), with all turns before it.
 
     Gives (conv_id, n_turns, is_last, text, loss_start, loss_end). The loss mask covers the code points
@@ -37,7 +39,12 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_tails
     repeated row is a repeated turn. Rows without conv_id are one conversation, and other columns are
     ignored. An example is one value, so its conversation must fit in a row; the examples themselves
     are made one at a time and never shuffled. No turns give no examples.
+
+    The examples of a conversation grow with the square of its length, so those of a long one are dealt
+    over tasks by stretches of `stretch_turns`. That changes no result.
     """
+    if stretch_turns < 1:
+        raise ValueError("a stretch has at least one turn")
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").alias("number"),
@@ -45,11 +52,15 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_tails
         whole_text().alias("text"),
     )
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    places = conversations.withColumn("written", F.transform("turns", _write_turn)).select(
-        "conv_id", "written", F.posexplode("turns").alias("place", "turn")
+    stretches = _stretches(conversations, stretch_turns)
+    if not turns.groupBy("conv_id").count().where(F.col("count") > stretch_turns).isEmpty():
+        stretches = _deal_later_stretches(stretches)
+    own_turns = F.slice("turns", F.col("skipped") + 1, stretch_turns)
+    places = stretches.withColumn("written", F.transform("turns", _write_turn)).select(
+        "conv_id", "length", "skipped", "written", F.posexplode(own_turns).alias("place", "turn")
     )
-    n_turns = F.col("place") + 1
-    is_reply, is_last = F.col("turn.role") == trained_role, n_turns == F.size("written")
+    n_turns = F.col("skipped") + F.col("place") + 1
+    is_reply, is_last = F.col("turn.role") == trained_role, n_turns == F.col("length")
     examples = places.where(is_reply | (is_last & F.lit(keep_tails))).select(
         "conv_id",
         n_turns.cast("bigint").alias("n_turns"),
@@ -78,6 +89,20 @@ def trained_text() -> Column:
     return unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
 
 
+def _stretches(conversations: DataFrame, size: int) -> DataFrame:
+    """A row for each stretch: the turns up to its end, how many lie before it, and how many there are."""
+    length = F.size("turns")
+    started = conversations.withColumn("skipped", F.explode(F.sequence(F.lit(0), length - 1, F.lit(size))))
+    return started.withColumns({"length": length, "turns": F.slice("turns", 1, F.col("skipped") + size)})
+
+
+def _deal_later_stretches(stretches: DataFrame) -> DataFrame:
+    """A stretch is far smaller than its examples, so the number of tasks must not follow from its bytes."""
+    tasks, is_first = stretches.sparkSession.sparkContext.defaultParallelism, F.col("skipped") == 0
+    later = stretches.where(~is_first).repartition(tasks, "conv_id", "skipped")
+    return stretches.where(is_first).union(later)
+
+
 def _write_turn(turn: Column) -> Column:
     role = F.url_encode(turn["role"])
     return F.concat(F.lit(TURN_START), role, F.lit("\n"), escape(turn["text"]), F.lit(TURN_END))

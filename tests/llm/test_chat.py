@@ -64,5 +64,21 @@ def test_all_turns_and_replies_are_read_back_from_the_examples(spark, sample):
     assert_rows(result.drop("formatted_chars", "n_examples"), digests(turns))
 
 
+def test_stretches_change_no_example(spark):
+    turns = frame(spark, ODD_TURNS, SCHEMA)
+    whole = chat.expand_replies(turns, keep_tails=True).collect()
+    for size in (1, 2, 5):
+        assert_rows(chat.expand_replies(turns, keep_tails=True, stretch_turns=size), whole)
+
+
+def test_several_tasks_make_the_examples_of_a_long_conversation(spark):
+    said = [(None, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(1281)]
+    turns = frame(spark, said, SCHEMA)
+    by_task = chat.expand_replies(turns, stretch_turns=16).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in by_task) == 640
+    assert len(by_task) >= min(spark.sparkContext.defaultParallelism, 4)
+    assert_rows(conversation_digests(turns).drop("formatted_chars", "n_examples"), digests(said))
+
+
 def test_an_empty_table(spark):
     assert conversation_digests(frame(spark, [], SCHEMA)).collect() == []
