@@ -8,6 +8,7 @@ Texts are searched where they lie and are never shuffled for the search.
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ from tallyhouse.llm.latent_space import (
 from tallyhouse.llm.steps import scratch, store
 from tallyhouse.operators.joins import lookup
 
+# The text, answer and key of each of some items.
+Block = list[tuple[bytes, bytes, int]]
+
 _LEAKS = f"doc {DOC_TYPE}, item bigint, overlap double, has_answer boolean, cosine double"
 
 
@@ -41,8 +45,9 @@ class Search(NamedTuple):
     of under `min_words` would match by chance and never leak.
 
     A passage is a candidate at `min_cosine`, if it also has `min_shared_weight` of the TF-IDF weight of
-    the item's passage. The benchmark is broadcast in blocks of about `block_bytes`. Each block gets a
-    space of its own, fitted on a sample of about `fit_passages`, and one pass over all texts.
+    the item's passage. The benchmark is cut into blocks of about `block_bytes`. Each block gets a space of
+    its own, fitted on a sample of about `fit_passages`. One pass over all texts serves `blocks_per_pass`,
+    which bounds what is broadcast: a space takes 128 KB for each dimension.
     """
 
     min_overlap: float = 0.7
@@ -55,6 +60,7 @@ class Search(NamedTuple):
     dimensions: int = 128
     fit_passages: int = 50_000
     block_bytes: int = 2**18
+    blocks_per_pass: int = 8
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -64,15 +70,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     answer, the last `closing_words`. Null and empty texts or items leak nothing, a null item_id is
     reported as it is, and a repeated item counts once.
     """
+    if search.blocks_per_pass < 1:
+        raise ValueError("a pass searches for at least one block")
     given = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
     wording = {"text": whole_text().cast("binary"), "answer": F.coalesce(given, F.lit("")).cast("binary")}
     named = benchmark.withColumns(wording).select("item_id", *wording, F.xxhash64(*wording).alias("item"))
     spark, texts, found = docs.sparkSession, keyed_texts(docs), []
     with scratch(spark) as keep:
         corpus = describe_corpus(texts, search.fit_passages, keep)
-        for block in _blocks(named.drop("item_id").distinct().orderBy("item"), search.block_bytes):
-            space = fit_space(corpus, [text for text, _, _ in block], search.dimensions)
-            shared = spark.sparkContext.broadcast((corpus.idf, space, block))
+        blocks = _blocks(named.drop("item_id").distinct().orderBy("item"), search.block_bytes)
+        while some := list(islice(blocks, search.blocks_per_pass)):
+            spaces = [fit_space(corpus, [text for text, _, _ in block], search.dimensions) for block in some]
+            shared = spark.sparkContext.broadcast((corpus.idf, spaces, some))
             found.append(keep(texts.mapInArrow(partial(_search_texts, search, shared), _LEAKS)))
             shared.destroy()
         leak = F.struct("overlap", "item_id", "has_answer", "cosine")
@@ -82,7 +91,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     return with_findings(docs, by_doc, columns)
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[bytes, bytes, int]]]:
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[Block]:
     """The items in lists of bounded size, and always at least one list."""
     block, size = [], 0
     for text, answer, item in items.toLocalIterator():
@@ -152,23 +161,37 @@ class _Retriever:
             yield from zip(*(column[enough].tolist() for column in found))
 
 
+class _Searcher:
+    """One block of items, ready to be retrieved and checked."""
+
+    def __init__(self, block: Block, idf: np.ndarray, space: np.ndarray, search: Search) -> None:
+        item_words, item_bounds = plain_words([text for text, _, _ in block])
+        answer_words, answer_bounds = plain_words([answer for _, answer, _ in block])
+        wordings = zip(np.split(item_words, item_bounds[1:-1]), np.split(answer_words, answer_bounds[1:-1]))
+        self.keys = [key for _, _, key in block]
+        self.items = [_Item(*wording, search) for wording in wordings]
+        self.retriever = _Retriever(cut_passages(item_words, item_bounds), idf, space, search)
+
+    def leaks(self, passages: Passages, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """(text, item key) and (overlap, has_answer, cosine) for every candidate that passes the checks."""
+        for text, item, start, cosine in self.retriever.candidates(passages):
+            if leak := self.items[item].check(words[bounds[text] : bounds[text + 1]], start):
+                yield (text, self.keys[item]), (*leak, round(cosine, 3))
+
+
 def _search_texts(
     search: Search, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    idf, space, block = shared.value
-    item_words, item_bounds = plain_words([text for text, _, _ in block])
-    answer_words, answer_bounds = plain_words([answer for _, answer, _ in block])
-    wordings = zip(np.split(item_words, item_bounds[1:-1]), np.split(answer_words, answer_bounds[1:-1]))
-    items = [_Item(*wording, search) for wording in wordings]
-    retriever = _Retriever(cut_passages(item_words, item_bounds), idf, space, search)
+    idf, spaces, blocks = shared.value
+    searchers = [_Searcher(block, idf, space, search) for block, space in zip(blocks, spaces)]
 
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            (words, bounds), leaks = plain_words(texts), {}
-            for text, item, start, cosine in retriever.candidates(cut_passages(words, bounds)):
-                if leak := items[item].check(words[bounds[text] : bounds[text + 1]], start):
-                    key = text, block[item][2]
-                    leaks[key] = max(leaks.get(key, ()), (*leak, round(cosine, 3)))
+            words, bounds = plain_words(texts)
+            passages, leaks = cut_passages(words, bounds), {}
+            for searcher in searchers:
+                for key, leak in searcher.leaks(passages, words, bounds):
+                    leaks[key] = max(leaks.get(key, ()), leak)
             if leaks:
                 owners, *columns = map(list, zip(*(key + leak for key, leak in leaks.items())))
                 names = ["doc", "item", "overlap", "has_answer", "cosine"]

@@ -50,7 +50,15 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("search", [Search(), Search(block_bytes=9000, fit_passages=500, dimensions=64)])
+@pytest.mark.parametrize(
+    "search",
+    [
+        Search(),
+        Search(block_bytes=9000, fit_passages=500, dimensions=64),
+        Search(block_bytes=6500, fit_passages=500, dimensions=64, blocks_per_pass=2),
+    ],
+    ids=["one block", "blocks in one pass", "blocks in two passes"],
+)
 def test_copies_and_rewordings_leak_and_nothing_else(spark, search):
     found = collected(find_leaks(documents(spark, ROWS), frame(spark, BENCHMARK, SCHEMA), search), ROWS)
     leaks = {row.doc_id: {leak.item_id: leak for leak in row.leaks} for row in found if row.contaminated}
