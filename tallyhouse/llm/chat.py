@@ -5,6 +5,7 @@ between `<` and `|`, so no text can pose as a marker and every other text stays
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyhouse.llm.corpus import whole_text
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+STRETCH_TURNS = 256
 
 
 def escape(text: Column) -> Column:
@@ -26,7 +28,10 @@ def unescape(text: Column) -> Column:
 
 
 def expand_replies(
-    turns: DataFrame, trained_role: str = "assistant", keep_tails: bool = False, stretch_turns: int = 256
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    keep_tails: bool = False,
+    stretch_turns: int = STRETCH_TURNS,
 ) -> DataFrame:
     """One example for each reply in rows of (conv_id, turn, role, text), with all turns before it.
 
@@ -43,6 +48,19 @@ def expand_replies(
     The examples of a conversation grow with the square of its length, so those of a long one are dealt
     over tasks by stretches of `stretch_turns`. That changes no result.
     """
+    return reduce(DataFrame.union, examples_by_length(turns, trained_role, keep_tails, stretch_turns))
+
+
+def examples_by_length(
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    keep_tails: bool = False,
+    stretch_turns: int = STRETCH_TURNS,
+) -> list[DataFrame]:
+    """The rows of `expand_replies` for conversations of one stretch and, if there are any, for longer ones.
+
+    The first table is still partitioned by conv_id, so grouping it by conversation needs no shuffle.
+    """
     if stretch_turns < 1:
         raise ValueError("a stretch has at least one turn")
     turn = F.struct(
@@ -52,25 +70,14 @@ def expand_replies(
         whole_text().alias("text"),
     )
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    stretches = _stretches(conversations, stretch_turns)
+    is_short = F.size("turns") <= stretch_turns
+    parts = [_stretches(conversations.where(is_short), stretch_turns)]
     if not turns.groupBy("conv_id").count().where(F.col("count") > stretch_turns).isEmpty():
-        stretches = _deal_later_stretches(stretches)
-    own_turns = F.slice("turns", F.col("skipped") + 1, stretch_turns)
-    places = stretches.withColumn("written", F.transform("turns", _write_turn)).select(
-        "conv_id", "length", "skipped", "written", F.posexplode(own_turns).alias("place", "turn")
-    )
-    n_turns = F.col("skipped") + F.col("place") + 1
-    is_reply, is_last = F.col("turn.role") == trained_role, n_turns == F.col("length")
-    examples = places.where(is_reply | (is_last & F.lit(keep_tails))).select(
-        "conv_id",
-        n_turns.cast("bigint").alias("n_turns"),
-        is_last.alias("is_last"),
-        F.concat_ws("", F.slice("written", 1, n_turns)).alias("text"),
-        F.when(is_reply, F.length(escape(F.col("turn.text")))).otherwise(0).alias("reply_chars"),
-    )
-    ended = examples.withColumn("loss_end", (F.length("text") - len(TURN_END)).cast("bigint"))
-    loss_start = (F.col("loss_end") - F.col("reply_chars")).alias("loss_start")
-    return ended.select("conv_id", "n_turns", "is_last", "text", loss_start, "loss_end")
+        # A stretch is far smaller than its examples, so the number of tasks must not follow from its bytes.
+        tasks = turns.sparkSession.sparkContext.defaultParallelism
+        long = _stretches(conversations.where(~is_short), stretch_turns)
+        parts.append(long.repartition(tasks, "conv_id", "skipped"))
+    return [_examples(stretches, trained_role, keep_tails, stretch_turns) for stretches in parts]
 
 
 def read_turns(text: Column) -> Column:
@@ -96,11 +103,23 @@ def _stretches(conversations: DataFrame, size: int) -> DataFrame:
     return started.withColumns({"length": length, "turns": F.slice("turns", 1, F.col("skipped") + size)})
 
 
-def _deal_later_stretches(stretches: DataFrame) -> DataFrame:
-    """A stretch is far smaller than its examples, so the number of tasks must not follow from its bytes."""
-    tasks, is_first = stretches.sparkSession.sparkContext.defaultParallelism, F.col("skipped") == 0
-    later = stretches.where(~is_first).repartition(tasks, "conv_id", "skipped")
-    return stretches.where(is_first).union(later)
+def _examples(stretches: DataFrame, trained_role: str, keep_tails: bool, stretch_turns: int) -> DataFrame:
+    own_turns = F.slice("turns", F.col("skipped") + 1, stretch_turns)
+    places = stretches.withColumn("written", F.transform("turns", _write_turn)).select(
+        "conv_id", "length", "skipped", "written", F.posexplode(own_turns).alias("place", "turn")
+    )
+    n_turns = F.col("skipped") + F.col("place") + 1
+    is_reply, is_last = F.col("turn.role") == trained_role, n_turns == F.col("length")
+    examples = places.where(is_reply | (is_last & F.lit(keep_tails))).select(
+        "conv_id",
+        n_turns.cast("bigint").alias("n_turns"),
+        is_last.alias("is_last"),
+        F.concat_ws("", F.slice("written", 1, n_turns)).alias("text"),
+        F.when(is_reply, F.length(escape(F.col("turn.text")))).otherwise(0).alias("reply_chars"),
+    )
+    ended = examples.withColumn("loss_end", (F.length("text") - len(TURN_END)).cast("bigint"))
+    loss_start = (F.col("loss_end") - F.col("reply_chars")).alias("loss_start")
+    return ended.select("conv_id", "n_turns", "is_last", "text", loss_start, "loss_end")
 
 
 def _write_turn(turn: Column) -> Column:

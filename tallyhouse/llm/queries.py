@@ -1,6 +1,7 @@
 """Reports over a whole corpus folder: each applies one operator and gives one row per document."""
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +97,13 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the trainable text as read back from the examples."""
+    return reduce(DataFrame.union, map(_digest_examples, chat.examples_by_length(turns, keep_tails=True)))
 
+
+def _digest_examples(examples: DataFrame) -> DataFrame:
     def plain(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    examples = chat.expand_replies(turns, keep_tails=True)
     parsed = examples.withColumn("turns", F.when(F.col("is_last"), chat.read_turns(F.col("text"))))
     read_back = parsed.select(
         "conv_id",

@@ -77,7 +77,9 @@ def test_several_tasks_make_the_examples_of_a_long_conversation(spark):
     by_task = chat.expand_replies(turns, stretch_turns=16).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in by_task) == 640
     assert len(by_task) >= min(spark.sparkContext.defaultParallelism, 4)
-    assert_rows(conversation_digests(turns).drop("formatted_chars", "n_examples"), digests(said))
+    mixed = said + ODD_TURNS
+    result = conversation_digests(frame(spark, mixed, SCHEMA))
+    assert_rows(result.drop("formatted_chars", "n_examples"), digests(mixed))
 
 
 def test_an_empty_table(spark):
