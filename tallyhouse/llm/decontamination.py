@@ -46,8 +46,9 @@ class Search(NamedTuple):
 
     A passage is a candidate at `min_cosine`, if it also has `min_shared_weight` of the TF-IDF weight of
     the item's passage. The benchmark is cut into blocks of about `block_bytes`. Each block gets a space of
-    its own, fitted on a sample of about `fit_passages`. One pass over all texts serves `blocks_per_pass`,
-    which bounds what is broadcast: a space takes 128 KB for each dimension.
+    its own, fitted on every passage of every distinct text. A task takes about `fit_passages` of them at a
+    time, which only bounds its memory. One search of all texts serves `blocks_per_pass`, which bounds what
+    is broadcast: a space takes 128 KB for each dimension.
     """
 
     min_overlap: float = 0.7

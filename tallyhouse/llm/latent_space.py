@@ -1,13 +1,14 @@
 """A latent semantic space for short passages: TF-IDF of hashed words and a distributed randomised SVD.
 
-A passage is two consecutive blocks of words, so neighbours overlap by half. The model has a fixed
-size, features times dimensions, whatever the size of the corpus; only that is broadcast or collected.
+A passage is two consecutive blocks of words, so neighbours overlap by half. The model is fitted on
+the whole corpus but has a fixed size, features times dimensions; only that is broadcast or collected.
 """
 
 import math
 import string
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, hash_words, ranges, text_slices
+from tallyhouse.llm.arrays import bounds_of, hash_words, ranges, run_bounds, text_slices
 from tallyhouse.llm.steps import Keep, scratch
 
 FEATURES = 2**15
 BLOCK_WORDS = 16
 
-_PASSAGES_PER_TASK = 12_500
+# A task hands on a matrix as large as the model, so it should stand for several times as much text.
+_PASSAGES_PER_TASK = 500_000
 _OVERSAMPLING = 8
 _SUM_PARTS = 64
+_CACHED_ROWS = 512
+_FAN_IN = 8
+_BLOCK_BYTES = 2 * BLOCK_WORDS
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -64,36 +69,30 @@ def plain_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_passages(words: np.ndarray, bounds: np.ndarray) -> Passages:
     """Passages that cover every word. A text without words has none."""
-    sizes = np.diff(bounds)
-    n_blocks = np.where(sizes > 0, np.maximum(-(-sizes // BLOCK_WORDS), 2), 0)
-    block_bounds, n_passages = bounds_of(n_blocks), np.maximum(n_blocks - 1, 0)
-    features = np.full(block_bounds[-1] * BLOCK_WORDS, FEATURES, np.int32)
-    features[ranges(block_bounds[:-1] * BLOCK_WORDS, sizes)] = words & FEATURES - 1
-    return Passages(
-        _once_per_row(features.reshape(-1, BLOCK_WORDS)),
-        ranges(block_bounds[:-1], n_passages),
-        np.repeat(np.arange(len(sizes)), n_passages),
-        ranges(0, n_passages) * BLOCK_WORDS,
-    )
+    return _pair_blocks(*_cut_blocks(words, bounds))
 
 
 class Corpus(NamedTuple):
-    """The IDF of every feature, and sampled rows of (text, weight) whose passages weigh about 1 in all."""
+    """The IDF of every feature, and a row of (blocks, weight) for every distinct text.
+
+    A passage weighs one over the number of all passages. A task multiplies about `fit_passages` at a time.
+    """
 
     idf: np.ndarray
-    sample: DataFrame
+    rows: DataFrame
+    fit_passages: int
 
 
 def describe_corpus(texts: DataFrame, fit_passages: int, keep: Keep) -> Corpus:
-    """Count features over all passages of a binary `text`, and sample texts with about `fit_passages`."""
+    """Count features over all passages of a binary `text`, and store them for the passes of a fit."""
+    hashed = texts.select(F.xxhash64("text").alias("text_hash"), "text")
+    packed = keep(hashed.mapInArrow(_pack_texts, "text_hash bigint, blocks binary"))
     counts = np.empty(FEATURES + 1, np.int64)
-    _sum_over_tasks(texts.select("text"), _passage_frequencies, into=counts)
+    _sum_over_tasks(packed.select("blocks"), _passage_frequencies, into=counts)
     passages = max(float(counts[-1]), 1)
     idf = np.append(np.log((passages + 2) / (counts[:-1] + 1)), 0).astype(np.float32)
-    wanted = min(passages, fit_passages)
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**53)) < 2**53 * wanted / passages)
-    sample = chosen.select("text", F.lit(1 / wanted).alias("weight")).distinct()
-    return Corpus(idf, keep(sample.repartition(math.ceil(wanted / _PASSAGES_PER_TASK))))
+    rows = packed.distinct().select("blocks", F.lit(1 / passages).alias("weight"))
+    return Corpus(idf, keep(rows.repartition(math.ceil(passages / _PASSAGES_PER_TASK))), fit_passages)
 
 
 def fit_space(corpus: Corpus, queries: list[bytes], dimensions: int, iterations: int = 2) -> np.ndarray:
@@ -103,14 +102,15 @@ def fit_space(corpus: Corpus, queries: list[bytes], dimensions: int, iterations:
     sets them apart instead of only what all texts share. Subspace iteration from a random basis (Halko,
     Martinsson and Tropp, 2011) needs nothing but sums of per-task products.
     """
-    spark = corpus.sample.sparkSession
+    spark = corpus.rows.sparkSession
     weight = F.lit(1 / max(len(cut_passages(*plain_words(queries)).text), 1))
-    asked = spark.createDataFrame(pa.table({"text": pa.array(queries, pa.binary())})).coalesce(1)
-    rows = corpus.sample.union(asked.withColumn("weight", weight))
+    asked = spark.createDataFrame(pa.table({"blocks": _pack(queries)})).coalesce(1)
+    rows = corpus.rows.union(asked.withColumn("weight", weight))
     basis = np.random.default_rng(0).standard_normal((FEATURES + 1, dimensions + _OVERSAMPLING), np.float32)
     for _ in range(iterations):
         shared = spark.sparkContext.broadcast(basis)
-        _sum_over_tasks(rows, partial(_gram_product, corpus.idf, shared), into=basis.reshape(-1))
+        product = partial(_gram_product, corpus.idf, shared, corpus.fit_passages)
+        _sum_over_tasks(rows, product, into=basis.reshape(-1))
         shared.destroy()
         inverse_squares = _orthonormalize(basis)
     basis *= np.sqrt(inverse_squares)
@@ -136,24 +136,110 @@ def _once_per_row(features: np.ndarray) -> np.ndarray:
     return features
 
 
+def _cut_blocks(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of features for each block of words, and every text's number of blocks."""
+    sizes = np.diff(bounds)
+    n_blocks = np.where(sizes > 0, np.maximum(-(-sizes // BLOCK_WORDS), 2), 0)
+    block_bounds = bounds_of(n_blocks)
+    features = np.full(block_bounds[-1] * BLOCK_WORDS, FEATURES, np.int32)
+    features[ranges(block_bounds[:-1] * BLOCK_WORDS, sizes)] = words & FEATURES - 1
+    return _once_per_row(features.reshape(-1, BLOCK_WORDS)), n_blocks
+
+
+def _pair_blocks(blocks: np.ndarray, n_blocks: np.ndarray) -> Passages:
+    n_passages = np.maximum(n_blocks - 1, 0)
+    return Passages(
+        blocks,
+        ranges(bounds_of(n_blocks)[:-1], n_passages),
+        np.repeat(np.arange(len(n_blocks)), n_passages),
+        ranges(0, n_passages) * BLOCK_WORDS,
+    )
+
+
+def _pack(texts: Sequence[bytes]) -> pa.Array:
+    """The blocks of each text, at two bytes a feature."""
+    blocks, n_blocks = _cut_blocks(*plain_words(texts))
+    data, bounds = blocks.astype("<u2").tobytes(), bounds_of(n_blocks) * _BLOCK_BYTES
+    return pa.array([data[start:stop] for start, stop in pairwise(bounds.tolist())], pa.binary())
+
+
+def _unpack(packed: list[bytes]) -> Passages:
+    blocks = np.frombuffer(b"".join(packed), "<u2").astype(np.int32).reshape(-1, BLOCK_WORDS)
+    return _pair_blocks(blocks, np.array([len(text) // _BLOCK_BYTES for text in packed]))
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            yield pa.record_batch({"text_hash": batch["text_hash"][rows], "blocks": _pack(texts)})
+
+
 def _passage_frequencies(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The number of passages with each feature, and last the number of passages."""
-    for _, texts in text_slices(batch["text"]):
-        features = _once_per_row(cut_passages(*plain_words(texts)).features())
+    for _, packed in text_slices(batch["blocks"]):
+        features = _once_per_row(_unpack(packed).features())
         yield np.append(np.bincount(features.ravel(), minlength=FEATURES)[:FEATURES], len(features))
 
 
-def _gram_product(idf: np.ndarray, basis: Broadcast, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """A'WA times the basis, for the unit TF-IDF rows A of these texts' passages and their weights W."""
-    columns = np.ascontiguousarray(basis.value.T * idf)
-    for rows, texts in text_slices(batch["text"]):
-        passages = cut_passages(*plain_words(texts))
-        features = passages.features().astype(np.intp)
-        repeats = (features[:, :, None] == features[:, None, :]).sum(axis=2)
-        weights = batch["weight"][rows].to_numpy()[passages.text] / (repeats * idf[features] ** 2).sum(axis=1)
-        projected = (np.repeat(column[features].sum(axis=1) * weights, 2 * BLOCK_WORDS) for column in columns)
-        product = [np.bincount(features.ravel(), values, FEATURES + 1) for values in projected]
-        yield (np.array(product, np.float32) * idf).T.ravel()
+def _gram_product(
+    idf: np.ndarray, basis: Broadcast, size: int, batch: pa.RecordBatch
+) -> Iterator[np.ndarray]:
+    """A'WA times the basis, for the unit TF-IDF rows A of these texts' passages and their weights W.
+
+    Both products go by blocks, about `size` at a time, so the two passages that share one share its work.
+    """
+    scaled = basis.value * idf[:, None]
+    product = np.zeros_like(scaled)
+    for rows, packed in text_slices(batch["blocks"], size * _BLOCK_BYTES):
+        passages = _unpack(packed)
+        squares = _squared_lengths(passages.features(), idf)
+        # The last block of a text starts no passage and has no weight, so nothing passes between texts.
+        weights = np.zeros(len(passages.blocks) + 1, np.float32)
+        weights[passages.first_block] = batch["weight"][rows].to_numpy()[passages.text] / squares
+        vectors = _sum_rows(scaled, passages.blocks)
+        vectors[:-1] += vectors[1:]
+        vectors *= weights[:, None]
+        vectors[1:] += vectors[:-1]
+        _add_by_feature(passages.blocks, vectors, into=product)
+    product *= idf[:, None]
+    yield product.ravel()
+
+
+def _squared_lengths(features: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF row, in which a feature of both blocks counts twice."""
+    features = np.sort(features)
+    squares = np.square(idf).take(features)
+    return squares.sum(axis=1) + 2 * (squares[:, 1:] * (features[:, 1:] == features[:, :-1])).sum(axis=1)
+
+
+def _sum_rows(vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The sum of the vectors that each row of `chosen` names, and last a vector of zeros."""
+    sums = np.zeros((len(chosen) + 1, vectors.shape[1]), vectors.dtype)
+    for at in range(0, len(chosen), _CACHED_ROWS):
+        some = sums[:-1][at : at + _CACHED_ROWS]
+        for column in chosen[at : at + _CACHED_ROWS].T:
+            some += vectors.take(column, axis=0)
+    return sums
+
+
+def _add_by_feature(blocks: np.ndarray, vectors: np.ndarray, into: np.ndarray) -> None:
+    """Add each block's vector to the rows of its features. The vectors end in one of zeros.
+
+    The vectors of a feature are added in groups of _FAN_IN, and so are those sums, until one is left.
+    """
+    features = blocks.ravel().astype(np.uint16)
+    order = np.argsort(features, kind="stable")[: np.count_nonzero(features < FEATURES)]
+    features, rows = features[order], order // BLOCK_WORDS
+    while len(rows):
+        bounds = run_bounds(features)
+        sizes = np.diff(bounds)
+        n_groups = -(-sizes // _FAN_IN)
+        groups = np.full(n_groups.sum() * _FAN_IN, len(vectors) - 1)
+        groups[ranges(bounds_of(n_groups)[:-1] * _FAN_IN, sizes)] = rows
+        vectors = _sum_rows(vectors, groups.reshape(-1, _FAN_IN))
+        features, is_total = np.repeat(features[bounds[:-1]], n_groups), np.repeat(n_groups == 1, n_groups)
+        into[features[is_total]] += vectors[:-1][is_total]
+        features, rows = features[~is_total], np.flatnonzero(~is_total)
 
 
 def _sum_over_tasks(
