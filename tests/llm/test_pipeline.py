@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tallyhouse.llm import decontamination
+from tallyhouse.llm.latent_space import FEATURES, fit_space, plain_words
 from tallyhouse.llm.steps import store
 from tests.build import frame
 from tests.llm.texts import COLUMNS, documents, edited, odd_rows, prose
@@ -51,6 +53,21 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest_as_it_is(spark, ou
     assert {row[:-1] for row in mixed} <= set(clean) and {row["copy"] for row in mixed} == {0, 1}
 
 
+def test_leaks_are_searched_in_a_space_that_every_document_has_shaped(spark, out, monkeypatch):
+    def fit_and_record(*arguments):
+        spaces.append(fit_space(*arguments))
+        return spaces[-1]
+
+    # About 100,000 passages. Each text has a word of its own, which gets a vector only from that text.
+    spaces, words = [], [f"word{n}" for n in range(100)]
+    write_tables(spark, out, [*((n, f"{word} " * 16_000) for n, word in enumerate(words)), (100, ITEM)])
+    monkeypatch.setattr(decontamination, "fit_space", fit_and_record)
+    clean = corpus_pipeline.drop_leaks(spark, spark.read.parquet(f"{out}/documents.parquet"), out)
+    assert sorted(row.doc_id for row in clean.select("doc_id").collect()) == list(range(100))
+    (space,), (hashes, _) = spaces, plain_words([word.encode() for word in words])
+    assert space[hashes % FEATURES].any(axis=1).sum() == len(words)
+
+
 def test_a_missing_benchmark_is_reported_before_any_stage_runs(spark, out, events):
     documents(spark, CLEAN).write.parquet(f"{out}/documents.parquet")
     with pytest.raises(FileNotFoundError, match="benchmark"):
